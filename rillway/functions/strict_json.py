@@ -1,18 +1,21 @@
 """Strict reading of text that should hold exactly one JSON object.
 
-Spark's JSON functions stop at the end of the first value and accept whatever follows it. Both readers here
-therefore put a marker behind the text: the parser only reaches it if nothing else stood in the way.
+Spark's JSON functions stop at the end of the first value and accept whatever follows it. The readers here
+therefore add a marker field before the text's last brace. It only turns up at the top level of the result if
+that brace is the one that closes the first object.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegerType, MapType, StringType, StructField, StructType
+
+END_MARKER = "_rillway_end"
 
-_END_MARKER = "_rillway_end"
 _COMPLAINT = "_rillway_complaint"
 _WHITE_SPACE = " \t\r\n"
+_EMPTY_OBJECT = rf"\A[{_WHITE_SPACE}]*\{{[{_WHITE_SPACE}]*\}}[{_WHITE_SPACE}]*\z"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -20,57 +23,62 @@ _STANDARD_JSON = {
 }
 
 
-def json_object(text: Column) -> Column:
-    """``text`` as a map from field name to variant, or null unless it is exactly one JSON object."""
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
+def parse_fields(text: Column, schema: StructType) -> Column:
+    """A struct with the top-level fields of ``schema``. An absent or mistyped field is null by itself.
 
-    def only_value(values: Column) -> Column:
-        marker = F.get(values, 1).try_cast("string")
-        return F.when((F.size(values) == 2) & (marker == _END_MARKER), object_fields(F.get(values, 0)))
+    The values mean something only where :func:`is_one_object` holds, as broken JSON may be read in part.
+    """
+    checks = [StructField(END_MARKER, IntegerType()), StructField(_COMPLAINT, StringType())]
+    return F.from_json(_marked(text, "0"), StructType([*schema.fields, *checks]), _STANDARD_JSON)
 
-    # Passing the parsed array through a lambda names it, so that the text is parsed only once.
-    return F.transform(F.array(marked.try_cast("array<variant>")), only_value)[0]
 
+def is_one_object(text: Column, parsed: Column) -> Column:
+    """Whether ``text`` is exactly one JSON object, given its result from :func:`parse_fields`.
 
-def object_fields(value: Column) -> Column:
-    """A variant as a map from field name to variant, or null unless it is an object."""
-    return value.try_cast("map<string, variant>")
+    Only the few texts that drew a complaint are parsed again, to tell a mistyped field from broken syntax.
+    """
+    flawless = parsed[END_MARKER].isNotNull() & parsed[_COMPLAINT].isNull()
+    well_formed = F.coalesce(text.rlike(_EMPTY_OBJECT) | json_object(text).isNotNull(), F.lit(False))
+    return F.coalesce(F.when(flawless, True), well_formed)
 
 
-def json_integer(value: Column) -> Column:
-    """A variant as a bigint, or null unless it was written as a whole number that fits one."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+def json_object(text: Column) -> Column:
+    """``text`` as a variant with the extra field :data:`END_MARKER`, if it is one non-empty JSON object."""
+    parsed = F.try_parse_json(_marked(text, "0"))
+    return F.when(json_field(parsed, END_MARKER).isNotNull(), parsed)
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, object or array."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind.isNull() | (kind == "VOID"), "null")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
-        .otherwise("number")
-    )
+def json_map(text: Column, values: DataType) -> Column:
+    """``text`` as a map, if it is one non-empty JSON object whose fields are all null or of type ``values``.
 
+    The map has one extra entry, from :data:`END_MARKER` to null.
+    """
+    parsed = F.from_json(_marked(text, "null"), MapType(StringType(), values), _STANDARD_JSON)
+    return F.when(F.map_contains_key(parsed, END_MARKER), parsed)
 
-def parse_fields(text: Column, schema: StructType) -> Column:
-    """A struct with the top-level fields of ``schema``. An absent or mistyped field is null by itself.
 
-    The values mean something only where :func:`is_one_object` holds, as broken JSON may be read in part.
-    """
-    trimmed = F.rtrim(text, F.lit(_WHITE_SPACE))
-    marked = F.concat(F.left(trimmed, F.length(trimmed) - 1), F.lit(f',"{_END_MARKER}":true}}'))
-    checks = [StructField(_END_MARKER, BooleanType()), StructField(_COMPLAINT, StringType())]
-    checked_schema = StructType([*schema.fields, *checks])
-    return F.from_json(F.when(trimmed.endswith("}"), marked), checked_schema, _STANDARD_JSON)
+def json_field(document: Column, name: str) -> Column:
+    """A top-level field of a variant, as a variant."""
+    return F.try_variant_get(document, f'$["{name}"]', "variant")
 
 
-def is_one_object(text: Column, parsed: Column) -> Column:
-    """Whether ``text`` is exactly one JSON object, given its result from :func:`parse_fields`.
+def json_type(variant_type: Column) -> Column:
+    """The JSON type for a result of ``schema_of_variant``: string, number, boolean, null, object or array."""
+    return (
+        F.when(variant_type == "STRING", "string")
+        .when(variant_type == "BOOLEAN", "boolean")
+        .when(variant_type.isNull() | (variant_type == "VOID"), "null")
+        .when(variant_type.startswith("OBJECT"), "object")
+        .when(variant_type.startswith("ARRAY"), "array")
+        .otherwise("number")
+    )
 
-    Only the few texts that drew a complaint are parsed again, to tell a mistyped field from broken syntax.
-    """
-    flawless = parsed[_END_MARKER].isNotNull() & parsed[_COMPLAINT].isNull()
-    return flawless | json_object(text).isNotNull()
+
+def _marked(text: Column, marker_value: str) -> Column:
+    def reopened(closed: Column) -> Column:
+        # Cutting bytes takes constant time, whereas cutting characters would walk through the whole text.
+        data = closed.cast("binary")
+        return F.when(closed.endswith("}"), F.substring(data, 1, F.length(data) - 1).cast("string"))
+
+    body = F.coalesce(reopened(text), reopened(F.rtrim(text, F.lit(_WHITE_SPACE))))
+    return F.concat(body, F.lit(f',"{END_MARKER}":{marker_value}}}'))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillway import events
-from rillway.functions.times import DAY, shift
+from rillway.functions.times import DAY, instant, shift
 from rillway.operators.dedup import first_by, first_per_period
 from rillway.operators.joins import unmatched
 from rillway.operators.rows import split, stack
@@ -63,7 +63,7 @@ def publish_once_per_period(
             passed = first_per_period(rows, "id", ARRIVAL, period, blocked, folder)
             published.append(passed.drop("blocked_until"), batch)
             blocks = stack(passed.select("id", "blocked_until"), blocked)
-            _, running = split(blocks, F.col("blocked_until") <= latest_time(rows, "msg_ts"))
+            _, running = split(blocks, F.col("blocked_until") <= instant(latest_time(rows, "msg_ts")))
             carried.hand_on(running, batch)
 
     stream = events.identified_registrations(messages, ["id", "registration_ts", "country"])
@@ -90,7 +90,7 @@ def divert_late(
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         newest = carried.received(batch)
-        watermark = shift(latest_time(newest, time), -lateness)
+        watermark = shift(instant(latest_time(newest, time)), -lateness)
         behind, ahead = split(rows, F.col(time) <= watermark)
         on_time_table.append(ahead, batch)
         late_table.append(behind.withColumn("watermark_ts", watermark), batch)

@@ -89,7 +89,7 @@ def retry_unknown_users(
         sales, registrations = split(rows, F.col("is_sale"))
         announced.append(registrations.groupBy("user_id").agg(F.min("msg_ts").alias("known_at")), batch)
         announcements = announced.read()
-        clock = F.greatest(latest_time(announcements, "known_at"), instant(complete_until))
+        clock = F.greatest(instant(latest_time(announcements, "known_at")), instant(complete_until))
         known = stack(announcements, filed).groupBy("user_id").agg(F.min(known_at).alias("known_at"))
 
         arrived = sales.select(*ARRIVAL, "user_id", "price", shift("msg_ts", patience).alias("deadline"))

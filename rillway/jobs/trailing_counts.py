@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillway import events
-from rillway.functions.times import DAY, HALF_DAY, is_recent, period_end
+from rillway.functions.times import DAY, HALF_DAY, instant, is_recent, period_end
 from rillway.jobs.registration_counts import country_table
 from rillway.operators.dedup import first_by
 from rillway.operators.rows import count_by, stack
@@ -98,14 +98,14 @@ def _count_trailing(
     carried = CarriedRows(stream.sparkSession, checkpoint, "live_registrations")
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        earlier = carried.received(batch)
-        if earlier is not None and rows.isEmpty():
+        clock, earlier = latest_time(rows, "clock"), carried.received(batch)
+        if clock is None and earlier is not None:
             return
-        as_of = latest_time(rows, "clock")
+        as_of = instant(clock)
         arrived = rows.drop("clock").where(F.col("id").isNotNull())
+        # Redeliveries are kept too: when an id's first message expires, one with a later time takes over.
         recent = stack(arrived, earlier).where(is_recent("registration_ts", period, as_of))
-        # When an id's first message expires, a later one with a later time takes over; copies never do.
-        live = carried.hand_on(first_by(recent, ["id", "registration_ts"], ARRIVAL), batch)
+        live = carried.hand_on(recent, batch)
         counts = count_by(first_by(live.drop("registration_ts"), ["id"], ARRIVAL), ["country"], COUNT)
         publish(counts.select(as_of.alias("as_of"), "*"), batch)
 

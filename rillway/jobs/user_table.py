@@ -50,9 +50,8 @@ def merge_deliveries(user_rows: DataFrame, updates: DataFrame, table: str) -> Da
     users = user_table(updates.sparkSession, table)
     deliveries = sorted(updates.agg(F.collect_set("batch_no")).first()[0])
     users.create(current_users(user_rows, USER_FIELDS), version=min(deliveries, default=1) - 1)
-    for delivery in deliveries:
-        delivered = updates.where((F.col("batch_no") == delivery) & F.col("id").isNotNull())
-        users.merge(_newest_corrections(delivered), delivery)
+    delivered = updates.where(F.col("id").isNotNull()).withColumnRenamed("batch_no", "commit_version")
+    users.merge_in_order(_newest_corrections(delivered, "commit_version"), deliveries)
     return users.changes().where(F.col("commit_version").isin(deliveries))
 
 
@@ -75,5 +74,6 @@ def upsert_registrations(
     return for_each_batch(registrations, handle, "upsert_registrations", checkpoint, trigger, cache=False)
 
 
-def _newest_corrections(updates: DataFrame) -> DataFrame:
-    return last_by(updates.select("update_id", *USER_FIELDS), ["id"], ["update_id"]).drop("update_id")
+def _newest_corrections(updates: DataFrame, *within: str) -> DataFrame:
+    candidates = updates.select("update_id", *within, *USER_FIELDS)
+    return last_by(candidates, ["id", *within], ["update_id"]).drop("update_id")

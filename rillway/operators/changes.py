@@ -23,6 +23,8 @@ from rillway.storage import materialize
 
 PRECEDENCE = ("commit_version", "change_type")
 
+_DIFFERS = "_old IS DISTINCT FROM _new"
+
 
 def diff(
     before: DataFrame | None,
@@ -38,23 +40,37 @@ def diff(
     """
     if before is None:
         return after.select(F.lit(INSERT).alias("change_type"), "*")
-    row, old, new = F.struct(*after.columns), F.col("_old"), F.col("_new")
+    row = F.struct(*after.columns)
     pairs = join_null_safe(
         after.select(*keys, row.alias("_new")),
         before.select(*keys, row.alias("_old")),
         keys,
         "full" if deletes else "left",
     )
-    images = F.array(
-        F.struct(F.when(new.isNull(), DELETE).otherwise(PREIMAGE).alias("change_type"), old.alias("_row")),
-        F.struct(F.when(old.isNull(), INSERT).otherwise(POSTIMAGE).alias("change_type"), new.alias("_row")),
-    )
-    return (
-        (pairs if record_equal else pairs.where(~old.eqNullSafe(new)))
-        .select(F.inline(images))
-        .where(F.col("_row").isNotNull())
-        .select("change_type", "_row.*")
+    return _images(pairs if record_equal else pairs.where(_DIFFERS))
+
+
+def successive_diffs(before: DataFrame, sources: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The change rows of upserting ``sources`` into ``before``, one ``commit_version`` after the other.
+
+    ``sources`` has at most one row per key and version. Every row is shuffled once, however many versions
+    there are, since a key's old image is simply the row before it.
+    """
+    row = F.struct(*before.columns).alias("_new")
+    states = sources.select(*keys, "commit_version", row).unionByName(
+        before.select(*keys, row), allowMissingColumns=True
     )
+    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("commit_version"))
+    pairs = states.withColumn("_old", F.lag("_new").over(in_order))
+    return _images(pairs.where(F.col("commit_version").isNotNull()).where(_DIFFERS), "commit_version")
+
+
+def _images(pairs: DataFrame, *keep: str) -> DataFrame:
+    """One change row for each of the structs ``_old`` and ``_new`` that is present."""
+    both = f"""inline(array(
+        struct(if(_new IS NULL, '{DELETE}', '{PREIMAGE}') AS change_type, _old AS _row),
+        struct(if(_old IS NULL, '{INSERT}', '{POSTIMAGE}') AS change_type, _new AS _row)))"""
+    return pairs.selectExpr(*keep, both).where("_row IS NOT NULL").select(*keep, "change_type", "_row.*")
 
 
 def deciding_rows(feed: DataFrame) -> DataFrame:
@@ -107,7 +123,7 @@ def net_changes(feed: DataFrame, keys: Sequence[str], old_version: int, new_vers
         .agg(state_at(old_version).alias("_old"), state_at(new_version).alias("_new"))
     )
     old, new = F.col("_old"), F.col("_new")
-    return states.where(~old.eqNullSafe(new)).select(
+    return states.where(_DIFFERS).select(
         *keys,
         F.when(old.isNull(), INSERT).when(new.isNull(), DELETE).otherwise("update").alias("net_change"),
         *[old[name].alias(f"old_{name}") for name in values],
@@ -145,6 +161,27 @@ def history(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def with_verdict(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a ``verdict`` on whether each row is ``consistent`` with what earlier commits left under its key.
+
+    An insert may find the key ``already_present``. An old image or a delete may find it ``absent``, or carry
+    ``other_values`` than it held. Any of these means that commits were lost, repeated or reordered.
+    """
+    kind, values = F.col("change_type"), F.struct(*_value_columns(feed, keys))
+    decision = F.when(kind.isin(INSERT, POSTIMAGE, DELETE), F.struct(*PRECEDENCE, values.alias("row")))
+    by_version = Window.partitionBy(*keys).orderBy("commit_version")
+    earlier = F.max(decision).over(by_version.rangeBetween(Window.unboundedPreceding, -1))
+    held = F.when(F.col("_earlier.change_type") != DELETE, F.col("_earlier.row"))
+    carries_old_row = kind.isin(PREIMAGE, DELETE)
+    verdict = (
+        F.when((kind == INSERT) & held.isNotNull(), "already_present")
+        .when(carries_old_row & held.isNull(), "absent")
+        .when(carries_old_row & ~values.eqNullSafe(held), "other_values")
+        .otherwise("consistent")
+    )
+    return feed.withColumn("_earlier", earlier).select(*feed.columns, verdict.alias("verdict"))
+
+
 def commit_summary(feed: DataFrame, key: str) -> DataFrame:
     """Per commit: its inserts, updates and deletes, the updates that changed nothing, and the table's size."""
     kind, values = F.col("change_type"), F.struct(*_value_columns(feed, [key]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -19,25 +19,24 @@ def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extras
 
     This is an aggregation rather than a window, so each task passes on one row of a hot key.
     """
-    return _pick(F.min_by, rows, keys, order, extras)
+    return _pick("min_by", rows, keys, order, extras)
 
 
 def last_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extras: Column) -> DataFrame:
     """Like :func:`first_by`, for each key's last row."""
-    return _pick(F.max_by, rows, keys, order, extras)
+    return _pick("max_by", rows, keys, order, extras)
 
 
 def _pick(
-    choose: Callable[[Column, Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    extras: Sequence[Column],
+    choose: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], extras: Sequence[Column]
 ) -> DataFrame:
-    others = F.struct(*[name for name in rows.columns if name not in keys])
-    chosen = rows.groupBy(*keys).agg(choose(others, F.struct(*order)).alias("_chosen"), *extras)
-    extra_names = chosen.columns[len(keys) + 1 :]
-    return chosen.select(*keys, "_chosen.*", *extra_names).select(*rows.columns, *extra_names)
+    def struct(names: Sequence[str]) -> str:
+        return f"struct({', '.join(f'`{name}`' for name in names)})"
+
+    others = [name for name in rows.columns if name not in keys]
+    chosen = rows.groupBy(*keys).agg(F.expr(f"{choose}({struct(others)}, {struct(order)}) AS _row"), *extras)
+    names = [*rows.columns, *chosen.columns[len(keys) + 1 :]]
+    return chosen.selectExpr(*[f"_row.`{name}`" if name in others else f"`{name}`" for name in names])
 
 
 def first_per_period(

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from rillway.functions.strict_json import is_one_object, json_object, json_type, parse_fields
+from rillway.functions import strict_json
 from rillway.functions.text import UTF_8, decode_mixed, decode_text, detect_charset
 from rillway.functions.times import parse_time
 from rillway.schemas import ARRIVAL, POSITION
@@ -43,7 +45,8 @@ def parse_payloads(
     other payload are null. Timestamp fields are read from ISO 8601 strings. Only the fields of ``schema``
     are converted, so ask for no more than are needed.
     """
-    text, parsed, readable = decode_text(F.col("msg_value"), charset), F.col("_parsed"), F.col("readable")
+    data, parsed, readable = F.col("msg_value"), F.col("_parsed"), F.col("readable")
+    text = data.cast("string") if charset.lower() == UTF_8 else decode_text(data, charset)
     on_wire = StructType([StructField(f.name, StringType()) if _is_time(f) else f for f in schema])
 
     def typed(field: StructField) -> Column:
@@ -52,8 +55,8 @@ def parse_payloads(
 
     # Spark pushes no filter below a generator. Below a plain projection it would parse once per condition.
     return (
-        messages.withColumn("_parsed", parse_fields(text, on_wire))
-        .withColumn("readable", is_one_object(text, parsed))
+        messages.withColumn("_parsed", strict_json.parse_fields(text, on_wire))
+        .withColumn("readable", strict_json.is_one_object(text, parsed) & F.is_valid_utf8(text))
         .select(*keep, F.inline(F.array(F.struct(*map(typed, schema), readable))))
     )
 
@@ -66,32 +69,38 @@ def faulty_payloads(messages: DataFrame, checked: StructType) -> DataFrame:
     lists the bad ones in alphabetical order, joined by commas.
     """
     value, names = F.col("msg_value"), sorted(checked.names)
-    unset = F.array_compact(F.array(*[F.when(F.col(name).isNull(), name) for name in names]))
-    suspects = (
-        parse_payloads(messages, checked, keep=messages.columns)
-        .withColumn("_unset", unset)
-        .where(F.size("_unset") > 0)
-        .withColumn("_sent", json_object(decode_text(value)))
-    )
-    bad = F.filter("_unset", lambda name: json_type(F.try_element_at("_sent", name)) != "null")
+    any_unset = reduce(or_, [F.col(name).isNull() for name in names])
+    suspects = parse_payloads(messages, checked, keep=messages.columns).where(any_unset)
+
+    def if_bad(name: str) -> Column:
+        sent = F.schema_of_variant(strict_json.json_field(strict_json.json_object(decode_text(value)), name))
+        return F.when(F.col(name).isNull() & (sent != "VOID"), name)
+
     reason = (
         F.when(value.isNull() | (F.octet_length(value) == 0), "no_value")
         .when(decode_text(value).isNull(), "bad_encoding")
         .when(~F.col("readable"), "bad_json")
-        .when(F.col("bad_fields").isNotNull(), "bad_field")
+        .otherwise("bad_field")
     )
+    bad_fields = F.col("bad_fields")
     return (
-        suspects.withColumn("bad_fields", F.nullif(F.array_join(bad, ","), F.lit("")))
+        suspects.withColumn("bad_fields", F.concat_ws(",", *map(if_bad, names)))
+        .where(~F.col("readable") | (bad_fields != ""))
         .select(*messages.columns, reason.alias("reason"), "bad_fields")
-        .where(F.col("reason").isNotNull())
+        .withColumn("bad_fields", F.when(bad_fields != "", bad_fields))
     )
 
 
 def payload_fields(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per top-level field of each readable payload, with ``field_name`` and ``json_type``."""
-    fields = F.explode(json_object(decode_text(F.col("msg_value")))).alias("field_name", "_value")
-    return messages.select(*keep, fields).select(
-        *keep, "field_name", json_type(F.col("_value")).alias("json_type")
+    document = strict_json.json_object(decode_text(F.col("msg_value")))
+    fields = messages.sparkSession.tvf.variant_explode(F.col("_document").outer())
+    return (
+        messages.select(*keep, document.alias("_document"))
+        .lateralJoin(fields)
+        .where(F.col("key") != strict_json.END_MARKER)
+        .select(*keep, F.col("key").alias("field_name"), F.schema_of_variant("value").alias("json_type"))
+        .withColumn("json_type", strict_json.json_type(F.col("json_type")))
     )
 
 

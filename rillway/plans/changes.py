@@ -64,6 +64,16 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_feeds.write_history(feed, _KEYS, new_work_folder(spark, "history"))
 
 
+def consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before trusting the feed: how many of its rows agree with the commits before them, and where not."""
+    checked = changes.with_verdict(table(spark, data_dir, "user_changes").dropna(subset=_KEYS), _KEYS)
+    return checked.groupBy("change_type", "verdict").agg(
+        F.count("*").alias("n_rows"),
+        F.min("commit_version").alias("first_version"),
+        F.max("commit_version").alias("last_version"),
+    )
+
+
 def commit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each commit did to the table, and how large the table then was."""
     return changes.commit_summary(table(spark, data_dir, "user_changes"), "id")

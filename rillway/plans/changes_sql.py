@@ -53,6 +53,23 @@ SELECT id, {_VALUES}, commit_version AS from_version, lead(commit_version) OVER
     commit_ts AS valid_from, lead(commit_ts) OVER onward AS valid_to
 FROM turns WINDOW onward AS (PARTITION BY id ORDER BY commit_version) QUALIFY change_type <> 'delete'"""
 
+CONSISTENCY = f"""{with_tables(FEED, DECIDING)},
+checked AS (
+    SELECT f.change_type, f.commit_version, coalesce(e.change_type <> 'delete', false) AS was_present,
+        CASE WHEN f.change_type = 'insert' AND was_present THEN 'already_present'
+            WHEN f.change_type NOT IN ('delete', 'update_preimage') THEN 'consistent'
+            WHEN NOT was_present THEN 'absent'
+            WHEN (f.email, f.country, f.salary, f.title)
+                IS DISTINCT FROM (e.email, e.country, e.salary, e.title) THEN 'other_values'
+            ELSE 'consistent' END AS verdict
+    FROM feed f LEFT JOIN deciding e ON e.id = f.id AND e.commit_version < f.commit_version
+    WHERE f.id IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY f.id, f.commit_version, f.change_type ORDER BY e.commit_version DESC, e.change_type DESC))
+SELECT change_type, verdict, count(*) AS n_rows, min(commit_version) AS first_version,
+    max(commit_version) AS last_version
+FROM checked GROUP BY ALL"""
+
 COMMIT_SUMMARY = f"""{with_tables(FEED)},
 unchanged AS (
     SELECT commit_version, count(id) AS n FROM (

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillway.jobs import query_health
 from rillway.jobs.registration_streams import publish_new_ids
-from rillway.plans.recording import DAILY, Backfill, Pace, table
+from rillway.plans.recording import AT_ONCE, DAILY, Backfill, Pace, table
 from rillway.reports import progress
 from rillway.session import session_settings
+from rillway.sources.files import stream_table
 from rillway.streaming.monitoring import LOG_PATH_SETTING, exporting_progress, read_progress_log
 from rillway.streaming.runner import query_id
 
@@ -26,6 +28,15 @@ def exported_batches(spark: SparkSession, data_dir: str, pace: Pace = DAILY) ->
     return progress.working_batches(log).drop("query_id")
 
 
+def hourly_health(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+    """The table of triggers, rows and overruns per query and hour, kept by streaming the progress log."""
+    run = Backfill(spark, data_dir, pace)
+    schema = table(spark, data_dir, "progress_log").schema
+    events = stream_table(spark, run.paced("progress_log", "trigger_ts"), schema)
+    run.play(lambda: query_health.watch_progress(events, run.output, run.checkpoint))
+    return query_health.health_table(spark, run.output).read()
+
+
 def summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, durations, state size and late drops per streaming query."""
     return progress.summary(table(spark, data_dir, "progress_log"))

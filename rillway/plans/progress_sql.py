@@ -9,6 +9,12 @@ def _over_operators(field: str) -> str:
     return f"coalesce(list_sum(list_transform(state_operators, lambda operator: operator.{field})), 0)"
 
 
+HOURLY_HEALTH = f"""{with_tables(EVENTS)}
+SELECT query_id, date_trunc('hour', trigger_ts) AS hour_start, count(*) AS n_events,
+    sum(num_input_rows)::BIGINT AS input_rows, count(*) FILTER (duration > 10000) AS n_overruns,
+    max(duration) AS max_duration_ms
+FROM logged GROUP BY ALL"""
+
 SUMMARY = f"""{with_tables(EVENTS)}
 SELECT query_id, last(query_name ORDER BY {_IN_SEQUENCE}) AS query_name, count(*) AS n_events,
     count(DISTINCT run_id) AS n_runs, sum(num_input_rows)::BIGINT AS input_rows,

@@ -7,6 +7,9 @@ from rillway.schemas import USER_FIELDS
 USER_COLUMNS = ", ".join(USER_FIELDS)
 BY_ARRIVAL = "msg_ts, msg_partition, msg_offset"
 NEWEST_FILE_ROW_FIRST = "file_mtime DESC, file_id DESC, file_row DESC"
+UTF_8_TEXT = "try(decode(msg_value))"
+LATIN_1_TEXT = """array_to_string(
+    list_transform(regexp_extract_all(hex(msg_value), '..'), lambda pair: chr(('0x' || pair)::INTEGER)), '')"""
 
 
 def with_tables(*tables: str) -> str:
@@ -15,13 +18,14 @@ def with_tables(*tables: str) -> str:
 
 
 def _in_utc(table: str, *times: str) -> str:
-    return f"SELECT * REPLACE ({', '.join(f'''{t} AT TIME ZONE 'UTC' AS {t}''' for t in times)}) FROM {table}"
+    converted = ", ".join(f"{time} AT TIME ZONE 'UTC' AS {time}" for time in times)
+    return f"SELECT * REPLACE ({converted}) FROM {table}"
 
 
-def _payloads(table: str) -> str:
+def _payloads(table: str, text: str = UTF_8_TEXT) -> str:
     return f"""
-        SELECT *, CASE WHEN json_valid(text) THEN CASE WHEN json_type(text) = 'OBJECT' THEN text END END AS doc
-        FROM (SELECT *, try(decode(msg_value)) AS text FROM ({_in_utc(table, "msg_ts")}))"""
+        SELECT *, CASE WHEN json_valid(text) THEN if(json_type(text) = 'OBJECT', text, NULL) END AS doc
+        FROM (SELECT *, {text} AS text FROM ({_in_utc(table, "msg_ts")}))"""
 
 
 def _field(name: str, json_types: str, sql_type: str) -> str:
@@ -47,16 +51,20 @@ def _time(name: str) -> str:
         END AS TIMESTAMPTZ) AT TIME ZONE 'UTC'"""
 
 
-_USER_TEXTS = [name for name in USER_FIELDS if name not in ("registration_dttm", "id", "salary")]
-
-REGISTRATIONS = f"""registrations AS (
+def registrations_in(text: str) -> str:
+    """The table ``registrations``, with the payloads decoded by the expression ``text``."""
+    texts = [name for name in USER_FIELDS if name not in ("registration_dttm", "id", "salary")]
+    return f"""registrations AS (
     SELECT *, doc IS NOT NULL AS readable,
         {_time("registration_dttm")} AS registration_dttm,
         date_trunc('second', registration_dttm) AS registration_ts,
         {_whole("id", "BIGINT")} AS id,
         {_field("salary", "'BIGINT', 'UBIGINT', 'DOUBLE'", "DOUBLE")} AS salary,
-        {", ".join(f"{_text(name)} AS {name}" for name in _USER_TEXTS)}
-    FROM ({_payloads("user_topic")}))"""
+        {", ".join(f"{_text(name)} AS {name}" for name in texts)}
+    FROM ({_payloads("user_topic", text)}))"""
+
+
+REGISTRATIONS = registrations_in(UTF_8_TEXT)
 
 SALES = f"""sales AS (
     SELECT *, doc IS NOT NULL AS readable,

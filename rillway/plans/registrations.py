@@ -146,6 +146,11 @@ def late_registrations(spark: SparkSession, data_dir: str, pace: Pace = DAILY) -
     return run.appended("late").select(*POSITION, "id", "country", "registration_ts", "watermark_ts")
 
 
+def salvaged_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registrations that the other jobs cannot read because their producer sends ISO-8859-1."""
+    return registrations.salvaged(table(spark, data_dir, "user_topic"))
+
+
 def redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """For upstream teams: the ids they sent more than once, and whether the copies disagree."""
     return registrations.redeliveries(table(spark, data_dir, "user_topic"))

@@ -1,6 +1,15 @@
 """The results of :mod:`rillway.plans.registrations`, stated in DuckDB's SQL."""
 
-from rillway.plans.recording_sql import BY_ARRIVAL, REGISTRATIONS, SIGNUPS, USER_COLUMNS, with_tables
+from rillway.plans.recording_sql import (
+    BY_ARRIVAL,
+    LATIN_1_TEXT,
+    REGISTRATIONS,
+    SIGNUPS,
+    USER_COLUMNS,
+    UTF_8_TEXT,
+    registrations_in,
+    with_tables,
+)
 
 _FIRST_OF_ID = f"row_number() OVER (PARTITION BY id ORDER BY {BY_ARRIVAL}) = 1"
 
@@ -107,6 +116,9 @@ LATE_REGISTRATIONS = f"""{with_tables(REGISTRATIONS, _WATERMARKED)}
 SELECT msg_partition, msg_offset, id, country, registration_ts, watermark_ts
 FROM watermarked WHERE registration_ts <= watermark_ts"""
 
+SALVAGED_REGISTRATIONS = f"""{with_tables(registrations_in(LATIN_1_TEXT))}
+SELECT msg_partition, msg_offset, {USER_COLUMNS} FROM registrations WHERE readable AND {UTF_8_TEXT} IS NULL"""
+
 REDELIVERIES = f"""{with_tables(REGISTRATIONS)}
 SELECT id, count(*) AS n_messages, count(DISTINCT msg_value) AS n_payloads,
     count(DISTINCT [country]) AS n_countries, count(DISTINCT [registration_ts]) AS n_times,

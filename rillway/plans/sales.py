@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillway.functions.times import DAY, period_start
+from rillway.functions.times import DAY, instant, period_start
 from rillway.jobs import enrichment, ingest, sales_and_signups, sales_totals
 from rillway.operators.rows import stack
 from rillway.plans.recording import AT_ONCE, DAILY, RECORDING_END, Backfill, Pace, table, table_path
@@ -63,9 +63,13 @@ def closed_hours(spark: SparkSession, data_dir: str, pace: Pace = DAILY) -> Data
 
 
 def user_totals_after_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales totals per user from a job that crashed before one write and after another, and was restarted."""
+    """Sales totals per user from a job that crashed before one write and after another, and was restarted.
+
+    The job catches up on a backlog, and then fails on each of the recording's last two days.
+    """
     run = Backfill(spark, data_dir, AT_ONCE)
-    replay = Replay(table(spark, data_dir, "sale_topic"), F.unix_seconds(period_start("msg_ts", 3 * DAY)))
+    step = F.greatest(period_start("msg_ts", DAY), instant(RECORDING_END - 3 * DAY))
+    replay = Replay(table(spark, data_dir, "sale_topic"), F.unix_seconds(step))
     steps = replay.steps or [0]
     drill = CrashDrill(before_write=[len(steps) // 2], after_write=[len(steps) - 1])
     totals = sales_totals.user_totals_table(spark, run.output)

@@ -1,6 +1,15 @@
 """The results of :mod:`rillway.plans.topics`, stated in DuckDB's SQL."""
 
-from rillway.plans.recording_sql import ALL_MESSAGES, BY_ARRIVAL, REGISTRATIONS, SALES, TEXTS, with_tables
+from rillway.plans.recording_sql import (
+    ALL_MESSAGES,
+    BY_ARRIVAL,
+    LATIN_1_TEXT,
+    REGISTRATIONS,
+    SALES,
+    TEXTS,
+    UTF_8_TEXT,
+    with_tables,
+)
 from rillway.schemas import SALE, USER
 
 TAILED_TEXT = f"""{with_tables(TEXTS)}
@@ -28,13 +37,12 @@ SELECT topic, msg_partition, count(*) AS n_messages, min(msg_offset) AS first_of
     max(msg_offset) + 1 AS next_offset, max(msg_ts) AS last_msg_ts
 FROM messages GROUP BY ALL"""
 
-DECODED_PAYLOADS = """
+DECODED_PAYLOADS = f"""
 SELECT msg_partition, msg_offset,
     CASE WHEN utf8 IS NOT NULL THEN 'utf-8' WHEN msg_value IS NOT NULL THEN 'iso-8859-1' END AS charset,
-    coalesce(utf8, array_to_string(list_transform(
-        regexp_extract_all(hex(msg_value), '..'), lambda pair: chr(('0x' || pair)::INTEGER)), '')) AS payload,
+    coalesce(utf8, {LATIN_1_TEXT}) AS payload,
     octet_length(msg_value)::INTEGER AS n_bytes, length(payload)::INTEGER AS n_chars
-FROM (SELECT *, try(decode(msg_value)) AS utf8 FROM user_topic)"""
+FROM (SELECT *, {UTF_8_TEXT} AS utf8 FROM user_topic)"""
 
 
 def _faults(source: str, parsed: str, checked: dict[str, str]) -> str:

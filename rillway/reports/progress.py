@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, MapType, StringType
 
-from rillway.functions.strict_json import json_integer, json_object, object_fields
+from rillway.functions.strict_json import json_map
 from rillway.functions.times import HOUR, micros, period_start
 from rillway.operators.joins import enrich
 from rillway.operators.ordered import with_preceding
@@ -22,6 +23,7 @@ TRIGGER_INTERVAL_MS = 10_000
 _RUN = ("query_id", "run_id")
 # With query_id these identify an event, and in this order they put a query's events in sequence.
 _SEQUENCE = ("trigger_ts", "batch_id", "run_id")
+_OFFSET_BY_PARTITION = MapType(StringType(), LongType())
 
 
 def working_batches(log: DataFrame) -> DataFrame:
@@ -125,12 +127,12 @@ def consumer_lag(log: DataFrame) -> DataFrame:
     offsets = F.arrays_zip("sources.end_offset", "sources.latest_offset").alias("offsets")
     sources = _events(log, offsets).select("*", F.posexplode("offsets").alias("position", "source"))
     partitions = (
-        sources.withColumn("latest", json_object(F.col("source.latest_offset")))
-        .select("*", F.explode(json_object(F.col("source.end_offset"))).alias("topic", "reached"))
-        .withColumn("latest", object_fields(F.try_element_at("latest", "topic")))
-        .select("*", F.explode(object_fields(F.col("reached"))).alias("partition_name", "end"))
+        sources.withColumn("latest", json_map(F.col("source.latest_offset"), _OFFSET_BY_PARTITION))
+        .select("*", F.explode(json_map(F.col("source.end_offset"), _OFFSET_BY_PARTITION)))
+        .withColumnRenamed("key", "topic")
+        .select("*", F.explode("value").alias("partition_name", "end"))
     )
-    behind = json_integer(F.try_element_at("latest", "partition_name")) - json_integer(F.col("end"))
+    behind = F.try_element_at(F.try_element_at("latest", "topic"), "partition_name") - F.col("end")
     lag = F.when(F.col("behind") < 0, 0).otherwise(F.col("behind"))
     return (
         partitions.withColumn("behind", behind)

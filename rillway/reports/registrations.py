@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillway import events
+from rillway.functions.text import LATIN_1, detect_charset
 from rillway.functions.times import DAY, HOUR, micros, period_start
 from rillway.operators.dedup import first_by
+from rillway.operators.payloads import parse_payloads
 from rillway.operators.rows import count_by
-from rillway.schemas import ARRIVAL
+from rillway.schemas import ARRIVAL, POSITION, USER
 
 
 def signups(messages: DataFrame) -> DataFrame:
@@ -17,6 +19,12 @@ def signups(messages: DataFrame) -> DataFrame:
     return first_by(events.timed_registrations(messages), ["id"], ARRIVAL).drop(*ARRIVAL)
 
 
+def salvaged(messages: DataFrame) -> DataFrame:
+    """The users in payloads that are no UTF-8 but read well as ISO-8859-1. Works on a quarantine too."""
+    legacy = messages.where(detect_charset(F.col("msg_value")) == LATIN_1)
+    return parse_payloads(legacy, USER, POSITION, LATIN_1).where("readable").drop("readable")
+
+
 def redeliveries(messages: DataFrame) -> DataFrame:
     """The ids that were sent more than once: how often, over what period, and whether the copies disagree.
 

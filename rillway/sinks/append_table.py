@@ -73,12 +73,23 @@ class AppendTable:
         """Store ``rows`` under a number that is still free, and return the new folder."""
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
-        receipt = {"batch": asdict(batch) if batch else None, "schema": rows.schema.jsonValue()}
         with staged(self._folder(number)) as folder:
             rows.write.parquet(folder.uri, partitionBy=self._partition_by or None)
-            (folder / _RECEIPT).write_text(json.dumps(receipt))
+            _write_receipt(folder, rows.schema, batch)
         return folder
 
+    def write_several(self, rows: DataFrame, numbers: Sequence[int]) -> None:
+        """Store each row under the number in its column ``batch_no``, writing all batches in one pass."""
+        schema, staging = rows.drop(BATCH_NO).schema, OwnedPath(self._root, "staging")
+        try:
+            rows.write.parquet(staging.uri, partitionBy=[BATCH_NO, *self._partition_by])
+            for number in sorted(numbers):
+                folder = staging / self._folder(number).name
+                _write_receipt(folder, schema, None)
+                folder.move_to(self._folder(number))
+        finally:
+            staging.remove()
+
     def schema(self) -> StructType:
         """The columns of the newest batch."""
         return self._schema_of(self._existing_numbers()[-1])
@@ -89,7 +100,8 @@ class AppendTable:
         schema = self._schema_of(numbers[-1])
         columns = [BATCH_NO, *schema.names] if numbered else list(schema.names)
         reader = self._spark.read.schema(schema.add(BATCH_NO, LongType())).option("basePath", self._root.uri)
-        return reader.parquet(*[self._folder(number).uri for number in numbers]).select(*columns)
+        rows = reader.parquet(*[self._folder(number).uri for number in numbers])
+        return rows.selectExpr(*[f"`{name}`" for name in columns])
 
     def read_before(self, batch: Batch) -> DataFrame | None:
         """The rows stored before ``batch``, the same on every delivery of it, or ``None`` at the start."""
@@ -111,3 +123,8 @@ class AppendTable:
 
     def _schema_of(self, number: int) -> StructType:
         return StructType.fromJson(self._receipt(number)["schema"])
+
+
+def _write_receipt(folder: StoragePath, schema: StructType, batch: Batch | None) -> None:
+    receipt = {"batch": asdict(batch) if batch else None, "schema": schema.jsonValue()}
+    (folder / _RECEIPT).write_text(json.dumps(receipt))

@@ -10,14 +10,15 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillway.operators.changes import deciding_rows, diff, is_delete, latest_changes
-from rillway.operators.joins import narrowed
+from rillway.operators.changes import deciding_rows, diff, is_delete, latest_changes, successive_diffs
+from rillway.operators.joins import fits_broadcast, narrowed
 from rillway.operators.merge import require_unique_keys, upsert
+from rillway.operators.rows import stack
 from rillway.schemas import CHANGE_COLUMNS, DELETE, POSTIMAGE
-from rillway.sinks.append_table import AppendTable, Batch
+from rillway.sinks.append_table import BATCH_NO, AppendTable, Batch
 from rillway.storage import OwnedPath
 
 # What identifies a commit: a micro-batch, a version of the caller's choice, or None for the next version.
@@ -56,7 +57,10 @@ class KeyedTable:
         base = snapshots[-1] if snapshots else commits[0]
         rows = self._snapshots.read([base]) if snapshots else deciding_rows(self._log.read([base]))
         later = [number for number in commits if number > base]
-        if later:
+        if later and fits_broadcast(rows):
+            rows = latest_changes(stack(rows, self._log.read(later)), self.keys)
+        elif later:
+            # A large base is only scanned, as long as the keys changed since are few enough to broadcast.
             rows = upsert(rows, latest_changes(self._log.read(later), self.keys), self.keys)
         return rows.where(~is_delete())
 
@@ -85,6 +89,20 @@ class KeyedTable:
 
         return self._commit(commit, changes)
 
+    def merge_in_order(self, sources: DataFrame, versions: Sequence[int]) -> None:
+        """Merge the rows of each ``commit_version`` of ``sources``, one per key, as a commit of its own.
+
+        The outcome is that of one :meth:`merge` per version, but the table is read once for all of them.
+        """
+        committed = self._log.numbers()
+        pending = sorted(set(versions) - set(committed))
+        if pending:
+            sources = sources.where(F.col("commit_version").isin(pending))
+            changes = successive_diffs(narrowed(self.read(), sources, self.keys), sources, self.keys)
+            stamped = self._stamp(changes, F.col("commit_version"), pending[0], committed)
+            self._log.write_several(stamped.withColumn(BATCH_NO, F.col("commit_version")), pending)
+            self._snapshot_if_due([*committed, *pending])
+
     def replace(self, rows: DataFrame, commit: CommitId = None, instead_of: DataFrame | None = None) -> int:
         """Put ``rows``, one per key, in the place of the whole table or of its rows ``instead_of``."""
 
@@ -109,27 +127,32 @@ class KeyedTable:
     def _commit(self, commit: CommitId, changes: Callable[[], DataFrame]) -> int:
         batch = commit if isinstance(commit, Batch) else None
         version = commit if isinstance(commit, int) else self._log.number_for(batch)
-        versions = self._log.numbers()
-        if version in versions:
-            return version
-        if versions and version < versions[-1]:
-            raise ValueError(f"version {version} would come before version {versions[-1]}")
-        stamps = F.lit(version).cast("bigint").alias("commit_version"), F.now().alias("commit_ts")
-        stamped = changes().select(*stamps, "*")
-        if versions:
-            self._require_same_columns(stamped)
-        self._log.write(stamped, version, batch)
-        if (len(versions) + 1) % self._snapshot_every == 0:
-            self._snapshot(version)
+        committed = self._log.numbers()
+        if version not in committed:
+            self._log.write(self._stamp(changes(), F.lit(version), version, committed), version, batch)
+            self._snapshot_if_due([*committed, version])
         return version
 
-    def _require_same_columns(self, changes: DataFrame) -> None:
-        stored = {field.name: field.dataType.simpleString() for field in self._log.schema()}
-        if dict(changes.dtypes) != stored:
-            raise ValueError(f"the columns {dict(changes.dtypes)} differ from the table's {stored}")
-
-    def _snapshot(self, version: int) -> None:
-        self._own_snapshots.append(self._snapshots.write(self.read_with_commits(version), version))
+    def _stamp(self, changes: DataFrame, version: Column, least: int, committed: Sequence[int]) -> DataFrame:
+        """Complete change rows for the feed, after checking that they can follow what it holds."""
+        if committed and least < committed[-1]:
+            raise ValueError(f"version {least} would come before version {committed[-1]}")
+        stamped = changes.select(
+            version.cast("bigint").alias("commit_version"),
+            F.current_timestamp().alias("commit_ts"),
+            *[name for name in changes.columns if name != "commit_version"],
+        )
+        if committed:
+            stored = {field.name: field.dataType.simpleString() for field in self._log.schema()}
+            if dict(stamped.dtypes) != stored:
+                raise ValueError(f"the columns {dict(stamped.dtypes)} differ from the table's {stored}")
+        return stamped
+
+    def _snapshot_if_due(self, committed: Sequence[int]) -> None:
+        base = max(self._snapshots.numbers(), default=committed[0])
+        if sum(version > base for version in committed) < self._snapshot_every:
+            return
+        self._own_snapshots.append(self._snapshots.write(self.read_with_commits(), committed[-1]))
         # The snapshot before the newest stays for reads that are still running.
         if len(self._own_snapshots) > 2:
             self._own_snapshots.popleft().remove()

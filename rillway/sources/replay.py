@@ -15,6 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillway.storage import StoragePath, new_work_folder
 
+# A task reads at least a whole row group. Small ones let even a modest batch occupy all cores.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(1 << 20)}
+
 
 class Replay:
     """A copy of ``rows`` that becomes readable at ``path`` in ascending order of the number ``step``."""
@@ -23,7 +26,9 @@ class Replay:
         folder = StoragePath(rows.sparkSession, new_work_folder(rows.sparkSession, "replay"))
         self._held, self._released = folder / "held", folder / "released"
         self._no_rows = rows.limit(0)
-        rows.withColumn("step", step).write.partitionBy("step").parquet(self._held.uri)
+        rows.withColumn("step", step).write.options(**_SMALL_ROW_GROUPS).parquet(
+            self._held.uri, partitionBy="step"
+        )
         self._released.make_folder()
         self.path = (self._released / "step=*").uri
         self.steps = self._held.numbered("step")
@@ -67,7 +72,7 @@ def restore_files(rows: DataFrame) -> str:
     """
     folder = StoragePath(rows.sparkSession, new_work_folder(rows.sparkSession, "files"))
     by_file = rows.withColumn("file", F.col("file_id")).repartition("file")
-    by_file.write.partitionBy("file").parquet(folder.uri)
+    by_file.write.options(**_SMALL_ROW_GROUPS).parquet(folder.uri, partitionBy="file")
     listing = rows.groupBy("file_id").agg(F.unix_micros(F.max("file_mtime")).alias("modified"))
     millis = 0
     for modified, file_id in sorted(listing.select("modified", "file_id").collect()):

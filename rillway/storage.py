@@ -164,7 +164,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute every partition of ``rows`` and keep them on the executors for the length of the block."""
     rows.persist()
     try:
-        rows.write.format("noop").mode("append").save()
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

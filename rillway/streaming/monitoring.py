@@ -100,7 +100,16 @@ def exporting_progress(spark: SparkSession) -> Iterator[ProgressExporter | None]
 
 def read_progress_log(spark: SparkSession, folder: str) -> DataFrame:
     """The exported events, one per row, in the columns that :mod:`rillway.reports.progress` expects."""
-    events = spark.read.schema(_LOG_SCHEMA).json(folder).select("log_type", "progress.*")
+    return _as_table(spark.read.schema(_LOG_SCHEMA).json(folder))
+
+
+def stream_progress_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`read_progress_log`, as a stream."""
+    return _as_table(spark.readStream.schema(_LOG_SCHEMA).json(folder))
+
+
+def _as_table(lines: DataFrame) -> DataFrame:
+    events = lines.select("log_type", "progress.*")
     input_rows = F.aggregate("sources.numInputRows", F.lit(0).cast("bigint"), lambda total, n: total + n)
     return events.select(
         F.col("id").alias("query_id"),

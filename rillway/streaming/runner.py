@@ -28,6 +28,8 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Payloads are small on disk for the work that they take to parse, so small batches are split more finely.
+_FINE_SPLITS = {"spark.sql.files.openCostInBytes": "256k"}
 # On a mounted folder, Spark's default way to write checkpoints starts several processes for every rename.
 _MOUNTED_FOLDER = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -48,7 +50,7 @@ def start_query(
 
     The first start fixes the number of state partitions for the life of the checkpoint.
     """
-    defaults = {"spark.sql.shuffle.partitions": str(shuffle_width(spark)), **_LARGE_STATE}
+    defaults = {"spark.sql.shuffle.partitions": str(shuffle_width(spark)), **_LARGE_STATE, **_FINE_SPLITS}
     if StoragePath(spark, checkpoint).is_mounted():
         defaults |= _MOUNTED_FOLDER
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillway.functions.times import EPOCH
 from rillway.operators.rows import stack
 from rillway.sinks.append_table import AppendTable, Batch
 from rillway.storage import OwnedPath
@@ -22,10 +24,10 @@ def state_table(spark: SparkSession, checkpoint: str, name: str) -> AppendTable:
     return AppendTable(spark, f"{checkpoint}/tables/{name}")
 
 
-def latest_time(rows: DataFrame | None, time: str) -> Column:
-    """The greatest ``time`` in ``rows`` as a constant, which is null if there is none."""
+def latest_time(rows: DataFrame | None, time: str) -> datetime | None:
+    """The greatest ``time`` in ``rows``, if there is one."""
     value = None if rows is None else rows.agg(F.unix_micros(F.max(time))).first()[0]
-    return F.timestamp_micros(F.lit(value).cast("bigint"))
+    return None if value is None else EPOCH + timedelta(microseconds=value)
 
 
 class CarriedRows:
