@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType
 from rillway.operators.joins import join_null_safe
 from rillway.session import shuffle_width
 
+CHUNK = "_chunk"
 MIN_CHUNK_ROWS = 20_000
 _CHUNKS_PER_PARTITION = 4
 _PROBES_PER_CHUNK = 20
@@ -36,25 +37,25 @@ def with_preceding(
     """
     sums, maxima = sums or {}, maxima or {}
     aggregates = {name: F.sum for name in sums} | {name: F.max for name in maxima}
-    chunked = _with_chunk(rows, [*keys, *order]).withColumns({**sums, **maxima})
+    chunked = with_chunk(rows, [*keys, *order]).withColumns({**sums, **maxima})
 
-    earlier_rows = _preceding([*keys, "_chunk"], order)
+    earlier_rows = _preceding([*keys, CHUNK], order)
     local = chunked.withColumns({name: fold(name).over(earlier_rows) for name, fold in aggregates.items()})
 
     # Only a group that crosses into a chunk has something to carry, so there are fewer carries than chunks.
-    earlier_chunks = _preceding(keys, ["_chunk"])
+    earlier_chunks = _preceding(keys, [CHUNK])
     carries = (
-        chunked.groupBy(*keys, "_chunk")
+        chunked.groupBy(*keys, CHUNK)
         .agg(*[fold(name).alias(name) for name, fold in aggregates.items()])
         .select(
             *keys,
-            "_chunk",
+            CHUNK,
             F.count("*").over(earlier_chunks).alias("_earlier_chunks"),
             *[fold(name).over(earlier_chunks).alias(f"_carried_{name}") for name, fold in aggregates.items()],
         )
         .where(F.col("_earlier_chunks") > 0)
     )
-    return join_null_safe(local, F.broadcast(carries), [*keys, "_chunk"], "left").select(
+    return join_null_safe(local, F.broadcast(carries), [*keys, CHUNK], "left").select(
         *rows.columns,
         *[(F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in sums],
         *[F.greatest(name, f"_carried_{name}").alias(name) for name in maxima],
@@ -65,15 +66,15 @@ def _preceding(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _with_chunk(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``_chunk``, which never falls along ``order`` and is the same for a row whenever it is computed.
+def with_chunk(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add the column :data:`CHUNK`, which never falls along ``order`` and is the same on every retry.
 
     The cut points come from a small random probe of the rows. They decide the balance, never the result.
     """
     n_rows = rows.count()
     most_chunks = shuffle_width(rows.sparkSession) * _CHUNKS_PER_PARTITION
     n_chunks = min(math.ceil(n_rows / MIN_CHUNK_ROWS), most_chunks)
-    chunked = rows.withColumn("_chunk", F.lit(0))
+    chunked = rows.withColumn(CHUNK, F.lit(0))
     if n_chunks <= 1:
         return chunked
 
@@ -87,7 +88,7 @@ def _with_chunk(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     # A binary search for the number of cuts at or before the row, one bit at a time.
     for bit in reversed(range(n_cuts.bit_length())):
-        further = F.col("_chunk") + (1 << bit)
+        further = F.col(CHUNK) + (1 << bit)
         reached = F.get(cuts, further - 1) <= place
-        chunked = chunked.withColumn("_chunk", F.when(reached, further).otherwise(F.col("_chunk")))
+        chunked = chunked.withColumn(CHUNK, F.when(reached, further).otherwise(F.col(CHUNK)))
     return chunked

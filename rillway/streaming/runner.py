@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Callable, Mapping
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rillway.session import session_settings, shuffle_width
@@ -83,8 +84,9 @@ def for_each_batch(
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id)
-        with session_settings(rows.sparkSession, batch_settings), cached(rows) if cache else nullcontext():
-            handle(rows, batch)
+        prepared = _computed_once(rows) if cache else nullcontext(rows)
+        with session_settings(rows.sparkSession, batch_settings), prepared as ready:
+            handle(ready, batch)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
     return start_query(spark, writer, name, checkpoint, trigger, settings)
@@ -120,3 +122,11 @@ def drain(query: StreamingQuery) -> None:
 def query_id(spark: SparkSession, checkpoint: str) -> str:
     """The id that Spark gave the query of ``checkpoint``, and keeps over restarts."""
     return json.loads((StoragePath(spark, checkpoint) / "metadata").read_text())["id"]
+
+
+@contextmanager
+def _computed_once(batch_rows: DataFrame) -> Iterator[DataFrame]:
+    # Spark 4.1 fails to cache a bare micro-batch that is sorted by a column of its source. A projection of
+    # it is cached without trouble.
+    with cached(batch_rows.withColumn("_projected", F.lit(True))) as rows:
+        yield rows.drop("_projected")

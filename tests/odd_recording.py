@@ -17,7 +17,7 @@ from rillway.schemas import USER_FIELDS
 from tests.support import at, write_parquet
 
 IDS = [None, 0, -1, 1, 1, 1, 1, 1, 2, 3, 2**40, *range(4, 14)]
-COUNTRIES = [None, "", "Perú", "Perú", "perú", "Perú "]
+COUNTRIES = [None, "", "Perú", "Peru\u0301", "perú", "Perú "]
 SALARIES = [None, 0.0, -5.5, 1e5, 2.5e4, 1 / 3]
 TITLES = [None, "", "null", "1E+02", 'line\nbreak "quoted" \U0001f600']
 ARRIVALS = [at(text) for text in ("27 00:00", "27 11:59:59.999999", "28 00:00", "30 00:00", "30 23:59:59")]

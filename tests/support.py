@@ -70,7 +70,9 @@ def statement_of(plan_name: str) -> str | None:
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     expected = run_sql(data_dir, statement)
     assert result.columns == expected.columns
-    assert bag(result) == bag(expected.fetchall())
+    expected_rows = expected.fetchall()
+    assert expected_rows, "an empty result would prove nothing"
+    assert bag(result) == bag(expected_rows)
 
 
 def forget_last_commit(checkpoint: str | Path) -> None:
