@@ -90,6 +90,7 @@ JOBS = (
 
 # Parameters that take a stream of messages, and the prefix of their options.
 _TOPIC_INPUTS = {"messages": "", "sale_messages": "sale-", "user_messages": "user-"}
+_TOPIC_OPTIONS = ("source", "topic", "pattern", "since", "batch_size")
 
 # Parameters that take other data: their option, and how to open the path that it gives.
 _PATH_INPUTS: dict[str, tuple[str, Callable[[SparkSession, str], object]]] = {
@@ -170,6 +171,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         choice.add_argument(f"{prefix}topic", nargs="+", default=(), help="names of the topics to read")
         choice.add_argument(f"{prefix}pattern", help="regular expression for the names of the topics to read")
         command.add_argument(f"{prefix}since", type=datetime.fromisoformat, help="start at this time")
+        command.add_argument(f"{prefix}batch-size", type=int, help="most messages (archive: bytes) per batch")
     elif name in _PATH_INPUTS:
         command.add_argument(_PATH_INPUTS[name][0], dest=name, required=True, metavar="PATH")
     elif name != "spark":
@@ -188,7 +190,7 @@ def _argument(spark: SparkSession, options: argparse.Namespace, name: str) -> ob
         return spark
     if name in _TOPIC_INPUTS:
         prefix = _TOPIC_INPUTS[name].replace("-", "_")
-        source, *wanted = (getattr(options, prefix + end) for end in ("source", "topic", "pattern", "since"))
+        source, *wanted = (getattr(options, prefix + option) for option in _TOPIC_OPTIONS)
         return stream_topics(spark, source, Subscription(*wanted), f"{options.checkpoint}/{name}")
     value = getattr(options, name)
     return _PATH_INPUTS[name][1](spark, value) if name in _PATH_INPUTS else value

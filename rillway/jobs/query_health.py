@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillway.functions.times import DAY, HOUR
 from rillway.reports.progress import TRIGGER_INTERVAL_MS
+from rillway.session import shuffle_width
 from rillway.sinks.keyed_table import KeyedTable
 from rillway.streaming.dedup import drop_copies
 from rillway.streaming.runner import BACK_TO_BACK, for_each_batch
@@ -33,13 +34,14 @@ def watch_progress(
     An event that is logged twice counts once. Both the seen events and the hours are forgotten once they are
     ``lateness`` behind the newest event, so the job can run for good.
     """
-    health, duration = health_table(progress_events.sparkSession, table), F.col("duration")
+    spark = progress_events.sparkSession
+    health, duration = health_table(spark, table), F.col("duration")
     identity = ["query_id", "run_id", "batch_id", "trigger_ts"]
     events = progress_events.select(
         *identity, "num_input_rows", F.col("duration_ms.trigger_execution").alias("duration")
     )
     hours = (
-        drop_copies(events, identity, "trigger_ts", lateness)
+        drop_copies(events, identity, "trigger_ts", lateness, spread=shuffle_width(spark))
         .groupBy("query_id", F.window("trigger_ts", interval(HOUR)))
         .agg(
             F.count("*").alias("n_events"),

@@ -17,7 +17,6 @@ from rillway import events
 from rillway.functions.times import DAY, HOUR, instant, is_recent, period_start
 from rillway.operators.joins import matching
 from rillway.operators.merge import merge_max
-from rillway.operators.rows import count_by
 from rillway.operators.sketches import distinct_sketch
 from rillway.operators.windows import window_counts
 from rillway.schemas import ARRIVAL, COUNT
@@ -65,7 +64,7 @@ def count_recent(
     totals = RunningTotals(messages.sparkSession, checkpoint)
 
     def handle(new: DataFrame, batch: Batch) -> None:
-        totals.add(count_by(new, _COUNTRY, COUNT), _COUNTRY, batch)
+        totals.add(new.withColumn(COUNT, F.lit(1)), _COUNTRY, batch)
         ranking = totals.read().orderBy(F.desc(COUNT), "country")
         show(ranking, f"registrations by country, batch {batch.batch_id}", show_rows)
 
@@ -90,8 +89,8 @@ def maintain_country_table(
     totals, countries = RunningTotals(spark, checkpoint), country_table(spark, table)
 
     def handle(new: DataFrame, batch: Batch) -> None:
-        changed = totals.add(count_by(new, _COUNTRY, COUNT), _COUNTRY, batch)
-        version = countries.merge(changed, batch)
+        changed = totals.add(new.withColumn(COUNT, F.lit(1)), _COUNTRY, batch)
+        version = countries.merge(changed, batch, check_keys=False)
         if show_rows:
             show(changed, f"changed totals, version {version}", show_rows)
             show(countries.read(), f"country table, version {version}", show_rows)
@@ -114,13 +113,16 @@ def count_daily(
     """
     spark = messages.sparkSession
     totals, days = RunningTotals(spark, checkpoint), window_table(spark, table)
+    # This job's own totals only grow, so only what the table held at the start can be greater.
+    inherited = days.read() if days.exists() else None
 
     def handle(new: DataFrame, batch: Batch) -> None:
         counts = window_counts(new, "registration_ts", _COUNTRY, COUNT, DAY)
         changed = totals.add(counts, _WINDOW_AND_COUNTRY, batch)
         show(changed, f"new daily totals, batch {batch.batch_id}", show_rows)
-        stored = matching(days.read(), changed, days.keys) if days.exists() else None
-        days.put(merge_max(stored, changed, _WINDOW_AND_COUNTRY, COUNT), batch)
+        if inherited is not None:
+            changed = merge_max(matching(inherited, changed, days.keys), changed, _WINDOW_AND_COUNTRY, COUNT)
+        days.put(changed, batch)
 
     on_time = drop_late(events.timed_registrations(messages), "registration_ts", lateness, ARRIVAL)
     settings = PROMPT_WATERMARK | NO_IDLE_BATCHES
@@ -159,7 +161,7 @@ def serve_counts(
     every_total, grown_totals = AppendTable(spark, complete), AppendTable(spark, update)
 
     def handle(new: DataFrame, batch: Batch) -> None:
-        grown_totals.append(totals.add(count_by(new, _COUNTRY, COUNT), _COUNTRY, batch), batch)
+        grown_totals.append(totals.add(new.withColumn(COUNT, F.lit(1)), _COUNTRY, batch), batch)
         every_total.append(totals.read(), batch)
 
     pairs = events.identified_registrations(messages, ["id", "country"])

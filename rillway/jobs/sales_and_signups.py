@@ -1,7 +1,7 @@
 """Jobs that read the sales and registration topics together.
 
-Either topic may be ahead of the other, and nothing is too late. Sales that cannot be decided yet are carried
-from batch to batch in the checkpoint.
+Either topic may be ahead of the other, and nothing is too late. Sales that cannot be decided yet wait in
+tables inside the checkpoint.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def match_early_sales(
     """Append to ``output`` the sales made within ``period`` of their buyer's first registration."""
     spark = sale_messages.sparkSession
     matched, signups = AppendTable(spark, output), state_table(spark, checkpoint, "signups")
-    waiting = CarriedRows(spark, checkpoint, "sales_without_signup")
+    waiting = state_table(spark, checkpoint, "sales_ahead_of_signup")
     signed_up = F.col("registration_ts")
     is_early = F.col("sale_ts").between(signed_up, shift(signed_up, period))
 
@@ -45,14 +45,15 @@ def match_early_sales(
         sales, registrations = split(rows, F.col("is_sale"))
         candidates = registrations.select("user_id", "registration_ts", "country", *ARRIVAL)
         first = first_by(candidates, ["user_id"], ARRIVAL).drop(*ARRIVAL)
-        signups.append(unmatched(first, signups.read_before(batch), ["user_id"]), batch)
-
-        undecided = stack(sales.select(*POSITION, "user_id", "sale_ts", "price"), waiting.received(batch))
-        joined = enrich(undecided, signups.read(), ["user_id"])
-        with cached(joined.where(is_early | signed_up.isNull())) as kept:
-            early, unregistered = split(kept, is_early)
-            matched.append(early, batch)
-            waiting.hand_on(unregistered.select(*undecided.columns), batch)
+        number = signups.append(unmatched(first, signups.read_before(batch), ["user_id"]), batch)
+
+        # New sales meet all signups, and waiting sales only the new ones, so each pair meets exactly once.
+        earlier = waiting.read_before(batch)
+        released = None if earlier is None else enrich(earlier, signups.read([number]), ["user_id"])
+        arrived = enrich(sales.select(*POSITION, "user_id", "sale_ts", "price"), signups.read(), ["user_id"])
+        with cached(arrived.where(is_early | signed_up.isNull())) as kept:
+            matched.append(stack(kept, released).where(is_early), batch)
+            waiting.append(kept.where(signed_up.isNull()).drop("registration_ts", "country"), batch)
 
     stream = _interleave(
         events.sales(sale_messages, required=["user_id", "sale_ts"]),

@@ -37,10 +37,14 @@ def with_preceding(
     """
     sums, maxima = sums or {}, maxima or {}
     aggregates = {name: F.sum for name in sums} | {name: F.max for name in maxima}
-    chunked = with_chunk(rows, [*keys, *order]).withColumns({**sums, **maxima})
+    n_rows = rows.count()
+    chunked = with_chunk(rows, [*keys, *order], n_rows).withColumns({**sums, **maxima})
 
     earlier_rows = _preceding([*keys, CHUNK], order)
-    local = chunked.withColumns({name: fold(name).over(earlier_rows) for name, fold in aggregates.items()})
+    running = chunked.withColumns({name: fold(name).over(earlier_rows) for name, fold in aggregates.items()})
+    running = running.withColumns({name: F.zeroifnull(name) for name in sums})
+    if n_rows <= MIN_CHUNK_ROWS:
+        return running.drop(CHUNK)
 
     # Only a group that crosses into a chunk has something to carry, so there are fewer carries than chunks.
     earlier_chunks = _preceding(keys, [CHUNK])
@@ -55,9 +59,9 @@ def with_preceding(
         )
         .where(F.col("_earlier_chunks") > 0)
     )
-    return join_null_safe(local, F.broadcast(carries), [*keys, CHUNK], "left").select(
+    return join_null_safe(running, F.broadcast(carries), [*keys, CHUNK], "left").select(
         *rows.columns,
-        *[(F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in sums],
+        *[(F.col(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in sums],
         *[F.greatest(name, f"_carried_{name}").alias(name) for name in maxima],
     )
 
@@ -66,12 +70,11 @@ def _preceding(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_chunk(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_chunk(rows: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
     """Add the column :data:`CHUNK`, which never falls along ``order`` and is the same on every retry.
 
     The cut points come from a small random probe of the rows. They decide the balance, never the result.
     """
-    n_rows = rows.count()
     most_chunks = shuffle_width(rows.sparkSession) * _CHUNKS_PER_PARTITION
     n_chunks = min(math.ceil(n_rows / MIN_CHUNK_ROWS), most_chunks)
     chunked = rows.withColumn(CHUNK, F.lit(0))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillway import schemas
-from rillway.functions.times import DAY, HALF_DAY, period_start
+from rillway.functions.times import DAY, HALF_DAY, instant, period_start, shift
 from rillway.sinks.append_table import AppendTable
 from rillway.sources.files import read_table
 from rillway.sources.replay import Replay, play
@@ -45,18 +45,27 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Pace:
-    """One batch per ``period`` of arrival time, optionally with a ``restart`` of the job after each.
+    """How a recording is cut into batches, and whether the job must ``restart`` after each.
 
-    Without a period the job finds the whole recording waiting, as a consumer does that starts at the earliest
-    offsets, and reads it in place. That is the fastest pace, and the default wherever batch boundaries do
-    not change the result.
+    With a ``period`` the recording is copied and replayed in order, one batch per period of arrival time;
+    all that arrived before ``backlog_until`` forms the first. Without one it is read in place, which is
+    cheapest: as one batch, as a consumer finds it that starts at the earliest offsets, or in batches of
+    ``bytes_per_core`` that come in no particular order.
     """
 
     period: timedelta | None = None
     restart: bool = False
+    backlog_until: datetime | None = None
+    bytes_per_core: int | None = None
 
 
-AT_ONCE, DAILY, HALF_DAILY = Pace(), Pace(DAY), Pace(HALF_DAY)
+# For results that depend on where batches end.
+DAILY, HALF_DAILY = Pace(DAY), Pace(HALF_DAY)
+# For results that depend only on the order of arrival.
+AT_ONCE = Pace()
+CATCH_UP_AND_RESUME = Pace(DAY, restart=True, backlog_until=RECORDING_END - DAY)
+# For results that depend on neither. Bounded batches keep caches small and limit what a failure repeats.
+IN_ANY_ORDER = Pace(bytes_per_core=1 << 30)
 
 
 class Backfill:
@@ -80,12 +89,21 @@ class Backfill:
         """The path at which the rows of a table will appear, by their ``time`` and this run's pace."""
         if self._pace.period is None:
             return table_path(self._data_dir, name)
-        return self.in_steps(name, F.unix_seconds(period_start(time, self._pace.period)))
+        start = period_start(time, self._pace.period)
+        last_backlog_period = shift(instant(self._pace.backlog_until), -self._pace.period)
+        return self.in_steps(name, F.unix_seconds(F.greatest(start, last_backlog_period)))
 
     def messages(self, name: str, subscription: Subscription = EVERYTHING) -> DataFrame:
         """A table of messages as a stream."""
+        if self._pace.bytes_per_core is not None:
+            cores = self._spark.sparkContext.defaultParallelism
+            subscription = replace(subscription, batch_size=self._pace.bytes_per_core * cores)
         return stream_topics(self._spark, self.paced(name, "msg_ts"), subscription, self.checkpoint)
 
+    def steps(self) -> list[int]:
+        """The steps in which the inputs opened so far will be released."""
+        return steps_of(self._replays)
+
     def play(self, *jobs: Callable[[], StreamingQuery]) -> None:
         """Start the jobs, give them all of their input, and stop them."""
         play(self._replays, *jobs, restart=self._pace.restart)

@@ -11,14 +11,24 @@ from rillway.functions.times import epoch_micros
 from rillway.jobs import change_feeds, ingest, registration_streams, trailing_counts
 from rillway.jobs import registration_counts as counts
 from rillway.operators.rows import stack_labelled
-from rillway.plans.recording import AT_ONCE, DAILY, HALF_DAILY, RECORDING_END, Backfill, Pace, table
+from rillway.plans.recording import (
+    AT_ONCE,
+    CATCH_UP_AND_RESUME,
+    DAILY,
+    HALF_DAILY,
+    IN_ANY_ORDER,
+    RECORDING_END,
+    Backfill,
+    Pace,
+    table,
+)
 from rillway.reports import registrations
 from rillway.schemas import POSITION
 from rillway.sources.change_feeds import ChangeFeed
 from rillway.streaming.runner import AVAILABLE_NOW, BACK_TO_BACK
 
 
-def ingested_registrations(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def ingested_registrations(spark: SparkSession, data_dir: str, pace: Pace = IN_ANY_ORDER) -> DataFrame:
     """The topic landed as a typed table. Messages without an id or a time went to a quarantine."""
     run = Backfill(spark, data_dir, pace)
     messages, quarantine = run.messages("user_topic"), run.path("quarantine")
@@ -50,7 +60,7 @@ def sliding_counts(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) ->
     return counts.window_table(spark, run.output).read()
 
 
-def estimated_daily_ids(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def estimated_daily_ids(spark: SparkSession, data_dir: str, pace: Pace = IN_ANY_ORDER) -> DataFrame:
     """Messages and estimated different ids per day and country, without remembering every id."""
     run = Backfill(spark, data_dir, pace)
     messages = run.messages("user_topic")
@@ -58,7 +68,7 @@ def estimated_daily_ids(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE
     return counts.window_table(spark, run.output).read()
 
 
-def country_table(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def country_table(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP_AND_RESUME) -> DataFrame:
     """The keyed table of registrations per country, counting those that were fresh on arrival."""
     run = Backfill(spark, data_dir, pace)
     stream = run.messages("user_topic")

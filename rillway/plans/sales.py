@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from rillway.functions.times import DAY, instant, period_start
+from rillway.functions.times import DAY
 from rillway.jobs import enrichment, ingest, sales_and_signups, sales_totals
 from rillway.operators.rows import stack
-from rillway.plans.recording import AT_ONCE, DAILY, RECORDING_END, Backfill, Pace, table, table_path
+from rillway.plans.recording import (
+    AT_ONCE,
+    DAILY,
+    IN_ANY_ORDER,
+    RECORDING_END,
+    Backfill,
+    Pace,
+    table,
+    table_path,
+)
 from rillway.reports import models, sales
 from rillway.schemas import POSITION
 from rillway.sources.files import read_table
-from rillway.sources.replay import Replay
-from rillway.sources.topics import stream_topics
 from rillway.storage import materialize
 from rillway.streaming.drills import CrashDrill
 from rillway.streaming.runner import for_each_batch
 
 
-def ingested_sales(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def ingested_sales(spark: SparkSession, data_dir: str, pace: Pace = IN_ANY_ORDER) -> DataFrame:
     """The topic landed as a typed table by sale date. Messages without a time or price were quarantined."""
     run = Backfill(spark, data_dir, pace)
     messages = run.messages("sale_topic")
@@ -27,7 +34,7 @@ def ingested_sales(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) ->
     return run.appended()
 
 
-def enriched_sales(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def enriched_sales(spark: SparkSession, data_dir: str, pace: Pace = IN_ANY_ORDER) -> DataFrame:
     """Every sale with every row of its user in the folder. Unknown users went to a second output as well."""
     run = Backfill(spark, data_dir, pace)
     stream, users = run.messages("sale_topic"), table_path(data_dir, "user_files")
@@ -45,7 +52,7 @@ def sales_with_landed_users(spark: SparkSession, data_dir: str, pace: Pace = DAI
     return run.appended().select(*POSITION, "user_id", "price", *user_columns)
 
 
-def screened_sales(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def screened_sales(spark: SparkSession, data_dir: str, pace: Pace = IN_ANY_ORDER) -> DataFrame:
     """The sales that a compact summary of the user ids shows to be of unknown users."""
     run = Backfill(spark, data_dir, pace)
     messages, summary = run.messages("sale_topic"), run.path("known_ids")
@@ -67,20 +74,19 @@ def user_totals_after_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The job catches up on a backlog, and then fails on each of the recording's last two days.
     """
-    run = Backfill(spark, data_dir, AT_ONCE)
-    step = F.greatest(period_start("msg_ts", DAY), instant(RECORDING_END - 3 * DAY))
-    replay = Replay(table(spark, data_dir, "sale_topic"), F.unix_seconds(step))
-    steps = replay.steps or [0]
-    drill = CrashDrill(before_write=[len(steps) // 2], after_write=[len(steps) - 1])
-    totals = sales_totals.user_totals_table(spark, run.output)
-    changed, write = sales_totals.user_totals(stream_topics(spark, replay.path)), drill.sabotage(totals.put)
-    for step in steps:
-        replay.release(step)
-        drill.drain(lambda: for_each_batch(changed, write, "crash_drill", run.checkpoint, mode="update"))
+    run = Backfill(spark, data_dir, Pace(DAY, restart=True, backlog_until=RECORDING_END - 2 * DAY))
+    changed = sales_totals.user_totals(run.messages("sale_topic"))
+    totals, last_batch = sales_totals.user_totals_table(spark, run.output), len(run.steps()) - 1
+    drill = CrashDrill(before_write=[max(last_batch - 1, 0)], after_write=[last_batch])
+
+    def start() -> StreamingQuery:
+        return for_each_batch(changed, drill.sabotage(totals.put), "drill", run.checkpoint, mode="update")
+
+    run.play(lambda: drill.outlast(start))
     return totals.read()
 
 
-def visits(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def visits(spark: SparkSession, data_dir: str, pace: Pace = IN_ANY_ORDER) -> DataFrame:
     """Each user's sales grouped into visits, which a pause of more than 30 minutes ends."""
     run = Backfill(spark, data_dir, pace)
     messages = run.messages("sale_topic")
@@ -88,7 +94,7 @@ def visits(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFram
     return sales_totals.visits_table(spark, run.output).read()
 
 
-def country_revenue(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def country_revenue(spark: SparkSession, data_dir: str, pace: Pace = IN_ANY_ORDER) -> DataFrame:
     """The keyed table of sales, buyers and revenue per date and country of the buyer."""
     run = Backfill(spark, data_dir, pace)
     messages, users = run.messages("sale_topic"), table(spark, data_dir, "user_files")

@@ -11,7 +11,15 @@ from rillway.functions.times import DAY
 from rillway.jobs import topics as jobs
 from rillway.operators.payloads import decode_payloads
 from rillway.operators.rows import stack
-from rillway.plans.recording import AT_ONCE, RECORDING_END, Backfill, Pace, table
+from rillway.plans.recording import (
+    AT_ONCE,
+    CATCH_UP_AND_RESUME,
+    IN_ANY_ORDER,
+    RECORDING_END,
+    Backfill,
+    Pace,
+    table,
+)
 from rillway.reports import models
 from rillway.reports import topics as reports
 from rillway.schemas import ARRIVAL, POSITION
@@ -23,19 +31,18 @@ BROKERS_SETTING = "spark.rillway.brokers"
 
 TAILED_TOPIC = Subscription(["test_topic"])
 TEST_TOPICS_LATELY = Subscription(pattern="test_.*", since=datetime(2024, 1, 28, tzinfo=UTC))
-WITH_A_RESTART = Pace(7 * DAY, restart=True)
 
 _ARCHIVES = ("user_topic", "sale_topic", "text_topics")
 
 
-def tailed_text(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def tailed_text(spark: SparkSession, data_dir: str, pace: Pace = IN_ANY_ORDER) -> DataFrame:
     """Every message of one key/value topic as text, from its earliest offset."""
     return _tail(Backfill(spark, data_dir, pace), TAILED_TOPIC).drop("topic", "msg_ts")
 
 
 def text_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of a family of topics as text, replayed from a point in time."""
-    return _tail(Backfill(spark, data_dir, AT_ONCE), TEST_TOPICS_LATELY)
+    return _tail(Backfill(spark, data_dir, IN_ANY_ORDER), TEST_TOPICS_LATELY)
 
 
 def latest_values(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
@@ -47,7 +54,7 @@ def latest_values(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> D
     return latest.select("topic", "key_text", "value_text", *ARRIVAL)
 
 
-def archive_inventory(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def archive_inventory(spark: SparkSession, data_dir: str, pace: Pace = IN_ANY_ORDER) -> DataFrame:
     """Stream all topics into one archive, and list what it then holds per topic and date."""
     run = Backfill(spark, data_dir, pace)
     messages = stack(*map(run.messages, _ARCHIVES))
@@ -55,7 +62,7 @@ def archive_inventory(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE)
     return reports.inventory(read_archive(spark, run.output))
 
 
-def consumer_positions(spark: SparkSession, data_dir: str, pace: Pace = WITH_A_RESTART) -> DataFrame:
+def consumer_positions(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP_AND_RESUME) -> DataFrame:
     """Consume all topics from their earliest offsets, stop, resume, and say where each partition stands.
 
     The topics are those of the brokers in ``spark.rillway.brokers`` or, if it is unset, of the recording.

@@ -75,15 +75,18 @@ class KeyedTable:
         self._commit(version, lambda: diff(None, rows, self.keys))
         return True
 
-    def merge(self, source: DataFrame, commit: CommitId = None, record_equal: bool = False) -> int:
+    def merge(
+        self, source: DataFrame, commit: CommitId = None, record_equal: bool = False, check_keys: bool = True
+    ) -> int:
         """Replace the rows whose key is in ``source`` and insert the rest, recording old and new images.
 
-        A source with two rows for one key is refused. A row equal to the stored one is no change, unless
-        ``record_equal`` asks to record it as an update.
+        A source with two rows for one key is refused; an aggregate can skip that with ``check_keys``. A row
+        equal to the stored one is no change, unless ``record_equal`` asks to record it as an update.
         """
 
         def changes() -> DataFrame:
-            require_unique_keys(source, self.keys)
+            if check_keys:
+                require_unique_keys(source, self.keys)
             stored = narrowed(self.read(), source, self.keys) if self.exists() else None
             return diff(stored, source, self.keys, deletes=False, record_equal=record_equal)
 

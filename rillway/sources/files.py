@@ -26,11 +26,13 @@ def stream_table(
     files_per_batch: int | None = None,
     newest_first: bool = False,
     max_file_age: timedelta = _ANY_AGE,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream a Parquet file, folder or glob, reading each file once, in order of modification.
 
-    By default a batch takes every file that has appeared. Spark remembers the names of the files within
-    ``max_file_age`` of the newest, and ignores older ones unless it is taking a few at a time, newest first.
+    A batch takes every file that has appeared, unless one of the two limits leaves some for the next. Spark
+    remembers the names of the files within ``max_file_age`` of the newest, and ignores older ones unless it
+    is taking a few at a time, newest first.
     """
     location = StoragePath(spark, path)
     if location.is_file():
@@ -41,6 +43,8 @@ def stream_table(
     )
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(path)
 
 

@@ -42,12 +42,17 @@ class Replay:
             self._no_rows.write.parquet((self._released / f"step={step}").uri)
 
 
+def steps_of(replays: Sequence[Replay]) -> list[int]:
+    """The steps of all replays, in order. There is always one, so that jobs run even on empty input."""
+    return sorted({step for replay in replays for step in replay.steps}) or [0]
+
+
 def play(replays: Sequence[Replay], *jobs: Callable[[], StreamingQuery], restart: bool = False) -> None:
     """Release the replays step by step, let the jobs finish each step in the order given, then stop them.
 
     With ``restart`` the jobs are stopped after every step, and resume from their checkpoints.
     """
-    steps = sorted({step for replay in replays for step in replay.steps}) or [0]
+    steps = steps_of(replays)
     stretches = [[step] for step in steps] if restart else [steps]
     for stretch in stretches:
         running: dict[int, StreamingQuery] = {}
@@ -74,8 +79,10 @@ def restore_files(rows: DataFrame) -> str:
     by_file = rows.withColumn("file", F.col("file_id")).repartition("file")
     by_file.write.options(**_SMALL_ROW_GROUPS).parquet(folder.uri, partitionBy="file")
     listing = rows.groupBy("file_id").agg(F.unix_micros(F.max("file_mtime")).alias("modified"))
-    millis = 0
-    for modified, file_id in sorted(listing.select("modified", "file_id").collect()):
+    files, millis = sorted(listing.select("modified", "file_id").collect()), 0
+    if not files:
+        rows.write.parquet((folder / "file=none").uri)
+    for modified, file_id in files:
         millis = max(modified // 1000, millis + 1000)
         holder = folder / f"file={file_id}"
         for name in holder.names():

@@ -34,11 +34,16 @@ class Subscription:
 
     Reading starts at the earliest offsets or, with ``since``, at each partition's least offset that arrived
     at or after that time. Either holds for the first start only; a restart resumes from its checkpoint.
+
+    A batch takes all that is waiting, unless ``batch_size`` limits it to so many messages of a broker or
+    bytes of an archive. Limited batches need not follow the order of arrival across partitions or files,
+    which matters to the jobs in which a key's first or last message wins.
     """
 
     topics: Sequence[str] = ()
     pattern: str | None = None
     since: datetime | None = None
+    batch_size: int | None = None
 
     def __post_init__(self) -> None:
         if self.topics and self.pattern:
@@ -71,7 +76,8 @@ def stream_topics(
         records = spark.readStream.format("kafka").options(**options).load()
         return records.select(*[F.col(theirs).alias(ours) for ours, theirs in _KAFKA_COLUMNS.items()])
 
-    messages = stream_table(spark, source, MESSAGE).where(subscription.includes(F.col("topic")))
+    archived = stream_table(spark, source, MESSAGE, bytes_per_batch=subscription.batch_size)
+    messages = archived.where(subscription.includes(F.col("topic")))
     if subscription.since is not None:
         if checkpoint is None:
             raise ValueError("reading an archive from a point in time needs the query's checkpoint")
@@ -98,6 +104,8 @@ def broker_options(servers: str, subscription: Subscription) -> dict[str, str]:
     else:
         options["startingTimestamp"] = str(epoch_micros(subscription.since) // 1000)
         options["startingOffsetsByTimestampStrategy"] = "latest"
+    if subscription.batch_size is not None:
+        options["maxOffsetsPerTrigger"] = str(subscription.batch_size)
     return options
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -24,9 +25,12 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self.spark, f"{self.uri}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return self._java("org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _file_system(self):
@@ -54,13 +58,17 @@ class StoragePath:
         """The entries of this folder, or none if it is absent."""
         if not self.exists():
             return []
-        entries = self._file_system.listStatus(self._path)
-        return [entries[position].getPath().getName() for position in range(len(entries))]
+        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
 
     def numbered(self, column: str) -> list[int]:
         """The values ``n`` of the entries named ``column=n``, in ascending order."""
-        prefix = f"{column}="
-        return sorted(int(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix))
+        if not self.exists():
+            return []
+        # The listing leaves the JVM as one string, "{path,path}". Entry by entry it would take a call each.
+        entries = self._file_system.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(map(int, re.findall(rf"/{re.escape(column)}=(-?\d+)[,}}]", listing)))
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rillway.sinks.append_table import Batch
-from rillway.streaming.runner import BatchHandler, drain
+from rillway.streaming.runner import BatchHandler
 
 
 class PlannedCrash(RuntimeError):
@@ -33,13 +33,15 @@ class CrashDrill:
 
         return handle
 
-    def drain(self, start: Callable[[], StreamingQuery]) -> None:
-        """Run a job over the input that is there, restarting it after each planned crash but no other."""
+    def outlast(self, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+        """Start a job, again after each planned crash but no other, and return it once it has caught up."""
         while True:
-            crashes_so_far = len(self.crashes)
+            crashes_so_far, query = len(self.crashes), start()
             try:
-                return drain(start())
+                query.processAllAvailable()
+                return query
             except StreamingQueryException:
+                query.stop()
                 if len(self.crashes) == crashes_so_far:
                     raise
 

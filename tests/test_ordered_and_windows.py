@@ -48,7 +48,7 @@ def test_running_values_cross_chunks(rows, events, keys):
 
 def test_chunks_are_even_when_all_rows_share_a_key_and_a_time(spark):
     burst = spark.range(400_000).select(F.lit("k").alias("k"), instant(EPOCH).alias("t"), "id")
-    sizes = ordered.with_chunk(burst, ["k", "t", "id"]).groupBy(ordered.CHUNK).count()
+    sizes = ordered.with_chunk(burst, ["k", "t", "id"], 400_000).groupBy(ordered.CHUNK).count()
     assert sizes.agg(F.max("count")).first()[0] < 2 * ordered.MIN_CHUNK_ROWS
 
 

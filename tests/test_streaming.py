@@ -154,11 +154,11 @@ def test_a_drill_restarts_after_its_own_crashes_only(spark, topic, places):
     topic.send(at("24 00:00"), b"a")
     drill, writes = CrashDrill(before_write=[0], after_write=[0]), []
     handle = drill.sabotage(lambda rows, batch: writes.append(batch.batch_id))
-    drill.drain(lambda: for_each_batch(topic.stream(), handle, "drill", places.checkpoint))
+    drill.outlast(lambda: for_each_batch(topic.stream(), handle, "drill", places.checkpoint)).stop()
     assert (drill.crashes, writes) == ([("before", 0), ("after", 0)], [0, 0])
 
     with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-        drill.drain(lambda: for_each_batch(topic.stream(), lambda *_: 1 / 0, "bug", places.other_checkpoint))
+        drill.outlast(lambda: for_each_batch(topic.stream(), lambda *_: 1 / 0, "bug", places.other_checkpoint))
 
 
 def test_carried_rows_keep_two_generations(spark, places):
