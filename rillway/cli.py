@@ -47,6 +47,7 @@ JOBS = (
     topics.track_positions,
     ingest.ingest_registrations,
     ingest.ingest_sales,
+    ingest.store_rejects,
     user_folder.explore_users,
     user_folder.split_on_missing,
     user_folder.replay_user_files,
@@ -75,6 +76,7 @@ JOBS = (
     sales_totals.publish_closed_hours,
     sales_totals.keep_visits,
     sales_totals.keep_revenue_by_country,
+    sales_totals.summarize_buyers,
     sales_and_signups.match_early_sales,
     sales_and_signups.retry_unknown_users,
     change_feeds.follow_changes,
@@ -158,8 +160,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parameters(job: Callable[..., object]) -> list[inspect.Parameter]:
-    """The parameters that a user sets. Keyword-only ones are for calls from Python."""
-    return [p for p in inspect.signature(job).parameters.values() if p.kind != p.KEYWORD_ONLY]
+    return list(inspect.signature(job).parameters.values())
 
 
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

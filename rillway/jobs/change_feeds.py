@@ -13,10 +13,10 @@ from rillway.operators.changes import history, is_delete, latest_changes, row_we
 from rillway.operators.rows import stack
 from rillway.schemas import COUNT, INSERT
 from rillway.sinks.append_table import AppendTable, Batch
-from rillway.sinks.console import DEFAULT_ROWS, show
+from rillway.sinks.console import show
+from rillway.sinks.files import write_table
 from rillway.sinks.keyed_table import KeyedTable
 from rillway.sources.change_feeds import ChangeFeed
-from rillway.sources.files import read_table
 from rillway.streaming.runner import BACK_TO_BACK, deliver, for_each_batch
 
 
@@ -40,7 +40,7 @@ def join_feed(
     output: str,
     checkpoint: str,
     trigger: str = BACK_TO_BACK,
-    show_rows: int = DEFAULT_ROWS,
+    show_rows: int = 0,
 ) -> StreamingQuery:
     """Start following midway: append the table at ``version`` to ``output`` as inserts, then later changes.
 
@@ -54,9 +54,9 @@ def join_feed(
             as_inserts = {"commit_version": F.lit(version).cast("bigint"), "change_type": F.lit(INSERT)}
             starting_rows = table_at(feed.read().dropna(subset=list(keys)), keys, version)
             changes = stack(starting_rows.withColumns(as_inserts), changes)
-        number = received.append(changes.sortWithinPartitions("commit_version"), batch)
-        in_order = received.read([number]).orderBy("commit_version", *keys)
-        show(in_order, f"changes, batch {batch.batch_id}", show_rows)
+        # Sorting by the keys as well lets a large commit span several files.
+        number = received.append(changes.orderBy("commit_version", *keys), batch)
+        show(received.read([number]).orderBy("commit_version"), f"changes, batch {batch.batch_id}", show_rows)
 
     later = feed.stream().dropna(subset=list(keys)).where(F.col("commit_version") > version)
     return for_each_batch(later, handle, "join_feed", checkpoint, trigger, cache=False)
@@ -106,6 +106,4 @@ def count_users_from_changes(
 
 def write_history(feed: ChangeFeed, keys: Sequence[str], output: str) -> DataFrame:
     """Write a new table with one row per period in which a key's values held, and return it."""
-    periods = history(feed.read().dropna(subset=list(keys)), keys)
-    periods.write.parquet(output)
-    return read_table(feed.spark, output, periods.schema)
+    return write_table(history(feed.read().dropna(subset=list(keys)), keys), output)

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillway import events
 from rillway.functions.times import utc_date
 from rillway.operators.rows import split
+from rillway.reports.topics import json_topics, rejects
 from rillway.schemas import ARRIVAL, POSITION, USER_FIELDS
 from rillway.sinks.append_table import AppendTable, Batch
+from rillway.sinks.files import write_table
+from rillway.sources.topics import read_archive
 from rillway.streaming.runner import BACK_TO_BACK, for_each_batch
 
 _RAW = ("topic", *ARRIVAL, "msg_key", "msg_value")
@@ -40,6 +43,12 @@ def ingest_sales(
     return _land(parsed, usable, fields, accepted, quarantine, "ingest_sales", checkpoint, trigger)
 
 
+def store_rejects(spark: SparkSession, user_archive: str, sale_archive: str, output: str) -> DataFrame:
+    """Write the messages that break their schema, with raw bytes and reason, to a new table and return it."""
+    topics = json_topics(read_archive(spark, user_archive), read_archive(spark, sale_archive))
+    return write_table(rejects(topics).hint("rebalance"), output)
+
+
 def _land(
     parsed: DataFrame,
     usable: Column,

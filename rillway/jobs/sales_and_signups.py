@@ -95,15 +95,15 @@ def retry_unknown_users(
 
         arrived = sales.select(*ARRIVAL, "user_id", "price", shift("msg_ts", patience).alias("deadline"))
         earlier = parked.received(batch)
-        undecided = stack(arrived, None if earlier is None else earlier.drop("known_at"))
+        undecided = stack(arrived, None if earlier is None else _still_open(earlier).drop("known_at"))
         _, unknown = split(enrich(undecided, known, ["user_id"]), known_at <= F.col("msg_ts"))
         # A file dated ahead of the clock settles nothing yet: a message may still show an earlier time.
         is_final = (deadline < clock) | ((known_at <= clock) & (known_at <= deadline))
-        with cached(unknown):
-            settled, still_open = split(unknown, is_final)
-            for name, table in outputs.items():
-                table.append(_with_outcome(settled, clock).where(F.col("outcome") == name), batch)
-            parked.hand_on(still_open, batch)
+        # The decisions are saved before they are acted on, so a replay sticks to them even if files landed.
+        decided = parked.hand_on(unknown.withColumn("is_final", F.coalesce(is_final, F.lit(False))), batch)
+        settled = _with_outcome(decided.where("is_final"), clock)
+        for name, table in outputs.items():
+            table.append(settled.where(F.col("outcome") == name), batch)
 
     stream = _interleave(
         events.sales(sale_messages, ["user_id", "price"], required=["user_id"]),
@@ -114,13 +114,17 @@ def retry_unknown_users(
 
 def parked_sales(spark: SparkSession, checkpoint: str, as_of: datetime) -> DataFrame:
     """The sales that :func:`retry_unknown_users` still holds, and their outcome if nothing more arrives."""
-    return _with_outcome(_parked(spark, checkpoint).latest(), instant(as_of))
+    return _with_outcome(_still_open(_parked(spark, checkpoint).latest()), instant(as_of))
 
 
 def _parked(spark: SparkSession, checkpoint: str) -> CarriedRows:
     return CarriedRows(spark, checkpoint, "parked_sales")
 
 
+def _still_open(decided: DataFrame) -> DataFrame:
+    return decided.where(~F.col("is_final")).drop("is_final")
+
+
 def _with_outcome(parked: DataFrame, clock: Column) -> DataFrame:
     in_time = F.col("known_at") <= F.col("deadline")
     outcome = F.when(in_time, RESOLVED).when(F.col("deadline") < clock, EXPIRED).otherwise(WAITING)

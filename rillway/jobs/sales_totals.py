@@ -13,8 +13,10 @@ from rillway.functions.times import DAY, HOUR, utc_date
 from rillway.operators.joins import matching, narrowed, unmatched
 from rillway.operators.rows import stack
 from rillway.operators.windows import merge_sessions, session_pieces
+from rillway.reports.sales import hourly_buyer_summaries
 from rillway.reports.users import current_users
 from rillway.sinks.append_table import Batch
+from rillway.sinks.files import write_table
 from rillway.sinks.keyed_table import KeyedTable
 from rillway.storage import cached
 from rillway.streaming.runner import BACK_TO_BACK, for_each_batch, start_query
@@ -112,3 +114,11 @@ def keep_revenue_by_country(
 
     stream = events.sales(messages, keep=[], required=["sale_ts"])
     return for_each_batch(stream, handle, "keep_revenue_by_country", checkpoint, trigger, cache=False)
+
+
+def summarize_buyers(archived: DataFrame, output: str) -> DataFrame:
+    """Write a new table with one small summary of the buyers per hour, and return it.
+
+    :func:`rillway.reports.sales.trailing_buyers` answers from these summaries alone.
+    """
+    return write_table(hourly_buyer_summaries(archived), output)

@@ -6,10 +6,9 @@ batch to batch, forget the expired ones and count anew, so their state is bounde
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -67,12 +66,12 @@ def count_by_wall_clock(
     period: timedelta = DAY,
     trigger: str = "10 seconds",
     show_rows: int = DEFAULT_ROWS,
-    *,
-    now: Callable[[], Column] = F.current_timestamp,
+    clock: datetime | None = None,
 ) -> StreamingQuery:
     """At every trigger, append and show the counts of the last ``period``, even while the topic is idle.
 
-    Spark runs no batch without input, so a second source adds one empty row to each trigger.
+    Spark runs no batch without input, so a second source adds one empty row to each trigger. A fixed
+    ``clock`` takes the place of the wall clock, for a run over recorded messages.
     """
     spark = messages.sparkSession
     published = AppendTable(spark, output)
@@ -83,7 +82,8 @@ def count_by_wall_clock(
 
     heartbeat = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
     stream = _arrivals(messages).unionByName(heartbeat.select("value"), allowMissingColumns=True)
-    clocked = stream.drop("value").withColumn("clock", now())
+    now = F.current_timestamp() if clock is None else instant(clock)
+    clocked = stream.drop("value").withColumn("clock", now)
     return _count_trailing(clocked, publish, "count_by_wall_clock", checkpoint, period, trigger)
 
 

@@ -44,7 +44,7 @@ def replay_user_files(
     folder: str,
     checkpoint: str,
     output: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     newest_first: bool = True,
     trigger: str = BACK_TO_BACK,
     show_rows: int = DEFAULT_ROWS,

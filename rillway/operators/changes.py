@@ -183,7 +183,7 @@ def with_verdict(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def commit_summary(feed: DataFrame, key: str) -> DataFrame:
-    """Per commit: its inserts, updates and deletes, the updates that changed nothing, and the table's size."""
+    """Per commit: its inserts, updates and deletes, updates that changed nothing, and the table's size."""
     kind, values = F.col("change_type"), F.struct(*_value_columns(feed, [key]))
     counts = feed.groupBy("commit_version").agg(
         F.max("commit_ts").alias("commit_ts"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,5 +34,5 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float, max_error:
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_values))
     return merged.select(F.inline(top).alias("value", "estimate"), "total").where(
-        F.col("estimate") >= F.col("total") * min_share
+        F.col("estimate") >= F.col("total") * F.lit(Decimal(f"{min_share:.12f}"))
     )

@@ -58,7 +58,7 @@ def enrich(
     found: str | None = None,
     repeated_keys: bool = False,
 ) -> DataFrame:
-    """Left-join ``dimension`` to ``facts``. Null keys match nothing; ``found`` names a column for the outcome.
+    """Left-join ``dimension`` to ``facts``. Null keys match nothing; ``found`` names a flag for a match.
 
     A small dimension is broadcast. Beyond that size the facts are scanned once for hot keys, which are
     spread over many tasks, so pass facts that are cheap to read twice. With ``repeated_keys`` the same is

@@ -71,9 +71,11 @@ def faulty_payloads(messages: DataFrame, checked: StructType) -> DataFrame:
     value, names = F.col("msg_value"), sorted(checked.names)
     any_unset = reduce(or_, [F.col(name).isNull() for name in names])
     suspects = parse_payloads(messages, checked, keep=messages.columns).where(any_unset)
+    # Only these few are parsed again, to see what was sent. The generator makes that happen once.
+    suspects = suspects.withColumn("_sent", F.explode(F.array(strict_json.json_object(decode_text(value)))))
 
     def if_bad(name: str) -> Column:
-        sent = F.schema_of_variant(strict_json.json_field(strict_json.json_object(decode_text(value)), name))
+        sent = F.schema_of_variant(strict_json.json_field(F.col("_sent"), name))
         return F.when(F.col(name).isNull() & (sent != "VOID"), name)
 
     reason = (

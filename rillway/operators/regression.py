@@ -23,9 +23,10 @@ def fit_lines(rows: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame
 
     def spread(left: Column, right: Column) -> Column:
         product_of_sums = F.try_multiply(F.try_sum(left), F.try_sum(right))
-        return F.try_subtract(F.try_multiply(n_points, F.try_sum(left * right)), product_of_sums)
+        sum_of_products = F.try_multiply(n_points, F.try_sum(left * right))
+        return F.try_subtract(sum_of_products, product_of_sums).cast("double")
 
-    exact_slope = F.try_divide(spread(exact_x, exact_y).cast("double"), spread(exact_x, exact_x).cast("double"))
+    exact_slope = F.try_divide(spread(exact_x, exact_y), spread(exact_x, exact_x))
     slope = F.coalesce(exact_slope, F.regr_slope(y, x))
     return rows.groupBy(*keys).agg(
         n_points.alias("n_points"), (F.avg(y) - slope * F.avg(x)).alias("intercept"), slope.alias("slope")

@@ -14,6 +14,8 @@ from rillway.session import shuffle_width
 
 # Hot keys are cut into pieces several times smaller than a shuffle partition, since pieces can collide.
 _PIECES_PER_PARTITION = 4
+# Keys with a smaller share of the rows are left to Spark's adaptive splitting of skewed partitions.
+_LEAST_HOT_SHARE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -28,14 +30,15 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Scan ``rows`` once. The size of the result depends on the number of partitions, not of rows."""
-        share = 1 / (shuffle_width(rows.sparkSession) * _PIECES_PER_PARTITION)
+        """Scan ``rows`` once. The result has at most 20,000 entries, however many rows and keys there are."""
+        share = max(1 / (shuffle_width(rows.sparkSession) * _PIECES_PER_PARTITION), _LEAST_HOT_SHARE)
         frequent = frequent_values(rows, F.xxhash64(*keys), share, share / 2).collect()
         return cls({row.value: math.ceil(row.estimate / row.total / share) for row in frequent})
 
     def scatter(self, rows: DataFrame, keys: Sequence[str], piece: str) -> DataFrame:
         """Give each row one piece of its key. It follows from the row's values, so a retry agrees."""
-        return rows.withColumn(piece, F.pmod(F.hash(*rows.columns), self.piece_count(keys)))
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        return rows.withColumn(piece, F.pmod(F.hash(*hashable), self.piece_count(keys)))
 
     def replicate(self, rows: DataFrame, keys: Sequence[str], piece: str) -> DataFrame:
         """Repeat each row for every piece of its key."""

@@ -35,7 +35,8 @@ SELECT id, {_VALUES}, commit_version AS last_version
 FROM {_table_at("(SELECT max(commit_version) FROM feed WHERE commit_ts <= TIMESTAMP '2024-01-27')")}"""
 
 NET_CHANGES = f"""{with_tables(FEED, DECIDING)}
-SELECT id, CASE WHEN o.id IS NULL THEN 'insert' WHEN n.id IS NULL THEN 'delete' ELSE 'update' END AS net_change,
+SELECT id,
+    CASE WHEN o.id IS NULL THEN 'insert' WHEN n.id IS NULL THEN 'delete' ELSE 'update' END AS net_change,
     o.email AS old_email, o.country AS old_country, o.salary AS old_salary, o.title AS old_title,
     n.email AS new_email, n.country AS new_country, n.salary AS new_salary, n.title AS new_title
 FROM {_table_at("48")} o FULL JOIN {_table_at("288")} n USING (id)
@@ -65,7 +66,8 @@ checked AS (
     FROM feed f LEFT JOIN deciding e ON e.id = f.id AND e.commit_version < f.commit_version
     WHERE f.id IS NOT NULL
     QUALIFY 1 = row_number() OVER (
-        PARTITION BY f.id, f.commit_version, f.change_type ORDER BY e.commit_version DESC, e.change_type DESC))
+        PARTITION BY f.id, f.commit_version, f.change_type
+        ORDER BY e.commit_version DESC, e.change_type DESC))
 SELECT change_type, verdict, count(*) AS n_rows, min(commit_version) AS first_version,
     max(commit_version) AS last_version
 FROM checked GROUP BY ALL"""

@@ -9,6 +9,7 @@ from rillway.jobs import query_health
 from rillway.jobs.registration_streams import publish_new_ids
 from rillway.plans.recording import AT_ONCE, DAILY, Backfill, Pace, table
 from rillway.reports import progress
+from rillway.schemas import PROGRESS_EVENT
 from rillway.session import session_settings
 from rillway.sources.files import stream_table
 from rillway.streaming.monitoring import LOG_PATH_SETTING, exporting_progress, read_progress_log
@@ -31,8 +32,7 @@ def exported_batches(spark: SparkSession, data_dir: str, pace: Pace = DAILY) ->
 def hourly_health(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
     """The table of triggers, rows and overruns per query and hour, kept by streaming the progress log."""
     run = Backfill(spark, data_dir, pace)
-    schema = table(spark, data_dir, "progress_log").schema
-    events = stream_table(spark, run.paced("progress_log", "trigger_ts"), schema)
+    events = stream_table(spark, run.paced("progress_log", "trigger_ts"), PROGRESS_EVENT)
     run.play(lambda: query_health.watch_progress(events, run.output, run.checkpoint))
     return query_health.health_table(spark, run.output).read()
 

@@ -12,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillway import schemas
 from rillway.functions.times import DAY, HALF_DAY, instant, period_start, shift
+from rillway.session import shuffle_width
 from rillway.sinks.append_table import AppendTable
 from rillway.sources.files import read_table
-from rillway.sources.replay import Replay, play
+from rillway.sources.replay import Replay, play, steps_of
 from rillway.sources.topics import EVERYTHING, Subscription, stream_topics
 from rillway.storage import new_work_folder
 
@@ -30,7 +31,7 @@ TABLES = {
     "user_updates": schemas.USER_CORRECTION,
     "user_changes": schemas.USER_CHANGE,
     "stored_counts": schemas.DAILY_COUNTS,
-    "progress_log": None,
+    "progress_log": schemas.PROGRESS_EVENT,
 }
 
 
@@ -50,13 +51,13 @@ class Pace:
     With a ``period`` the recording is copied and replayed in order, one batch per period of arrival time;
     all that arrived before ``backlog_until`` forms the first. Without one it is read in place, which is
     cheapest: as one batch, as a consumer finds it that starts at the earliest offsets, or in batches of
-    ``bytes_per_core`` that come in no particular order.
+    ``bytes_per_partition`` of the shuffle that come in no particular order.
     """
 
     period: timedelta | None = None
     restart: bool = False
     backlog_until: datetime | None = None
-    bytes_per_core: int | None = None
+    bytes_per_partition: int | None = None
 
 
 # For results that depend on where batches end.
@@ -65,7 +66,7 @@ DAILY, HALF_DAILY = Pace(DAY), Pace(HALF_DAY)
 AT_ONCE = Pace()
 CATCH_UP_AND_RESUME = Pace(DAY, restart=True, backlog_until=RECORDING_END - DAY)
 # For results that depend on neither. Bounded batches keep caches small and limit what a failure repeats.
-IN_ANY_ORDER = Pace(bytes_per_core=1 << 30)
+IN_ANY_ORDER = Pace(bytes_per_partition=1 << 30)
 
 
 class Backfill:
@@ -80,9 +81,9 @@ class Backfill:
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}"
 
-    def in_steps(self, name: str, step: Column) -> str:
-        """The path at which the rows of a table will appear, in ascending order of ``step``."""
-        self._replays.append(Replay(table(self._spark, self._data_dir, name), step))
+    def in_steps(self, rows: DataFrame, step: Column) -> str:
+        """The path at which ``rows`` will appear, in ascending order of ``step``."""
+        self._replays.append(Replay(rows, step))
         return self._replays[-1].path
 
     def paced(self, name: str, time: str) -> str:
@@ -91,13 +92,14 @@ class Backfill:
             return table_path(self._data_dir, name)
         start = period_start(time, self._pace.period)
         last_backlog_period = shift(instant(self._pace.backlog_until), -self._pace.period)
-        return self.in_steps(name, F.unix_seconds(F.greatest(start, last_backlog_period)))
+        step = F.unix_seconds(F.greatest(start, last_backlog_period))
+        return self.in_steps(table(self._spark, self._data_dir, name), step)
 
     def messages(self, name: str, subscription: Subscription = EVERYTHING) -> DataFrame:
         """A table of messages as a stream."""
-        if self._pace.bytes_per_core is not None:
-            cores = self._spark.sparkContext.defaultParallelism
-            subscription = replace(subscription, batch_size=self._pace.bytes_per_core * cores)
+        if self._pace.bytes_per_partition is not None:
+            batch_size = self._pace.bytes_per_partition * shuffle_width(self._spark)
+            subscription = replace(subscription, batch_size=batch_size)
         return stream_topics(self._spark, self.paced(name, "msg_ts"), subscription, self.checkpoint)
 
     def steps(self) -> list[int]:

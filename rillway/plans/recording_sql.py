@@ -8,8 +8,8 @@ USER_COLUMNS = ", ".join(USER_FIELDS)
 BY_ARRIVAL = "msg_ts, msg_partition, msg_offset"
 NEWEST_FILE_ROW_FIRST = "file_mtime DESC, file_id DESC, file_row DESC"
 UTF_8_TEXT = "try(decode(msg_value))"
-LATIN_1_TEXT = """array_to_string(
-    list_transform(regexp_extract_all(hex(msg_value), '..'), lambda pair: chr(('0x' || pair)::INTEGER)), '')"""
+LATIN_1_TEXT = """array_to_string(list_transform(
+    regexp_extract_all(hex(msg_value), '..'), lambda pair: chr(('0x' || pair)::INTEGER)), '')"""
 
 
 def with_tables(*tables: str) -> str:

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from rillway.functions.times import epoch_micros
+from rillway.functions.times import HOUR
 from rillway.jobs import change_feeds, ingest, registration_streams, trailing_counts
 from rillway.jobs import registration_counts as counts
 from rillway.operators.rows import stack_labelled
@@ -112,24 +109,19 @@ def trailing_count_changes(spark: SparkSession, data_dir: str, pace: Pace = HALF
     return counts.country_table(spark, run.output).changes().drop("commit_ts")
 
 
-def wall_clock_counts(spark: SparkSession, data_dir: str, triggers: int = 3, speed: int = 360) -> DataFrame:
-    """The last 24 hours per country at a few triggers, of which only the first finds messages.
+def wall_clock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last 24 hours per country at three triggers, between which the topic is idle and the counts fall.
 
-    Against today's clock every recorded registration has long expired. The clock is therefore set back to the
-    end of the recording and runs ``speed`` times as fast, so that the counts can be seen to fall.
+    By today's clock every recorded registration has long expired, so the triggers are told that it is the end
+    of the recording, 8 hours later and 16 hours later.
     """
     run = Backfill(spark, data_dir, AT_ONCE)
-    messages, started = run.messages("user_topic"), epoch_micros(datetime.now(UTC))
-
-    def now() -> Column:
-        elapsed = F.unix_micros(F.current_timestamp()) - started
-        return F.timestamp_micros(epoch_micros(RECORDING_END) + elapsed * speed)
-
-    for _ in range(triggers):
+    messages = run.messages("user_topic")
+    for hours in 0, 8, 16:
         trailing_counts.count_by_wall_clock(
-            messages, run.output, run.checkpoint, trigger=AVAILABLE_NOW, now=now
+            messages, run.output, run.checkpoint, trigger=AVAILABLE_NOW, clock=RECORDING_END + hours * HOUR
         ).awaitTermination()
-    return run.appended(numbered=True)
+    return run.appended()
 
 
 def first_registrations(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:

@@ -21,7 +21,7 @@ from rillway.plans.recording import (
 from rillway.reports import models, sales
 from rillway.schemas import POSITION
 from rillway.sources.files import read_table
-from rillway.storage import materialize
+from rillway.storage import new_work_folder
 from rillway.streaming.drills import CrashDrill
 from rillway.streaming.runner import for_each_batch
 
@@ -154,8 +154,8 @@ def heavy_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated different buyers of the last 24 hours at every hour, from stored hourly summaries."""
-    summaries = sales.hourly_buyer_summaries(table(spark, data_dir, "sale_topic"))
-    return sales.trailing_buyers(materialize(summaries))
+    messages, summaries = table(spark, data_dir, "sale_topic"), new_work_folder(spark, "hourly-buyers")
+    return sales.trailing_buyers(sales_totals.summarize_buyers(messages, summaries))
 
 
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,8 @@ FROM sales JOIN signups
 PARKED_SALE_OUTCOMES = f"""{with_tables(SALES, REGISTRATIONS, FILES)},
 known AS (
     SELECT id, min(seen) AS known_at
-    FROM (SELECT id, file_mtime AS seen FROM files UNION ALL SELECT id, msg_ts FROM registrations) GROUP BY id),
+    FROM (SELECT id, file_mtime AS seen FROM files UNION ALL SELECT id, msg_ts FROM registrations)
+    GROUP BY id),
 parked AS (
     SELECT *, msg_ts + INTERVAL 24 HOURS AS deadline FROM sales LEFT JOIN known ON id = user_id
     WHERE user_id IS NOT NULL AND (known_at IS NULL OR known_at > msg_ts))

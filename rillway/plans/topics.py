@@ -5,10 +5,10 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rillway.functions.times import DAY
 from rillway.jobs import topics as jobs
+from rillway.jobs.ingest import store_rejects
 from rillway.operators.payloads import decode_payloads
 from rillway.operators.rows import stack
 from rillway.plans.recording import (
@@ -19,12 +19,13 @@ from rillway.plans.recording import (
     Backfill,
     Pace,
     table,
+    table_path,
 )
 from rillway.reports import models
 from rillway.reports import topics as reports
 from rillway.schemas import ARRIVAL, POSITION
 from rillway.sources.topics import BROKER_SCHEME, Subscription, read_archive, stream_topics
-from rillway.storage import materialize
+from rillway.storage import new_work_folder
 
 # Where this setting names brokers (host:port, ...), consumer_positions reads from them.
 BROKERS_SETTING = "spark.rillway.brokers"
@@ -84,7 +85,8 @@ def decoded_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the messages that break their schema, raw bytes included, and list them with the reason."""
-    stored = materialize(reports.rejects(_json_topics(spark, data_dir)))
+    archives = table_path(data_dir, "user_topic"), table_path(data_dir, "sale_topic")
+    stored = store_rejects(spark, *archives, new_work_folder(spark, "rejects"))
     return stored.select("source", *POSITION, "reason", "bad_fields")
 
 
@@ -121,7 +123,4 @@ def _tail(run: Backfill, subscription: Subscription) -> DataFrame:
 
 
 def _json_topics(spark: SparkSession, data_dir: str) -> dict[str, reports.JsonTopic]:
-    return {
-        "user_topic": reports.JsonTopic.of_registrations(table(spark, data_dir, "user_topic")),
-        "sale_topic": reports.JsonTopic.of_sales(table(spark, data_dir, "sale_topic")),
-    }
+    return reports.json_topics(table(spark, data_dir, "user_topic"), table(spark, data_dir, "sale_topic"))

@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 
 from rillway import events
 from rillway.jobs import user_folder, user_table
+from rillway.operators.joins import enrich
+from rillway.operators.ordered import with_preceding
 from rillway.operators.profile import profile_columns
 from rillway.operators.rows import preview, stack_labelled
 from rillway.plans.recording import AT_ONCE, Backfill, Pace, table, table_path
 from rillway.reports import models, users
 from rillway.schemas import USER, USER_FIELDS
 from rillway.sinks.files import export_json, read_json_export
-from rillway.sources.replay import restore_files
-from rillway.storage import new_work_folder
+from rillway.sources.replay import file_listing, restore_files
+from rillway.storage import materialize, new_work_folder
 
 # Users who registered from this moment on are held out to measure the salary model.
 SALARY_TEST_FROM = datetime(2024, 1, 24, tzinfo=UTC)
+# The most rows that one task is asked to write when a user file is restored.
+MAX_RESTORED_FILE_ROWS = 50_000
 
 
 def explored_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,19 +89,28 @@ def estimated_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replayed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the user folder one file per batch, newest first, and return each row with its batch."""
-    run = Backfill(spark, data_dir, AT_ONCE)
-    folder = restore_files(table(spark, data_dir, "user_files"))
-    run.play(lambda: user_folder.replay_user_files(spark, folder, run.checkpoint, run.output))
+    """Stream the user folder one file per batch, newest first, and return each row with its batch.
+
+    Small files are restored as they were, and the stream orders them by their dates. Where one is too large
+    for a single writer, each file becomes a folder of parts instead, and these are released in that order.
+    """
+    run, rows = Backfill(spark, data_dir, AT_ONCE), table(spark, data_dir, "user_files")
+    if file_listing(rows).where(F.col("n_rows") > MAX_RESTORED_FILE_ROWS).isEmpty():
+        folder, files = restore_files(rows), 1
+    else:
+        listing = materialize(file_listing(rows))
+        ages = with_preceding(listing, [], ["modified", "file_id"], sums={"older_files": F.lit(1)})
+        dated = enrich(rows, materialize(ages.select("file_id", "older_files")), ["file_id"])
+        folder, files = run.in_steps(dated, -F.col("older_files")), None
+    run.play(lambda: user_folder.replay_user_files(spark, folder, run.checkpoint, run.output, files))
     return run.appended(numbered=True)
 
 
 def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the oldest user file, restart once the others have landed, and return what each file brought."""
-    files = table(spark, data_dir, "user_files").groupBy("file_id").agg(F.max("file_mtime").alias("modified"))
-    oldest = files.agg(F.min_by("file_id", F.struct("modified", "file_id"))).first()[0]
-    run = Backfill(spark, data_dir, Pace(restart=True))
-    folder = run.in_steps("user_files", (F.col("file_id") != F.lit(oldest)).cast("int"))
+    run, rows = Backfill(spark, data_dir, Pace(restart=True)), table(spark, data_dir, "user_files")
+    oldest = file_listing(rows).agg(F.min_by("file_id", F.struct("modified", "file_id"))).first()[0]
+    folder = run.in_steps(rows, (F.col("file_id") != F.lit(oldest)).cast("int"))
     run.play(lambda: user_folder.load_user_files(spark, folder, run.output, run.path("log"), run.checkpoint))
     return run.appended("log")
 

@@ -32,20 +32,20 @@ class JsonTopic:
     schema: StructType
     time_field: str
 
-    @classmethod
-    def of_registrations(cls, messages: DataFrame) -> JsonTopic:
-        return cls(messages, USER, "registration_dttm")
-
-    @classmethod
-    def of_sales(cls, messages: DataFrame) -> JsonTopic:
-        return cls(messages, TIMED_SALE, "sale_dt")
-
     def events(self) -> DataFrame:
         """The arrival and the ``event_second``, counted from the epoch, of messages with an event time."""
         parsed = parse_payloads(self.messages, pick(self.schema, [self.time_field]))
         return parsed.select(*ARRIVAL, F.unix_seconds(self.time_field).alias("event_second")).dropna()
 
 
+def json_topics(user_messages: DataFrame, sale_messages: DataFrame) -> dict[str, JsonTopic]:
+    """The registration and sales topics, under the names that the reports give as their ``source``."""
+    return {
+        "user_topic": JsonTopic(user_messages, USER, "registration_dttm"),
+        "sale_topic": JsonTopic(sale_messages, TIMED_SALE, "sale_dt"),
+    }
+
+
 def inventory(archived: DataFrame) -> DataFrame:
     """Per topic and UTC date of arrival: the messages, those with a null value, and their bytes."""
     return archived.groupBy("topic", utc_date("msg_ts").alias("msg_date")).agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     DataType,
     DoubleType,
@@ -82,3 +83,28 @@ USER_CHANGE = StructType(
 # The measure of every table of registrations per country.
 COUNT = "count_by_country"
 DAILY_COUNTS = record(window_start=_TIME, country=_TEXT, count_by_country=_LONG)
+
+# One trigger of a streaming query. Offsets are JSON; for a topic, {"TOPIC": {"PARTITION": OFFSET}}.
+_STATE_OPERATOR = record(
+    operator_name=_TEXT,
+    num_rows_total=_LONG,
+    num_rows_updated=_LONG,
+    memory_used_bytes=_LONG,
+    num_rows_dropped_by_watermark=_LONG,
+)
+_SOURCE = record(
+    description=_TEXT, start_offset=_TEXT, end_offset=_TEXT, latest_offset=_TEXT, num_input_rows=_LONG
+)
+PROGRESS_EVENT = record(
+    query_id=_TEXT,
+    run_id=_TEXT,
+    query_name=_TEXT,
+    batch_id=_LONG,
+    trigger_ts=_TIME,
+    num_input_rows=_LONG,
+    watermark_ts=_TIME,
+    duration_ms=record(trigger_execution=_LONG, add_batch=_LONG, query_planning=_LONG, wal_commit=_LONG),
+    state_operators=ArrayType(_STATE_OPERATOR),
+    sources=ArrayType(_SOURCE),
+    sink_name=_TEXT,
+)

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy INT96 encoding, this one has statistics, so time filters can skip row groups.
@@ -24,8 +25,15 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions or, where nobody chose one, the number of cores."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    """The configured number of shuffle partitions or, where nobody chose one, a number that suits the cores.
+
+    A cluster may still be gaining executors, so there it is never less than Spark's own default.
+    """
+    chosen, context = spark.conf.get(_SHUFFLE_PARTITIONS, None), spark.sparkContext
+    if chosen is not None:
+        return int(chosen)
+    least = 1 if context.master.startswith("local") else int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return max(context.defaultParallelism, least)
 
 
 @contextmanager

@@ -27,6 +27,12 @@ def read_json_export(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.schema(schema).options(**_LOSSLESS_JSON, mode="FAILFAST").json(path)
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table, failing if ``path`` exists, and return it as stored."""
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_partitioned(rows: DataFrame, path: str, by: Sequence[str]) -> None:
     """Write a new table with one folder per value of ``by``. Large partitions get several writers."""
     rows.hint("rebalance", *by).write.options(**_UTC_FOLDERS).partitionBy(*by).parquet(path)

@@ -16,7 +16,9 @@ _ANY_AGE = timedelta(days=36_500)
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read Parquet. A declared ``schema`` saves opening a file first, and widens narrower numbers."""
-    return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    if schema is None:
+        return spark.read.parquet(path)
+    return _as_declared(spark.read.schema(schema).parquet(path), schema)
 
 
 def stream_table(
@@ -45,7 +47,7 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(path)
+    return _as_declared(reader.parquet(path), schema)
 
 
 def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -68,6 +70,11 @@ def stream_folder(
     return _with_origin(stream_table(spark, path, _and_origin(schema), files_per_batch, newest_first), schema)
 
 
+def _as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Spark puts the columns of partition folders last, whether or not they were declared."""
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
+
+
 def _and_origin(schema: StructType) -> StructType:
     return StructType([*FILE_ORIGIN.fields, *schema.fields])
 

@@ -7,6 +7,7 @@ number of files, written in parallel and moved into the watched place by one ren
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillway.storage import StoragePath, new_work_folder
 
-# A task reads at least a whole row group. Small ones let even a modest batch occupy all cores.
-_SMALL_ROW_GROUPS = {"parquet.block.size": str(1 << 20)}
+# Payloads are small on disk for the work that they take to parse. Cutting a copy into about this many files
+# per core, though not into tiny ones, lets a single step of it occupy the cluster.
+_FILES_PER_CORE = 12
+_MIN_FILE_ROWS = 10_000
 
 
 class Replay:
@@ -26,19 +29,21 @@ class Replay:
         folder = StoragePath(rows.sparkSession, new_work_folder(rows.sparkSession, "replay"))
         self._held, self._released = folder / "held", folder / "released"
         self._no_rows = rows.limit(0)
-        rows.withColumn("step", step).write.options(**_SMALL_ROW_GROUPS).parquet(
-            self._held.uri, partitionBy="step"
-        )
+        n_files = rows.sparkSession.sparkContext.defaultParallelism * _FILES_PER_CORE
+        file_rows = max(rows.count() // n_files, _MIN_FILE_ROWS)
+        writer = rows.withColumn("step", step).write.option("maxRecordsPerFile", file_rows)
+        writer.parquet(self._held.uri, partitionBy="step")
         self._released.make_folder()
         self.path = (self._released / "step=*").uri
         self.steps = self._held.numbered("step")
+        self._pending = deque(self.steps)
 
     def release(self, step: int) -> None:
         """Make everything up to and including ``step`` readable; if that is nothing, an empty table."""
-        for due in self._held.numbered("step"):
-            if due <= step:
-                (self._held / f"step={due}").move_to(self._released / f"step={due}")
-        if not self._released.names():
+        while self._pending and self._pending[0] <= step:
+            name = f"step={self._pending.popleft()}"
+            (self._held / name).move_to(self._released / name)
+        if len(self._pending) == len(self.steps) and not self._released.names():
             self._no_rows.write.parquet((self._released / f"step={step}").uri)
 
 
@@ -69,19 +74,24 @@ def play(replays: Sequence[Replay], *jobs: Callable[[], StreamingQuery], restart
                 query.stop()
 
 
+def file_listing(rows: DataFrame) -> DataFrame:
+    """Per ``file_id`` of a compacted folder: when it was last ``modified``, and its ``n_rows``."""
+    return rows.groupBy("file_id").agg(F.max("file_mtime").alias("modified"), F.count("*").alias("n_rows"))
+
+
 def restore_files(rows: DataFrame) -> str:
     """Turn a compacted folder back into one file per ``file_id``, and return a glob that matches them.
 
-    Each file is dated at its greatest ``file_mtime``. Spark orders files by date alone, so equal dates are
-    moved a second apart in order of ``file_id``.
+    A file has a single writer, so this is for small files. Spark orders files by their date alone; equal
+    dates are therefore moved a second apart, in order of ``file_id``.
     """
     folder = StoragePath(rows.sparkSession, new_work_folder(rows.sparkSession, "files"))
     by_file = rows.withColumn("file", F.col("file_id")).repartition("file")
-    by_file.write.options(**_SMALL_ROW_GROUPS).parquet(folder.uri, partitionBy="file")
-    listing = rows.groupBy("file_id").agg(F.unix_micros(F.max("file_mtime")).alias("modified"))
-    files, millis = sorted(listing.select("modified", "file_id").collect()), 0
+    by_file.write.parquet(folder.uri, partitionBy="file")
+    files = sorted(file_listing(rows).select(F.unix_micros("modified"), "file_id").collect())
     if not files:
         rows.write.parquet((folder / "file=none").uri)
+    millis = 0
     for modified, file_id in files:
         millis = max(modified // 1000, millis + 1000)
         holder = folder / f"file={file_id}"

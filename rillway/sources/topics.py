@@ -60,7 +60,8 @@ EVERYTHING = Subscription()
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """All messages of an archive, as a table."""
-    return read_table(spark, path, MESSAGE).select(*MESSAGE.names)
+    # The name of a partition folder cannot tell empty text from null, and a topic is never null.
+    return read_table(spark, path, MESSAGE).fillna({"topic": ""})
 
 
 def stream_topics(

@@ -24,8 +24,12 @@ def first_arrivals(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
         return first_by(rows, keys, order)
     # In a stream the current time is that of the batch. The checkpoint records it, so a replay agrees.
     stamped = rows.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return first_by(stamped, keys, order, is_new.alias("_is_new")).where("_is_new").select(*rows.columns)
+    rest = [name for name in rows.columns if name not in (*keys, *order)]
+    touched = stamped.groupBy(*keys).agg(
+        F.min(F.struct(*order, *rest)).alias("_first"),
+        (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"),
+    )
+    return touched.where("_is_new").select(*keys, "_first.*").select(*rows.columns)
 
 
 def drop_copies(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
+from rillway.schemas import PROGRESS_EVENT
 from rillway.storage import StoragePath, staged
 
 LOG_PATH_SETTING = "spark.rillway.progress.path"
@@ -99,7 +100,7 @@ def exporting_progress(spark: SparkSession) -> Iterator[ProgressExporter | None]
 
 
 def read_progress_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The exported events, one per row, in the columns that :mod:`rillway.reports.progress` expects."""
+    """The exported events, one per row, with the columns of ``schemas.PROGRESS_EVENT`` and ``log_type``."""
     return _as_table(spark.read.schema(_LOG_SCHEMA).json(folder))
 
 
@@ -119,38 +120,14 @@ def _as_table(lines: DataFrame) -> DataFrame:
         F.col("timestamp").alias("trigger_ts"),
         input_rows.alias("num_input_rows"),
         F.col("eventTime.watermark").alias("watermark_ts"),
-        _durations(F.col("durationMs")).alias("duration_ms"),
-        F.transform("stateOperators", _state_operator).alias("state_operators"),
-        F.transform("sources", _source).alias("sources"),
+        _renamed("durationMs", "duration_ms"),
+        _renamed("stateOperators", "state_operators"),
+        _renamed("sources", "sources"),
         F.col("sink.description").alias("sink_name"),
         "log_type",
     )
 
 
-def _durations(durations: Column) -> Column:
-    return F.struct(
-        durations["triggerExecution"].alias("trigger_execution"),
-        durations["addBatch"].alias("add_batch"),
-        durations["queryPlanning"].alias("query_planning"),
-        durations["walCommit"].alias("wal_commit"),
-    )
-
-
-def _state_operator(operator: Column) -> Column:
-    return F.struct(
-        operator["operatorName"].alias("operator_name"),
-        operator["numRowsTotal"].alias("num_rows_total"),
-        operator["numRowsUpdated"].alias("num_rows_updated"),
-        operator["memoryUsedBytes"].alias("memory_used_bytes"),
-        operator["numRowsDroppedByWatermark"].alias("num_rows_dropped_by_watermark"),
-    )
-
-
-def _source(source: Column) -> Column:
-    return F.struct(
-        source["description"].alias("description"),
-        source["startOffset"].alias("start_offset"),
-        source["endOffset"].alias("end_offset"),
-        source["latestOffset"].alias("latest_offset"),
-        source["numInputRows"].alias("num_input_rows"),
-    )
+def _renamed(nested: str, name: str) -> Column:
+    """A cast renames the fields inside a struct by their position."""
+    return F.col(nested).cast(PROGRESS_EVENT[name].dataType).alias(name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, nullcontext
@@ -29,14 +30,14 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# Payloads are small on disk for the work that they take to parse, so small batches are split more finely.
-_FINE_SPLITS = {"spark.sql.files.openCostInBytes": "256k"}
 # On a mounted folder, Spark's default way to write checkpoints starts several processes for every rename.
 _MOUNTED_FOLDER = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     )
 }
+# A query copies the session's settings when it starts, so queries start one at a time.
+_STARTING = threading.Lock()
 
 
 def start_query(
@@ -51,14 +52,14 @@ def start_query(
 
     The first start fixes the number of state partitions for the life of the checkpoint.
     """
-    defaults = {"spark.sql.shuffle.partitions": str(shuffle_width(spark)), **_LARGE_STATE, **_FINE_SPLITS}
+    defaults = {"spark.sql.shuffle.partitions": str(shuffle_width(spark)), **_LARGE_STATE}
     if StoragePath(spark, checkpoint).is_mounted():
         defaults |= _MOUNTED_FOLDER
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
     # Names must be unique in a session, and should stay the same over restarts.
     writer = writer.queryName(f"{name}-{zlib.crc32(checkpoint.encode()):08x}")
-    with session_settings(spark, {**unset, **(settings or {})}):
+    with _STARTING, session_settings(spark, {**unset, **(settings or {})}):
         return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rillway.operators import components, ordered
+from rillway.plans import users
 from rillway.session import build_session, session_settings
 from tests.odd_recording import write_odd_recording
 
@@ -53,6 +54,7 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     """Make a few rows take the paths meant for many: no broadcasts, tiny chunks and no short cuts."""
     monkeypatch.setattr(ordered, "MIN_CHUNK_ROWS", 3)
     monkeypatch.setattr(components, "MAX_REMAINDER_EDGES", 2)
+    monkeypatch.setattr(users, "MAX_RESTORED_FILE_ROWS", 2)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 

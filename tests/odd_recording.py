@@ -10,8 +10,6 @@ from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 
-import pyarrow as pa
-
 from rillway.plans.recording import TABLES
 from rillway.schemas import USER_FIELDS
 from tests.support import at, write_parquet
@@ -38,28 +36,11 @@ BROKEN = [
 ]
 MISTYPED = ["7", 1.5, 10**20, [1], {"id": 1}, True]
 
-_OPERATOR = pa.struct(
-    [("operator_name", pa.string())]
-    + [(name, pa.int64()) for name in ("num_rows_total", "num_rows_dropped_by_watermark")]
-)
-_SOURCE = pa.struct([("end_offset", pa.string()), ("latest_offset", pa.string())])
-PROGRESS_SCHEMA = pa.schema(
-    [(name, pa.string()) for name in ("query_id", "run_id", "query_name")]
-    + [
-        ("batch_id", pa.int64()),
-        ("trigger_ts", pa.timestamp("us", "UTC")),
-        ("num_input_rows", pa.int64()),
-        ("duration_ms", pa.struct([("trigger_execution", pa.int64())])),
-        ("state_operators", pa.list_(_OPERATOR)),
-        ("sources", pa.list_(_SOURCE)),
-    ]
-)
-
 
 def write_recording(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write all tables of a recording; those not given are empty."""
     for name, schema in TABLES.items():
-        write_parquet(folder / f"{name}.parquet", schema or PROGRESS_SCHEMA, tables.get(name, []))
+        write_parquet(folder / f"{name}.parquet", schema, tables.get(name, []))
     return str(folder)
 
 

@@ -33,12 +33,11 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence[object]]) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def write_parquet(path: Path, schema: StructType | pa.Schema, records: Sequence[dict]) -> None:
+def write_parquet(path: Path, schema: StructType, records: Sequence[dict]) -> None:
     """Make a file appear in one step, so that a running stream never sees part of it."""
-    arrow_schema = schema if isinstance(schema, pa.Schema) else to_arrow_schema(schema)
     path.parent.mkdir(parents=True, exist_ok=True)
     hidden = path.with_name(f"_{path.name}")
-    pq.write_table(pa.Table.from_pylist(list(records), arrow_schema), hidden)
+    pq.write_table(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), hidden)
     hidden.rename(path)
 
 

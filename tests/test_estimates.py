@@ -180,11 +180,15 @@ def test_without_training_rows_no_salary_is_predicted(spark, odd_recording):
 def test_the_forecast_keeps_up_with_the_plain_mean_of_each_hour(spark, data_dir):
     hourly = exact(data_dir, "SELECT source, date_trunc('hour', msg_ts), count(*) FROM messages GROUP BY ALL")
     counts = {(source, hour): count for source, hour, count in hourly}
+
+    def plain_mean(source, hour):
+        return mean(counts.get((source, hour - days * DAY), 0) for days in range(1, 7))
+
     rows = topics.load_forecast(spark, data_dir).collect()
     assert len(rows) == 48 and all(row.n_messages == counts.get(row[:2], 0) for row in rows)
     for source in "user_topic", "sale_topic":
         hours = [row for row in rows if row.source == source]
-        plain = [mean(counts.get((source, row.hour_start - n * DAY), 0) for n in range(1, 7)) for row in hours]
+        plain = [plain_mean(source, row.hour_start) for row in hours]
         plain_error = mean(abs(guess - row.n_messages) for guess, row in zip(plain, hours))
         assert mean(abs(row.forecast - row.n_messages) for row in hours) <= 1.1 * plain_error
 

@@ -33,7 +33,9 @@ def stored(spark):
     return lambda path, *columns: bag(AppendTable(spark, path).read().select(*columns))
 
 
-@pytest.mark.parametrize(("clock", "countries"), [("24 10:00", "ABCDE"), ("25 07:00", "ABC"), ("26 00:00", "")])
+@pytest.mark.parametrize(
+    ("clock", "countries"), [("24 10:00", "ABCDE"), ("25 07:00", "ABC"), ("26 00:00", "")]
+)
 def test_the_last_24_hours_end_on_an_inclusive_bound(spark, topic, places, capsys, clock, countries):
     users = [registration(n, at(f"24 0{9 - n}:00"), country) for n, country in enumerate("ABCDE")]
     topic.send(at("24 10:00"), *users, *users, b"not json")
@@ -46,7 +48,8 @@ def test_totals_replace_matching_rows_of_an_existing_table_and_delete_none(spark
     countries = counts.country_table(spark, places.table)
     countries.create(frame(spark, "country string, count_by_country bigint", [("A", 50), ("B", 60)]))
     topic.send(at("24 00:00"), registration(1, at("24 00:00"), "A"), registration(2, at("24 00:00"), None))
-    drain(counts.maintain_country_table(topic.stream(), places.table, places.checkpoint, trigger=BACK_TO_BACK))
+    messages = topic.stream()
+    drain(counts.maintain_country_table(messages, places.table, places.checkpoint, trigger=BACK_TO_BACK))
     assert dict(countries.read().collect()) == {"A": 1, "B": 60, None: 1}
 
 
@@ -89,21 +92,26 @@ def test_ids_are_forgotten_once_their_period_has_passed(spark, topic, places):
     for arrival, user_id in ("24 00:00", 1), ("24 23:00", 2), ("25 00:00", 3):
         topic.send(at(arrival), registration(user_id, None))
         drain(registration_streams.publish_once_per_period(topic.stream(), places.output, places.checkpoint))
-    assert {row.id for row in CarriedRows(spark, places.checkpoint, "blocked_ids").latest().collect()} == {2, 3}
+    blocked = CarriedRows(spark, places.checkpoint, "blocked_ids").latest()
+    assert {row.id for row in blocked.collect()} == {2, 3}
 
 
 def test_every_timed_registration_is_on_time_or_late(topic, places, stored):
     batches = {1: "25 00:00", 2: "20 00:00"}, {3: "24 00:00", 4: "24 00:00:01"}, {5: "24 00:00"}
     for batch in batches:
         topic.send(at("25 00:00"), *[registration(user_id, at(text)) for user_id, text in batch.items()])
-        drain(registration_streams.divert_late(topic.stream(), places.on_time, places.late, places.checkpoint))
+        outputs = places.on_time, places.late
+        drain(registration_streams.divert_late(topic.stream(), *outputs, places.checkpoint))
     assert stored(places.on_time, "id") == bag(zip([1, 2, 4]))
     assert stored(places.late, "id") == bag(zip([3, 5]))
 
 
 @pytest.mark.parametrize(
     ("job", "usable"),
-    [(ingest.ingest_registrations, registration(1, at("24 00:00"))), (ingest.ingest_sales, sale(1, at("24 00:00")))],
+    [
+        (ingest.ingest_registrations, registration(1, at("24 00:00"))),
+        (ingest.ingest_sales, sale(1, at("24 00:00"))),
+    ],
 )
 def test_unusable_messages_are_quarantined_with_their_bytes(topic, places, stored, job, usable):
     topic.send(at("24 00:00"), usable, b"\xff", b"{}", None)
@@ -117,7 +125,8 @@ def test_unusable_messages_are_quarantined_with_their_bytes(topic, places, store
 def test_sales_of_unknown_users_go_to_both_outputs(topic, tmp_path, places, stored, capsys):
     write_parquet(tmp_path / "users" / "a.parquet", USER, [{"id": 1, "country": "A"}, {"id": None}])
     topic.send(at("24 00:00"), sale(1, None, 100), sale(99_999_999, None, 400), sale(None, None, 500))
-    drain(enrichment.enrich_sales(topic.stream(), places.users, places.output, places.unknown, places.checkpoint))
+    outputs = places.output, places.unknown
+    drain(enrichment.enrich_sales(topic.stream(), places.users, *outputs, places.checkpoint))
     assert stored(places.output, "price", "country") == bag([(100, "A"), (400, None), (500, None)])
     assert stored(places.unknown, "price") == bag([(400,), (500,)])
     assert "99999999" in capsys.readouterr().out.partition("sales of unknown users")[2]
@@ -125,7 +134,8 @@ def test_sales_of_unknown_users_go_to_both_outputs(topic, tmp_path, places, stor
 
 def test_a_running_stream_picks_up_new_user_files(topic, tmp_path, places, stored):
     (tmp_path / "users").mkdir()
-    query = enrichment.enrich_from_growing_folder(topic.stream(), places.users, places.output, places.checkpoint)
+    messages = topic.stream()
+    query = enrichment.enrich_from_growing_folder(messages, places.users, places.output, places.checkpoint)
     for price, (country, modified) in enumerate([(None, None), ("A", 2000), ("older", 1000), ("B", 3000)]):
         if country:
             write_parquet(tmp_path / "users" / country, USER, [{"id": 1, "country": country}])
@@ -137,7 +147,7 @@ def test_a_running_stream_picks_up_new_user_files(topic, tmp_path, places, store
 
 
 @pytest.mark.parametrize("files_per_batch", [1, None])
-def test_the_load_log_does_not_depend_on_the_files_per_batch(spark, tmp_path, places, stored, files_per_batch):
+def test_the_load_log_is_the_same_for_any_batch_size(spark, tmp_path, places, stored, files_per_batch):
     for modified, ids in enumerate([[1, 1, None], [1, 2], [2, 3, 4]], start=1):
         write_parquet(tmp_path / "users" / f"{9 - modified}", USER, [{"id": user_id} for user_id in ids])
         os.utime(tmp_path / "users" / f"{9 - modified}", (modified, modified))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import shutil
 
 import pytest
 
@@ -40,3 +41,27 @@ def test_on_odd_rows_with_a_crash_after_every_batch(spark, odd_recording, name):
     pace = inspect.signature(PLANS[name]).parameters.get("pace")
     options = {"pace": Pace(pace.default.period or DAY, restart=True)} if pace else {}
     assert_matches_sql(PLANS[name](spark, odd_recording, **options), odd_recording, statement_of(name))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "users.replayed_files",
+        "registrations.once_a_day_registrations",
+        "registrations.recent_counts",
+        "sales.parked_sale_outcomes",
+        "sales.early_sales",
+        "sales.visits",
+    ],
+)
+def test_on_odd_rows_where_the_defaults_take_another_path(spark, odd_recording, name):
+    assert_matches_sql(PLANS[name](spark, odd_recording), odd_recording, statement_of(name))
+
+
+@pytest.mark.parametrize("name", ["sales.visits", "sales.country_revenue", "sales.ingested_sales"])
+def test_bounded_batches_may_come_in_any_order(spark, odd_recording, tmp_path, name):
+    shutil.copy(f"{odd_recording}/user_files.parquet", tmp_path)
+    messages = spark.read.parquet(f"{odd_recording}/sale_topic.parquet")
+    messages.repartition(3).write.parquet(str(tmp_path / "sale_topic.parquet"))
+    result = PLANS[name](spark, str(tmp_path), pace=Pace(bytes_per_partition=1))
+    assert_matches_sql(result, odd_recording, statement_of(name))

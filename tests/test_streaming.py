@@ -37,8 +37,8 @@ def topic(spark, tmp_path):
 
 def test_a_broker_is_read_from_its_earliest_offsets_into_message_columns(spark, topic, monkeypatch, places):
     topic.send(at("24 00:00"), b"100", key=b"aaa")
-    as_kafka = topic.stream().toDF("offset", "partition", "topic", "timestamp", "timestampType", "key", "value")
-    asked = {}
+    connector_columns = "offset", "partition", "topic", "timestamp", "timestampType", "key", "value"
+    as_kafka, asked = topic.stream().toDF(*connector_columns), {}
     monkeypatch.setattr(DataStreamReader, "format", lambda reader, name: asked.update(format=name) or reader)
     monkeypatch.setattr(DataStreamReader, "options", lambda reader, **given: asked.update(given) or reader)
     monkeypatch.setattr(DataStreamReader, "load", lambda reader: as_kafka)
@@ -119,7 +119,7 @@ def test_a_stateful_batch_may_be_previewed_or_skipped(spark, topic, places):
 
 
 @pytest.mark.parametrize("trigger", [AVAILABLE_NOW, "1 second"])
-def test_each_trigger_shows_each_batch_and_leaves_the_session_as_it_was(spark, topic, places, capsys, trigger):
+def test_any_trigger_shows_the_batch_and_leaves_the_session_alone(spark, topic, places, capsys, trigger):
     topic.send(at("24 00:00"), b"100", key=b"aaa")
     settings = spark.conf.getAll
     drain(tail_topic(topic.stream(), places.checkpoint, trigger=trigger))
@@ -158,7 +158,7 @@ def test_a_drill_restarts_after_its_own_crashes_only(spark, topic, places):
     assert (drill.crashes, writes) == ([("before", 0), ("after", 0)], [0, 0])
 
     with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-        drill.outlast(lambda: for_each_batch(topic.stream(), lambda *_: 1 / 0, "bug", places.other_checkpoint))
+        drill.outlast(lambda: for_each_batch(topic.stream(), lambda *_: 1 / 0, "bug", places.other))
 
 
 def test_carried_rows_keep_two_generations(spark, places):

@@ -124,10 +124,11 @@ def test_snapshots_change_no_read_and_old_ones_go(spark, pairs, tmp_path):
 
 
 ROWS = st.dictionaries(st.sampled_from([None, "", "a", "A"]), st.sampled_from([None, 0.0, 1.0]))
+METHODS = st.sampled_from(["merge", "replace", "put"])
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
-@given(commits=st.lists(st.tuples(st.sampled_from(["merge", "replace", "put"]), ROWS), min_size=3, max_size=4))
+@given(commits=st.lists(st.tuples(METHODS, ROWS), min_size=3, max_size=4))
 def test_any_commits_give_the_table_that_a_dict_would_and_the_feed_rebuilds_it(
     spark, pairs, tmp_path_factory, commits
 ):
