@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+import rillway
 from rillway.jobs import (
     change_feeds,
     enrichment,
@@ -105,8 +106,17 @@ _PATH_INPUTS: dict[str, tuple[str, Callable[[SparkSession, str], object]]] = {
 
 _HELP = {
     "checkpoint": "restart location; one per job, on shared storage",
-    "trigger": "interval between batches, such as '10 seconds', or 'available-now' to catch up and exit",
+    "clock": "a fixed time, in ISO 8601, to use instead of the wall clock",
+    "files": "number of files to write; by default one per task",
+    "files_per_batch": "most files in one batch",
+    "folder": "folder of user files",
+    "keys": "key columns of the table",
+    "lateness": "how far behind the newest event one may be, such as 24h",
+    "output": "path of the table to write",
+    "period": "a length of time, such as 90m or 24h",
     "show_rows": "rows to print per batch",
+    "table": "path of the table to keep",
+    "trigger": "interval between batches, such as '10 seconds', or 'available-now' to catch up and exit",
 }
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -130,10 +140,11 @@ _OPTION_TYPES: dict[str, dict[str, Any]] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rillway", description=__doc__.partition("\n")[0])
+    parser = argparse.ArgumentParser(prog="rillway", description=rillway.__doc__)
+    parser.add_argument("--log-level", default="WARN", help="Spark's log level (default: %(default)s)")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for job in JOBS:
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "`")
         command = commands.add_parser(
             job.__name__.replace("_", "-"), help=description.partition("\n")[0], description=description
         )
@@ -151,7 +162,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session(f"rillway {options.command}")
+    settings = {"spark.log.level": options.log_level}
+    spark = SparkSession.getActiveSession() or build_session(f"rillway {options.command}", settings)
     with exporting_progress(spark):
         if options.command == "plan":
             _run_plan(spark, options)

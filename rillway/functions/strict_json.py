@@ -80,5 +80,5 @@ def _marked(text: Column, marker_value: str) -> Column:
         data = closed.cast("binary")
         return F.when(closed.endswith("}"), F.substring(data, 1, F.length(data) - 1).cast("string"))
 
-    body = F.coalesce(reopened(text), reopened(F.rtrim(text, F.lit(_WHITE_SPACE))))
+    body = F.coalesce(reopened(text), reopened(F.btrim(text, F.lit(_WHITE_SPACE))))
     return F.concat(body, F.lit(f',"{END_MARKER}":{marker_value}}}'))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillway import events
-from rillway.operators.joins import enrich
+from rillway.operators.joins import enrich, fits_broadcast
 from rillway.operators.sketches import bloom_filter, surely_absent
 from rillway.reports.users import current_users
 from rillway.schemas import POSITION, USER, USER_FIELDS
@@ -44,12 +44,13 @@ def enrich_sales(
         joined = enrich(sales, users, ["user_id"], found="user_found", repeated_keys=True)
         enriched = enriched_table.read([enriched_table.append(joined, batch)])
         orphans = enriched.where(~F.col("user_found")).select(*POSITION, *sale_fields)
-        unknown_table.append(orphans, batch)
+        unknown_table.append(orphans.hint("rebalance"), batch)
         show(enriched, f"enriched sales, batch {batch.batch_id}", show_rows)
         show(orphans, f"sales of unknown users, batch {batch.batch_id}", show_rows)
 
     stream = events.sales(messages, sale_fields, keep=POSITION).drop("readable")
-    return for_each_batch(stream, handle, "enrich_sales", checkpoint, trigger)
+    read_twice = not fits_broadcast(users)
+    return for_each_batch(stream, handle, "enrich_sales", checkpoint, trigger, cache=read_twice)
 
 
 def enrich_from_growing_folder(

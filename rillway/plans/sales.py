@@ -45,6 +45,7 @@ def enriched_sales(spark: SparkSession, data_dir: str, pace: Pace = IN_ANY_ORDER
 def sales_with_landed_users(spark: SparkSession, data_dir: str, pace: Pace = DAILY) -> DataFrame:
     """Each sale with its user from the files that had landed by the end of the day on which it arrived."""
     run = Backfill(spark, data_dir, pace)
+    # Inputs are released in the order in which they were opened: each day's files land before its sales.
     users = run.paced("user_files", "file_mtime")
     messages = run.messages("sale_topic")
     run.play(lambda: enrichment.enrich_from_growing_folder(messages, users, run.output, run.checkpoint))

@@ -100,7 +100,7 @@ def offset_audit(archives: Mapping[str, DataFrame]) -> DataFrame:
         )
     )
     linked = with_preceding(words, partition, ["word"], maxima={"offset_before": F.col("last_offset")})
-    zero_runs = F.split(F.trim(F.bin("bits"), F.lit("0")), "1+")
+    zero_runs = F.split(F.btrim(F.bin("bits"), F.lit("0")), "1+")
     gap_before = F.col("first_offset") - F.col("offset_before") - 1
     lengths = F.array_append(F.transform(zero_runs, lambda run: F.length(run).cast("bigint")), gap_before)
     span = F.max("last_offset") - F.min("first_offset") + 1

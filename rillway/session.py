@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -12,6 +13,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy INT96 encoding, this one has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Payloads are small on disk for the work that they take to parse, so small inputs are split finely.
+    "spark.sql.files.openCostInBytes": "512k",
     # One micro-batch needs more generated classes than the default 100, and would compile them all anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down the planning of each micro-batch.
@@ -20,8 +23,17 @@ _DEFAULTS = {
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with convenient defaults. No result of this library depends on them."""
-    return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    """A session with ``settings``, and helpful defaults for what neither they nor ``spark-submit`` set.
+
+    No result of this library depends on those defaults.
+    """
+    chosen = list((settings or {}).items())
+    # Settings from spark-submit and spark-defaults.conf can be seen only once the JVM is there.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAppName(app_name).setAll(chosen)
+    for name, value in _DEFAULTS.items():
+        conf.setIfMissing(name, value)
+    return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
 def shuffle_width(spark: SparkSession) -> int:

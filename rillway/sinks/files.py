@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,14 +44,6 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.schema(schema).options(**_UTC_FOLDERS).parquet(path).select(*schema.names)
 
 
-def overwrite_partitions(rows: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Replace the partitions that occur in ``rows``, whole, and leave the files of all others alone."""
-    if not by:
-        raise ValueError("overwriting partitions needs partition columns")
-    writer = rows.hint("rebalance", *by).write.options(**_UTC_FOLDERS, partitionOverwriteMode="dynamic")
-    writer.mode("overwrite").partitionBy(*by).parquet(path)
-
-
 def write_routes(rows: DataFrame, path: str, route: Column, name: str) -> DataFrame:
     """Send each row to the table ``<path>/<name>=<route>`` in a single pass, and read all of them back."""
     routed = rows.withColumn(name, route)
@@ -58,24 +51,60 @@ def write_routes(rows: DataFrame, path: str, route: Column, name: str) -> DataFr
     return read_partitioned(rows.sparkSession, path, routed.schema)
 
 
-def replace_table(rows: DataFrame, path: str) -> str | None:
+def replace_table(rows: DataFrame, path: str) -> str:
     """Make ``rows`` the whole table at ``path``, and drop what the session has cached of the old one.
 
     The rows are written beside the table first, so they may be computed from it, and a failed write leaves
-    it as it was. The old table is set aside rather than deleted; its new path is returned.
+    it as it was. An old table is set aside rather than deleted, at the path that is returned.
+    """
+    table = StoragePath(rows.sparkSession, path)
+    with _replacing(table) as (new, old):
+        rows.write.parquet(new.uri)
+        _swap(new, table, old)
+    return old.uri
+
+
+def overwrite_partitions(rows: DataFrame, path: str, by: Sequence[str]) -> str:
+    """Replace the partitions that occur in ``rows``, whole, and leave the files of all others alone.
+
+    Unlike Spark's dynamic overwrite this deletes nothing, so a bad backfill can be undone: the old partitions
+    are set aside, under the path that is returned.
     """
+    if not by:
+        raise ValueError("overwriting partitions needs partition columns")
     table = StoragePath(rows.sparkSession, path)
-    staging, previous = OwnedPath(table.parent, "staging"), None
+    with _replacing(table) as (new, old):
+        write_partitioned(rows, new.uri, by)
+        for partition in _partitions(new, by):
+            _swap(new / partition, table / partition, old / partition)
+    return old.uri
+
+
+@contextmanager
+def _replacing(table: StoragePath) -> Iterator[tuple[StoragePath, StoragePath]]:
+    """Yield a place for new files and one for those they replace; afterwards, refresh the session's view."""
+    staging = OwnedPath(table.parent, "staging")
     try:
-        rows.write.parquet(staging.uri)
-        if table.exists():
-            previous = table.parent / f"{table.name}.before-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-            table.move_to(previous)
-        staging.publish(table)
-    except Exception:
-        if previous is not None and not table.exists():
-            previous.move_to(table)
+        yield staging / "new", table.parent / f"{table.name}.before-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    finally:
         staging.remove()
+    table.spark.catalog.refreshByPath(table.uri)
+
+
+def _swap(new: StoragePath, current: StoragePath, old: StoragePath) -> None:
+    if current.exists():
+        current.move_to(old)
+    try:
+        new.move_to(current)
+    except Exception:
+        if old.exists():
+            old.move_to(current)
         raise
-    rows.sparkSession.catalog.refreshByPath(path)
-    return None if previous is None else previous.uri
+
+
+def _partitions(table: StoragePath, by: Sequence[str]) -> list[str]:
+    """The paths of the innermost partition folders, relative to ``table``."""
+    names = [name for name in table.names() if name.startswith(f"{by[0]}=")]
+    if len(by) == 1:
+        return names
+    return [f"{name}/{inner}" for name in names for inner in _partitions(table / name, by[1:])]

@@ -57,7 +57,9 @@ class KeyedTable:
         base = snapshots[-1] if snapshots else commits[0]
         rows = self._snapshots.read([base]) if snapshots else deciding_rows(self._log.read([base]))
         later = [number for number in commits if number > base]
-        if later and fits_broadcast(rows):
+        if len(later) == 1:
+            rows = upsert(rows, deciding_rows(self._log.read(later)), self.keys)
+        elif later and fits_broadcast(rows):
             rows = latest_changes(stack(rows, self._log.read(later)), self.keys)
         elif later:
             # A large base is only scanned, as long as the keys changed since are few enough to broadcast.

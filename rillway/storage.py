@@ -89,6 +89,7 @@ class StoragePath:
         """Rename this path, in one step where the file system can. Never replaces ``target``."""
         if target.exists():
             raise FileExistsError(target.uri)
+        self._file_system.mkdirs(target._path.getParent())
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
         # Hadoop moves a folder into a target that another writer has created in the meantime.

@@ -21,6 +21,8 @@ from rillway.plans.recording import TABLES, table_path
 from rillway.schemas import MESSAGE
 from rillway.sources.topics import stream_topics
 
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+
 
 def at(text: str) -> datetime:
     """A time in January 2024, given as day and time of day: ``at("24 10:30")``."""
@@ -68,7 +70,8 @@ def statement_of(plan_name: str) -> str | None:
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     expected = run_sql(data_dir, statement)
-    assert result.columns == expected.columns
+    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+    assert result.dtypes == list(zip(expected.columns, types))
     expected_rows = expected.fetchall()
     assert expected_rows, "an empty result would prove nothing"
     assert bag(result) == bag(expected_rows)

@@ -158,7 +158,7 @@ def test_a_json_export_reads_back_exactly(spark, tmp_path):
 
 def test_a_replaced_table_may_feed_its_replacement_and_is_not_served_from_cache(spark, pairs, tmp_path):
     path = str(tmp_path / "table")
-    assert replace_table(pairs(("a", 1.0)), path) is None
+    assert not Path(replace_table(pairs(("a", 1.0)), path).removeprefix("file:")).exists()
     with cached(spark.read.parquet(path)) as old:
         set_aside = replace_table(old.withColumn("v", F.col("v") + 1), path)
         assert spark.read.parquet(path).collect() == [("a", 2.0)]
@@ -178,13 +178,22 @@ def test_only_the_partitions_in_the_input_are_overwritten(spark, pairs, tmp_path
     path = str(tmp_path / "table")
     write_partitioned(pairs(("a", 1.0), ("a", 2.0), ("b", 1.0), (None, 1.0)), path, ["k"])
     untouched = sorted(Path(path, "k=b").iterdir())
-    overwrite_partitions(pairs(("a", 3.0)), path, ["k"])
+    set_aside = overwrite_partitions(pairs(("a", 3.0)), path, ["k"])
+    assert bag(read_partitioned(spark, set_aside, pairs().schema)) == bag([("a", 1.0), ("a", 2.0)])
     assert bag(read_partitioned(spark, path, pairs().schema)) == bag([("a", 3.0), ("b", 1.0), (None, 1.0)])
     assert sorted(Path(path, "k=b").iterdir()) == untouched
     with pytest.raises(ValueError, match="partition columns"):
         overwrite_partitions(pairs(), path, [])
 
 
+def test_nested_partitions_are_overwritten_at_the_innermost_level(spark, tmp_path):
+    path, schema = str(tmp_path / "table"), "a int, b int, v string"
+    for rows in [(1, 1, "old"), (1, 2, "old")], [(1, 1, "new"), (2, 1, "new")]:
+        overwrite_partitions(frame(spark, schema, rows), path, ["a", "b"])
+    stored = spark.read.parquet(path).select("a", "b", "v")
+    assert bag(stored) == bag([(1, 1, "new"), (1, 2, "old"), (2, 1, "new")])
+
+
 def test_a_move_never_replaces_its_target(spark, tmp_path):
     source, target = StoragePath(spark, tmp_path) / "source", StoragePath(spark, tmp_path) / "target"
     source.make_folder()
