@@ -85,6 +85,7 @@ JOBS = (
     change_feeds.replicate,
     change_feeds.count_users_from_changes,
     change_feeds.write_history,
+    change_feeds.dump_table,
     stored_counts.recount_all_days,
     stored_counts.backfill_days,
     stored_counts.fold_in_totals,
@@ -115,7 +116,7 @@ _HELP = {
     "output": "path of the table to write",
     "period": "a length of time, such as 90m or 24h",
     "show_rows": "rows to print per batch",
-    "table": "path of the table to keep",
+    "table": "path of the table",
     "trigger": "interval between batches, such as '10 seconds', or 'available-now' to catch up and exit",
 }
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}

@@ -1,10 +1,10 @@
-"""Jobs that consume the change feed of a keyed table, each with a checkpoint of its own."""
+"""Jobs that consume the change feed of a keyed table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from rillway.operators.changes import history, is_delete, latest_changes, row_we
 from rillway.operators.rows import stack
 from rillway.schemas import COUNT, INSERT
 from rillway.sinks.append_table import AppendTable, Batch
-from rillway.sinks.console import show
+from rillway.sinks.console import DEFAULT_ROWS, show
 from rillway.sinks.files import write_table
 from rillway.sinks.keyed_table import KeyedTable
 from rillway.sources.change_feeds import ChangeFeed
@@ -55,8 +55,8 @@ def join_feed(
             starting_rows = table_at(feed.read().dropna(subset=list(keys)), keys, version)
             changes = stack(starting_rows.withColumns(as_inserts), changes)
         # Sorting by the keys as well lets a large commit span several files.
-        number = received.append(changes.orderBy("commit_version", *keys), batch)
-        show(received.read([number]).orderBy("commit_version"), f"changes, batch {batch.batch_id}", show_rows)
+        stored = received.append(changes.orderBy("commit_version", *keys), batch)
+        show(stored.orderBy("commit_version"), f"changes, batch {batch.batch_id}", show_rows)
 
     later = feed.stream().dropna(subset=list(keys)).where(F.col("commit_version") > version)
     return for_each_batch(later, handle, "join_feed", checkpoint, trigger, cache=False)
@@ -107,3 +107,19 @@ def count_users_from_changes(
 def write_history(feed: ChangeFeed, keys: Sequence[str], output: str) -> DataFrame:
     """Write a new table with one row per period in which a key's values held, and return it."""
     return write_table(history(feed.read().dropna(subset=list(keys)), keys), output)
+
+
+def dump_table(
+    spark: SparkSession,
+    table: str,
+    keys: Sequence[str],
+    output: str | None = None,
+    version: int | None = None,
+    show_rows: int = DEFAULT_ROWS,
+) -> DataFrame:
+    """Show a keyed table, now or as of ``version``, and optionally copy it to a new plain Parquet folder."""
+    rows = KeyedTable(spark, table, keys).read(version)
+    if output is not None:
+        rows = write_table(rows, output)
+    show(rows, table, show_rows)
+    return rows

@@ -42,9 +42,9 @@ def enrich_sales(
 
     def handle(sales: DataFrame, batch: Batch) -> None:
         joined = enrich(sales, users, ["user_id"], found="user_found", repeated_keys=True)
-        enriched = enriched_table.read([enriched_table.append(joined, batch)])
+        enriched = enriched_table.append(joined, batch)
         orphans = enriched.where(~F.col("user_found")).select(*POSITION, *sale_fields)
-        unknown_table.append(orphans.hint("rebalance"), batch)
+        orphans = unknown_table.append(orphans.hint("rebalance"), batch)
         show(enriched, f"enriched sales, batch {batch.batch_id}", show_rows)
         show(orphans, f"sales of unknown users, batch {batch.batch_id}", show_rows)
 

@@ -18,7 +18,7 @@ from rillway.sinks.append_table import AppendTable, Batch
 from rillway.storage import scratch_folder
 from rillway.streaming.dedup import first_arrivals
 from rillway.streaming.runner import BACK_TO_BACK, for_each_batch
-from rillway.streaming.state import CarriedRows, latest_time
+from rillway.streaming.state import CarriedRows, GrowingRows, latest_time
 
 
 def publish_first_registrations(
@@ -26,13 +26,14 @@ def publish_first_registrations(
 ) -> StreamingQuery:
     """Append each id's first message to ``output``, with all user fields, however late it is redelivered.
 
-    The id column of the output is the memory of what has been seen, so no second copy of it is kept.
+    Only the ids are remembered. Spark's own state would have to hold every whole first message.
     """
-    published = AppendTable(messages.sparkSession, output)
+    spark = messages.sparkSession
+    published, seen = AppendTable(spark, output), GrowingRows(spark, checkpoint, "seen_ids")
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        first = first_by(rows, ["id"], ARRIVAL)
-        published.append(unmatched(first, published.read_before(batch), ["id"]), batch)
+        new = unmatched(first_by(rows, ["id"], ARRIVAL), seen.received(batch), ["id"])
+        seen.add(published.append(new, batch).select("id"), batch)
 
     stream = events.identified_registrations(messages)
     return for_each_batch(stream, handle, "publish_first_registrations", checkpoint, trigger, cache=False)

@@ -21,7 +21,7 @@ from rillway.schemas import ARRIVAL, POSITION
 from rillway.sinks.append_table import AppendTable, Batch
 from rillway.storage import cached
 from rillway.streaming.runner import BACK_TO_BACK, for_each_batch
-from rillway.streaming.state import CarriedRows, latest_time, state_table
+from rillway.streaming.state import CarriedRows, GrowingRows, latest_time
 
 RESOLVED, EXPIRED, WAITING = "resolved", "expired", "waiting"
 
@@ -36,8 +36,8 @@ def match_early_sales(
 ) -> StreamingQuery:
     """Append to ``output`` the sales made within ``period`` of their buyer's first registration."""
     spark = sale_messages.sparkSession
-    matched, signups = AppendTable(spark, output), state_table(spark, checkpoint, "signups")
-    waiting = state_table(spark, checkpoint, "sales_ahead_of_signup")
+    matched, signups = AppendTable(spark, output), GrowingRows(spark, checkpoint, "signups")
+    waiting = GrowingRows(spark, checkpoint, "sales_ahead_of_signup")
     signed_up = F.col("registration_ts")
     is_early = F.col("sale_ts").between(signed_up, shift(signed_up, period))
 
@@ -45,15 +45,16 @@ def match_early_sales(
         sales, registrations = split(rows, F.col("is_sale"))
         candidates = registrations.select("user_id", "registration_ts", "country", *ARRIVAL)
         first = first_by(candidates, ["user_id"], ARRIVAL).drop(*ARRIVAL)
-        number = signups.append(unmatched(first, signups.read_before(batch), ["user_id"]), batch)
+        known = signups.received(batch)
+        new = signups.add(unmatched(first, known, ["user_id"]), batch)
 
         # New sales meet all signups, and waiting sales only the new ones, so each pair meets exactly once.
-        earlier = waiting.read_before(batch)
-        released = None if earlier is None else enrich(earlier, signups.read([number]), ["user_id"])
-        arrived = enrich(sales.select(*POSITION, "user_id", "sale_ts", "price"), signups.read(), ["user_id"])
+        earlier, sales = waiting.received(batch), sales.select(*POSITION, "user_id", "sale_ts", "price")
+        released = None if earlier is None else enrich(earlier, new, ["user_id"])
+        arrived = enrich(sales, stack(new, known), ["user_id"])
         with cached(arrived.where(is_early | signed_up.isNull())) as kept:
             matched.append(stack(kept, released).where(is_early), batch)
-            waiting.append(kept.where(signed_up.isNull()).drop("registration_ts", "country"), batch)
+            waiting.add(kept.where(signed_up.isNull()).drop("registration_ts", "country"), batch)
 
     stream = _interleave(
         events.sales(sale_messages, required=["user_id", "sale_ts"]),
@@ -82,14 +83,14 @@ def retry_unknown_users(
     """
     spark = sale_messages.sparkSession
     outputs = {RESOLVED: AppendTable(spark, resolved), EXPIRED: AppendTable(spark, expired)}
-    announced, parked = state_table(spark, checkpoint, "announced_users"), _parked(spark, checkpoint)
+    announced, parked = GrowingRows(spark, checkpoint, "announced_users"), _parked(spark, checkpoint)
     filed = user_rows.select(F.col("id").alias("user_id"), F.col("file_mtime").alias("known_at")).dropna()
     known_at, deadline = F.col("known_at"), F.col("deadline")
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         sales, registrations = split(rows, F.col("is_sale"))
-        announced.append(registrations.groupBy("user_id").agg(F.min("msg_ts").alias("known_at")), batch)
-        announcements = announced.read()
+        first_seen = registrations.groupBy("user_id").agg(F.min("msg_ts").alias("known_at"))
+        announcements = stack(announced.add(first_seen, batch), announced.received(batch))
         clock = F.greatest(instant(latest_time(announcements, "known_at")), instant(complete_until))
         known = stack(announcements, filed).groupBy("user_id").agg(F.min(known_at).alias("known_at"))
 

@@ -20,7 +20,7 @@ from rillway.sinks.files import write_table
 from rillway.sinks.keyed_table import KeyedTable
 from rillway.storage import cached
 from rillway.streaming.runner import BACK_TO_BACK, for_each_batch, start_query
-from rillway.streaming.state import RunningTotals, state_table
+from rillway.streaming.state import GrowingRows, RunningTotals
 from rillway.streaming.watermarks import PROMPT_WATERMARK, closed_windows
 
 VISIT_GAP = timedelta(minutes=30)
@@ -94,15 +94,15 @@ def keep_revenue_by_country(
     """
     spark = messages.sparkSession
     revenue, totals = revenue_table(spark, table), RunningTotals(spark, checkpoint)
-    counted = state_table(spark, checkpoint, "counted_buyers")
+    counted = GrowingRows(spark, checkpoint, "counted_buyers")
     countries = current_users(user_rows, ["id", "country"]).withColumnRenamed("id", "user_id")
     buyer_day = ["user_id", "sale_date"]
 
     def handle(sales: DataFrame, batch: Batch) -> None:
         buyers = sales.groupBy("user_id", utc_date("sale_ts").alias("sale_date")).agg(*events.sale_totals())
         with cached(buyers):
-            new = unmatched(buyers.select(*buyer_day).dropna(), counted.read_before(batch), buyer_day)
-            first_seen = counted.read([counted.append(new, batch)]).withColumn("n_buyers", F.lit(1))
+            new = unmatched(buyers.select(*buyer_day).dropna(), counted.received(batch), buyer_day)
+            first_seen = counted.add(new, batch).withColumn("n_buyers", F.lit(1))
             users = narrowed(countries, buyers, ["user_id"]).withColumn("user_found", F.lit(True))
             increments = (
                 buyers.unionByName(first_seen, allowMissingColumns=True)

@@ -77,7 +77,7 @@ def count_by_wall_clock(
     published = AppendTable(spark, output)
 
     def publish(counts: DataFrame, batch: Batch) -> None:
-        stored = published.read([published.append(counts, batch)])
+        stored = published.append(counts, batch)
         show(stored.orderBy(F.desc(COUNT), "country"), f"trailing counts, batch {batch.batch_id}", show_rows)
 
     heartbeat = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()

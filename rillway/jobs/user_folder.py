@@ -14,8 +14,8 @@ from rillway.sinks.append_table import AppendTable, Batch
 from rillway.sinks.console import DEFAULT_ROWS, show
 from rillway.sinks.files import export_json, write_routes
 from rillway.sources.files import read_folder, read_table, stream_folder
-from rillway.storage import cached
 from rillway.streaming.runner import BACK_TO_BACK, deliver, for_each_batch
+from rillway.streaming.state import GrowingRows
 
 
 def explore_users(
@@ -69,13 +69,14 @@ def load_user_files(
     of its different ids are new and how many some earlier file had.
     """
     loaded, logged = AppendTable(spark, table), AppendTable(spark, log)
+    seen_files, seen_ids = GrowingRows(spark, checkpoint, "files"), GrowingRows(spark, checkpoint, "ids")
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        landed = loaded.read([loaded.append(rows, batch)])
-        earlier_files = logged.read_before(batch)
+        landed, earlier_files = loaded.append(rows, batch), seen_files.received(batch)
         first_number = 0 if earlier_files is None else earlier_files.count()
-        with cached(_number_files(landed, first_number)) as files:
-            logged.append(_count_ids(files, landed, loaded.read_before(batch)), batch)
+        files = seen_files.add(_number_files(landed, first_number), batch)
+        new_ids = unmatched(_first_loads(landed, files), seen_ids.received(batch), ["id"])
+        logged.append(_log_entries(files, seen_ids.add(new_ids, batch)), batch)
 
     users = stream_folder(spark, folder, USER, files_per_batch)
     return for_each_batch(users, handle, "load_user_files", checkpoint, trigger, cache=False)
@@ -93,13 +94,16 @@ def _number_files(landed: DataFrame, first_number: int) -> DataFrame:
     return files.withColumn("load_no", place + (first_number - 1))
 
 
-def _count_ids(files: DataFrame, landed: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    ids = landed.select("file_id", "id").dropna()
+def _first_loads(landed: DataFrame, files: DataFrame) -> DataFrame:
+    """Each id of a batch with the ``load_no`` of the first of its files that has it."""
+    ids = landed.select("file_id", "file_row", "id").dropna()
     sightings = enrich(ids, files.select("file_id", "load_no"), ["file_id"])
-    first_sightings = sightings.groupBy("id").agg(F.min("load_no").alias("load_no"))
-    new_ids = count_by(unmatched(first_sightings, earlier, ["id"]), ["load_no"], "n_new_ids")
+    return sightings.groupBy("id").agg(F.min("load_no").alias("load_no"))
+
+
+def _log_entries(files: DataFrame, new_ids: DataFrame) -> DataFrame:
     n_new = F.zeroifnull("n_new_ids")
-    return files.join(new_ids, "load_no", "left").select(
+    return files.join(count_by(new_ids, ["load_no"], "n_new_ids"), "load_no", "left").select(
         "file_id",
         "load_no",
         "n_rows",

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillway.functions.times import micros, period_start, shift
-from rillway.operators.rows import count_by
+from rillway.operators.joins import enrich
+from rillway.operators.rows import count_by, split, stack
+from rillway.operators.skew import HotKeys
 
 
 def covering_windows(slot_start: Column | str, size: timedelta, slide: timedelta) -> Column:
@@ -42,32 +44,40 @@ def window_counts(
     return counts.select("window_start", shift("window_start", size).alias("window_end"), *keys, name)
 
 
-def trailing_sums(
-    rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, sums: Mapping[str, Column]
+def with_trailing_sums(
+    rows: DataFrame, key: str, time: str, span: timedelta, sums: Mapping[str, Column]
 ) -> DataFrame:
-    """One row per key and time, with whole-number sums from ``span`` before that time up to it, inclusive.
+    """Add whole-number sums over the key's rows from ``span`` before each row's time up to it, inclusive.
 
-    Rows are added up per instant first. The timeline is then cut into blocks of length ``span``, each of
-    which also receives the block before it, so a task never holds more than two spans of a key's instants.
-    Each sum is the difference of two running totals, which takes linear time where a sliding frame would
-    add up the whole frame again for every row.
+    Key and time must not be null, and ``rows`` should be cheap to read more than once. Ordinary keys take one
+    shuffle. The rows of a hot key are added up per instant, and its timeline is cut into blocks of length
+    ``span``, each of which also receives the block before it; no task holds more than two spans of instants.
     """
-    instants = rows.groupBy(*keys, time).agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+    hot_keys = HotKeys.of(rows, [key])
+    hot, ordinary = split(rows.withColumns(sums), hot_keys.piece_count([key]) > 1)
     own_block = period_start(time, span)
-    blocks = instants.withColumn("_block", F.explode(F.array(own_block, shift(own_block, span))))
-    timeline = Window.partitionBy(*keys, "_block").orderBy("_micros")
+    blocks = (
+        hot.groupBy(key, time)
+        .agg(*[F.sum(name).alias(name) for name in sums])
+        .withColumn("_block", F.explode(F.array(own_block, shift(own_block, span))))
+    )
+    instants = _sum_back(blocks, [key, "_block"], time, span, sums).where(F.col("_block") == own_block)
+    spread = enrich(hot.drop(*sums), instants.drop("_block"), [key, time]) if hot_keys.pieces else None
+    return stack(_sum_back(ordinary, [key], time, span, sums), spread)
+
+
+def _sum_back(
+    rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, columns: Iterable[str]
+) -> DataFrame:
+    """The difference of two running totals takes linear time; a sliding frame is added up anew per row."""
+    timeline = Window.partitionBy(*keys).orderBy("_micros")
     up_to_now = timeline.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     too_old = timeline.rangeBetween(Window.unboundedPreceding, -micros(span) - 1)
     totals = {
         name: F.zeroifnull(F.sum(name).over(up_to_now)) - F.zeroifnull(F.sum(name).over(too_old))
-        for name in sums
+        for name in columns
     }
-    return (
-        blocks.withColumn("_micros", F.unix_micros(time))
-        .withColumns(totals)
-        .where(F.col("_block") == own_block)
-        .select(*keys, time, *sums)
-    )
+    return rows.withColumn("_micros", F.unix_micros(time)).withColumns(totals).drop("_micros")
 
 
 def session_pieces(rows: DataFrame, key: str, time: str, gap: timedelta, *measures: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from rillway.operators.frequent import frequent_values
 from rillway.operators.joins import enrich, enrich_as_of, unmatched
 from rillway.operators.rows import count_by, top_per_group
 from rillway.operators.sketches import slot_sketches, trailing_distinct
-from rillway.operators.windows import trailing_sums
+from rillway.operators.windows import with_trailing_sums
 from rillway.reports.registrations import signups
 from rillway.reports.users import current_users
 from rillway.schemas import CHANGE_COLUMNS, DELETE, POSITION
@@ -59,11 +59,9 @@ def sales_with_user_as_of(messages: DataFrame, user_changes: DataFrame) -> DataF
 
 def trailing_spend(messages: DataFrame) -> DataFrame:
     """Each sale with its user's number of sales and spending in the 24 hours up to it, itself included."""
-    who_and_when = ["user_id", "sale_ts"]
-    sales = materialize(events.sales(messages, keep=POSITION, required=who_and_when).drop("readable"))
+    sales = events.sales(messages, keep=POSITION, required=["user_id", "sale_ts"]).drop("readable")
     sums = {"sales_24h": F.lit(1), "spend_24h": F.col("price")}
-    totals = trailing_sums(sales, ["user_id"], "sale_ts", DAY, sums)
-    return enrich(sales.drop("price"), totals, who_and_when)
+    return with_trailing_sums(materialize(sales), "user_id", "sale_ts", DAY, sums).drop("price")
 
 
 def cohort_sales(user_messages: DataFrame, sale_messages: DataFrame) -> DataFrame:

@@ -90,8 +90,8 @@ def _links(accounts: DataFrame, folder: str) -> DataFrame:
     """Edges from each id to the least id that shares a value with it: one per holder, not one per pair."""
     contacts = {"email": ascii_lower(F.trim("email")), "cc": F.trim("cc")}
     tagged = [F.when(value != "", F.concat(F.lit(f"{kind}:"), value)) for kind, value in contacts.items()]
-    holders = accounts.select("id", F.explode(F.array(*tagged)).alias("contact")).dropna().distinct()
-    holders = materialize(holders, folder)
-    shared = holders.groupBy("contact").agg(F.min("id").alias("least_id"), F.count("*").alias("n_holders"))
-    shared = materialize(shared.where(F.col("n_holders") > 1).drop("n_holders"), folder)
-    return enrich(holders, shared, ["contact"]).where(F.col("id") != F.col("least_id")).drop("contact")
+    holders = accounts.select("id", "file_row", F.explode(F.array(*tagged)).alias("contact")).dropna()
+    ranges = holders.groupBy("contact").agg(F.min("id").alias("least_id"), F.max("id").alias("greatest_id"))
+    shared = materialize(ranges.where(F.col("least_id") < F.col("greatest_id")).drop("greatest_id"), folder)
+    linked = enrich(holders, shared, ["contact"]).where(F.col("id") != F.col("least_id"))
+    return linked.select("id", "least_id").distinct()

@@ -62,12 +62,12 @@ class AppendTable:
     def has(self, number: int) -> bool:
         return self._folder(number).exists()
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Store ``rows`` unless ``batch`` has been stored before, and return its number."""
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Store ``rows`` unless ``batch`` has been stored before, and return the batch as stored."""
         number = self.number_for(batch)
         if not self.has(number):
             self.write(rows, number, batch)
-        return number
+        return self.read([number])
 
     def write(self, rows: DataFrame, number: int, batch: Batch | None = None) -> OwnedPath:
         """Store ``rows`` under a number that is still free, and return the new folder."""
@@ -103,12 +103,6 @@ class AppendTable:
         rows = reader.parquet(*[self._folder(number).uri for number in numbers])
         return rows.selectExpr(*[f"`{name}`" for name in columns])
 
-    def read_before(self, batch: Batch) -> DataFrame | None:
-        """The rows stored before ``batch``, the same on every delivery of it, or ``None`` at the start."""
-        own_number = self.number_for(batch)
-        earlier = [number for number in self.numbers() if number < own_number]
-        return self.read(earlier) if earlier else None
-
     def _existing_numbers(self) -> list[int]:
         numbers = self.numbers()
         if not numbers:

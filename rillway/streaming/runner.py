@@ -106,7 +106,7 @@ def deliver(
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         if table is not None:
-            rows = table.read([table.append(rows, batch)])
+            rows = table.append(rows, batch)
         show(rows, f"{name}, batch {batch.batch_id}", show_rows)
 
     return for_each_batch(stream, handle, name, checkpoint, trigger, cache=False)

@@ -6,7 +6,6 @@ rows that expire. A batch always starts from the state before it, so delivering
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -19,42 +18,74 @@ from rillway.sinks.append_table import AppendTable, Batch
 from rillway.storage import OwnedPath
 
 
-def state_table(spark: SparkSession, checkpoint: str, name: str) -> AppendTable:
-    """A table of the query's own, for state that only grows."""
-    return AppendTable(spark, f"{checkpoint}/tables/{name}")
-
-
 def latest_time(rows: DataFrame | None, time: str) -> datetime | None:
     """The greatest ``time`` in ``rows``, if there is one."""
     value = None if rows is None else rows.agg(F.unix_micros(F.max(time))).first()[0]
     return None if value is None else EPOCH + timedelta(microseconds=value)
 
 
-class CarriedRows:
-    """Rows that each batch hands on to the next, in place of those it was handed."""
+class _SavedBatches:
+    """One folder of rows per batch id. Those that this run wrote are removed once no replay can need them."""
 
     def __init__(self, spark: SparkSession, checkpoint: str, name: str):
-        self._table = state_table(spark, checkpoint, name)
-        self._own_folders: deque[OwnedPath] = deque()
+        self._table = AppendTable(spark, f"{checkpoint}/tables/{name}")
+        self._own_folders: dict[int, OwnedPath] = {}
+
+    def _save(self, rows: DataFrame, batch: Batch, oldest_needed: int) -> DataFrame:
+        if not self._table.has(batch.batch_id):
+            self._own_folders[batch.batch_id] = self._table.write(rows, batch.batch_id, batch)
+        for batch_id in [batch_id for batch_id in self._own_folders if batch_id < oldest_needed]:
+            self._own_folders.pop(batch_id).remove()
+        return self._table.read([batch.batch_id])
+
+
+class CarriedRows(_SavedBatches):
+    """Rows that a batch hands on to the next, in place of those it was handed. A batch may leave them be."""
 
     def received(self, batch: Batch) -> DataFrame | None:
         """What the last batch before this one handed on, or ``None`` at the start."""
-        earlier = [number for number in self._table.numbers() if number < batch.batch_id]
-        return self._table.read(earlier[-1:]) if earlier else None
+        previous = self._previous(batch)
+        return None if previous is None else self._table.read([previous])
 
     def hand_on(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """Save ``rows`` for the next batch, and return them as saved."""
-        if not self._table.has(batch.batch_id):
-            self._own_folders.append(self._table.write(rows, batch.batch_id, batch))
-        # A replay of this batch needs the generation before it, and nothing older.
-        if len(self._own_folders) > 2:
-            self._own_folders.popleft().remove()
-        return self._table.read([batch.batch_id])
+        return self._save(rows, batch, oldest_needed=self._previous(batch) or 0)
 
     def latest(self) -> DataFrame:
         """What the most recent batch handed on."""
         return self._table.read(self._table.numbers()[-1:] or None)
 
+    def _previous(self, batch: Batch) -> int | None:
+        return max((number for number in self._table.numbers() if number < batch.batch_id), default=None)
+
+
+class GrowingRows(_SavedBatches):
+    """Rows that every batch adds to, and that are never taken back.
+
+    A batch writes only its own rows, except that every so often one takes all earlier rows along. However
+    long the query runs, a read then opens no more than ``merge_every`` folders.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint: str, name: str, merge_every: int = 30):
+        super().__init__(spark, checkpoint, name)
+        self._merge_every = merge_every
+
+    def received(self, batch: Batch) -> DataFrame | None:
+        """What all batches before this one added, or ``None`` at the start."""
+        earlier = self._earlier(batch)
+        return self._table.read(earlier).drop("_is_new") if earlier else None
+
+    def add(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        """Save this batch's ``rows``, and return them as saved."""
+        rows, earlier = rows.withColumn("_is_new", F.lit(True)), self._earlier(batch)
+        if len(earlier) == self._merge_every:
+            rows = stack(rows, self._table.read(earlier).withColumn("_is_new", F.lit(False)))
+        return self._save(rows, batch, oldest_needed=earlier.start).where("_is_new").drop("_is_new")
+
+    def _earlier(self, batch: Batch) -> range:
+        last_merge = max(batch.batch_id - 1, 0) // self._merge_every * self._merge_every
+        return range(last_merge, batch.batch_id)
+
 
 class RunningTotals:
     """Sums per key over all batches so far. Meant for results far smaller than the input."""

@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from rillway import cli
-from rillway.jobs.registration_counts import country_table
 from rillway.plans import registrations_sql, sales_sql
 from rillway.sinks.append_table import AppendTable
 from tests.support import assert_matches_sql
@@ -35,7 +34,8 @@ def test_a_writer_and_its_follower(spark, odd_recording, places, capsys):
     source = f"--source {odd_recording}/user_topic.parquet --topic users"
     once = "--trigger available-now"
     run(f"maintain-country-table {source} --table {places.table} --checkpoint {places.writer} {once}")
-    countries = country_table(spark, places.table).read()
+    run(f"dump-table --table {places.table} --keys country --output {places.dump}")
+    countries = spark.read.parquet(places.dump)
     assert_matches_sql(countries, odd_recording, registrations_sql.COUNTRY_TABLE)
 
     run(f"follow-changes --feed {places.table} --checkpoint {places.follower} {once}")

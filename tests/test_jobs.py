@@ -18,7 +18,7 @@ from rillway.schemas import USER
 from rillway.sinks.append_table import AppendTable
 from rillway.sinks.keyed_table import KeyedTable
 from rillway.sources.change_feeds import ChangeFeed
-from rillway.streaming.runner import BACK_TO_BACK, drain
+from rillway.streaming.runner import AVAILABLE_NOW, BACK_TO_BACK, drain
 from rillway.streaming.state import CarriedRows
 from tests.support import Topic, at, bag, forget_last_commit, frame, registration, sale, write_parquet
 
@@ -75,17 +75,17 @@ def test_an_expired_registration_is_forgotten_and_a_later_one_takes_over(spark,
 
 
 def test_wall_clock_counts_fall_while_the_topic_is_idle(spark, topic, places):
-    now, period = datetime.now(UTC).replace(tzinfo=None), timedelta(seconds=8)
-    topic.send(now, registration(1, now), registration(2, now + timedelta(hours=1)))
-    query = trailing_counts.count_by_wall_clock(
-        topic.stream(), places.output, places.checkpoint, period, trigger="1 second"
-    )
-    expired = (now + period).isoformat()
-    while query.isActive and not (query.lastProgress and query.lastProgress.timestamp > expired):
-        time.sleep(0.2)
+    sent, period = datetime.now(UTC).replace(tzinfo=None, microsecond=0), timedelta(seconds=1)
+    topic.send(sent, registration(1, sent - period), registration(2, sent + timedelta(hours=1)))
+    job = topic.stream(), places.output, places.checkpoint, period
+    trailing_counts.count_by_wall_clock(*job, trigger=AVAILABLE_NOW, clock=sent).awaitTermination()
+
+    query = trailing_counts.count_by_wall_clock(*job, trigger="1 second")
+    while query.isActive and len(query.recentProgress) < 2:
+        time.sleep(0.1)
     query.stop()
     published = AppendTable(spark, places.output).read().orderBy("as_of").collect()
-    assert (published[0].count_by_country, published[-1].count_by_country) == (2, 1)
+    assert [row.count_by_country for row in published[:3]] == [2, 1, 1]
 
 
 def test_ids_are_forgotten_once_their_period_has_passed(spark, topic, places):

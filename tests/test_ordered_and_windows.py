@@ -13,7 +13,7 @@ from rillway.functions.times import DAY, HOUR, instant, is_recent, period_start,
 from rillway.operators import ordered
 from rillway.operators.dedup import first_by, first_per_period, last_by
 from rillway.operators.rows import top_per_group
-from rillway.operators.windows import merge_sessions, session_pieces, trailing_sums, window_counts
+from rillway.operators.windows import merge_sessions, session_pieces, window_counts, with_trailing_sums
 from tests.support import at, bag, frame
 
 EPOCH = datetime(1970, 1, 1)
@@ -69,13 +69,17 @@ def test_dropped_rows_do_not_extend_the_period(rows, events):
     assert bag(passed.select("n")) == bag(expected)
 
 
-def test_trailing_sums_include_both_ends(rows, events):
-    span = 5 * HOUR
-    expected = {
-        (key, time, sum(v or 0 for k, t, _, v in events if k == key and time - span <= t <= time))
-        for key, time, _, _ in events
-    }
-    assert bag(trailing_sums(rows, ["k"], "t", span, {"total": F.col("v")})) == bag(expected)
+@pytest.mark.usefixtures("as_if_large")
+def test_trailing_sums_include_both_ends_for_hot_and_ordinary_keys(spark, events):
+    span = 25 * HOUR
+    keyed = [("hot" if key == "hot" else str(n // 3), time, n, value) for key, time, n, value in events]
+    expected = [
+        (number, sum(v or 0 for k, t, _, v in keyed if k == key and time - span <= t <= time))
+        for key, time, number, _ in keyed
+    ]
+    rows = frame(spark, "k string, t timestamp, n int, v int", keyed)
+    summed = with_trailing_sums(rows, "k", "t", span, {"total": F.col("v")})
+    assert bag(summed.select("n", "total")) == bag(expected)
 
 
 @pytest.mark.parametrize("slide_hours", [2, 6])

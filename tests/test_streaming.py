@@ -26,7 +26,7 @@ from rillway.streaming import monitoring
 from rillway.streaming.dedup import drop_copies, first_arrivals
 from rillway.streaming.drills import CrashDrill
 from rillway.streaming.runner import AVAILABLE_NOW, drain, for_each_batch
-from rillway.streaming.state import CarriedRows, state_table
+from rillway.streaming.state import CarriedRows, GrowingRows
 from tests.support import Topic, at, bag, forget_last_commit, run_sql, write_parquet
 
 
@@ -165,10 +165,19 @@ def test_carried_rows_keep_two_generations(spark, places):
     carried = CarriedRows(spark, places.checkpoint, "rows")
     for number in range(4):
         carried.hand_on(spark.range(number), Batch("query", number))
-    assert state_table(spark, places.checkpoint, "rows").numbers() == [2, 3]
+    assert AppendTable(spark, f"{places.checkpoint}/tables/rows").numbers() == [2, 3]
     assert carried.received(Batch("query", 3)).count() == 2
 
 
+def test_growing_rows_keep_everything_in_few_folders(spark, places):
+    growing = GrowingRows(spark, places.checkpoint, "rows", merge_every=2)
+    for number in 0, 1, 2, 2, 3, 4, 4, 5:
+        batch = Batch("query", number)
+        assert growing.add(spark.range(number, number + 1, 1, 1), batch).collect() == [(number,)]
+        assert bag(growing.received(batch) if number else []) == bag(zip(range(number)))
+    assert AppendTable(spark, f"{places.checkpoint}/tables/rows").numbers() == [4, 5]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -43,9 +43,9 @@ def changes_of(table, version):
 def test_a_replayed_batch_is_stored_once_but_a_new_checkpoint_is_no_replay(spark, pairs, tmp_path):
     table = AppendTable(spark, tmp_path)
     batches = [Batch("first", 0), Batch("first", 0), Batch("second", 0), Batch("first", 0), Batch("first", 1)]
-    assert [table.append(pairs(("a", 1.0)), batch) for batch in batches] == [0, 0, 1, 0, 2]
-    assert table.read_before(Batch("first", 1)).count() == 2
-    assert spark.read.parquet(str(tmp_path)).count() == 3
+    stored = [table.append(pairs(("a", float(n))), batch).first().v for n, batch in enumerate(batches)]
+    assert stored == [0, 0, 2, 0, 4]
+    assert dict(spark.read.parquet(str(tmp_path)).select("batch_no", "v").collect()) == {0: 0, 1: 2, 2: 4}
 
 
 def test_a_failed_append_leaves_nothing_behind(spark, pairs, tmp_path):
