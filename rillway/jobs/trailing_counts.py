@@ -98,15 +98,13 @@ def _count_trailing(
     carried = CarriedRows(stream.sparkSession, checkpoint, "live_registrations")
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        clock, earlier = latest_time(rows, "clock"), carried.received(batch)
-        if clock is None and earlier is not None:
-            return
-        as_of = instant(clock)
-        arrived = rows.drop("clock").where(F.col("id").isNotNull())
+        candidates = stack(rows, carried.received(batch))
+        # The carried rows bring the last clock along, so it never runs back to what has been forgotten.
+        as_of = instant(latest_time(candidates, "clock"))
         # Redeliveries are kept too: when an id's first message expires, one with a later time takes over.
-        recent = stack(arrived, earlier).where(is_recent("registration_ts", period, as_of))
-        live = carried.hand_on(recent, batch)
-        counts = count_by(first_by(live.drop("registration_ts"), ["id"], ARRIVAL), ["country"], COUNT)
+        recent = candidates.where(F.col("id").isNotNull() & is_recent("registration_ts", period, as_of))
+        live = carried.hand_on(recent.withColumn("clock", as_of), batch).select("id", "country", *ARRIVAL)
+        counts = count_by(first_by(live, ["id"], ARRIVAL), ["country"], COUNT)
         publish(counts.select(as_of.alias("as_of"), "*"), batch)
 
     return for_each_batch(stream, handle, name, checkpoint, trigger)

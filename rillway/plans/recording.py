@@ -50,8 +50,8 @@ class Pace:
 
     With a ``period`` the recording is copied and replayed in order, one batch per period of arrival time;
     all that arrived before ``backlog_until`` forms the first. Without one it is read in place, which is
-    cheapest: as one batch, as a consumer finds it that starts at the earliest offsets, or in batches of
-    ``bytes_per_partition`` of the shuffle that come in no particular order.
+    cheapest. It is then a single batch, just as for a consumer that starts at the earliest offsets, unless
+    ``bytes_per_partition`` bounds a batch's share per shuffle partition; such batches come in any order.
     """
 
     period: timedelta | None = None
@@ -65,7 +65,7 @@ DAILY, HALF_DAILY = Pace(DAY), Pace(HALF_DAY)
 # For results that depend only on the order of arrival.
 AT_ONCE = Pace()
 CATCH_UP_AND_RESUME = Pace(DAY, restart=True, backlog_until=RECORDING_END - DAY)
-# For results that depend on neither. Bounded batches keep caches small and limit what a failure repeats.
+# For jobs with little state that need no order. This keeps caches small and limits what a failure repeats.
 IN_ANY_ORDER = Pace(bytes_per_partition=1 << 30)
 
 

@@ -74,6 +74,13 @@ def test_an_expired_registration_is_forgotten_and_a_later_one_takes_over(spark,
     assert CarriedRows(spark, places.checkpoint, "live_registrations").latest().isEmpty()
 
 
+def test_the_trailing_clock_never_runs_back(spark, topic, places, stored):
+    for user_id, arrival in enumerate(["24 12:00", "24 11:59"]):
+        topic.send(at(arrival), registration(user_id, at(arrival)))
+        drain(trailing_counts.publish_trailing_counts(topic.stream(), places.output, places.checkpoint))
+    assert stored(places.output, "as_of", "count_by_country") == bag((at("25 00:00"), n) for n in (1, 2))
+
+
 def test_wall_clock_counts_fall_while_the_topic_is_idle(spark, topic, places):
     sent, period = datetime.now(UTC).replace(tzinfo=None, microsecond=0), timedelta(seconds=1)
     topic.send(sent, registration(1, sent - period), registration(2, sent + timedelta(hours=1)))
