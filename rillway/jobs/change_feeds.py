@@ -17,7 +17,7 @@ from rillway.sinks.console import DEFAULT_ROWS, show
 from rillway.sinks.files import write_table
 from rillway.sinks.keyed_table import KeyedTable
 from rillway.sources.change_feeds import ChangeFeed
-from rillway.streaming.runner import BACK_TO_BACK, deliver, for_each_batch
+from rillway.streaming.runner import BACK_TO_BACK, deliver, for_each_batch, for_each_update
 
 
 def follow_changes(
@@ -59,7 +59,7 @@ def join_feed(
         show(stored.orderBy("commit_version"), f"changes, batch {batch.batch_id}", show_rows)
 
     later = feed.stream().dropna(subset=list(keys)).where(F.col("commit_version") > version)
-    return for_each_batch(later, handle, "join_feed", checkpoint, trigger, cache=False)
+    return for_each_batch(later, handle, "join_feed", checkpoint, trigger, read_once=True)
 
 
 def replicate(
@@ -81,7 +81,7 @@ def replicate(
         replica.put(latest, batch, delete_flag="is_deletion")
 
     stream = feed.stream().dropna(subset=list(keys))
-    return for_each_batch(stream, handle, "replicate", checkpoint, trigger, cache=False)
+    return for_each_batch(stream, handle, "replicate", checkpoint, trigger, read_once=True)
 
 
 def count_users_from_changes(
@@ -101,7 +101,7 @@ def count_users_from_changes(
         is_empty = (F.col(COUNT) == 0) & (F.col("count_with_salary") == 0)
         countries.put(changed.withColumn("is_empty", is_empty), batch, delete_flag="is_empty")
 
-    return for_each_batch(counts, handle, "count_users_from_changes", checkpoint, trigger, "update")
+    return for_each_update(counts, handle, "count_users_from_changes", checkpoint, trigger)
 
 
 def write_history(feed: ChangeFeed, keys: Sequence[str], output: str) -> DataFrame:

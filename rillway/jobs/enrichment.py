@@ -49,8 +49,9 @@ def enrich_sales(
         show(orphans, f"sales of unknown users, batch {batch.batch_id}", show_rows)
 
     stream = events.sales(messages, sale_fields, keep=POSITION).drop("readable")
-    read_twice = not fits_broadcast(users)
-    return for_each_batch(stream, handle, "enrich_sales", checkpoint, trigger, cache=read_twice)
+    # Only a join that is too large to broadcast first looks for hot buyers.
+    read_once = fits_broadcast(users)
+    return for_each_batch(stream, handle, "enrich_sales", checkpoint, trigger, read_once=read_once)
 
 
 def enrich_from_growing_folder(

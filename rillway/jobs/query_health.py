@@ -13,7 +13,7 @@ from rillway.reports.progress import TRIGGER_INTERVAL_MS
 from rillway.session import shuffle_width
 from rillway.sinks.keyed_table import KeyedTable
 from rillway.streaming.dedup import drop_copies
-from rillway.streaming.runner import BACK_TO_BACK, for_each_batch
+from rillway.streaming.runner import BACK_TO_BACK, for_each_update
 from rillway.streaming.watermarks import NO_IDLE_BATCHES, interval
 
 
@@ -52,5 +52,4 @@ def watch_progress(
         .withColumn("window", F.col("window.start"))
         .withColumnRenamed("window", "hour_start")
     )
-    name = "watch_progress"
-    return for_each_batch(hours, health.put, name, checkpoint, trigger, "update", settings=NO_IDLE_BATCHES)
+    return for_each_update(hours, health.put, "watch_progress", checkpoint, trigger, NO_IDLE_BATCHES)

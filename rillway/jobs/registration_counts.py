@@ -24,7 +24,7 @@ from rillway.sinks.append_table import AppendTable, Batch
 from rillway.sinks.console import DEFAULT_ROWS, show
 from rillway.sinks.keyed_table import KeyedTable
 from rillway.streaming.dedup import first_arrivals
-from rillway.streaming.runner import BACK_TO_BACK, BatchHandler, for_each_batch
+from rillway.streaming.runner import BACK_TO_BACK, BatchHandler, for_each_update
 from rillway.streaming.state import RunningTotals
 from rillway.streaming.watermarks import NO_IDLE_BATCHES, PROMPT_WATERMARK, drop_late
 
@@ -182,7 +182,7 @@ def estimate_daily(
         .groupBy(period_start("registration_ts", DAY).alias("window_start"), "country")
         .agg(F.count("*").alias("n_messages"), approx_ids.alias("approx_ids"))
     )
-    return for_each_batch(estimates, days.put, "estimate_daily", checkpoint, trigger, "update")
+    return for_each_update(estimates, days.put, "estimate_daily", checkpoint, trigger)
 
 
 def _recent(messages: DataFrame, period: timedelta, clock: Column | None) -> DataFrame:
@@ -200,4 +200,4 @@ def _on_first_arrivals(
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     first = first_arrivals(registrations, keys, ARRIVAL).drop("id", *ARRIVAL)
-    return for_each_batch(first, handle, name, checkpoint, trigger, "update", settings=settings)
+    return for_each_update(first, handle, name, checkpoint, trigger, settings)

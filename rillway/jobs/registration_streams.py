@@ -17,7 +17,7 @@ from rillway.schemas import ARRIVAL
 from rillway.sinks.append_table import AppendTable, Batch
 from rillway.storage import scratch_folder
 from rillway.streaming.dedup import first_arrivals
-from rillway.streaming.runner import BACK_TO_BACK, for_each_batch
+from rillway.streaming.runner import BACK_TO_BACK, for_each_batch, for_each_update
 from rillway.streaming.state import CarriedRows, GrowingRows, latest_time
 
 
@@ -36,7 +36,7 @@ def publish_first_registrations(
         seen.add(published.append(new, batch).select("id"), batch)
 
     stream = events.identified_registrations(messages)
-    return for_each_batch(stream, handle, "publish_first_registrations", checkpoint, trigger, cache=False)
+    return for_each_batch(stream, handle, "publish_first_registrations", checkpoint, trigger, read_once=True)
 
 
 def publish_new_ids(
@@ -45,7 +45,7 @@ def publish_new_ids(
     """Append each id to ``output`` once, with the position of the message that first brought it."""
     published = AppendTable(messages.sparkSession, output)
     first = first_arrivals(events.identified_registrations(messages, ["id"]), ["id"], ARRIVAL)
-    return for_each_batch(first, published.append, "publish_new_ids", checkpoint, trigger, "update")
+    return for_each_update(first, published.append, "publish_new_ids", checkpoint, trigger)
 
 
 def publish_once_per_period(

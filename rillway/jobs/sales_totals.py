@@ -19,7 +19,7 @@ from rillway.sinks.append_table import Batch
 from rillway.sinks.files import write_table
 from rillway.sinks.keyed_table import KeyedTable
 from rillway.storage import cached
-from rillway.streaming.runner import BACK_TO_BACK, for_each_batch, start_query
+from rillway.streaming.runner import BACK_TO_BACK, for_each_batch, for_each_update, start_query
 from rillway.streaming.state import GrowingRows, RunningTotals
 from rillway.streaming.watermarks import PROMPT_WATERMARK, closed_windows
 
@@ -42,7 +42,7 @@ def keep_user_totals(
 ) -> StreamingQuery:
     """Keep a table of each user's sales totals, which stays exact wherever the job fails."""
     totals, changed = user_totals_table(messages.sparkSession, table), user_totals(messages)
-    return for_each_batch(changed, totals.put, "keep_user_totals", checkpoint, trigger, "update")
+    return for_each_update(changed, totals.put, "keep_user_totals", checkpoint, trigger)
 
 
 def publish_closed_hours(
@@ -77,7 +77,7 @@ def keep_visits(
             visits.replace(reworked, batch, instead_of=stored)
 
     stream = events.sales(messages, keep=[], required=["user_id", "sale_ts"])
-    return for_each_batch(stream, handle, "keep_visits", checkpoint, trigger, cache=False)
+    return for_each_batch(stream, handle, "keep_visits", checkpoint, trigger, read_once=True)
 
 
 def revenue_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -113,7 +113,7 @@ def keep_revenue_by_country(
             revenue.put(totals.add(increments, revenue.keys, batch), batch)
 
     stream = events.sales(messages, keep=[], required=["sale_ts"])
-    return for_each_batch(stream, handle, "keep_revenue_by_country", checkpoint, trigger, cache=False)
+    return for_each_batch(stream, handle, "keep_revenue_by_country", checkpoint, trigger, read_once=True)
 
 
 def summarize_buyers(archived: DataFrame, output: str) -> DataFrame:

@@ -56,7 +56,7 @@ def keep_latest_values(
     def handle(rows: DataFrame, batch: Batch) -> None:
         latest.put(last_by(rows, latest.keys, ARRIVAL), batch, delete_flag="is_deletion")
 
-    return for_each_batch(keyed, handle, "keep_latest_values", checkpoint, trigger, cache=False)
+    return for_each_batch(keyed, handle, "keep_latest_values", checkpoint, trigger, read_once=True)
 
 
 def positions_table(spark: SparkSession, path: str) -> KeyedTable:

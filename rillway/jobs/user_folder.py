@@ -79,7 +79,7 @@ def load_user_files(
         logged.append(_log_entries(files, seen_ids.add(new_ids, batch)), batch)
 
     users = stream_folder(spark, folder, USER, files_per_batch)
-    return for_each_batch(users, handle, "load_user_files", checkpoint, trigger, cache=False)
+    return for_each_batch(users, handle, "load_user_files", checkpoint, trigger, read_once=True)
 
 
 def _number_files(landed: DataFrame, first_number: int) -> DataFrame:

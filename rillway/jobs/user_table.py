@@ -71,7 +71,7 @@ def upsert_registrations(
         users.put(latest.select(*USER_FIELDS, F.col("msg_ts").alias("updated_at")), batch)
 
     registrations = events.identified_registrations(messages)
-    return for_each_batch(registrations, handle, "upsert_registrations", checkpoint, trigger, cache=False)
+    return for_each_batch(registrations, handle, "upsert_registrations", checkpoint, trigger, read_once=True)
 
 
 def _newest_corrections(updates: DataFrame, *within: str) -> DataFrame:

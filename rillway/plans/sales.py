@@ -23,7 +23,7 @@ from rillway.schemas import POSITION
 from rillway.sources.files import read_table
 from rillway.storage import new_work_folder
 from rillway.streaming.drills import CrashDrill
-from rillway.streaming.runner import for_each_batch
+from rillway.streaming.runner import for_each_update
 
 
 def ingested_sales(spark: SparkSession, data_dir: str, pace: Pace = IN_ANY_ORDER) -> DataFrame:
@@ -81,7 +81,7 @@ def user_totals_after_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     drill = CrashDrill(before_write=[max(last_batch - 1, 0)], after_write=[last_batch])
 
     def start() -> StreamingQuery:
-        return for_each_batch(changed, drill.sabotage(totals.put), "drill", run.checkpoint, mode="update")
+        return for_each_update(changed, drill.sabotage(totals.put), "crash_drill", run.checkpoint)
 
     run.play(lambda: drill.outlast(start))
     return totals.read()

@@ -70,22 +70,26 @@ def for_each_batch(
     checkpoint: str,
     trigger: str = BACK_TO_BACK,
     mode: str = "append",
-    cache: bool = True,
+    read_once: bool = False,
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Call ``handle`` with each micro-batch. It may be called again for a batch after a failure.
 
     The batch is computed in full and cached first. It can then feed several outputs, and the state of every
-    partition is saved even if ``handle`` only shows a few rows or skips a replay. Turn ``cache`` off only for
-    a stream without state whose batches are read once.
+    partition is saved even if ``handle`` only shows a few rows. ``read_once`` saves that work where
+    ``handle`` reads a batch a single time, and, if the stream aggregates, to its end.
     """
     spark = stream.sparkSession
     # Spark turns adaptive execution off for a stateful query, but the batch work after it is free to adapt.
     batch_settings = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
+    # The first batch after a restart may be a replay that is skipped, yet its aggregates must be saved.
+    must_compute = mode != "append" and (StoragePath(spark, checkpoint) / "offsets").exists()
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
+        nonlocal must_compute
         batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id)
-        prepared = _computed_once(rows) if cache else nullcontext(rows)
+        prepared = _computed_once(rows) if must_compute or not read_once else nullcontext(rows)
+        must_compute = False
         with session_settings(rows.sparkSession, batch_settings), prepared as ready:
             handle(ready, batch)
 
@@ -93,6 +97,20 @@ def for_each_batch(
     return start_query(spark, writer, name, checkpoint, trigger, settings)
 
 
+def for_each_update(
+    aggregates: DataFrame,
+    write: BatchHandler,
+    name: str,
+    checkpoint: str,
+    trigger: str = BACK_TO_BACK,
+    settings: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """Pass the groups that each batch touched to ``write``, which reads them once and to their end."""
+    return for_each_batch(
+        aggregates, write, name, checkpoint, trigger, mode="update", read_once=True, settings=settings
+    )
+
+
 def deliver(
     stream: DataFrame,
     output: str | None,
@@ -109,7 +127,7 @@ def deliver(
             rows = table.append(rows, batch)
         show(rows, f"{name}, batch {batch.batch_id}", show_rows)
 
-    return for_each_batch(stream, handle, name, checkpoint, trigger, cache=False)
+    return for_each_batch(stream, handle, name, checkpoint, trigger, read_once=True)
 
 
 def drain(query: StreamingQuery) -> None:
