@@ -51,7 +51,7 @@ marked AS (
         sale_ts > lag(sale_ts) OVER (PARTITION BY user_id ORDER BY sale_ts) + INTERVAL 30 MINUTES AS opens
     FROM sales WHERE user_id IS NOT NULL AND sale_ts IS NOT NULL),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY sale_ts) AS visit FROM marked)
+    SELECT *, sum(if(opens, 1, 0)) OVER (PARTITION BY user_id ORDER BY sale_ts) AS visit FROM marked)
 SELECT user_id, min(sale_ts) AS first_sale_ts, max(sale_ts) AS last_sale_ts, count(*) AS n_sales, {_REVENUE}
 FROM numbered GROUP BY user_id, visit"""
 
