@@ -1,9 +1,9 @@
 """Connected components of a graph, by randomised contraction.
 
-In each step every node joins the neighbour with the least hash, and the edges between the resulting groups
-form the next graph. A fresh hash per step removes a constant share of the nodes whatever the shape of the
-graph, so even a long chain takes a logarithmic number of steps (Bögeholz, Brand and Todor, "In-database
-connected component analysis", 2020).
+In each step every task finds the components of the edges that it happens to hold, and proposes one node of
+each as its root. Roots that were proposed for the same node are linked, and those links form the next graph.
+Roots are drawn afresh in each step, so the graph shrinks by a share whatever its shape is, and even a long
+chain that is scattered over all tasks takes a logarithmic number of steps.
 """
 
 from __future__ import annotations
@@ -16,66 +16,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillway.operators.joins import enrich
+from rillway.session import session_settings
 from rillway.storage import materialize, scratch_folder
+from rillway.tasks import map_batches
 
-# A contracted remainder of at most this many edges (a few megabytes) is finished in a single task.
-MAX_REMAINDER_EDGES = 200_000
 
+def connected_components(edges: DataFrame, edges_in_memory: int = 500_000) -> DataFrame:
+    """Label the nodes of undirected ``edges`` with ``node`` and ``component``.
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of undirected ``edges`` (two bigint columns) with ``node`` and ``component``.
-
-    The label is one of the component's nodes. Every step is written to shared storage, and the joins spread
-    out nodes with many edges.
+    ``edges`` has two bigint columns for the ends, without nulls. A component's label is its least node or,
+    if there is a third bigint column, the least value that its edges have there. A task holds at most
+    ``edges_in_memory`` edges at a time, and every step is written to shared storage.
     """
-    with scratch_folder(edges.sparkSession) as folder:
-        edges = materialize(edges.toDF("a", "b"), folder)
+    a, b, *label = edges.columns
+    edges = edges.select(a, b, *(label or [F.least(a, b)])).toDF("a", "b", "component")
+    batch_size = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_in_memory)}
+    with scratch_folder(edges.sparkSession) as folder, session_settings(edges.sparkSession, batch_size):
         steps: list[DataFrame] = []
-        while not steps or edges.count() > MAX_REMAINDER_EDGES:
-            steps.append(materialize(_choose_leaders(edges, seed=len(steps)), folder))
-            edges = materialize(_contract(edges, steps[-1]), folder)
-
-        labels = _label_remainder(edges)
-        for leaders in reversed(steps):
-            leader_labels = materialize(labels.withColumnRenamed("node", "leader"), folder)
-            labels = enrich(leaders, leader_labels, ["leader"]).select(
-                "node", F.coalesce("component", "leader").alias("component")
+        while not steps or not edges.isEmpty():
+            steps.append(materialize(_proposals(edges, seed=len(steps)), folder))
+            edges = _links_between_roots(steps[-1])
+
+        labels = steps.pop().select("node", "component")
+        for step in reversed(steps):
+            root_labels = materialize(labels.toDF("root", "root_component"), folder)
+            labels = enrich(step.drop("rivals"), root_labels, ["root"]).select(
+                "node", F.least("component", "root_component").alias("component")
             )
         return materialize(labels)
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the ``leader``: itself or a neighbour, whichever has the least hash."""
-    lesser_end = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a"))
-    candidates = edges.select(
-        lesser_end.otherwise(F.col("b")).alias("leader"), F.explode(F.array("a", "b")).alias("node")
+def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join the sets of ``a[i]`` and ``b[i]`` for all i. ``roots`` maps an index to the least of its set."""
+    roots = roots.copy()
+    while True:
+        a, b = roots[a], roots[b]
+        apart = a != b
+        if not apart.any():
+            return roots
+        a, b = a[apart], b[apart]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while (roots != (further := roots[roots])).any():
+            roots = further
+
+
+def _proposals(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the ``root`` with the least ``component``, and the other proposals as ``rivals``.
+
+    However many edges a node has, it gets one proposal from each batch that holds some of them.
+    """
+    proposed = map_batches(edges, _propose, "node bigint, component bigint, root bigint", seed=seed)
+    ranked = F.sort_array(F.collect_set(F.struct("component", "root")))
+    return proposed.groupBy("node").agg(
+        ranked[0]["root"].alias("root"),
+        ranked[0]["component"].alias("component"),
+        F.slice(ranked["root"], 2, F.size(ranked)).alias("rivals"),
     )
-    least = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
-    return candidates.groupBy("node").agg(least.alias("leader"))
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The different edges between the leaders of the ends of ``edges``, without loops."""
-    for end in ("a", "b"):
-        edges = enrich(edges, leaders.toDF(end, f"leader_{end}"), [end])
-    ends = F.least("leader_a", "leader_b").alias("a"), F.greatest("leader_a", "leader_b").alias("b")
-    return edges.select(*ends).where(F.col("a") != F.col("b")).distinct()
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-        root = np.arange(len(nodes))
-        while True:
-            roots = root[ends].reshape(-1, 2)
-            if (roots[:, 0] == roots[:, 1]).all():
-                break
-            np.minimum.at(root, roots.max(axis=1), roots.min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+
+
+def _propose(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    multiplier = np.random.default_rng(seed).integers(1 << 64, dtype=np.uint64) | np.uint64(1)
+    for batch in batches:
+        a, b, labels = (column.to_numpy() for column in batch.columns)
+        ends = np.concatenate([a, b])
+        # Both operations are one to one, so all tasks put the nodes in the same random order.
+        mixed = ends.view(np.uint64) * multiplier
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * multiplier
+        _, first, index = np.unique(mixed, return_index=True, return_inverse=True)
+        nodes = ends[first]
+        roots = unite(np.arange(len(nodes)), index[: len(a)], index[len(a) :])
+        least = np.full(len(nodes), np.iinfo(np.int64).max)
+        np.minimum.at(least, roots[index[: len(a)]], labels)
+        yield pa.record_batch({"node": nodes, "component": least[roots], "root": nodes[roots]})
+
+
+def _links_between_roots(proposals: DataFrame) -> DataFrame:
+    return proposals.select(F.col("root").alias("a"), F.explode("rivals").alias("b"), "component")

@@ -118,6 +118,6 @@ def enrich_as_of(
 
 def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
     for key in keys:
-        left_type, right_type = left.schema[key].dataType, right.schema[key].dataType
+        left_type, right_type = (side.schema[key].dataType.simpleString() for side in (left, right))
         if left_type != right_type:
-            raise TypeError(f"{key} is {left_type.simpleString()} and {right_type.simpleString()}")
+            raise TypeError(f"{key} is {left_type} and {right_type}")

@@ -35,9 +35,9 @@ class HotKeys:
         frequent = frequent_values(rows, F.xxhash64(*keys), share, share / 2).collect()
         return cls({row.value: math.ceil(row.estimate / row.total / share) for row in frequent})
 
-    def scatter(self, rows: DataFrame, keys: Sequence[str], piece: str) -> DataFrame:
-        """Give each row one piece of its key. It follows from the row's values, so a retry agrees."""
-        hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    def scatter(self, rows: DataFrame, keys: Sequence[str], piece: str, by: Sequence[str] = ()) -> DataFrame:
+        """Give each row one piece of its key. It follows from the columns ``by``, or all, so a retry agrees."""
+        hashable = by or [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
         return rows.withColumn(piece, F.pmod(F.hash(*hashable), self.piece_count(keys)))
 
     def replicate(self, rows: DataFrame, keys: Sequence[str], piece: str) -> DataFrame:

@@ -11,6 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillway.session import session_settings
+
 
 class StoragePath:
     """A file or folder on any file system that Spark can reach."""
@@ -40,6 +42,11 @@ class StoragePath:
     def name(self) -> str:
         return self.uri.rpartition("/")[2]
 
+    @property
+    def qualified(self) -> str:
+        """The absolute URI, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._path).toString()
+
     @property
     def parent(self) -> StoragePath:
         return StoragePath(self.spark, self._file_system.makeQualified(self._path).getParent().toString())
@@ -78,9 +85,12 @@ class StoragePath:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file. Fails if it exists."""
         with closing(self._file_system.create(self._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def set_modified(self, epoch_millis: int) -> None:
         self._file_system.setTimes(self._path, epoch_millis, -1)
@@ -150,11 +160,13 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to shared storage and read them back.
 
     This computes them once, cuts their lineage in a way that survives the loss of executors, and tells
-    Spark their true size. The files go under ``folder``, by default under ``spark.checkpoint.dir``.
+    Spark their true size. The files go under ``folder``, by default under ``spark.checkpoint.dir``. The
+    shuffle files that it took to compute the rows are released at once.
     """
     spark = rows.sparkSession
     path = f"{folder}/{uuid.uuid4().hex}" if folder else new_work_folder(spark, "rows")
-    rows.write.parquet(path)
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
