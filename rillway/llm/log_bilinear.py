@@ -11,24 +11,23 @@ import numpy as np
 
 from rillway.llm.words import offsets_of
 
+_CONTEXT = 2
 # So many tokens of a step are contrasted with the same sample of noise.
 _TOKENS_PER_SAMPLE = 64
-_SCORING_BLOCK = 256
 
 
 @dataclass(frozen=True)
 class Architecture:
     """The size of the model and of its training steps."""
 
-    context_size: int = 2
-    n_dimensions: int = 32
-    n_noise: int = 16
+    n_dimensions: int = 16
+    n_noise: int = 8
     step_tokens: int = 2048
     learning_rate: float = 0.1
 
 
 class LogBilinear:
-    """Predicts a vector from those of the preceding classes, and rates each class by its product with that.
+    """Predicts a vector from those of the last two classes, and rates each class by its product with that.
 
     Ratings correct ``unigram``, which is also the noise, so an untrained model is close to the unigram model.
     ``state`` holds all weights and then their sums of squared gradients, flat, so that it can be averaged.
@@ -38,7 +37,7 @@ class LogBilinear:
         self.unigram, self.architecture = unigram, architecture
         n_classes, width = len(unigram), architecture.n_dimensions
         # Context vectors, with one for places before the text; position matrices; target vectors with a bias.
-        self._shapes = (n_classes + 1, width), (architecture.context_size * width, width), (n_classes, width + 1)
+        self._shapes = (n_classes + 1, width), (_CONTEXT * width, width), (n_classes, width + 1)
         if state is None:
             random = np.random.default_rng(0)
             weights = [random.normal(0, 0.1, shape) for shape in self._shapes]
@@ -49,13 +48,14 @@ class LogBilinear:
 
     def train(self, classes: np.ndarray, counts: np.ndarray, random: np.random.Generator) -> None:
         """Make one pass, in random order, over texts of ``counts`` consecutive ``classes``."""
-        contexts, step = self._contexts(classes, counts), self.architecture.step_tokens // _TOKENS_PER_SAMPLE
+        contexts = self._contexts(classes, counts)
+        step = max(self.architecture.step_tokens // _TOKENS_PER_SAMPLE, 1)
         n_samples = -(-len(classes) // _TOKENS_PER_SAMPLE)
         order = np.resize(random.permutation(len(classes)), (n_samples, _TOKENS_PER_SAMPLE))
         noise = random.choice(len(self.unigram), (n_samples, self.architecture.n_noise), p=self.unigram)
         weights, squares = np.split(self.state, 2)
-        for start in range(0, n_samples, max(step, 1)):
-            tokens = order[start : start + max(step, 1)]
+        for start in range(0, n_samples, step):
+            tokens = order[start : start + step]
             gradient = self.gradient(contexts[tokens], classes[tokens], noise[start : start + len(tokens)])
             squares += gradient * gradient
             weights += self.architecture.learning_rate * gradient / np.sqrt(squares)
@@ -77,24 +77,22 @@ class LogBilinear:
         return np.concatenate([part.ravel() for part in (by_context, history.T @ by_prediction, by_target)])
 
     def log10_probabilities(self, classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """For each token, log10 of the probability of its class, by a softmax over all classes."""
-        contexts = self._contexts(classes, counts)
-        keys = np.ravel_multi_index(contexts.T, (len(self.unigram) + 1,) * contexts.shape[1])
-        order = np.argsort(keys)
-        bounds = np.flatnonzero(np.diff(keys[order], prepend=-1, append=-1))
-        target_vectors = self.weights()[2].T.copy()
-        target_vectors[-1] += np.log(self.unigram)
-
-        results = np.empty(len(classes))
-        # Tokens with the same context share one row of ratings.
-        for start in range(0, len(bounds) - 1, _SCORING_BLOCK):
-            block = bounds[start : start + _SCORING_BLOCK + 1]
-            ratings = self._predict(contexts[order[block[:-1]]])[1] @ target_vectors
-            ratings -= ratings.max(axis=1, keepdims=True)
-            tokens, rows = order[block[0] : block[-1]], np.repeat(np.arange(len(ratings)), np.diff(block))
-            chosen = ratings[rows, classes[tokens]]
-            results[tokens] = chosen - np.log(np.exp(ratings, out=ratings).sum(axis=1))[rows]
-        return results / np.log(10)
+        """For each token, log10 of the probability of its class, by a softmax over all classes.
+
+        A rating is the sum of one term for each class of the context, so its exponential is a product, and a
+        single matrix product gives the normalisers of all contexts.
+        """
+        context_vectors, positions, target_vectors = (part.astype(float) for part in self.weights())
+        by_last, by_other = (
+            context_vectors @ matrix @ target_vectors[:, :-1].T for matrix in np.split(positions, _CONTEXT)
+        )
+        by_last += target_vectors[:, -1] + np.log(self.unigram)
+        by_last -= by_last.max(axis=1, keepdims=True)
+        by_other -= by_other.max(axis=1, keepdims=True)
+        log_normalisers = np.log(np.exp(by_last) @ np.exp(by_other).T)
+
+        last, other = self._contexts(classes, counts).T
+        return (by_last[last, classes] + by_other[other, classes] - log_normalisers[last, other]) / np.log(10)
 
     def weights(self) -> list[np.ndarray]:
         """Views of the context vectors, the position matrices and the target vectors."""
@@ -103,7 +101,7 @@ class LogBilinear:
 
     def _contexts(self, classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         places = np.arange(len(classes)) - np.repeat(offsets_of(counts)[:-1], counts)
-        distances = range(1, self.architecture.context_size + 1)
+        distances = range(1, _CONTEXT + 1)
         return np.column_stack(
             [np.where(places < back, len(self.unigram), np.roll(classes, back)) for back in distances]
         )

@@ -60,7 +60,7 @@ def tokenize_into_pieces(
 def pack(
     pieces: DataFrame,
     capacity: int = 4096,
-    large_share: float = 0.25,
+    large_share: float = 1 / 3,
     n_groups: int = 256,
     order: tuple[str, ...] = ("doc_id", "piece"),
 ) -> DataFrame:
