@@ -185,7 +185,10 @@ class LineIndex:
                 self._written.pop(run).remove()
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        tables = [self._read(run) for run in runs] or [self._spark.createDataFrame([], _RUN_SCHEMA)]
+        # Spark 4.1 takes a union of bucketed tables for bucketed, but lines their buckets up only if it gets
+        # rows rather than bare columnar scans. The filter, which drops nothing, sees to that.
+        tables = [self._read(run).where("n_documents > 0") for run in runs]
+        tables = tables or [self._spark.createDataFrame([], _RUN_SCHEMA)]
         totals = F.sum("n_documents").alias("n_documents"), F.max("owner").alias("owner")
         return reduce(DataFrame.union, tables).groupBy(*_HASH).agg(*totals)
 

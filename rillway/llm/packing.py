@@ -1,60 +1,18 @@
-"""Packing tokenized documents into few training sequences, cutting only those that are longer than one."""
+"""Packing pieces of documents into few training sequences, without cutting any of them."""
 
 from __future__ import annotations
 
-from array import array
 from collections import Counter
-from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from rillway.llm.columns import schema_with, text_of, unused_name
+from rillway.llm.columns import unused_name
 from rillway.llm.linear_grouping import Pattern, plan_sequences
-from rillway.llm.words import Words, chunks, offsets_of, split_words
 from rillway.operators.skew import HotKeys
 from rillway.storage import materialize
-from rillway.tasks import map_batches
-
-_REMEMBERED_WORDS = 1_000_000
-
-
-def tokenize_into_pieces(
-    documents: DataFrame,
-    tokenizer_file: str,
-    end_id: int,
-    capacity: int = 4096,
-    word_by_word: bool = False,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
-    """Encode each text, append ``end_id``, and cut the ids into pieces of ``capacity``; the last may be shorter.
-
-    A piece has the document's id, its number ``piece``, its ``start`` in the document, its ``length`` and
-    ``token_ids``, as little-endian unsigned 32-bit integers. ``tokenizer_file`` is a JSON file of the
-    ``tokenizers`` library, which is broadcast. ``word_by_word`` encodes each different word only once. That is
-    several times faster, and gives the same ids if the tokenizer splits at white space and drops it.
-
-    Null and empty texts give one piece that holds only ``end_id``; long ones are encoded whole. Each row is
-    encoded alone, also if it is repeated or has no id. An empty table gives an empty one. Other columns are
-    ignored.
-    """
-    texts = documents.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
-    encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), word_by_word)
-    pieces = map_batches(
-        texts,
-        _cut_into_pieces,
-        schema_with(texts, ["id"], "piece int, start bigint, length bigint, token_ids binary"),
-        encoder=documents.sparkSession.sparkContext.broadcast(encoder),
-        end_id=end_id,
-        capacity=capacity,
-    )
-    return pieces.withColumnRenamed("id", id_column)
 
 
 def pack(
@@ -133,55 +91,3 @@ def _lookup(spark: SparkSession, name: str, fields: list[str], rows: list[tuple[
     columns = np.array(rows, np.int64).reshape(-1, len(fields)).T
     table = spark.createDataFrame(pa.table(list(columns), fields))
     return F.broadcast(table.select(F.struct(*fields).alias(name)))
-
-
-class _Encoder:
-    """A tokenizer that can remember the ids of words. As a broadcast it outlives the tasks of a worker."""
-
-    def __init__(self, definition: str, word_by_word: bool):
-        self._tokenizer, self._word_by_word = Tokenizer.from_str(definition), word_by_word
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        if not self._word_by_word:
-            return _id_lists(self._encode_each(texts.to_pylist()))
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = Words.of(*split_words(texts))
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        new = [word for word in vocabulary if word not in self._known]
-        self._known.update(zip(new, self._encode_each(new)))
-        return words.concatenate_by_text(_id_lists([self._known[word] for word in vocabulary]))
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encode = self._tokenizer.encode
-        return [array("I", encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
-
-
-def _id_lists(encoded: list[bytes]) -> pa.ListArray:
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    return pa.ListArray.from_arrays(offsets_of(sizes // 4), np.frombuffer(b"".join(encoded), np.uint32))
-
-
-def _cut_into_pieces(
-    batches: Iterator[pa.RecordBatch], encoder: Broadcast, end_id: int, capacity: int
-) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        encoded = encoder.value.encode(chunk["text"])
-        ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id).astype("<u4")
-        n_ids = encoded.value_lengths().to_numpy().astype(np.int64) + 1
-        n_pieces = -(-n_ids // capacity)
-        owners = np.repeat(np.arange(len(chunk)), n_pieces)
-        numbers = np.arange(len(owners)) - offsets_of(n_pieces)[owners]
-        lengths = np.minimum(n_ids[owners] - numbers * capacity, capacity)
-        yield pa.record_batch(
-            {
-                "id": chunk["id"].take(owners),
-                "piece": numbers.astype(np.int32),
-                "start": numbers * capacity,
-                "length": lengths,
-                "token_ids": [piece.tobytes() for piece in np.split(ids, np.cumsum(lengths)[:-1])],
-            }
-        )

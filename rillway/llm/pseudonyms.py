@@ -202,7 +202,7 @@ _KINDS: list[tuple[str, re.Pattern, Callable[[str, Feistel], str | None]]] = [
             _number(r"\+1 ?\d{10}|(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
             _north_american_phone,
         ),
-        ("phone", _number(r"\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}"), _international_phone),
+        ("phone", _number(r"\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}(?![/-]\d)"), _international_phone),
         ("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn),
         ("ipv4", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
         ("date", _number(r"\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}"), _date),

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillway.llm.line_dedup import dedup_lines
-from rillway.llm.packing import pack, tokenize_into_pieces
+from rillway.llm.packing import pack
 from rillway.llm.pseudonyms import pseudonymize
 from rillway.llm.quality_rules import clean_documents
 from rillway.llm.simhash import drop_near_duplicates
+from rillway.llm.tokenizing import tokenize_into_pieces
 
 SECRET_SETTING = "spark.rillway.pseudonyms.secret"
 TOKENIZER_SETTING = "spark.rillway.tokenizers"

@@ -1,0 +1,82 @@
+from pathlib import Path
+from random import Random
+
+import pytest
+from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+
+from rillway.llm.piece_lattice import decode, encode
+from rillway.llm.piece_model import PieceModel
+from tests.llm.corpus import documents, odd_rows, tokenizer_file
+from tests.support import bag, frame
+
+
+@pytest.fixture(scope="module")
+def model_file():
+    return tokenizer_file("piece_bpe_32k.model")
+
+
+@pytest.fixture(scope="module")
+def model(model_file):
+    return PieceModel(model_file)
+
+
+def hard_rows(library):
+    """Pieces in random order, and runs in which equal merges overlap."""
+    random = Random(0)
+    pieces = [library.id_to_piece(number).replace("▁", " ") for number in range(259, len(library))]
+    texts = ["".join(random.choices(pieces[: random.choice([300, 3000, None])], k=20)) for _ in range(400)]
+    texts += [f"{unit * n}x{unit * n}" for unit in ("a", " ", "-", "ab", "=", ".", "la") for n in range(1, 40)]
+    return list(enumerate([*texts, "<s> <0x41> </s> <unk>", "\U0010ffff\ue000"]))
+
+
+def as_tuples(encoded):
+    return bag((row.doc_id, tuple(row.ids)) for row in encoded.collect())
+
+
+def test_bpe_ids_are_those_of_the_library_and_decode_to_the_text(spark, as_if_large, model, model_file):
+    library = SentencePieceProcessor(model_file=model_file)
+    rows = hard_rows(library) + odd_rows()
+    encoded = encode(documents(spark, rows), model, n_common_words=300)
+    assert as_tuples(encoded) == bag((doc_id, tuple(library.encode(text or ""))) for doc_id, text in rows)
+    assert bag(decode(encoded, model).select("doc_id", "text")) == bag((n, text or "") for n, text in rows)
+
+
+def test_unigram_paths_are_as_likely_as_those_of_the_library(spark, model_file, tmp_path):
+    proto, random = ModelProto.FromString(Path(model_file).read_bytes()), Random(0)
+    proto.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    # The probabilities are made up.
+    for entry in proto.pieces:
+        entry.score = -random.uniform(3, 15)
+    (tmp_path / "unigram.model").write_bytes(proto.SerializeToString())
+    library = SentencePieceProcessor(model_file=str(tmp_path / "unigram.model"))
+
+    rows = hard_rows(library)
+    found = dict(encode(documents(spark, rows), PieceModel(tmp_path / "unigram.model")).drop("text_hash").collect())
+    for doc_id, text in rows:
+        assert library.decode(found[doc_id]) == text
+        assert sum(library.get_score(found[doc_id])) == pytest.approx(sum(library.get_score(library.encode(text))))
+
+
+def test_the_round_trip_survives_endless_words_and_the_space_mark(spark, model):
+    rows = [(1, "la" * 100_000), (2, "▁a ▁ b▁"), (3, " " * 5000)]
+    assert bag(decode(encode(documents(spark, rows), model), model).select("doc_id", "text")) == bag(rows)
+
+
+def test_decoding_odd_ids(spark, model):
+    letter, stray_byte = model.costs["a"][0], model.byte_ids[0xFF]
+    cases = [(None, None), ([], ""), ([1, letter, None, -5, 10**6, letter, 2], "aa"), ([stray_byte], "\ufffd")]
+    decoded = decode(frame(spark, "ids array<int>, expected string", cases), model).collect()
+    assert [row.text for row in decoded] == [row.expected for row in decoded]
+
+
+def test_an_empty_table(spark, model):
+    assert decode(encode(documents(spark, []), model), model).collect() == []
+
+
+def test_a_model_that_loses_text_is_refused(model_file, tmp_path):
+    proto = ModelProto.FromString(Path(model_file).read_bytes())
+    proto.normalizer_spec.remove_extra_whitespaces = True
+    (tmp_path / "lossy.model").write_bytes(proto.SerializeToString())
+    with pytest.raises(ValueError, match="normalises"):
+        PieceModel(tmp_path / "lossy.model")
