@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from rillway.llm.words import Words, bytes_of
+from rillway.llm.words import Words, bytes_of, chunk_slices, offsets_of
 
 # A merge is its rank times this number, plus the place in the word at which it starts.
 MERGE_PLACES = 1 << 20
@@ -125,9 +125,14 @@ class Speller:
         self._surfaces, self._strips_prefix = pa.concat_arrays([surfaces, pa.array([b""])]), strips_prefix
 
     def spell(self, id_lists: pa.ListArray) -> pa.Array:
+        sizes = 4 * id_lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+        parts = [self._spell_chunk(id_lists[rows]) for rows in chunk_slices(sizes)]
+        return pa.chunked_array(parts, pa.binary()).combine_chunks()
+
+    def _spell_chunk(self, id_lists: pa.ListArray) -> pa.Array:
         ids, nothing = id_lists.flatten().fill_null(-1).to_numpy(), len(self._surfaces) - 1
         pieces = self._surfaces.take(np.minimum(ids.view(np.uint32), nothing))
-        offsets = np.concatenate([[0], np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())])
+        offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
         texts = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=id_lists.is_null()), b"")
         if not self._strips_prefix:
             return texts

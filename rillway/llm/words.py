@@ -21,13 +21,17 @@ _MAX_COMMON_WORD_BYTES = 64
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a task's memory follows the longest value and not the batch size."""
     for batch in batches:
-        offsets = offsets_of(pc.binary_length(batch[column]).to_numpy())
-        start = 0
-        while start < len(batch):
-            fitting = np.searchsorted(offsets, offsets[start] + CHUNK_BYTES, side="right") - 1 - start
-            n_rows = min(max(fitting, 1), CHUNK_ROWS)
-            yield batch.slice(start, n_rows)
-            start += n_rows
+        yield from (batch[rows] for rows in chunk_slices(pc.binary_length(batch[column]).to_numpy()))
+
+
+def chunk_slices(sizes: np.ndarray) -> Iterator[slice]:
+    """Stretches of rows that are within the bounds of a chunk, or are a single row."""
+    offsets, start = offsets_of(sizes), 0
+    while start < len(sizes):
+        fitting = np.searchsorted(offsets, offsets[start] + CHUNK_BYTES, side="right") - 1
+        end = int(np.clip(fitting, start + 1, start + CHUNK_ROWS))
+        yield slice(start, end)
+        start = end
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
