@@ -7,11 +7,14 @@ that brace is the one that closes the first object.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, MapType, StringType, StructField, StructType
 
-END_MARKER = "_rillway_end"
+# Drawn anew in each process, so that no payload can bring the marker itself.
+END_MARKER = f"_{secrets.token_hex(8)}"
 
 _COMPLAINT = "_rillway_complaint"
 _WHITE_SPACE = " \t\r\n"

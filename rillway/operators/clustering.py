@@ -60,7 +60,7 @@ def with_cluster(
     for _ in range(max_passes):
         clusters = _measure(rows, features, centres, settled)
         if refining and sum(cluster.newcomers for cluster in clusters) <= tolerance * n_rows:
-            break
+            return rows.withColumn(name, _nearest(features, settled))
         costliest = max(clusters, key=lambda cluster: cluster.cost)
         enough = len(clusters) == k or costliest.cost == 0
         refining = enough and len(clusters) == len(centres)
@@ -68,7 +68,7 @@ def with_cluster(
         if not enough:
             centres.remove(costliest.mean)
             centres += costliest.cut([costliest.variance.index(max(costliest.variance))])
-    return rows.withColumn(name, _nearest(features, settled))
+    raise RuntimeError(f"the clusters did not settle within {max_passes} passes")
 
 
 def _nearest(features: Sequence[str], centres: Sequence[Point]) -> Column:

@@ -21,7 +21,9 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float, max_error:
     ``total`` is the exact number of rows. ``estimate`` is never below the true count, and above it by at
     most ``max_error * total``; a value that falls short of ``min_share`` by less than that may be listed.
     """
-    counters = min(math.ceil(_COUNTERS_PER_ERROR / max_error), _MOST_COUNTERS)
+    counters = math.ceil(_COUNTERS_PER_ERROR / max_error)
+    if counters > _MOST_COUNTERS:
+        raise ValueError(f"max_error must be at least {_COUNTERS_PER_ERROR / _MOST_COUNTERS}")
     most_values = min(math.ceil(1 / (min_share - max_error)), counters)
     sketches = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.call_function("approx_top_k_accumulate", value, F.lit(counters)).alias("sketch"),

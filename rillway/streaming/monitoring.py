@@ -80,7 +80,7 @@ class ProgressExporter(StreamingQueryListener):
         active = {str(query.runId) for query in self._spark.streams.active}
         with self._run_ended:
             if not self._run_ended.wait_for(lambda: self._open_runs <= active, timeout_seconds):
-                _logger.warning("gave up waiting for the last events of runs %s", self._open_runs - active)
+                raise TimeoutError(f"the last events of the runs {self._open_runs - active} did not arrive")
 
 
 @contextmanager
@@ -95,8 +95,10 @@ def exporting_progress(spark: SparkSession) -> Iterator[ProgressExporter | None]
     try:
         yield exporter
     finally:
-        exporter.flush()
-        spark.streams.removeListener(exporter)
+        try:
+            exporter.flush()
+        finally:
+            spark.streams.removeListener(exporter)
 
 
 def read_progress_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -214,6 +214,15 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, request, spread_out
         request.getfixturevalue("as_if_large")
     chain, star = Random(0).sample(range(-60, 60), 120), list(range(100, 150))
     edges = [*zip(chain, chain[1:]), *[(149, node) for node in star], (2**40, 2**40)]
-    labels = connected_components(frame(spark, "a bigint, b bigint", edges))
+    scattered = frame(spark, "a bigint, b bigint", Random(1).sample(edges, len(edges)))
+    labels = connected_components(scattered, edges_in_memory=16 if spread_out else 1000)
     groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")))
-    assert sorted(nodes for _, nodes in groups.collect()) == [sorted(chain), star, [2**40]]
+    assert dict(groups.collect()) == {-60: sorted(chain), 100: star, 2**40: [2**40]}
+
+
+def test_estimates_that_cannot_keep_their_promise_are_refused(spark):
+    points = spark.range(100).selectExpr("double(id * id) AS x")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        with_cluster(points, ["x"], 4, "cluster", max_passes=1)
+    with pytest.raises(ValueError, match="max_error"):
+        frequent_values(points, F.col("x"), 1e-6, 1e-7)

@@ -55,6 +55,7 @@ def test_anything_but_one_object_is_unreadable(spark, schema):
     cases = [None, "", " ", "null", "7", '"n"', '[{"n":1}]', '{"n":1', '{"n":1,}', "{'n':1}", "{,}", "}"]
     cases += ['{"n":1}x', '{"n":1}}', '{"n":1}{"n":2}', '{"n":1},"x":{}', '{"n":1,"o":{"a":1}', '{"x":NaN}']
     cases += ['{"n":01}', '{"n":1,"o":"\t"}', '{"n":1,"o":"\\x"}', '\ufeff{"n":1}', b'{"n":1,"s":"\xff"}']
+    cases += ['{"n":1,"_rillway_end":0} junk}']
     parsed = parse_payloads(numbered(spark, cases), schema, ["position"])
     assert in_order(parsed) == [(None, None, None, False)] * len(cases)
 
