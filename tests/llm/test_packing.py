@@ -50,7 +50,8 @@ def test_natural_lengths_come_close_to_the_lower_bound():
 @pytest.mark.parametrize(("name", "word_by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_pieces_hold_the_ids_of_the_tokenizer(spark, name, word_by_word):
     random, tokenizer = Random(0), Tokenizer.from_file(tokenizer_file(name))
-    marks = ["a", "B", "st", "é", "\u0301", "'", "'S", ".", ",", " ", "\n", "7", "-", "Σ", "<|ENDOFTEXT|>", "<|endoftext|>"]
+    marks = ["a", "B", "st", "é", "\u0301", "'", "'S", ".", ",", " ", "\n", "7", "-", "Σ"]
+    marks += ["<|endoftext|>", "<|ENDOFTEXT|>"]
     rows = [(n, "".join(random.choices(marks, k=40))) for n in range(300)] + odd_rows()
     rows += [(-n, "a " * n) for n in (62, 63, 64, 127)] + [(-1, "J\u030c W\u030a I\u0307")]
     expected = []
