@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 import rillway
 from rillway.jobs import (
     change_feeds,
+    compaction,
     enrichment,
     ingest,
     query_health,
@@ -35,7 +36,7 @@ from rillway.jobs import (
 from rillway.plans.catalog import all_plans
 from rillway.schemas import USER, USER_CORRECTION
 from rillway.session import build_session
-from rillway.sinks.console import DEFAULT_ROWS, show
+from rillway.sinks.console import PREVIEW_ROWS, show
 from rillway.sources.change_feeds import ChangeFeed
 from rillway.sources.files import read_folder, read_table
 from rillway.sources.topics import Subscription, read_archive, stream_topics
@@ -44,6 +45,7 @@ from rillway.streaming.monitoring import exporting_progress, stream_progress_log
 JOBS = (
     topics.tail_topic,
     topics.archive_topics,
+    compaction.compact_archive,
     topics.keep_latest_values,
     topics.track_positions,
     ingest.ingest_registrations,
@@ -56,6 +58,7 @@ JOBS = (
     user_table.merge_corrections,
     user_table.merge_deliveries,
     user_table.upsert_registrations,
+    user_table.keep_registered_users,
     registration_counts.count_recent,
     registration_counts.maintain_country_table,
     registration_counts.count_daily,
@@ -77,6 +80,7 @@ JOBS = (
     sales_totals.publish_closed_hours,
     sales_totals.keep_visits,
     sales_totals.keep_revenue_by_country,
+    sales_totals.restate_revenue,
     sales_totals.summarize_buyers,
     sales_and_signups.match_early_sales,
     sales_and_signups.retry_unknown_users,
@@ -94,7 +98,7 @@ JOBS = (
 
 # Parameters that take a stream of messages, and the prefix of their options.
 _TOPIC_INPUTS = {"messages": "", "sale_messages": "sale-", "user_messages": "user-"}
-_TOPIC_OPTIONS = ("source", "topic", "pattern", "since", "batch_size")
+_TOPIC_OPTIONS = ("source", "topic", "pattern", "since", "batch_size", "charset")
 
 # Parameters that take other data: their option, and how to open the path that it gives.
 _PATH_INPUTS: dict[str, tuple[str, Callable[[SparkSession, str], object]]] = {
@@ -115,7 +119,7 @@ _HELP = {
     "lateness": "how far behind the newest event one may be, such as 24h",
     "output": "path of the table to write",
     "period": "a length of time, such as 90m or 24h",
-    "show_rows": "rows to print per batch",
+    "show_rows": "rows to preview per batch; without a number all are printed uncut",
     "table": "path of the table",
     "trigger": "interval between batches, such as '10 seconds', or 'available-now' to catch up and exit",
 }
@@ -157,7 +161,7 @@ def build_parser() -> argparse.ArgumentParser:
     plan.add_argument("name", choices=all_plans(), metavar="NAME", help="one of: %(choices)s")
     plan.add_argument("--data", required=True, help="folder of the recorded tables")
     plan.add_argument("--output", help="new Parquet folder for the result; without it the result is shown")
-    plan.add_argument("--show-rows", type=int, default=DEFAULT_ROWS)
+    plan.add_argument("--show-rows", type=int, default=PREVIEW_ROWS)
     return parser
 
 
@@ -186,6 +190,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         choice.add_argument(f"{prefix}pattern", help="regular expression for the names of the topics to read")
         command.add_argument(f"{prefix}since", type=datetime.fromisoformat, help="start at this time")
         command.add_argument(f"{prefix}batch-size", type=int, help="most messages (archive: bytes) per batch")
+        command.add_argument(f"{prefix}charset", nargs="+", default=(), help="charsets to try on each payload")
     elif name in _PATH_INPUTS:
         command.add_argument(_PATH_INPUTS[name][0], dest=name, required=True, metavar="PATH")
     elif name != "spark":

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,3 +30,10 @@ def decode_mixed(data: Column) -> Column:
 def ascii_lower(text: Column) -> Column:
     """``text`` with A to Z lowered and all other characters left alone."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def to_utf8(data: Column, charsets: Sequence[str]) -> Column:
+    """``data`` read in the first of ``charsets`` in which it is valid, as UTF-8; if there is none, unchanged."""
+    if not {charset.lower() for charset in charsets} <= {UTF_8, LATIN_1}:
+        raise ValueError(f"the known charsets are {UTF_8} and {LATIN_1}, not {list(charsets)}")
+    return F.coalesce(*[decode_text(data, charset).cast("binary") for charset in charsets], data)

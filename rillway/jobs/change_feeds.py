@@ -13,10 +13,11 @@ from rillway.operators.changes import history, is_delete, latest_changes, row_we
 from rillway.operators.rows import stack
 from rillway.schemas import COUNT, INSERT
 from rillway.sinks.append_table import AppendTable, Batch
-from rillway.sinks.console import DEFAULT_ROWS, show
+from rillway.sinks.console import PREVIEW_ROWS, show
 from rillway.sinks.files import write_table
 from rillway.sinks.keyed_table import KeyedTable
 from rillway.sources.change_feeds import ChangeFeed
+from rillway.storage import StoragePath, staged
 from rillway.streaming.runner import BACK_TO_BACK, deliver, for_each_batch, for_each_update
 
 
@@ -26,9 +27,9 @@ def follow_changes(
     output: str | None = None,
     from_version: int = 0,
     trigger: str = BACK_TO_BACK,
-    show_rows: int = 1000,
+    show_rows: int | None = None,
 ) -> StreamingQuery:
-    """Show the changes from ``from_version`` on as they are committed, and optionally keep them."""
+    """Show all changes from ``from_version`` on as they are committed, and optionally keep them."""
     changes = feed.stream().where(F.col("commit_version") >= from_version)
     return deliver(changes, output, "follow_changes", checkpoint, trigger, show_rows)
 
@@ -36,18 +37,23 @@ def follow_changes(
 def join_feed(
     feed: ChangeFeed,
     keys: Sequence[str],
-    version: int,
-    output: str,
     checkpoint: str,
+    output: str | None = None,
+    version: int | None = None,
     trigger: str = BACK_TO_BACK,
-    show_rows: int = 0,
+    show_rows: int | None = None,
 ) -> StreamingQuery:
-    """Start following midway: append the table at ``version`` to ``output`` as inserts, then later changes.
+    """Start following midway: show the table's rows as inserts, then later changes, and optionally keep them.
 
-    The feed must have reached ``version``. The starting rows travel with the first batch, so they are
-    delivered exactly once like any other rows. Rows with a null key are left out.
+    The rows are those at ``version``, which the feed must have reached, or else those at the first start. They
+    travel with the first batch, so they are delivered exactly once. Rows with a null key are left out.
     """
-    received = AppendTable(feed.spark, output)
+    received = AppendTable(feed.spark, output) if output else None
+    saved_version = StoragePath(feed.spark, checkpoint) / "starting_version"
+    if not saved_version.exists():
+        with staged(saved_version) as file:
+            file.write_text(str(feed.current_version() if version is None else version))
+    version = int(saved_version.read_text())
 
     def handle(changes: DataFrame, batch: Batch) -> None:
         if batch.batch_id == 0:
@@ -55,8 +61,10 @@ def join_feed(
             starting_rows = table_at(feed.read().dropna(subset=list(keys)), keys, version)
             changes = stack(starting_rows.withColumns(as_inserts), changes)
         # Sorting by the keys as well lets a large commit span several files.
-        stored = received.append(changes.orderBy("commit_version", *keys), batch)
-        show(stored.orderBy("commit_version"), f"changes, batch {batch.batch_id}", show_rows)
+        order = ["commit_version", *keys, F.desc("change_type")]
+        if received is not None:
+            changes = received.append(changes.orderBy(*order), batch)
+        show(changes.orderBy(*order), f"changes, batch {batch.batch_id}", show_rows)
 
     later = feed.stream().dropna(subset=list(keys)).where(F.col("commit_version") > version)
     return for_each_batch(later, handle, "join_feed", checkpoint, trigger, read_once=True)
@@ -91,6 +99,7 @@ def count_users_from_changes(
 
     An old image takes back what its row once added. A country whose counts return to 0 is deleted.
     """
+    feed.require_old_images()
     countries, changes = country_table(feed.spark, table), feed.stream()
     counts = changes.groupBy("country").agg(
         F.sum(row_weight()).alias(COUNT),
@@ -115,7 +124,7 @@ def dump_table(
     keys: Sequence[str],
     output: str | None = None,
     version: int | None = None,
-    show_rows: int = DEFAULT_ROWS,
+    show_rows: int = PREVIEW_ROWS,
 ) -> DataFrame:
     """Show a keyed table, now or as of ``version``, and optionally copy it to a new plain Parquet folder."""
     rows = KeyedTable(spark, table, keys).read(version)

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillway import events
-from rillway.operators.joins import enrich, fits_broadcast
+from rillway.operators.dedup import last_by
+from rillway.operators.joins import enrich, hot_dimension_keys, matching
+from rillway.operators.rows import stack
 from rillway.operators.sketches import bloom_filter, surely_absent
-from rillway.reports.users import current_users
-from rillway.schemas import POSITION, USER, USER_FIELDS
+from rillway.schemas import FILE_ORDER, POSITION, USER, USER_FIELDS
 from rillway.sinks.append_table import AppendTable, Batch
-from rillway.sinks.console import DEFAULT_ROWS, show
-from rillway.sources.files import read_folder, read_table
-from rillway.storage import OwnedPath, StoragePath, materialize
+from rillway.sinks.console import PREVIEW_ROWS, show
+from rillway.sinks.keyed_table import KeyedTable
+from rillway.sources.files import read_files, read_folder, read_table
+from rillway.storage import OwnedPath, StoragePath, cached
 from rillway.streaming.runner import BACK_TO_BACK, for_each_batch
 
 
@@ -27,11 +29,13 @@ def enrich_sales(
     unknown: str,
     checkpoint: str,
     trigger: str = BACK_TO_BACK,
-    show_rows: int = DEFAULT_ROWS,
+    show_rows: int = PREVIEW_ROWS,
+    show_unknown: int | None = None,
 ) -> StreamingQuery:
     """Append every sale with its user to ``output``, and those without a user to ``unknown`` as well.
 
-    The folder is taken as it is at the start. A sale appears once for each row that has its user's id.
+    The folder is taken as it is at the start. A sale appears once for each row that has its user's id. Each
+    batch is previewed, and all its sales of unknown users are shown unless ``show_unknown`` limits them.
     """
     spark = messages.sparkSession
     sale_fields = ["sale_dt", "price", "user_id", "sale_ts"]
@@ -39,18 +43,19 @@ def enrich_sales(
         F.col("id").alias("user_id"), "file_id", "file_row", *USER_FIELDS
     )
     enriched_table, unknown_table = AppendTable(spark, output), AppendTable(spark, unknown)
+    hot_users = hot_dimension_keys(users, ["user_id"])
 
     def handle(sales: DataFrame, batch: Batch) -> None:
-        joined = enrich(sales, users, ["user_id"], found="user_found", repeated_keys=True)
+        joined = enrich(sales, users, ["user_id"], found="user_found", hot_dimension=hot_users)
         enriched = enriched_table.append(joined, batch)
         orphans = enriched.where(~F.col("user_found")).select(*POSITION, *sale_fields)
         orphans = unknown_table.append(orphans.hint("rebalance"), batch)
         show(enriched, f"enriched sales, batch {batch.batch_id}", show_rows)
-        show(orphans, f"sales of unknown users, batch {batch.batch_id}", show_rows)
+        show(orphans, f"sales of unknown users, batch {batch.batch_id}", show_unknown)
 
     stream = events.sales(messages, sale_fields, keep=POSITION).drop("readable")
     # Only a join that is too large to broadcast first looks for hot buyers.
-    read_once = fits_broadcast(users)
+    read_once = hot_users is None
     return for_each_batch(stream, handle, "enrich_sales", checkpoint, trigger, read_once=read_once)
 
 
@@ -86,29 +91,36 @@ def screen_unknown_users(
     known_ids, flagged = read_table(spark, summary), AppendTable(spark, output)
 
     def handle(sales: DataFrame, batch: Batch) -> None:
-        flagged.append(surely_absent(sales, "user_id", known_ids), batch)
+        with cached(surely_absent(sales.select("user_id").distinct(), "user_id", known_ids)) as strangers:
+            screened = enrich(sales, strangers, ["user_id"], found="is_unknown")
+            flagged.append(screened.where("is_unknown").drop("is_unknown"), batch)
 
     stream = events.sales(messages, ["user_id", "price"], keep=POSITION, required=["user_id"])
     return for_each_batch(stream.drop("readable"), handle, "screen_unknown_users", checkpoint, trigger)
 
 
 class _WatchedUsers:
-    """The newest row of each user in a folder, worked out again only when the folder's files change."""
+    """The newest row of each user in a folder. New files are folded in; only a removal makes it start over."""
 
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str], checkpoint: str):
         self._spark, self._folder, self._columns = spark, folder, columns
-        self._home = StoragePath(spark, checkpoint)
-        self._files: set[str] | None = None
-        self._copy: OwnedPath | None = None
-        self._users: DataFrame | None = None
+        self._copy = OwnedPath(StoragePath(spark, checkpoint), "users")
+        self._files: set[str] = set()
+        self._users: KeyedTable | None = None
 
     def current(self) -> DataFrame:
         rows = read_folder(self._spark, self._folder, USER)
         files = set(rows.inputFiles())
-        if files != self._files:
-            outdated, self._copy = self._copy, OwnedPath(self._home, "users")
-            self._users = materialize(current_users(rows, self._columns), self._copy.uri)
-            self._files = files
-            if outdated is not None:
-                outdated.remove()
-        return self._users
+        if self._users is None or self._files - files:
+            self._copy.remove()
+            self._users = KeyedTable(self._spark, self._copy.uri, ["id"])
+            self._users.create(self._newest(rows))
+        elif files != self._files:
+            with cached(self._newest(read_files(self._spark, files - self._files, USER))) as landed:
+                self._users.put(self._newest(stack(landed, matching(self._users.read(), landed, ["id"]))))
+        self._files = files
+        return self._users.read().select(*self._columns)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        needed = dict.fromkeys([*self._columns, *FILE_ORDER])
+        return last_by(rows.select(*needed).dropna(subset="id"), ["id"], FILE_ORDER)

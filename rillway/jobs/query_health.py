@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillway.functions.times import DAY, HOUR
 from rillway.reports.progress import TRIGGER_INTERVAL_MS
-from rillway.session import shuffle_width
+from rillway.sinks.append_table import AppendTable, Batch
 from rillway.sinks.keyed_table import KeyedTable
 from rillway.streaming.dedup import drop_copies
-from rillway.streaming.runner import BACK_TO_BACK, for_each_update
-from rillway.streaming.watermarks import NO_IDLE_BATCHES, interval
+from rillway.streaming.runner import BACK_TO_BACK, for_each_batch_of
+from rillway.streaming.watermarks import NO_IDLE_BATCHES, PROMPT_WATERMARK, interval, watermark_of
 
 
 def health_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -25,6 +25,7 @@ def health_table(spark: SparkSession, path: str) -> KeyedTable:
 def watch_progress(
     progress_events: DataFrame,
     table: str,
+    late: str,
     checkpoint: str,
     lateness: timedelta = DAY,
     trigger: str = BACK_TO_BACK,
@@ -32,7 +33,8 @@ def watch_progress(
     """Keep a table of each query's triggers, input rows, overruns and longest trigger per hour.
 
     An event that is logged twice counts once. Both the seen events and the hours are forgotten once they are
-    ``lateness`` behind the newest event, so the job can run for good.
+    ``lateness`` behind the newest event, so the job can run for good. Events that come later than that are
+    appended to the table ``late`` instead.
     """
     spark = progress_events.sparkSession
     health, duration = health_table(spark, table), F.col("duration")
@@ -41,7 +43,7 @@ def watch_progress(
         *identity, "num_input_rows", F.col("duration_ms.trigger_execution").alias("duration")
     )
     hours = (
-        drop_copies(events, identity, "trigger_ts", lateness, spread=shuffle_width(spark))
+        drop_copies(events, identity, "trigger_ts", lateness)
         .groupBy("query_id", F.window("trigger_ts", interval(HOUR)))
         .agg(
             F.count("*").alias("n_events"),
@@ -52,4 +54,12 @@ def watch_progress(
         .withColumn("window", F.col("window.start"))
         .withColumnRenamed("window", "hour_start")
     )
-    return for_each_update(hours, health.put, "watch_progress", checkpoint, trigger, NO_IDLE_BATCHES)
+    late_events = AppendTable(spark, late)
+
+    def handle(batch: Batch, hours: DataFrame, arrived: DataFrame) -> None:
+        is_late = F.col("trigger_ts") <= watermark_of(spark, checkpoint, batch.batch_id)
+        late_events.append(arrived.where(is_late), batch)
+        health.put(hours, batch)
+
+    streams, settings = {"hours": hours, "arrived": progress_events}, PROMPT_WATERMARK | NO_IDLE_BATCHES
+    return for_each_batch_of(streams, handle, "watch_progress", checkpoint, trigger, settings)

@@ -6,23 +6,25 @@ proportion to its own size; the ids that are new are counted; and those counts a
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from rillway import events
 from rillway.functions.times import DAY, HOUR, instant, is_recent, period_start
-from rillway.operators.joins import matching
 from rillway.operators.merge import merge_max
 from rillway.operators.sketches import distinct_sketch
 from rillway.operators.windows import window_counts
-from rillway.schemas import ARRIVAL, COUNT
+from rillway.schemas import ARRIVAL, COUNT, WINDOW_COUNTS, pick
 from rillway.sinks.append_table import AppendTable, Batch
-from rillway.sinks.console import DEFAULT_ROWS, show
+from rillway.sinks.console import show
 from rillway.sinks.keyed_table import KeyedTable
+from rillway.sinks.plain_table import PlainTable
+from rillway.sources.topics import require_arrival_order
 from rillway.streaming.dedup import first_arrivals
 from rillway.streaming.runner import BACK_TO_BACK, BatchHandler, for_each_update
 from rillway.streaming.state import RunningTotals
@@ -42,6 +44,11 @@ def window_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["window_start", "country"])
 
 
+def daily_table(spark: SparkSession, path: str) -> PlainTable:
+    """The table that :func:`count_daily` writes."""
+    return PlainTable(spark, path, ["window_start"])
+
+
 def current_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The whole result so far of the counting job that uses ``checkpoint``."""
     return RunningTotals(spark, checkpoint).read()
@@ -53,7 +60,7 @@ def count_recent(
     clock: datetime | None = None,
     period: timedelta = DAY,
     trigger: str = BACK_TO_BACK,
-    show_rows: int = 1000,
+    show_rows: int | None = None,
 ) -> StreamingQuery:
     """Count the people who registered per country within ``period`` of the clock, and show the result.
 
@@ -69,7 +76,7 @@ def count_recent(
         show(ranking, f"registrations by country, batch {batch.batch_id}", show_rows)
 
     recent = _recent(messages, period, None if clock is None else instant(clock))
-    return _on_first_arrivals(recent, ["id"], handle, "count_recent", checkpoint, trigger)
+    return _on_first_arrivals(recent, handle, "count_recent", checkpoint, trigger)
 
 
 def maintain_country_table(
@@ -96,7 +103,7 @@ def maintain_country_table(
             show(countries.read(), f"country table, version {version}", show_rows)
 
     recent = _recent(messages, period, F.col("msg_ts"))
-    return _on_first_arrivals(recent, ["id"], handle, "maintain_country_table", checkpoint, trigger)
+    return _on_first_arrivals(recent, handle, "maintain_country_table", checkpoint, trigger)
 
 
 def count_daily(
@@ -105,28 +112,31 @@ def count_daily(
     checkpoint: str,
     lateness: timedelta = DAY,
     trigger: str = BACK_TO_BACK,
-    show_rows: int = DEFAULT_ROWS,
+    show_rows: int | None = None,
 ) -> StreamingQuery:
-    """Keep a table of registrations per UTC day and country, without redeliveries and late events.
+    """Keep plain Parquet of the registrations per UTC day and country, without redeliveries and late events.
 
-    New totals are folded into the stored ones by keeping the greater, so a stored total never falls.
+    New totals are folded into the stored ones by keeping the greater, so a stored total never falls. The table
+    has a folder per ``window_start``, and a batch replaces only those of the days that it touched. A table
+    from elsewhere is taken over with the columns it has, and first laid out by day if it is not.
     """
     spark = messages.sparkSession
-    totals, days = RunningTotals(spark, checkpoint), window_table(spark, table)
-    # This job's own totals only grow, so only what the table held at the start can be greater.
-    inherited = days.read() if days.exists() else None
+    totals, days = RunningTotals(spark, checkpoint), daily_table(spark, table)
+    schema = _take_over(spark, days, table)
+    keys = [name for name in schema.names if name != COUNT]
 
     def handle(new: DataFrame, batch: Batch) -> None:
         counts = window_counts(new, "registration_ts", _COUNTRY, COUNT, DAY)
         changed = totals.add(counts, _WINDOW_AND_COUNTRY, batch)
         show(changed, f"new daily totals, batch {batch.batch_id}", show_rows)
-        if inherited is not None:
-            changed = merge_max(matching(inherited, changed, days.keys), changed, _WINDOW_AND_COUNTRY, COUNT)
-        days.put(changed, batch)
+        day = F.unix_seconds("window_start")
+        touched = day.isin(changed.agg(F.collect_set(day)).first()[0])
+        stored = days.read(schema).where(touched) if days.exists() else None
+        days.overwrite_partitions(merge_max(stored, changed.select(*schema.names), keys, COUNT))
 
     on_time = drop_late(events.timed_registrations(messages), "registration_ts", lateness, ARRIVAL)
     settings = PROMPT_WATERMARK | NO_IDLE_BATCHES
-    return _on_first_arrivals(on_time, ["id"], handle, "count_daily", checkpoint, trigger, settings)
+    return _on_first_arrivals(on_time, handle, "count_daily", checkpoint, trigger, settings)
 
 
 def count_sliding(
@@ -146,7 +156,7 @@ def count_sliding(
         windows.put(totals.add(counts, _WINDOW_AND_COUNTRY, batch), batch)
 
     registrations = events.timed_registrations(messages)
-    return _on_first_arrivals(registrations, ["id"], handle, "count_sliding", checkpoint, trigger)
+    return _on_first_arrivals(registrations, handle, "count_sliding", checkpoint, trigger)
 
 
 def serve_counts(
@@ -165,7 +175,8 @@ def serve_counts(
         every_total.append(totals.read(), batch)
 
     pairs = events.identified_registrations(messages, ["id", "country"])
-    return _on_first_arrivals(pairs, ["id", "country"], handle, "serve_counts", checkpoint, trigger)
+    new_pairs = first_arrivals(pairs, ["id", "country"], ARRIVAL).select("country")
+    return for_each_update(new_pairs, handle, "serve_counts", checkpoint, trigger)
 
 
 def estimate_daily(
@@ -185,6 +196,18 @@ def estimate_daily(
     return for_each_update(estimates, days.put, "estimate_daily", checkpoint, trigger)
 
 
+def _take_over(spark: SparkSession, days: PlainTable, path: str) -> StructType:
+    if not days.exists() or not days.read(WINDOW_COUNTS).inputFiles():
+        return WINDOW_COUNTS
+    columns = spark.read.parquet(path).columns
+    if {*columns, "window_end"} != set(WINDOW_COUNTS.names):
+        raise ValueError(f"{path} has the columns {columns}, and not those of daily counts")
+    schema = pick(WINDOW_COUNTS, [name for name in WINDOW_COUNTS.names if name in columns])
+    if not days.partitions():
+        days.replace(merge_max(None, days.read(schema), schema.names[:-1], COUNT))
+    return schema
+
+
 def _recent(messages: DataFrame, period: timedelta, clock: Column | None) -> DataFrame:
     recent = events.timed_registrations(messages).where(is_recent("registration_ts", period, clock))
     return recent.drop("registration_ts")
@@ -192,12 +215,12 @@ def _recent(messages: DataFrame, period: timedelta, clock: Column | None) -> Dat
 
 def _on_first_arrivals(
     registrations: DataFrame,
-    keys: Sequence[str],
     handle: BatchHandler,
     name: str,
     checkpoint: str,
     trigger: str,
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    first = first_arrivals(registrations, keys, ARRIVAL).drop("id", *ARRIVAL)
+    require_arrival_order(registrations)
+    first = first_arrivals(registrations, ["id"], ARRIVAL).drop("id", *ARRIVAL)
     return for_each_update(first, handle, name, checkpoint, trigger, settings)

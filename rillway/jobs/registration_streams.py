@@ -11,14 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from rillway import events
 from rillway.functions.times import DAY, instant, shift
 from rillway.operators.dedup import first_by, first_per_period
-from rillway.operators.joins import unmatched
 from rillway.operators.rows import split, stack
 from rillway.schemas import ARRIVAL
 from rillway.sinks.append_table import AppendTable, Batch
+from rillway.sources.topics import require_arrival_order
 from rillway.storage import scratch_folder
-from rillway.streaming.dedup import first_arrivals
-from rillway.streaming.runner import BACK_TO_BACK, for_each_batch, for_each_update
-from rillway.streaming.state import CarriedRows, GrowingRows, latest_time
+from rillway.streaming.dedup import first_arrivals, new_keys
+from rillway.streaming.runner import BACK_TO_BACK, for_each_batch, for_each_batch_of, for_each_update
+from rillway.streaming.state import CarriedClock, CarriedRows, latest_time
 
 
 def publish_first_registrations(
@@ -26,23 +26,26 @@ def publish_first_registrations(
 ) -> StreamingQuery:
     """Append each id's first message to ``output``, with all user fields, however late it is redelivered.
 
-    Only the ids are remembered. Spark's own state would have to hold every whole first message.
+    Only the ids are remembered, in Spark's state.
     """
-    spark = messages.sparkSession
-    published, seen = AppendTable(spark, output), GrowingRows(spark, checkpoint, "seen_ids")
+    require_arrival_order(messages)
+    published = AppendTable(messages.sparkSession, output)
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        new = unmatched(first_by(rows, ["id"], ARRIVAL), seen.received(batch), ["id"])
-        seen.add(published.append(new, batch).select("id"), batch)
+    def handle(batch: Batch, rows: DataFrame, new_ids: DataFrame) -> None:
+        published.append(first_by(rows, ["id"], ARRIVAL).join(new_ids, "id", "left_semi")[rows.columns], batch)
 
-    stream = events.identified_registrations(messages)
-    return for_each_batch(stream, handle, "publish_first_registrations", checkpoint, trigger, read_once=True)
+    streams = {
+        "rows": events.identified_registrations(messages),
+        "new_ids": new_keys(events.identified_registrations(messages, ["id"]), ["id"]),
+    }
+    return for_each_batch_of(streams, handle, "publish_first_registrations", checkpoint, trigger)
 
 
 def publish_new_ids(
     messages: DataFrame, output: str, checkpoint: str, trigger: str = BACK_TO_BACK
 ) -> StreamingQuery:
     """Append each id to ``output`` once, with the position of the message that first brought it."""
+    require_arrival_order(messages)
     published = AppendTable(messages.sparkSession, output)
     first = first_arrivals(events.identified_registrations(messages, ["id"]), ["id"], ARRIVAL)
     return for_each_update(first, published.append, "publish_new_ids", checkpoint, trigger)
@@ -55,6 +58,7 @@ def publish_once_per_period(
 
     The period runs on arrival time and ends exactly. A watermark would end it at some later batch boundary.
     """
+    require_arrival_order(messages)
     spark = messages.sparkSession
     published, carried = AppendTable(spark, output), CarriedRows(spark, checkpoint, "blocked_ids")
 
@@ -86,15 +90,13 @@ def divert_late(
     """
     spark = messages.sparkSession
     on_time_table, late_table = AppendTable(spark, on_time), AppendTable(spark, late)
-    carried = CarriedRows(spark, checkpoint, "newest_time")
-    time = "registration_ts"
+    clock, time = CarriedClock(spark, checkpoint), "registration_ts"
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        newest = carried.received(batch)
-        watermark = shift(instant(latest_time(newest, time)), -lateness)
+        newest, _ = clock.advance(rows, time, batch)
+        watermark = shift(instant(newest), -lateness)
         behind, ahead = split(rows, F.col(time) <= watermark)
         on_time_table.append(ahead, batch)
         late_table.append(behind.withColumn("watermark_ts", watermark), batch)
-        carried.hand_on(stack(rows.select(time), newest).agg(F.max(time).alias(time)), batch)
 
     return for_each_batch(events.timed_registrations(messages), handle, "divert_late", checkpoint, trigger)

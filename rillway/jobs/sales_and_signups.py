@@ -1,7 +1,7 @@
 """Jobs that read the sales and registration topics together.
 
-Either topic may be ahead of the other, and nothing is too late. Sales that cannot be decided yet wait in
-tables inside the checkpoint.
+Either topic may be ahead of the other, and nothing is too late. Registrations are looked up in Spark's state,
+and sales that cannot be decided yet wait in tables inside the checkpoint.
 """
 
 from __future__ import annotations
@@ -14,14 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillway import events
 from rillway.functions.times import DAY, instant, shift
-from rillway.operators.dedup import first_by
-from rillway.operators.joins import enrich, unmatched
+from rillway.operators.joins import enrich, narrowed
 from rillway.operators.rows import split, stack
 from rillway.schemas import ARRIVAL, POSITION
 from rillway.sinks.append_table import AppendTable, Batch
-from rillway.storage import cached
-from rillway.streaming.runner import BACK_TO_BACK, for_each_batch
-from rillway.streaming.state import CarriedRows, GrowingRows, latest_time
+from rillway.sinks.keyed_table import KeyedTable
+from rillway.sources.topics import require_arrival_order
+from rillway.storage import cached, materialize
+from rillway.streaming.runner import BACK_TO_BACK, for_each_batch_of
+from rillway.streaming.state import CarriedClock, CarriedRows
 
 RESOLVED, EXPIRED, WAITING = "resolved", "expired", "waiting"
 
@@ -35,32 +36,32 @@ def match_early_sales(
     trigger: str = BACK_TO_BACK,
 ) -> StreamingQuery:
     """Append to ``output`` the sales made within ``period`` of their buyer's first registration."""
+    require_arrival_order(user_messages)
     spark = sale_messages.sparkSession
-    matched, signups = AppendTable(spark, output), GrowingRows(spark, checkpoint, "signups")
-    waiting = GrowingRows(spark, checkpoint, "sales_ahead_of_signup")
+    matched, waiting = AppendTable(spark, output), waiting_sales(spark, checkpoint)
     signed_up = F.col("registration_ts")
     is_early = F.col("sale_ts").between(signed_up, shift(signed_up, period))
+    starts_or_ends_waiting = signed_up.isNotNull() == F.col("has_waited")
+
+    def handle(batch: Batch, sales: DataFrame, signups: DataFrame) -> None:
+        sales = sales.withColumn("has_waited", F.lit(False))
+        if waiting.exists():
+            earlier = narrowed(waiting.read(), signups, ["user_id"])
+            sales = stack(sales, earlier.withColumn("has_waited", F.lit(True)))
+        with cached(enrich(sales, signups, ["user_id"]).where(is_early | starts_or_ends_waiting)) as met:
+            matched.append(met.where(is_early).drop("has_waited"), batch)
+            waiting.put(met.where(starts_or_ends_waiting)[sales.columns], batch, delete_flag="has_waited")
+
+    sales = events.sales(sale_messages, keep=POSITION, required=["user_id", "sale_ts"]).drop("readable")
+    first = F.min(F.when(signed_up.isNotNull(), F.struct(*ARRIVAL, "registration_ts", "country")))
+    signups = _look_up(sales, events.timed_registrations(user_messages), first.alias("first"))
+    streams = {"sales": sales, "signups": signups.select("user_id", "first.registration_ts", "first.country")}
+    return for_each_batch_of(streams, handle, "match_early_sales", checkpoint, trigger)
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        sales, registrations = split(rows, F.col("is_sale"))
-        candidates = registrations.select("user_id", "registration_ts", "country", *ARRIVAL)
-        first = first_by(candidates, ["user_id"], ARRIVAL).drop(*ARRIVAL)
-        known = signups.received(batch)
-        new = signups.add(unmatched(first, known, ["user_id"]), batch)
-
-        # New sales meet all signups, and waiting sales only the new ones, so each pair meets exactly once.
-        earlier, sales = waiting.received(batch), sales.select(*POSITION, "user_id", "sale_ts", "price")
-        released = None if earlier is None else enrich(earlier, new, ["user_id"])
-        arrived = enrich(sales, stack(new, known), ["user_id"])
-        with cached(arrived.where(is_early | signed_up.isNull())) as kept:
-            matched.append(stack(kept, released).where(is_early), batch)
-            waiting.add(kept.where(signed_up.isNull()).drop("registration_ts", "country"), batch)
-
-    stream = _interleave(
-        events.sales(sale_messages, required=["user_id", "sale_ts"]),
-        events.timed_registrations(user_messages),
-    )
-    return for_each_batch(stream, handle, "match_early_sales", checkpoint, trigger)
+
+def waiting_sales(spark: SparkSession, checkpoint: str) -> KeyedTable:
+    """The sales that :func:`match_early_sales` holds because their buyer has not registered yet."""
+    return KeyedTable(spark, f"{checkpoint}/tables/sales_ahead_of_signup", ["user_id", *POSITION])
 
 
 def retry_unknown_users(
@@ -71,33 +72,31 @@ def retry_unknown_users(
     expired: str,
     checkpoint: str,
     patience: timedelta = DAY,
-    complete_until: datetime | None = None,
     trigger: str = BACK_TO_BACK,
 ) -> StreamingQuery:
     """Park the sales of users who are not known yet, and release them if the user turns up in time.
 
     A user is known from their first registration message or user file. A parked sale goes to the table
     ``resolved`` if that happens within ``patience`` of its arrival, and otherwise to ``expired``. The job's
-    clock is the progress of the registration topic, so a lagging topic expires nothing by mistake. When
-    reading a whole backlog at once, ``complete_until`` says up to when it is known to be complete.
+    clock is the progress of the registration topic, so a lagging topic expires nothing by mistake.
     """
+    require_arrival_order(user_messages)
     spark = sale_messages.sparkSession
     outputs = {RESOLVED: AppendTable(spark, resolved), EXPIRED: AppendTable(spark, expired)}
-    announced, parked = GrowingRows(spark, checkpoint, "announced_users"), _parked(spark, checkpoint)
-    filed = user_rows.select(F.col("id").alias("user_id"), F.col("file_mtime").alias("known_at")).dropna()
+    progress, parked = CarriedClock(spark, checkpoint), _parked(spark, checkpoint)
+    filed = user_rows.groupBy(F.col("id").alias("user_id")).agg(F.min("file_mtime").alias("first_seen"))
+    filed = materialize(filed.dropna(), f"{checkpoint}/users")
     known_at, deadline = F.col("known_at"), F.col("deadline")
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        sales, registrations = split(rows, F.col("is_sale"))
-        first_seen = registrations.groupBy("user_id").agg(F.min("msg_ts").alias("known_at"))
-        announcements = stack(announced.add(first_seen, batch), announced.received(batch))
-        clock = F.greatest(instant(latest_time(announcements, "known_at")), instant(complete_until))
-        known = stack(announcements, filed).groupBy("user_id").agg(F.min(known_at).alias("known_at"))
-
-        arrived = sales.select(*ARRIVAL, "user_id", "price", shift("msg_ts", patience).alias("deadline"))
+    def handle(batch: Batch, sales: DataFrame, announced: DataFrame) -> None:
+        clock = instant(progress.advance(announced, "last_seen", batch)[1])
+        arrived = sales.withColumns({"deadline": shift("msg_ts", patience), "known_at": instant(None)})
         earlier = parked.received(batch)
-        undecided = stack(arrived, None if earlier is None else _still_open(earlier).drop("known_at"))
-        _, unknown = split(enrich(undecided, known, ["user_id"]), known_at <= F.col("msg_ts"))
+        undecided = stack(arrived, None if earlier is None else _still_open(earlier))
+        sightings = stack(announced.drop("last_seen"), narrowed(filed, undecided, ["user_id"]))
+        known = sightings.groupBy("user_id").agg(F.min("first_seen").alias("first_seen"))
+        undecided = enrich(undecided, known, ["user_id"]).withColumn("known_at", F.least(known_at, "first_seen"))
+        _, unknown = split(undecided.drop("first_seen"), known_at <= F.col("msg_ts"))
         # A file dated ahead of the clock settles nothing yet: a message may still show an earlier time.
         is_final = (deadline < clock) | ((known_at <= clock) & (known_at <= deadline))
         # The decisions are saved before they are acted on, so a replay sticks to them even if files landed.
@@ -106,11 +105,11 @@ def retry_unknown_users(
         for name, table in outputs.items():
             table.append(settled.where(F.col("outcome") == name), batch)
 
-    stream = _interleave(
-        events.sales(sale_messages, ["user_id", "price"], required=["user_id"]),
-        events.identified_registrations(user_messages, ["id"]),
-    )
-    return for_each_batch(stream, handle, "retry_unknown_users", checkpoint, trigger)
+    sales = events.sales(sale_messages, ["user_id", "price"], required=["user_id"]).drop("readable")
+    seen = F.min("msg_ts").alias("first_seen"), F.max("msg_ts").alias("last_seen")
+    announced = _look_up(sales, events.identified_registrations(user_messages, ["id"]), *seen)
+    streams = {"sales": sales, "announced": announced}
+    return for_each_batch_of(streams, handle, "retry_unknown_users", checkpoint, trigger)
 
 
 def parked_sales(spark: SparkSession, checkpoint: str, as_of: datetime) -> DataFrame:
@@ -135,9 +134,10 @@ def _with_outcome(parked: DataFrame, clock: Column) -> DataFrame:
     )
 
 
-def _interleave(sales: DataFrame, registrations: DataFrame) -> DataFrame:
-    """Both streams as one, so that a single checkpoint holds the position of both."""
-    return sales.withColumn("is_sale", F.lit(True)).unionByName(
-        registrations.withColumnRenamed("id", "user_id").withColumn("is_sale", F.lit(False)),
-        allowMissingColumns=True,
-    )
+def _look_up(sales: DataFrame, registrations: DataFrame, *aggregates: Column) -> DataFrame:
+    """For each registered user who buys or registers in a batch, ``aggregates`` of their registrations so far.
+
+    Each task reduces a buyer's sales to one row before the shuffle, so a hot buyer costs no more than others.
+    """
+    both = sales.select("user_id").unionByName(registrations.withColumnRenamed("id", "user_id"), True)
+    return both.groupBy("user_id").agg(*aggregates).dropna()

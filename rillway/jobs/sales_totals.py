@@ -9,22 +9,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillway import events
-from rillway.functions.times import DAY, HOUR, utc_date
-from rillway.operators.joins import matching, narrowed, unmatched
+from rillway.functions.times import DAY, HOUR, instant, shift, utc_date
+from rillway.operators.changes import PRECEDENCE, deciding_rows, row_weight
+from rillway.operators.joins import matching, narrowed
 from rillway.operators.rows import stack
 from rillway.operators.windows import merge_sessions, session_pieces
 from rillway.reports.sales import hourly_buyer_summaries
 from rillway.reports.users import current_users
+from rillway.schemas import DELETE
 from rillway.sinks.append_table import Batch
 from rillway.sinks.files import write_table
 from rillway.sinks.keyed_table import KeyedTable
-from rillway.storage import cached
-from rillway.streaming.runner import BACK_TO_BACK, for_each_batch, for_each_update, start_query
-from rillway.streaming.state import GrowingRows, RunningTotals
+from rillway.sources.change_feeds import ChangeFeed
+from rillway.storage import cached, materialize
+from rillway.streaming.dedup import new_keys
+from rillway.streaming.runner import BACK_TO_BACK, for_each_batch, for_each_batch_of, for_each_update, start_query
+from rillway.streaming.state import RunningTotals, earliest_time
 from rillway.streaming.watermarks import PROMPT_WATERMARK, closed_windows
 
 VISIT_GAP = timedelta(minutes=30)
 
+_MEASURES = ("n_sales", "n_buyers", "revenue")
+
 
 def user_totals_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`keep_user_totals` writes."""
@@ -72,7 +78,10 @@ def keep_visits(
 
     def handle(sales: DataFrame, batch: Batch) -> None:
         with cached(session_pieces(sales, "user_id", "sale_ts", gap, *events.sale_totals())) as pieces:
-            stored = matching(visits.read(), pieces, ["user_id"]) if visits.exists() else None
+            stored = None
+            if visits.exists():
+                in_reach = F.col("last_sale_ts") >= shift(instant(earliest_time(pieces, "first_sale_ts")), -gap)
+                stored = matching(visits.read().where(in_reach), pieces, ["user_id"])
             reworked = merge_sessions(stack(pieces, stored), "user_id", "sale_ts", gap)
             visits.replace(reworked, batch, instead_of=stored)
 
@@ -90,30 +99,67 @@ def keep_revenue_by_country(
 ) -> StreamingQuery:
     """Keep a table of sales, different buyers and revenue per UTC date and country of the buyer.
 
-    Sales are added up per buyer and date before they meet the users, so no buyer is hot by then.
+    Sales are added up per buyer and date before they meet the users, so no buyer is hot by then. The users are
+    taken as they are at the start, and the buyers who have been counted on a date are kept in Spark's state.
     """
     spark = messages.sparkSession
     revenue, totals = revenue_table(spark, table), RunningTotals(spark, checkpoint)
-    counted = GrowingRows(spark, checkpoint, "counted_buyers")
-    countries = current_users(user_rows, ["id", "country"]).withColumnRenamed("id", "user_id")
+    countries = materialize(current_users(user_rows, ["id", "country"]), f"{checkpoint}/users")
+    countries = countries.withColumnRenamed("id", "user_id").withColumn("user_found", F.lit(True))
     buyer_day = ["user_id", "sale_date"]
 
-    def handle(sales: DataFrame, batch: Batch) -> None:
-        buyers = sales.groupBy("user_id", utc_date("sale_ts").alias("sale_date")).agg(*events.sale_totals())
-        with cached(buyers):
-            new = unmatched(buyers.select(*buyer_day).dropna(), counted.received(batch), buyer_day)
-            first_seen = counted.add(new, batch).withColumn("n_buyers", F.lit(1))
-            users = narrowed(countries, buyers, ["user_id"]).withColumn("user_found", F.lit(True))
-            increments = (
-                buyers.unionByName(first_seen, allowMissingColumns=True)
-                .join(users, "user_id", "left")
-                .fillna({"user_found": False, "n_sales": 0, "n_buyers": 0, "revenue": 0})
-                .select(*revenue.keys, "n_sales", "n_buyers", "revenue")
-            )
-            revenue.put(totals.add(increments, revenue.keys, batch), batch)
-
-    stream = events.sales(messages, keep=[], required=["sale_ts"])
-    return for_each_batch(stream, handle, "keep_revenue_by_country", checkpoint, trigger, read_once=True)
+    def handle(batch: Batch, sales: DataFrame, first_seen: DataFrame) -> None:
+        buyers = sales.groupBy(*buyer_day).agg(*events.sale_totals())
+        increments = (
+            buyers.unionByName(first_seen.withColumn("n_buyers", F.lit(1)), allowMissingColumns=True)
+            .join(narrowed(countries, sales, ["user_id"]), "user_id", "left")
+            .fillna({"user_found": False, **dict.fromkeys(_MEASURES, 0)})
+            .select(*revenue.keys, *_MEASURES)
+        )
+        revenue.put(totals.add(increments, revenue.keys, batch), batch)
+
+    sales = events.sales(messages, keep=[], required=["sale_ts"])
+    sales = sales.select("user_id", utc_date("sale_ts").alias("sale_date"), "price")
+    streams = {"sales": sales, "first_seen": new_keys(sales, buyer_day)}
+    return for_each_batch_of(streams, handle, "keep_revenue_by_country", checkpoint, trigger)
+
+
+def restated_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that :func:`restate_revenue` writes."""
+    return KeyedTable(spark, path, ["user_found", "country"])
+
+
+def restate_revenue(
+    messages: DataFrame, feed: ChangeFeed, table: str, checkpoint: str, trigger: str = BACK_TO_BACK
+) -> StreamingQuery:
+    """Keep a table of sales, buyers and revenue by each buyer's current country in the user table's ``feed``.
+
+    When a user moves, leaves or turns up, all their sales move along. Spark's state holds each user's totals
+    and last change, so nothing is read twice and either stream may be ahead.
+    """
+    spark = messages.sparkSession
+    restated, totals = restated_table(spark, table), RunningTotals(spark, checkpoint)
+    counted = KeyedTable(spark, f"{checkpoint}/tables/counted_buyers", ["user_id"])
+
+    def handle(buyers: DataFrame, batch: Batch) -> None:
+        images = counted.changes(counted.merge(buyers, batch, check_keys=False))
+        increments = images.select(*restated.keys, *[(row_weight() * F.col(m)).alias(m) for m in _MEASURES])
+        changed = totals.add(increments, restated.keys, batch).withColumn("is_empty", F.col("n_sales") == 0)
+        restated.put(changed, batch, delete_flag="is_empty")
+
+    sales = events.sales(messages, ["user_id", "price"], keep=[]).where("readable")
+    changes = deciding_rows(feed.stream()).dropna(subset="id")
+    changes = changes.select(F.col("id").alias("user_id"), F.struct(*PRECEDENCE, "country").alias("change"))
+    user_found = F.coalesce(F.max("change")["change_type"] != DELETE, F.lit(False))
+    users = sales.unionByName(changes, allowMissingColumns=True).groupBy("user_id")
+    users = users.agg(
+        user_found.alias("user_found"),
+        F.when(user_found, F.max("change")["country"]).alias("country"),
+        F.count("readable").alias("n_sales"),
+        F.sum(F.zeroifnull("price")).alias("revenue"),
+    )
+    buyers = users.where("n_sales > 0").withColumn("n_buyers", F.isnotnull("user_id").cast("bigint"))
+    return for_each_batch(buyers, handle, "restate_revenue", checkpoint, trigger, mode="update")
 
 
 def summarize_buyers(archived: DataFrame, output: str) -> DataFrame:

@@ -11,14 +11,12 @@ from rillway import events
 from rillway.functions.times import DAY, instant, period_start
 from rillway.operators.merge import merge_max
 from rillway.schemas import COUNT, DAILY_COUNTS
-from rillway.sinks.files import overwrite_partitions, replace_table
-from rillway.sources.files import read_table
-from rillway.storage import StoragePath
+from rillway.sinks.plain_table import PlainTable
 
 
 def recount_all_days(user_rows: DataFrame, table: str) -> None:
     """Replace the whole table with a recount of the user folder. Later reads see none of the old rows."""
-    replace_table(_daily_ids(user_rows, "registration_dttm"), table)
+    PlainTable(user_rows.sparkSession, table).replace(_daily_ids(user_rows, "registration_dttm"))
 
 
 def backfill_days(archived: DataFrame, table: str, since: datetime) -> None:
@@ -28,15 +26,16 @@ def backfill_days(archived: DataFrame, table: str, since: datetime) -> None:
     """
     first_day = period_start(instant(since), DAY)
     recent = events.timed_registrations(archived).where(F.col("registration_ts") >= first_day)
-    overwrite_partitions(_daily_ids(recent, "registration_ts"), table, ["window_start"])
+    days = PlainTable(archived.sparkSession, table, ["window_start"])
+    days.overwrite_partitions(_daily_ids(recent, "registration_ts"))
 
 
 def fold_in_totals(archived: DataFrame, table: str) -> None:
     """Count archived messages and raise the stored totals to those counts. Doing it twice does no harm."""
-    spark = archived.sparkSession
-    stored = read_table(spark, table, DAILY_COUNTS) if StoragePath(spark, table).exists() else None
+    counts = PlainTable(archived.sparkSession, table)
+    stored = counts.read(DAILY_COUNTS) if counts.exists() else None
     totals = _daily_ids(events.timed_registrations(archived), "registration_ts")
-    replace_table(merge_max(stored, totals, ["window_start", "country"], COUNT), table)
+    counts.replace(merge_max(stored, totals, ["window_start", "country"], COUNT))
 
 
 def _daily_ids(registrations: DataFrame, time: str) -> DataFrame:

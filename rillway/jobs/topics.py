@@ -11,9 +11,8 @@ from rillway.operators.dedup import last_by
 from rillway.operators.payloads import key_value_text
 from rillway.schemas import ARRIVAL
 from rillway.sinks.append_table import Batch
-from rillway.sinks.console import DEFAULT_ROWS
 from rillway.sinks.keyed_table import KeyedTable
-from rillway.streaming.runner import BACK_TO_BACK, deliver, for_each_batch, start_query
+from rillway.streaming.runner import BACK_TO_BACK, deliver, for_each_batch, for_each_update, start_query
 
 
 def tail_topic(
@@ -21,9 +20,9 @@ def tail_topic(
     checkpoint: str,
     output: str | None = None,
     trigger: str = BACK_TO_BACK,
-    show_rows: int = DEFAULT_ROWS,
+    show_rows: int | None = None,
 ) -> StreamingQuery:
-    """Show messages as text as they come, and optionally keep all of them in the table ``output``."""
+    """Show every message as text as it comes, and optionally keep them in the table ``output``."""
     text = key_value_text(messages, keep=["topic", "msg_partition", "msg_offset", "msg_ts"])
     return deliver(text, output, "tail_topic", checkpoint, trigger, show_rows)
 
@@ -48,15 +47,18 @@ def latest_values_table(spark: SparkSession, path: str) -> KeyedTable:
 def keep_latest_values(
     messages: DataFrame, table: str, checkpoint: str, trigger: str = BACK_TO_BACK
 ) -> StreamingQuery:
-    """Keep a table of the last value of each topic and key. A null value deletes its key."""
+    """Keep a table of the last value of each topic and key. A null value deletes its key.
+
+    Spark's state holds each key's last message, deletions included, so batches may come in any order.
+    """
     latest = latest_values_table(messages.sparkSession, table)
     flagged = messages.withColumn("is_deletion", F.col("msg_value").isNull())
     keyed = key_value_text(flagged, ["topic", *ARRIVAL, "is_deletion"]).where(F.col("key_text").isNotNull())
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        latest.put(last_by(rows, latest.keys, ARRIVAL), batch, delete_flag="is_deletion")
+        latest.put(rows, batch, delete_flag="is_deletion")
 
-    return for_each_batch(keyed, handle, "keep_latest_values", checkpoint, trigger, read_once=True)
+    return for_each_update(last_by(keyed, latest.keys, ARRIVAL), handle, "keep_latest_values", checkpoint, trigger)
 
 
 def positions_table(spark: SparkSession, path: str) -> KeyedTable:

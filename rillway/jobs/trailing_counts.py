@@ -1,27 +1,29 @@
 """A true count of the last 24 hours per country: one that falls again as registrations expire.
 
-A streaming aggregate never takes a row back. These jobs carry the registrations that are still live from
-batch to batch, forget the expired ones and count anew, so their state is bounded by the period.
+A streaming aggregate never takes a row back. These jobs store each registration until it expires, so their
+state is bounded by the period, and each batch recounts only the ids that arrived or expired in it.
 """
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillway import events
-from rillway.functions.times import DAY, HALF_DAY, instant, is_recent, period_end
+from rillway.functions.times import DAY, EPOCH, HALF_DAY, instant, is_recent, period_end, shift
 from rillway.jobs.registration_counts import country_table
-from rillway.operators.dedup import first_by
-from rillway.operators.rows import count_by, stack
+from rillway.operators.joins import fits_broadcast, narrowed
+from rillway.operators.rows import stack
 from rillway.schemas import ARRIVAL, COUNT
 from rillway.sinks.append_table import AppendTable, Batch
-from rillway.sinks.console import DEFAULT_ROWS, show
+from rillway.sinks.console import show
+from rillway.storage import cached
 from rillway.streaming.runner import BACK_TO_BACK, BatchHandler, for_each_batch
-from rillway.streaming.state import CarriedRows, latest_time
+from rillway.streaming.state import CarriedClock, ExpiringRows, RunningTotals
 
 
 def publish_trailing_counts(
@@ -61,29 +63,28 @@ def maintain_trailing_table(
 
 def count_by_wall_clock(
     messages: DataFrame,
-    output: str,
+    table: str,
     checkpoint: str,
     period: timedelta = DAY,
     trigger: str = "10 seconds",
-    show_rows: int = DEFAULT_ROWS,
-    clock: datetime | None = None,
+    show_rows: int | None = None,
+    set_back: timedelta = timedelta(0),
 ) -> StreamingQuery:
-    """At every trigger, append and show the counts of the last ``period``, even while the topic is idle.
+    """Keep a keyed table of the counts of the last ``period`` by the wall clock, even while the topic is idle.
 
-    Spark runs no batch without input, so a second source adds one empty row to each trigger. A fixed
-    ``clock`` takes the place of the wall clock, for a run over recorded messages.
+    The table is shown at every trigger, and is empty once everything has expired. Spark runs no batch without
+    input, so a second source adds one empty row to each trigger. For recorded messages, ``set_back`` the clock.
     """
     spark = messages.sparkSession
-    published = AppendTable(spark, output)
+    countries = country_table(spark, table)
 
     def publish(counts: DataFrame, batch: Batch) -> None:
-        stored = published.append(counts, batch)
-        show(stored.orderBy(F.desc(COUNT), "country"), f"trailing counts, batch {batch.batch_id}", show_rows)
+        countries.replace(counts.drop("as_of"), batch)
+        show(counts.orderBy(F.desc(COUNT), "country"), f"trailing counts, batch {batch.batch_id}", show_rows)
 
     heartbeat = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
     stream = _arrivals(messages).unionByName(heartbeat.select("value"), allowMissingColumns=True)
-    now = F.current_timestamp() if clock is None else instant(clock)
-    clocked = stream.drop("value").withColumn("clock", now)
+    clocked = stream.drop("value").withColumn("clock", shift(F.current_timestamp(), -set_back))
     return _count_trailing(clocked, publish, "count_by_wall_clock", checkpoint, period, trigger)
 
 
@@ -95,16 +96,33 @@ def _arrivals(messages: DataFrame) -> DataFrame:
 def _count_trailing(
     stream: DataFrame, publish: BatchHandler, name: str, checkpoint: str, period: timedelta, trigger: str
 ) -> StreamingQuery:
-    carried = CarriedRows(stream.sparkSession, checkpoint, "live_registrations")
+    spark = stream.sparkSession
+    clock, totals = CarriedClock(spark, checkpoint), RunningTotals(spark, checkpoint)
+    live = ExpiringRows(spark, checkpoint, "live_registrations", "registration_ts")
+
+    def is_live(as_of: datetime | None) -> Column:
+        return is_recent("registration_ts", period, instant(as_of))
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        candidates = stack(rows, carried.received(batch))
-        # The carried rows bring the last clock along, so it never runs back to what has been forgotten.
-        as_of = instant(latest_time(candidates, "clock"))
+        before, now = clock.advance(rows, "clock", batch)
         # Redeliveries are kept too: when an id's first message expires, one with a later time takes over.
-        recent = candidates.where(F.col("id").isNotNull() & is_recent("registration_ts", period, as_of))
-        live = carried.hand_on(recent.withColumn("clock", as_of), batch).select("id", "country", *ARRIVAL)
-        counts = count_by(first_by(live, ["id"], ARRIVAL), ["country"], COUNT)
-        publish(counts.select(as_of.alias("as_of"), "*"), batch)
+        arrived = rows.where(F.col("id").isNotNull() & is_live(now)).drop("clock")
+        live.add(arrived, (now or EPOCH) - period, batch)
+        earlier = live.received(batch)
+        earlier = arrived.limit(0) if earlier is None else earlier.where(is_live(before))
+
+        moved = stack(arrived, earlier.where(~is_live(now))).select("id")
+        with nullcontext() if fits_broadcast(earlier) else cached(moved):
+            totals.add(_count_changes(narrowed(earlier, moved, ["id"]), arrived, is_live(now)), ["country"], batch)
+        publish(totals.read().where(F.col(COUNT) > 0).select(instant(now).alias("as_of"), "*"), batch)
 
     return for_each_batch(stream, handle, name, checkpoint, trigger)
+
+
+def _count_changes(earlier: DataFrame, arrived: DataFrame, is_live: Column) -> DataFrame:
+    """For each id, -1 for the country of its first ``earlier`` message and 1 for that of its first live one."""
+    message = F.struct(*ARRIVAL, "country")
+    rows = stack(earlier.withColumn("was_live", F.lit(True)), arrived.withColumn("was_live", F.lit(False)))
+    old, new = F.min(F.when(F.col("was_live"), message)), F.min(F.when(is_live, message))
+    firsts = rows.groupBy("id").agg(F.create_map(F.lit(-1), old, F.lit(1), new).alias("firsts"))
+    return firsts.select(F.explode("firsts").alias(COUNT, "first")).dropna().select("first.country", COUNT)

@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillway.operators.joins import enrich, unmatched
+from rillway.operators.joins import enrich
 from rillway.operators.rows import count_by
 from rillway.reports.users import user_profile
 from rillway.schemas import USER
 from rillway.sinks.append_table import AppendTable, Batch
-from rillway.sinks.console import DEFAULT_ROWS, show
+from rillway.sinks.console import PREVIEW_ROWS, show
 from rillway.sinks.files import export_json, write_routes
 from rillway.sources.files import read_folder, read_table, stream_folder
-from rillway.streaming.runner import BACK_TO_BACK, deliver, for_each_batch
-from rillway.streaming.state import GrowingRows
+from rillway.storage import cached
+from rillway.streaming.dedup import new_keys
+from rillway.streaming.runner import BACK_TO_BACK, deliver, for_each_batch_of
+from rillway.streaming.state import CarriedValue
 
 
 def explore_users(
@@ -47,7 +49,7 @@ def replay_user_files(
     files_per_batch: int | None = 1,
     newest_first: bool = True,
     trigger: str = BACK_TO_BACK,
-    show_rows: int = DEFAULT_ROWS,
+    show_rows: int = PREVIEW_ROWS,
 ) -> StreamingQuery:
     """Stream the user folder a few files at a time, showing each batch and optionally keeping it."""
     users = stream_folder(spark, folder, USER, files_per_batch, newest_first).drop("file_mtime")
@@ -69,17 +71,18 @@ def load_user_files(
     of its different ids are new and how many some earlier file had.
     """
     loaded, logged = AppendTable(spark, table), AppendTable(spark, log)
-    seen_files, seen_ids = GrowingRows(spark, checkpoint, "files"), GrowingRows(spark, checkpoint, "ids")
+    n_loaded = CarriedValue(spark, checkpoint, "n_files", initial=0)
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        landed, earlier_files = loaded.append(rows, batch), seen_files.received(batch)
-        first_number = 0 if earlier_files is None else earlier_files.count()
-        files = seen_files.add(_number_files(landed, first_number), batch)
-        new_ids = unmatched(_first_loads(landed, files), seen_ids.received(batch), ["id"])
-        logged.append(_log_entries(files, seen_ids.add(new_ids, batch)), batch)
+    def handle(batch: Batch, rows: DataFrame, new_ids: DataFrame) -> None:
+        landed, first_number = loaded.append(rows, batch), n_loaded.received(batch)
+        with cached(_number_files(landed, first_number)) as files:
+            first_loads = _first_loads(landed, files).join(new_ids, "id", "left_semi")
+            logged.append(_log_entries(files, first_loads), batch)
+            n_loaded.hand_on(first_number + files.count(), batch)
 
     users = stream_folder(spark, folder, USER, files_per_batch)
-    return for_each_batch(users, handle, "load_user_files", checkpoint, trigger, read_once=True)
+    streams = {"rows": users, "new_ids": new_keys(users, ["id"])}
+    return for_each_batch_of(streams, handle, "load_user_files", checkpoint, trigger)
 
 
 def _number_files(landed: DataFrame, first_number: int) -> DataFrame:

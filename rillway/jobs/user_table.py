@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,17 +63,38 @@ def upsert_registrations(
     """Keep the user table current: each id's last message replaces its whole row.
 
     An absent table starts from ``user_rows``. ``updated_at`` is the arrival of the message that wrote a row.
+    The table's feed has the old and the new image of every update.
     """
     users = user_table(messages.sparkSession, table)
     never = F.lit(None).cast("timestamp")
     users.create(current_users(user_rows, USER_FIELDS).withColumn("updated_at", never))
+    columns = [*USER_FIELDS, F.col("msg_ts").alias("updated_at")]
+    return _merge_last_messages(messages, columns, users, "upsert_registrations", checkpoint, trigger)
+
+
+def keep_registered_users(
+    messages: DataFrame, table: str, checkpoint: str, trigger: str = BACK_TO_BACK
+) -> StreamingQuery:
+    """Keep a table of the user fields of each id's last message. A redelivery adds nothing to its feed."""
+    users = user_table(messages.sparkSession, table)
+    return _merge_last_messages(messages, USER_FIELDS, users, "keep_registered_users", checkpoint, trigger)
+
+
+def _merge_last_messages(
+    messages: DataFrame,
+    columns: Sequence[Column | str],
+    users: KeyedTable,
+    name: str,
+    checkpoint: str,
+    trigger: str,
+) -> StreamingQuery:
+    """Spark's state holds each id's last message, so batches may come in any order."""
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        latest = last_by(rows, users.keys, ARRIVAL)
-        users.put(latest.select(*USER_FIELDS, F.col("msg_ts").alias("updated_at")), batch)
+    def handle(latest: DataFrame, batch: Batch) -> None:
+        users.merge(latest, batch, check_keys=False)
 
-    registrations = events.identified_registrations(messages)
-    return for_each_batch(registrations, handle, "upsert_registrations", checkpoint, trigger, read_once=True)
+    latest = last_by(events.identified_registrations(messages), users.keys, ARRIVAL).select(*columns)
+    return for_each_batch(latest, handle, name, checkpoint, trigger, mode="update")
 
 
 def _newest_corrections(updates: DataFrame, *within: str) -> DataFrame:

@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 from rillway.operators.skew import HotKeys
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes for ``rows``; for a table that is that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``, so that Spark broadcasts it."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -56,13 +61,13 @@ def enrich(
     dimension: DataFrame,
     keys: Sequence[str],
     found: str | None = None,
-    repeated_keys: bool = False,
+    hot_dimension: HotKeys | None = None,
 ) -> DataFrame:
     """Left-join ``dimension`` to ``facts``. Null keys match nothing; ``found`` names a flag for a match.
 
     A small dimension is broadcast. Beyond that size the facts are scanned once for hot keys, which are
-    spread over many tasks, so pass facts that are cheap to read twice. With ``repeated_keys`` the same is
-    done for the dimension. The key columns must have the same types on both sides.
+    spread over many tasks, so pass facts that are cheap to read twice. A dimension whose keys repeat is
+    spread likewise by its ``hot_dimension`` keys. The key columns must have the same types on both sides.
     """
     _require_same_types(facts, dimension, keys)
     columns = [*facts.columns, *[name for name in dimension.columns if name not in keys]]
@@ -76,17 +81,21 @@ def enrich(
     hot_facts = HotKeys.of(facts, keys)
     left = hot_facts.scatter(facts, keys, "_fact_piece")
     right = hot_facts.replicate(dimension, keys, "_fact_piece")
-    if not repeated_keys:
+    if hot_dimension is None:
         return left.join(right, [*keys, "_fact_piece"], "left").select(*columns)
 
     # A fact visits every piece of a hot dimension key, and is unmatched only if that key has no row at all.
-    hot_dimension = HotKeys.of(dimension.dropna(subset=list(keys)), keys)
     left = hot_dimension.replicate(left, keys, "_dimension_piece")
     right = hot_dimension.scatter(right, keys, "_dimension_piece")
     joined = left.join(right, [*keys, "_fact_piece", "_dimension_piece"], "left")
     return joined.where(F.col("_found") | (hot_dimension.piece_count(keys) == 1)).select(*columns)
 
 
+def hot_dimension_keys(dimension: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """What :func:`enrich` needs to know of a dimension with repeated keys. Find it once for all batches."""
+    return None if fits_broadcast(dimension) else HotKeys.of(dimension.dropna(subset=list(keys)), keys)
+
+
 def enrich_as_of(
     facts: DataFrame,
     versions: DataFrame,

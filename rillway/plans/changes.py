@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rillway.jobs import change_feeds
 from rillway.jobs.registration_counts import country_table
 from rillway.operators import changes
-from rillway.plans.recording import AT_ONCE, Backfill, Pace, table, table_path
+from rillway.plans.recording import IN_ORDER, Backfill, Pace, table, table_path
 from rillway.schemas import USER_CHANGE
 from rillway.sinks.keyed_table import KeyedTable
 from rillway.sources.change_feeds import ChangeFeed
@@ -24,13 +24,13 @@ _ROW = ["id", "email", "country", "salary", "title"]
 
 def changes_from_midway(spark: SparkSession, data_dir: str, version: int = 168) -> DataFrame:
     """What a follower receives that joins at ``version``: the table as inserts, then every later change."""
-    run = Backfill(spark, data_dir, AT_ONCE)
+    run = Backfill(spark, data_dir, IN_ORDER)
     feed = _feed(spark, run)
-    run.play(lambda: change_feeds.join_feed(feed, _KEYS, version, run.output, run.checkpoint))
+    run.play(lambda: change_feeds.join_feed(feed, _KEYS, run.checkpoint, run.output, version, show_rows=0))
     return run.appended().drop("commit_ts")
 
 
-def replica(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def replica(spark: SparkSession, data_dir: str, pace: Pace = IN_ORDER) -> DataFrame:
     """A replica of the table, kept by applying its feed, deletes included."""
     run = Backfill(spark, data_dir, pace)
     feed = _feed(spark, run)
@@ -38,7 +38,7 @@ def replica(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFra
     return KeyedTable(spark, run.output, _KEYS).read().select(*_ROW, "last_version", "last_commit_ts")
 
 
-def country_counts(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def country_counts(spark: SparkSession, data_dir: str, pace: Pace = IN_ORDER) -> DataFrame:
     """Users per country, kept from the feed alone: counts are taken back when users move or leave."""
     run = Backfill(spark, data_dir, pace)
     feed = _feed(spark, run)

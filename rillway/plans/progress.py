@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillway.jobs import query_health
 from rillway.jobs.registration_streams import publish_new_ids
-from rillway.plans.recording import AT_ONCE, DAILY, Backfill, Pace, table
+from rillway.plans.recording import IN_ORDER, DAILY, Backfill, Pace, table
 from rillway.reports import progress
 from rillway.schemas import PROGRESS_EVENT
 from rillway.session import session_settings
@@ -29,11 +29,11 @@ def exported_batches(spark: SparkSession, data_dir: str, pace: Pace = DAILY) ->
     return progress.working_batches(log).drop("query_id")
 
 
-def hourly_health(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def hourly_health(spark: SparkSession, data_dir: str, pace: Pace = IN_ORDER) -> DataFrame:
     """The table of triggers, rows and overruns per query and hour, kept by streaming the progress log."""
     run = Backfill(spark, data_dir, pace)
     events = stream_table(spark, run.paced("progress_log", "trigger_ts"), PROGRESS_EVENT)
-    run.play(lambda: query_health.watch_progress(events, run.output, run.checkpoint))
+    run.play(lambda: query_health.watch_progress(events, run.output, run.path("late"), run.checkpoint))
     return query_health.health_table(spark, run.output).read()
 
 

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rillway import schemas
 from rillway.functions.times import DAY, HALF_DAY, instant, period_start, shift
+from rillway.operators.joins import estimated_bytes
 from rillway.session import shuffle_width
 from rillway.sinks.append_table import AppendTable
 from rillway.sources.files import read_table
-from rillway.sources.replay import Replay, play, steps_of
+from rillway.sources.replay import Replay, StartJob, equal_steps, play, steps_of
 from rillway.sources.topics import EVERYTHING, Subscription, stream_topics
 from rillway.storage import new_work_folder
 
@@ -48,25 +49,25 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class Pace:
     """How a recording is cut into batches, and whether the job must ``restart`` after each.
 
-    With a ``period`` the recording is copied and replayed in order, one batch per period of arrival time;
-    all that arrived before ``backlog_until`` forms the first. Without one it is read in place, which is
-    cheapest. It is then a single batch, just as for a consumer that starts at the earliest offsets, unless
-    ``bytes_per_partition`` bounds a batch's share per shuffle partition; such batches come in any order.
+    With a ``period`` there is one batch per period of arrival time; all that arrived before ``backlog_until``
+    forms the first. Without one, a batch has about ``bytes_per_partition`` for each shuffle partition, which
+    keeps caches small and limits what a failure repeats.
+
+    Several batches in order of arrival take a copy of the table. Batches ``in_any_order`` are read in place.
     """
 
     period: timedelta | None = None
     restart: bool = False
     backlog_until: datetime | None = None
-    bytes_per_partition: int | None = None
+    bytes_per_partition: int = 1 << 30
+    in_any_order: bool = False
 
 
 # For results that depend on where batches end.
 DAILY, HALF_DAILY = Pace(DAY), Pace(HALF_DAY)
-# For results that depend only on the order of arrival.
-AT_ONCE = Pace()
+# For results that depend only on the order of arrival, and for those that do not even depend on that.
+IN_ORDER, IN_ANY_ORDER = Pace(), Pace(in_any_order=True)
 CATCH_UP_AND_RESUME = Pace(DAY, restart=True, backlog_until=RECORDING_END - DAY)
-# For jobs with little state that need no order. This keeps caches small and limits what a failure repeats.
-IN_ANY_ORDER = Pace(bytes_per_partition=1 << 30)
 
 
 class Backfill:
@@ -75,6 +76,7 @@ class Backfill:
     def __init__(self, spark: SparkSession, data_dir: str, pace: Pace):
         self._spark, self._data_dir, self._pace = spark, data_dir, pace
         self._folder = new_work_folder(spark, "backfill")
+        self._batch_bytes = pace.bytes_per_partition * shuffle_width(spark)
         self._replays: list[Replay] = []
         self.checkpoint, self.output = self.path("checkpoint"), self.path("output")
 
@@ -86,29 +88,37 @@ class Backfill:
         self._replays.append(Replay(rows, step))
         return self._replays[-1].path
 
-    def paced(self, name: str, time: str) -> str:
-        """The path at which the rows of a table will appear, by their ``time`` and this run's pace."""
-        if self._pace.period is None:
-            return table_path(self._data_dir, name)
-        start = period_start(time, self._pace.period)
-        last_backlog_period = shift(instant(self._pace.backlog_until), -self._pace.period)
-        step = F.unix_seconds(F.greatest(start, last_backlog_period))
-        return self.in_steps(table(self._spark, self._data_dir, name), step)
-
-    def messages(self, name: str, subscription: Subscription = EVERYTHING) -> DataFrame:
-        """A table of messages as a stream."""
-        if self._pace.bytes_per_partition is not None:
-            batch_size = self._pace.bytes_per_partition * shuffle_width(self._spark)
-            subscription = replace(subscription, batch_size=batch_size)
-        return stream_topics(self._spark, self.paced(name, "msg_ts"), subscription, self.checkpoint)
+    def paced(self, name: str, time: str, columns: Sequence[str] = ("*",)) -> str:
+        """The path at which the rows of a table will appear, by their ``time`` and this run's pace.
+
+        Where that takes a copy, it has only the ``columns``.
+        """
+        rows = table(self._spark, self._data_dir, name)
+        if self._pace.period is not None:
+            last_backlog_period = shift(instant(self._pace.backlog_until), -self._pace.period)
+            step = F.unix_micros(F.greatest(period_start(time, self._pace.period), last_backlog_period))
+        else:
+            n_batches = min(math.ceil(estimated_bytes(rows) / self._batch_bytes), len(rows.inputFiles()))
+            if self._pace.in_any_order or n_batches <= 1:
+                return table_path(self._data_dir, name)
+            step = equal_steps(rows, F.unix_micros(time), n_batches)
+        return self.in_steps(rows.select(*columns), step)
+
+    def messages(
+        self, name: str, subscription: Subscription = EVERYTHING, columns: Sequence[str] = ("*",)
+    ) -> DataFrame:
+        """A table of messages as a stream, in which all but the ``columns`` may be null."""
+        if self._pace.in_any_order:
+            subscription = replace(subscription, batch_size=self._batch_bytes)
+        return stream_topics(self._spark, self.paced(name, "msg_ts", columns), subscription, self.checkpoint)
 
     def steps(self) -> list[int]:
-        """The steps in which the inputs opened so far will be released."""
+        """The steps in which the inputs opened so far will be released. Paced ones are epoch microseconds."""
         return steps_of(self._replays)
 
-    def play(self, *jobs: Callable[[], StreamingQuery]) -> None:
+    def play(self, *jobs: StartJob, after_step: Callable[[], object] | None = None) -> None:
         """Start the jobs, give them all of their input, and stop them."""
-        play(self._replays, *jobs, restart=self._pace.restart)
+        play(self._replays, *jobs, restart=self._pace.restart, after_step=after_step)
 
     def appended(self, name: str = "output", numbered: bool = False) -> DataFrame:
         """What a job appended to the table at ``path(name)``."""

@@ -74,6 +74,18 @@ SALES = f"""sales AS (
         {_whole("user_id", "BIGINT")} AS user_id
     FROM ({_payloads("sale_topic")}))"""
 
+FIRST_OF_ID = f"row_number() OVER (PARTITION BY id ORDER BY {BY_ARRIVAL}) = 1"
+
+# Needs REGISTRATIONS.
+DAILY = "daily AS (SELECT *, dense_rank() OVER (ORDER BY msg_ts::DATE) - 1 AS batch_no FROM registrations)"
+
+# Needs REGISTRATIONS.
+WATERMARKED = """watermarked AS (
+    SELECT *, max(registration_ts) OVER earlier_days - INTERVAL 24 HOURS AS watermark_ts
+    FROM registrations WHERE id IS NOT NULL AND registration_ts IS NOT NULL
+    WINDOW earlier_days AS (
+        ORDER BY msg_ts::DATE RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING))"""
+
 # Needs REGISTRATIONS.
 SIGNUPS = f"""signups AS (
     SELECT id, registration_ts, country FROM registrations

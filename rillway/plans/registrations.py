@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rillway.functions.times import HOUR
 from rillway.jobs import change_feeds, ingest, registration_streams, trailing_counts
 from rillway.jobs import registration_counts as counts
 from rillway.operators.rows import stack_labelled
 from rillway.plans.recording import (
-    AT_ONCE,
-    CATCH_UP_AND_RESUME,
     DAILY,
     HALF_DAILY,
     IN_ANY_ORDER,
+    IN_ORDER,
     RECORDING_END,
     Backfill,
     Pace,
     table,
+    table_path,
 )
 from rillway.reports import registrations
-from rillway.schemas import POSITION
+from rillway.schemas import POSITION, WINDOW_COUNTS
 from rillway.sources.change_feeds import ChangeFeed
-from rillway.streaming.runner import AVAILABLE_NOW, BACK_TO_BACK
+from rillway.sources.topics import stream_topics
+from rillway.streaming.runner import BACK_TO_BACK, stop_after
 
 
 def ingested_registrations(spark: SparkSession, data_dir: str, pace: Pace = IN_ANY_ORDER) -> DataFrame:
@@ -33,7 +35,7 @@ def ingested_registrations(spark: SparkSession, data_dir: str, pace: Pace = IN_A
     return run.appended()
 
 
-def recent_counts(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def recent_counts(spark: SparkSession, data_dir: str, pace: Pace = IN_ORDER) -> DataFrame:
     """How many people registered per country in the last 24 hours of the recording, each counted once."""
     run = Backfill(spark, data_dir, pace)
     messages = run.messages("user_topic")
@@ -46,10 +48,10 @@ def daily_counts(spark: SparkSession, data_dir: str, pace: Pace = DAILY) -> Data
     run = Backfill(spark, data_dir, pace)
     messages = run.messages("user_topic")
     run.play(lambda: counts.count_daily(messages, run.output, run.checkpoint))
-    return counts.window_table(spark, run.output).read()
+    return counts.daily_table(spark, run.output).read(WINDOW_COUNTS)
 
 
-def sliding_counts(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def sliding_counts(spark: SparkSession, data_dir: str, pace: Pace = IN_ORDER) -> DataFrame:
     """Registrations per country over windows of 24 hours that start every hour."""
     run = Backfill(spark, data_dir, pace)
     messages = run.messages("user_topic")
@@ -65,7 +67,7 @@ def estimated_daily_ids(spark: SparkSession, data_dir: str, pace: Pace = IN_ANY_
     return counts.window_table(spark, run.output).read()
 
 
-def country_table(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP_AND_RESUME) -> DataFrame:
+def country_table(spark: SparkSession, data_dir: str, pace: Pace = IN_ORDER) -> DataFrame:
     """The keyed table of registrations per country, counting those that were fresh on arrival."""
     run = Backfill(spark, data_dir, pace)
     stream = run.messages("user_topic")
@@ -109,22 +111,21 @@ def trailing_count_changes(spark: SparkSession, data_dir: str, pace: Pace = HALF
     return counts.country_table(spark, run.output).changes().drop("commit_ts")
 
 
-def wall_clock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last 24 hours per country at three triggers, between which the topic is idle and the counts fall.
+def wall_clock_counts(spark: SparkSession, data_dir: str, n_triggers: int = 2) -> DataFrame:
+    """The last 24 hours per country, as a query that triggers every 10 seconds keeps them on an idle topic.
 
-    By today's clock every recorded registration has long expired, so the triggers are told that it is the end
-    of the recording, 8 hours later and 16 hours later.
+    By today's clock every recorded registration has long expired, so the clock is set back to run on from the
+    end of the recording.
     """
-    run = Backfill(spark, data_dir, AT_ONCE)
-    messages = run.messages("user_topic")
-    for hours in 0, 8, 16:
-        trailing_counts.count_by_wall_clock(
-            messages, run.output, run.checkpoint, trigger=AVAILABLE_NOW, clock=RECORDING_END + hours * HOUR
-        ).awaitTermination()
-    return run.appended()
+    run = Backfill(spark, data_dir, IN_ANY_ORDER)
+    messages = stream_topics(spark, table_path(data_dir, "user_topic"))
+    set_back = datetime.now(UTC) - RECORDING_END
+    query = trailing_counts.count_by_wall_clock(messages, run.output, run.checkpoint, set_back=set_back)
+    stop_after(query, n_triggers)
+    return counts.country_table(spark, run.output).read()
 
 
-def first_registrations(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def first_registrations(spark: SparkSession, data_dir: str, pace: Pace = IN_ORDER) -> DataFrame:
     """A clean stream in which each id appears once, with its first message."""
     run = Backfill(spark, data_dir, pace)
     messages = run.messages("user_topic")
@@ -132,7 +133,7 @@ def first_registrations(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE
     return run.appended()
 
 
-def once_a_day_registrations(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def once_a_day_registrations(spark: SparkSession, data_dir: str, pace: Pace = IN_ORDER) -> DataFrame:
     """The messages that pass when each id is remembered for 24 hours only."""
     run = Backfill(spark, data_dir, pace)
     messages = run.messages("user_topic")

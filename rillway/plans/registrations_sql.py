@@ -2,28 +2,21 @@
 
 from rillway.plans.recording_sql import (
     BY_ARRIVAL,
+    DAILY,
+    FIRST_OF_ID,
     LATIN_1_TEXT,
     REGISTRATIONS,
     SIGNUPS,
     USER_COLUMNS,
     UTF_8_TEXT,
+    WATERMARKED,
     registrations_in,
     with_tables,
 )
 
-_FIRST_OF_ID = f"row_number() OVER (PARTITION BY id ORDER BY {BY_ARRIVAL}) = 1"
-
-_DAILY = "daily AS (SELECT *, dense_rank() OVER (ORDER BY msg_ts::DATE) - 1 AS batch_no FROM registrations)"
-
-_WATERMARKED = """watermarked AS (
-    SELECT *, max(registration_ts) OVER earlier_days - INTERVAL 24 HOURS AS watermark_ts
-    FROM registrations WHERE id IS NOT NULL AND registration_ts IS NOT NULL
-    WINDOW earlier_days AS (
-        ORDER BY msg_ts::DATE RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING))"""
-
 _FRESH_ON_ARRIVAL = f"""fresh AS (
     SELECT * FROM daily WHERE id IS NOT NULL AND registration_ts >= msg_ts - INTERVAL 24 HOURS
-    QUALIFY {_FIRST_OF_ID})"""
+    QUALIFY {FIRST_OF_ID})"""
 
 _TRAILING = f"""clocks AS (
     SELECT as_of, row_number() OVER (ORDER BY as_of) - 1 AS commit_version FROM (
@@ -51,14 +44,14 @@ FROM registrations WHERE id IS NOT NULL AND registration_dttm IS NOT NULL"""
 RECENT_COUNTS = f"""{with_tables(REGISTRATIONS)}
 SELECT country, count(*) AS count_by_country FROM (
     SELECT country FROM registrations WHERE id IS NOT NULL AND registration_ts >= TIMESTAMP '2024-01-30'
-    QUALIFY {_FIRST_OF_ID})
+    QUALIFY {FIRST_OF_ID})
 GROUP BY country"""
 
-DAILY_COUNTS = f"""{with_tables(REGISTRATIONS, _WATERMARKED)}
+DAILY_COUNTS = f"""{with_tables(REGISTRATIONS, WATERMARKED)}
 SELECT window_start, window_start + INTERVAL 24 HOURS AS window_end, country, count(*) AS count_by_country
 FROM (
     SELECT registration_ts::DATE::TIMESTAMP AS window_start, country FROM watermarked
-    WHERE watermark_ts IS NULL OR registration_ts > watermark_ts QUALIFY {_FIRST_OF_ID})
+    WHERE watermark_ts IS NULL OR registration_ts > watermark_ts QUALIFY {FIRST_OF_ID})
 GROUP BY ALL"""
 
 SLIDING_COUNTS = f"""{with_tables(REGISTRATIONS, SIGNUPS)}
@@ -67,17 +60,17 @@ FROM (SELECT date_trunc('hour', registration_ts) - to_hours(unnest(range(24))) A
       FROM signups)
 GROUP BY ALL"""
 
-COUNTRY_TABLE = f"""{with_tables(REGISTRATIONS, _DAILY, _FRESH_ON_ARRIVAL)}
+COUNTRY_TABLE = f"""{with_tables(REGISTRATIONS, DAILY, _FRESH_ON_ARRIVAL)}
 SELECT country, count(*) AS count_by_country FROM fresh GROUP BY country"""
 
-COUNTRY_CHANGES = f"""{with_tables(REGISTRATIONS, _DAILY, _FRESH_ON_ARRIVAL)},
+COUNTRY_CHANGES = f"""{with_tables(REGISTRATIONS, DAILY, _FRESH_ON_ARRIVAL)},
 steps AS (
     SELECT batch_no AS commit_version, country, sum(n) OVER (PARTITION BY country ORDER BY batch_no) AS new,
         nullif(new - n, 0) AS old
     FROM (SELECT batch_no, country, count(*) AS n FROM fresh GROUP BY ALL))
 {_CHANGE_ROWS}"""
 
-SERVED_COUNTS = f"""{with_tables(REGISTRATIONS, _DAILY)},
+SERVED_COUNTS = f"""{with_tables(REGISTRATIONS, DAILY)},
 members AS (SELECT country, id, min(batch_no) AS since FROM daily WHERE id IS NOT NULL GROUP BY ALL),
 totals AS (
     SELECT batch_no, country, count(*) AS count_by_country, max(since) = batch_no AS grew
@@ -105,7 +98,7 @@ SELECT as_of, country, count(*) AS count_by_country FROM (
 GROUP BY ALL"""
 
 FIRST_REGISTRATIONS = f"""{with_tables(REGISTRATIONS)}
-SELECT {BY_ARRIVAL}, {USER_COLUMNS} FROM registrations WHERE id IS NOT NULL QUALIFY {_FIRST_OF_ID}"""
+SELECT {BY_ARRIVAL}, {USER_COLUMNS} FROM registrations WHERE id IS NOT NULL QUALIFY {FIRST_OF_ID}"""
 
 ONCE_A_DAY_REGISTRATIONS = f"""{with_tables(REGISTRATIONS)},
 numbered AS MATERIALIZED (
@@ -119,7 +112,7 @@ passed (id, place, passed_at) AS (
     JOIN numbered n ON n.id = p.id AND n.msg_ts >= p.passed_at + INTERVAL 24 HOURS GROUP BY n.id)
 SELECT * EXCLUDE (place) FROM numbered SEMI JOIN passed USING (id, place)"""
 
-LATE_REGISTRATIONS = f"""{with_tables(REGISTRATIONS, _WATERMARKED)}
+LATE_REGISTRATIONS = f"""{with_tables(REGISTRATIONS, WATERMARKED)}
 SELECT msg_partition, msg_offset, id, country, registration_ts, watermark_ts
 FROM watermarked WHERE registration_ts <= watermark_ts"""
 

@@ -9,9 +9,9 @@ from rillway.functions.times import DAY
 from rillway.jobs import enrichment, ingest, sales_and_signups, sales_totals
 from rillway.operators.rows import stack
 from rillway.plans.recording import (
-    AT_ONCE,
     DAILY,
     IN_ANY_ORDER,
+    IN_ORDER,
     RECORDING_END,
     Backfill,
     Pace,
@@ -19,7 +19,8 @@ from rillway.plans.recording import (
     table_path,
 )
 from rillway.reports import models, sales
-from rillway.schemas import POSITION
+from rillway.schemas import POSITION, USER_CHANGE
+from rillway.sources.change_feeds import ChangeFeed
 from rillway.sources.files import read_table
 from rillway.storage import new_work_folder
 from rillway.streaming.drills import CrashDrill
@@ -87,7 +88,7 @@ def user_totals_after_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.read()
 
 
-def visits(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def visits(spark: SparkSession, data_dir: str, pace: Pace = IN_ANY_ORDER) -> DataFrame:
     """Each user's sales grouped into visits, which a pause of more than 30 minutes ends."""
     run = Backfill(spark, data_dir, pace)
     messages = run.messages("sale_topic")
@@ -95,7 +96,7 @@ def visits(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFram
     return sales_totals.visits_table(spark, run.output).read()
 
 
-def country_revenue(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def country_revenue(spark: SparkSession, data_dir: str, pace: Pace = IN_ANY_ORDER) -> DataFrame:
     """The keyed table of sales, buyers and revenue per date and country of the buyer."""
     run = Backfill(spark, data_dir, pace)
     messages, users = run.messages("sale_topic"), table(spark, data_dir, "user_files")
@@ -103,7 +104,16 @@ def country_revenue(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) ->
     return sales_totals.revenue_table(spark, run.output).read()
 
 
-def early_sales(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def restated_revenue(spark: SparkSession, data_dir: str, pace: Pace = Pace(3 * DAY)) -> DataFrame:
+    """Sales, buyers and revenue by the buyer's current country, restated as the user table's feed goes on."""
+    run = Backfill(spark, data_dir, pace)
+    messages = run.messages("sale_topic", columns=["msg_ts", "msg_value"])
+    feed = ChangeFeed(spark, run.paced("user_changes", "commit_ts"), USER_CHANGE)
+    run.play(lambda: sales_totals.restate_revenue(messages, feed, run.output, run.checkpoint))
+    return sales_totals.restated_table(spark, run.output).read()
+
+
+def early_sales(spark: SparkSession, data_dir: str, pace: Pace = IN_ORDER) -> DataFrame:
     """The purchases made within 24 hours of registering, found by matching the two streams."""
     run = Backfill(spark, data_dir, pace)
     bought, registered = run.messages("sale_topic"), run.messages("user_topic")
@@ -111,13 +121,12 @@ def early_sales(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> Dat
     return run.appended()
 
 
-def parked_sale_outcomes(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def parked_sale_outcomes(spark: SparkSession, data_dir: str, pace: Pace = IN_ORDER) -> DataFrame:
     """What became of the sales that arrived before their user was known: resolved, expired or waiting."""
     run = Backfill(spark, data_dir, pace)
     inputs = run.messages("sale_topic"), run.messages("user_topic"), table(spark, data_dir, "user_files")
     outputs = run.path("resolved"), run.path("expired"), run.checkpoint
-    complete_until = RECORDING_END if pace.period is None else None
-    run.play(lambda: sales_and_signups.retry_unknown_users(*inputs, *outputs, complete_until=complete_until))
+    run.play(lambda: sales_and_signups.retry_unknown_users(*inputs, *outputs))
     parked = sales_and_signups.parked_sales(spark, run.checkpoint, RECORDING_END)
     return stack(run.appended("resolved"), run.appended("expired"), parked)
 

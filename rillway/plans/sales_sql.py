@@ -117,3 +117,12 @@ SELECT msg_partition, msg_offset, user_id, sale_ts, count(*) OVER last_day AS sa
 FROM sales WHERE user_id IS NOT NULL AND sale_ts IS NOT NULL
 WINDOW last_day AS (
     PARTITION BY user_id ORDER BY sale_ts RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND CURRENT ROW)"""
+
+RESTATED_REVENUE = f"""{with_tables(SALES, FEED, DECIDING)},
+present AS (
+    SELECT id, country FROM deciding
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY commit_version DESC, change_type DESC) = 1
+        AND change_type <> 'delete')
+SELECT id IS NOT NULL AS user_found, country, count(*) AS n_sales, count(DISTINCT user_id) AS n_buyers,
+    sum(coalesce(price, 0))::BIGINT AS revenue
+FROM sales LEFT JOIN present ON user_id = id WHERE readable GROUP BY ALL"""

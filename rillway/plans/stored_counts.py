@@ -6,12 +6,17 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillway.functions.text import LATIN_1, UTF_8
 from rillway.jobs import stored_counts
-from rillway.plans.recording import table
+from rillway.jobs.registration_counts import count_daily
+from rillway.operators.merge import merge_max
+from rillway.plans.recording import DAILY, Backfill, Pace, table
 from rillway.reports.users import reconcile_counts
-from rillway.schemas import DAILY_COUNTS
+from rillway.schemas import COUNT, DAILY_COUNTS
+from rillway.sinks.append_table import AppendTable
 from rillway.sinks.files import read_partitioned, write_partitioned
 from rillway.sources.files import read_table
+from rillway.sources.topics import Subscription
 from rillway.storage import cached, new_work_folder
 
 BACKFILL_FROM = datetime(2024, 1, 24, tzinfo=UTC)
@@ -40,6 +45,23 @@ def greatest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, path, DAILY_COUNTS)
 
 
+def served_tables(spark: SparkSession, data_dir: str, pace: Pace = DAILY) -> DataFrame:
+    """The table as an outside reader finds it after each batch of the daily job that has taken it over.
+
+    Payloads that are not UTF-8 are read as ISO-8859-1.
+    """
+    run = Backfill(spark, data_dir, pace)
+    inherited = merge_max(None, table(spark, data_dir, "stored_counts"), ["window_start", "country"], COUNT)
+    write_partitioned(inherited, run.output, ["window_start"])
+    messages = run.messages("user_topic", Subscription(charsets=[UTF_8, LATIN_1]))
+    sightings = AppendTable(spark, run.path("sightings"))
+    run.play(
+        lambda: count_daily(messages, run.output, run.checkpoint),
+        after_step=lambda: sightings.append(read_partitioned(spark, run.output, DAILY_COUNTS)),
+    )
+    return sightings.read(numbered=True)
+
+
 def reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated, missing and wrong totals of the table, going by a recount of the user folder."""
     return reconcile_counts(table(spark, data_dir, "stored_counts"), table(spark, data_dir, "user_files"))

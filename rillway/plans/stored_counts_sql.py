@@ -1,6 +1,18 @@
 """The results of :mod:`rillway.plans.stored_counts`, stated in DuckDB's SQL."""
 
-from rillway.plans.recording_sql import FILES, REGISTRATIONS, STORED, USERS, with_tables
+from rillway.plans.recording_sql import (
+    DAILY,
+    FILES,
+    FIRST_OF_ID,
+    LATIN_1_TEXT,
+    REGISTRATIONS,
+    STORED,
+    USERS,
+    UTF_8_TEXT,
+    WATERMARKED,
+    registrations_in,
+    with_tables,
+)
 
 
 def _daily_ids(rows: str) -> str:
@@ -30,3 +42,16 @@ SELECT window_start, country, count(*) FILTER (is_stored) AS stored_rows,
         WHEN actual_count = 0 THEN 'extra' WHEN actual_count = stored_count THEN 'equal'
         ELSE 'different' END AS verdict
 FROM sides GROUP BY window_start, country"""
+
+_IN_EITHER_CHARSET = registrations_in(f"coalesce({UTF_8_TEXT}, {LATIN_1_TEXT})")
+
+SERVED_TABLES = f"""{with_tables(STORED, _IN_EITHER_CHARSET, DAILY, WATERMARKED)},
+batches AS (SELECT DISTINCT batch_no, msg_ts::DATE AS msg_date FROM daily),
+counted AS (
+    SELECT * FROM watermarked WHERE watermark_ts IS NULL OR registration_ts > watermark_ts QUALIFY {FIRST_OF_ID})
+SELECT batch_no, window_start, country, max(count_by_country) AS count_by_country FROM (
+    SELECT batch_no, window_start, country, count_by_country FROM batches, stored
+    UNION ALL
+    SELECT batch_no, registration_ts::DATE::TIMESTAMP, country, count(*)
+    FROM batches JOIN counted ON msg_ts::DATE <= msg_date GROUP BY ALL)
+GROUP BY ALL"""

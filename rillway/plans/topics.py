@@ -5,14 +5,15 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rillway.functions.times import DAY
+from rillway.functions.times import DAY, utc_date
 from rillway.jobs import topics as jobs
+from rillway.jobs.compaction import compact_archive, files_by_date
 from rillway.jobs.ingest import store_rejects
 from rillway.operators.payloads import decode_payloads
 from rillway.operators.rows import stack
 from rillway.plans.recording import (
-    AT_ONCE,
     CATCH_UP_AND_RESUME,
     IN_ANY_ORDER,
     RECORDING_END,
@@ -24,12 +25,16 @@ from rillway.plans.recording import (
 from rillway.reports import models
 from rillway.reports import topics as reports
 from rillway.schemas import ARRIVAL, POSITION
+from rillway.sinks.files import read_partitioned, write_partitioned
+from rillway.sources.replay import as_hourly_writers
 from rillway.sources.topics import BROKER_SCHEME, Subscription, read_archive, stream_topics
-from rillway.storage import new_work_folder
+from rillway.storage import materialize, new_work_folder
+from rillway.streaming.runner import AVAILABLE_NOW
 
 # Where this setting names brokers (host:port, ...), consumer_positions reads from them.
 BROKERS_SETTING = "spark.rillway.brokers"
 
+LIVE_TOPICS = Subscription(["user_data_topic", "sales_topic", "test_topic", "test_topic_retry", "meter_topic"])
 TAILED_TOPIC = Subscription(["test_topic"])
 TEST_TOPICS_LATELY = Subscription(pattern="test_.*", since=datetime(2024, 1, 28, tzinfo=UTC))
 
@@ -46,7 +51,7 @@ def text_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tail(Backfill(spark, data_dir, IN_ANY_ORDER), TEST_TOPICS_LATELY)
 
 
-def latest_values(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def latest_values(spark: SparkSession, data_dir: str, pace: Pace = IN_ANY_ORDER) -> DataFrame:
     """The key/value topics as a table of each key's latest value, without the keys that were deleted."""
     run = Backfill(spark, data_dir, pace)
     messages = run.messages("text_topics")
@@ -66,18 +71,38 @@ def archive_inventory(spark: SparkSession, data_dir: str, pace: Pace = IN_ANY_OR
 def consumer_positions(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP_AND_RESUME) -> DataFrame:
     """Consume all topics from their earliest offsets, stop, resume, and say where each partition stands.
 
-    The topics are those of the brokers in ``spark.rillway.brokers`` or, if it is unset, of the recording.
+    The topics are the ``LIVE_TOPICS`` of the brokers in ``spark.rillway.brokers`` or, if that is unset, those of
+    the recording.
     """
     run = Backfill(spark, data_dir, pace)
     brokers = spark.conf.get(BROKERS_SETTING, None)
     if brokers:
-        messages = stream_topics(spark, BROKER_SCHEME + brokers, Subscription(pattern=".*"))
+        messages = stream_topics(spark, BROKER_SCHEME + brokers, LIVE_TOPICS)
+        for _ in "catch up", "resume":
+            jobs.track_positions(messages, run.output, run.checkpoint, AVAILABLE_NOW).awaitTermination()
     else:
-        messages = stack(*map(run.messages, _ARCHIVES))
-    run.play(lambda: jobs.track_positions(messages, run.output, run.checkpoint))
+        messages = stack(*[run.messages(name, columns=["topic", *ARRIVAL]) for name in _ARCHIVES])
+        run.play(lambda: jobs.track_positions(messages, run.output, run.checkpoint))
     return jobs.positions_table(spark, run.output).read()
 
 
+def compacted_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the sales in a file per hour and partition, compact that, and list what each date then holds."""
+    archive, sales = new_work_folder(spark, "archive"), table(spark, data_dir, "sale_topic")
+    hourly = as_hourly_writers(sales).withColumn("msg_date", utc_date("msg_ts"))
+    write_partitioned(hourly, archive, ["msg_date"], balance=False)
+
+    def files(name: str) -> DataFrame:
+        return files_by_date(spark, archive).select("msg_date", F.col("n_files").alias(name))
+
+    before = materialize(files("files_before"))
+    compact_archive(spark, archive)
+    sizes = [F.sum(F.zeroifnull(F.octet_length(f"msg_{part}"))).alias(f"{part}_bytes") for part in ("key", "value")]
+    dates = read_partitioned(spark, archive, hourly.schema).groupBy("msg_date")
+    contents = dates.agg(F.count("*").alias("n_messages"), *sizes)
+    return contents.join(before, "msg_date").join(files("files_after"), "msg_date")
+
+
 def decoded_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registration payloads as text, although some producers send UTF-8 and others ISO-8859-1."""
     return decode_payloads(table(spark, data_dir, "user_topic"))

@@ -6,24 +6,24 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rillway import events
-from rillway.jobs import user_folder, user_table
-from rillway.operators.joins import enrich
-from rillway.operators.ordered import with_preceding
+from rillway.functions.times import epoch_micros
+from rillway.jobs import change_feeds, user_folder, user_table
 from rillway.operators.profile import profile_columns
 from rillway.operators.rows import preview, stack_labelled
-from rillway.plans.recording import AT_ONCE, Backfill, Pace, table, table_path
+from rillway.plans.recording import DAILY, IN_ANY_ORDER, IN_ORDER, Backfill, Pace, table, table_path
 from rillway.reports import models, users
 from rillway.schemas import USER, USER_FIELDS
 from rillway.sinks.files import export_json, read_json_export
+from rillway.sources.change_feeds import ChangeFeed
 from rillway.sources.replay import file_listing, restore_files
-from rillway.storage import materialize, new_work_folder
+from rillway.storage import new_work_folder
 
 # Users who registered from this moment on are held out to measure the salary model.
 SALARY_TEST_FROM = datetime(2024, 1, 24, tzinfo=UTC)
-# The most rows that one task is asked to write when a user file is restored.
-MAX_RESTORED_FILE_ROWS = 50_000
+FOLLOW_FROM = datetime(2024, 1, 27, tzinfo=UTC)
 
 
 def explored_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,20 +89,9 @@ def estimated_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replayed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the user folder one file per batch, newest first, and return each row with its batch.
-
-    Small files are restored as they were, and the stream orders them by their dates. Where one is too large
-    for a single writer, each file becomes a folder of parts instead, and these are released in that order.
-    """
-    run, rows = Backfill(spark, data_dir, AT_ONCE), table(spark, data_dir, "user_files")
-    if file_listing(rows).where(F.col("n_rows") > MAX_RESTORED_FILE_ROWS).isEmpty():
-        folder, files = restore_files(rows), 1
-    else:
-        listing = materialize(file_listing(rows))
-        ages = with_preceding(listing, [], ["modified", "file_id"], sums={"older_files": F.lit(1)})
-        dated = enrich(rows, materialize(ages.select("file_id", "older_files")), ["file_id"])
-        folder, files = run.in_steps(dated, -F.col("older_files")), None
-    run.play(lambda: user_folder.replay_user_files(spark, folder, run.checkpoint, run.output, files))
+    """Stream the user folder one file per batch, newest first, and return each row with its batch."""
+    run, folder = Backfill(spark, data_dir, IN_ORDER), restore_files(table(spark, data_dir, "user_files"))
+    run.play(lambda: user_folder.replay_user_files(spark, folder, run.checkpoint, run.output))
     return run.appended(numbered=True)
 
 
@@ -128,9 +117,26 @@ def correction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_table.merge_deliveries(rows, updates, new_work_folder(spark, "users")).drop("commit_ts")
 
 
-def upserted_users(spark: SparkSession, data_dir: str, pace: Pace = AT_ONCE) -> DataFrame:
+def upserted_users(spark: SparkSession, data_dir: str, pace: Pace = IN_ANY_ORDER) -> DataFrame:
     """The user table, started from the folder, after the registration topic was streamed into it."""
     run = Backfill(spark, data_dir, pace)
     messages, rows = run.messages("user_topic"), table(spark, data_dir, "user_files")
     run.play(lambda: user_table.upsert_registrations(messages, rows, run.output, run.checkpoint))
     return user_table.user_table(spark, run.output).read()
+
+
+def followed_users(
+    spark: SparkSession, data_dir: str, pace: Pace = DAILY, joins_at: datetime = FOLLOW_FROM
+) -> DataFrame:
+    """What a follower receives that joins the live user table midweek: its rows, then its changes."""
+    run = Backfill(spark, data_dir, pace)
+    messages, users_path = run.messages("user_topic"), run.path("users")
+    n_earlier_commits = sum(step < epoch_micros(joins_at) for step in run.steps())
+
+    def follow() -> StreamingQuery | None:
+        feed = ChangeFeed.open(spark, users_path)
+        is_due = feed.current_version() + 1 >= n_earlier_commits
+        return change_feeds.join_feed(feed, ["id"], run.checkpoint, run.output) if is_due else None
+
+    run.play(lambda: user_table.keep_registered_users(messages, users_path, run.path("writer")), follow)
+    return run.appended().drop("commit_ts")

@@ -1,6 +1,6 @@
 """The results of :mod:`rillway.plans.users`, stated in DuckDB's SQL."""
 
-from rillway.plans.recording_sql import FILES, REGISTRATIONS, UPDATES, USER_COLUMNS, USERS, with_tables
+from rillway.plans.recording_sql import DAILY, FILES, REGISTRATIONS, UPDATES, USER_COLUMNS, USERS, with_tables
 from rillway.schemas import USER
 
 _RANGES = """
@@ -106,3 +106,19 @@ latest AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_ts DESC, msg_partition DESC, msg_offset DESC) = 1)
 SELECT {USER_COLUMNS}, msg_ts AS updated_at FROM latest
 UNION ALL SELECT {USER_COLUMNS}, NULL FROM users ANTI JOIN latest USING (id)"""
+
+FOLLOWED_USERS = f"""{with_tables(REGISTRATIONS, DAILY)},
+joined AS (SELECT coalesce(max(batch_no), 0) AS joined_at FROM daily WHERE msg_ts < TIMESTAMP '2024-01-27'),
+written AS (
+    SELECT batch_no, id, struct_pack({USER_COLUMNS}) AS new FROM daily WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY batch_no, id ORDER BY msg_ts DESC, msg_partition DESC, msg_offset DESC) = 1),
+steps AS (
+    SELECT *, lag(new) OVER in_order AS old, lead(batch_no) OVER in_order AS next_batch_no
+    FROM written, joined WINDOW in_order AS (PARTITION BY id ORDER BY batch_no)),
+later AS (SELECT * FROM steps WHERE batch_no > joined_at AND old IS DISTINCT FROM new)
+SELECT commit_version, change_type, unnest(image) FROM (
+    SELECT joined_at AS commit_version, 'insert' AS change_type, new AS image
+    FROM steps WHERE batch_no <= joined_at AND coalesce(next_batch_no > joined_at, true)
+    UNION ALL SELECT batch_no, if(old IS NULL, 'insert', 'update_postimage'), new FROM later
+    UNION ALL SELECT batch_no, 'update_preimage', old FROM later WHERE old IS NOT NULL)"""

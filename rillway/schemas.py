@@ -83,6 +83,7 @@ USER_CHANGE = StructType(
 # The measure of every table of registrations per country.
 COUNT = "count_by_country"
 DAILY_COUNTS = record(window_start=_TIME, country=_TEXT, count_by_country=_LONG)
+WINDOW_COUNTS = record(window_start=_TIME, window_end=_TIME, country=_TEXT, count_by_country=_LONG)
 
 # One trigger of a streaming query. Offsets are JSON; for a topic, {"TOPIC": {"PARTITION": OFFSET}}.
 _STATE_OPERATOR = record(

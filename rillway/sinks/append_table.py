@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
@@ -34,6 +35,8 @@ class AppendTable:
         self._spark = spark
         self._root = StoragePath(spark, path)
         self._partition_by = list(partition_by)
+        self._known: list[int] | None = None
+        self._last_receipt: dict[int, dict] = {}
 
     @property
     def glob(self) -> str:
@@ -41,8 +44,11 @@ class AppendTable:
         return (self._root / f"{BATCH_NO}=*").uri
 
     def numbers(self) -> list[int]:
-        """The numbers of the stored batches, in ascending order."""
-        return self._root.numbered(BATCH_NO)
+        """The numbers of the stored batches, in ascending order.
+
+        The table of a streaming job lists its folder once, and from then on keeps count of what it writes.
+        """
+        return self._root.numbered(BATCH_NO) if self._known is None else self._known
 
     def number_for(self, batch: Batch | None = None) -> int:
         """The number that ``batch`` was stored under or, if it is new, the next free one.
@@ -50,14 +56,18 @@ class AppendTable:
         Each stored batch records where it came from. A query with a new checkpoint, which counts from 0
         again, is therefore not mistaken for a replay.
         """
-        numbers = self.numbers()
-        for number in reversed(numbers if batch else []):
+        if batch is None:
+            return _after(self.numbers())
+        if self._known is None or self.has(_after(self._known)):
+            self._known = self._root.numbered(BATCH_NO)
+        first = self._first_number_of(batch)
+        for number in takewhile(lambda number: number >= first, reversed(self._known)):
             origin = self._receipt(number)["batch"]
             if origin == asdict(batch):
                 return number
             if origin and origin["query_id"] == batch.query_id and origin["batch_id"] < batch.batch_id:
                 break
-        return numbers[-1] + 1 if numbers else 0
+        return _after(self._known)
 
     def has(self, number: int) -> bool:
         return self._folder(number).exists()
@@ -75,12 +85,16 @@ class AppendTable:
             rows = rows.hint("rebalance", *self._partition_by)
         with staged(self._folder(number)) as folder:
             rows.write.parquet(folder.uri, partitionBy=self._partition_by or None)
-            _write_receipt(folder, rows.schema, batch)
+            receipt = _write_receipt(folder, rows.schema, batch)
+        self._last_receipt = {number: receipt}
+        if self._known is not None:
+            self._known = [*self._known, number]
         return folder
 
     def write_several(self, rows: DataFrame, numbers: Sequence[int]) -> None:
         """Store each row under the number in its column ``batch_no``, writing all batches in one pass."""
         schema, staging = rows.drop(BATCH_NO).schema, OwnedPath(self._root, "staging")
+        self._known = None
         try:
             rows.write.parquet(staging.uri, partitionBy=[BATCH_NO, *self._partition_by])
             for number in sorted(numbers):
@@ -113,12 +127,28 @@ class AppendTable:
         return self._root / f"{BATCH_NO}={number}"
 
     def _receipt(self, number: int) -> dict:
-        return json.loads((self._folder(number) / _RECEIPT).read_text())
+        return self._last_receipt.get(number) or json.loads((self._folder(number) / _RECEIPT).read_text())
+
+    def _first_number_of(self, batch: Batch) -> int:
+        """A query notes where it begins, so that the search for its first batch skips all that is older."""
+        if batch.batch_id > 0 or not self._known:
+            return 0
+        note = self._root / "_writers" / batch.query_id
+        if not note.exists():
+            began_the_table = self._receipt(self._known[0])["batch"] == asdict(batch)
+            with staged(note) as file:
+                file.write_text(str(self._known[0] if began_the_table else _after(self._known)))
+        return int(note.read_text())
 
     def _schema_of(self, number: int) -> StructType:
         return StructType.fromJson(self._receipt(number)["schema"])
 
 
-def _write_receipt(folder: StoragePath, schema: StructType, batch: Batch | None) -> None:
+def _write_receipt(folder: StoragePath, schema: StructType, batch: Batch | None) -> dict:
     receipt = {"batch": asdict(batch) if batch else None, "schema": schema.jsonValue()}
     (folder / _RECEIPT).write_text(json.dumps(receipt))
+    return receipt
+
+
+def _after(numbers: list[int]) -> int:
+    return numbers[-1] + 1 if numbers else 0

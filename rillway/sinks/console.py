@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
-DEFAULT_ROWS = 20
+PREVIEW_ROWS = 20
+
+_ONE_LINE = str.maketrans({"\n": "\\n", "\r": "\\r"})
+
 
+def show(rows: DataFrame, title: str, limit: int | None = None) -> None:
+    """Print all rows uncut under ``title``, fetching one partition at a time.
 
-def show(rows: DataFrame, title: str, limit: int = DEFAULT_ROWS) -> None:
-    """Print up to ``limit`` rows under ``title``. A limit of 0 prints and computes nothing."""
-    if limit > 0:
-        print(f"== {title} ==")
+    With a ``limit`` this is a preview of so many shortened rows; a limit of 0 prints and computes nothing.
+    """
+    if limit == 0:
+        return
+    print(f"== {title} ==")
+    if limit is not None:
         rows.show(limit)
+        return
+    _print_line(rows.columns)
+    for cells in rows.select(*[rows[place].cast("string") for place in range(len(rows.columns))]).toLocalIterator():
+        _print_line("NULL" if cell is None else cell for cell in cells)
+
+
+def _print_line(cells: Iterable[str]) -> None:
+    print(f"|{'|'.join(cells)}|".translate(_ONE_LINE))

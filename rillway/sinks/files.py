@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from datetime import UTC, datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rillway.storage import OwnedPath, StoragePath
-
 # Spark's own format would cut times to milliseconds.
 _LOSSLESS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 # Folder names that hold a time must not depend on the zone of the session that wrote them.
@@ -34,9 +30,10 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_partitioned(rows: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Write a new table with one folder per value of ``by``. Large partitions get several writers."""
-    rows.hint("rebalance", *by).write.options(**_UTC_FOLDERS).partitionBy(*by).parquet(path)
+def write_partitioned(rows: DataFrame, path: str, by: Sequence[str], balance: bool = True) -> None:
+    """Write a new table with one folder per value of ``by``. ``balance`` gives each few files of even size."""
+    shaped = rows.hint("rebalance", *by) if balance and by else rows
+    shaped.write.options(**_UTC_FOLDERS).parquet(path, partitionBy=list(by) or None)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -49,62 +46,3 @@ def write_routes(rows: DataFrame, path: str, route: Column, name: str) -> DataFr
     routed = rows.withColumn(name, route)
     routed.write.partitionBy(name).parquet(path)
     return read_partitioned(rows.sparkSession, path, routed.schema)
-
-
-def replace_table(rows: DataFrame, path: str) -> str:
-    """Make ``rows`` the whole table at ``path``, and drop what the session has cached of the old one.
-
-    The rows are written beside the table first, so they may be computed from it, and a failed write leaves
-    it as it was. An old table is set aside rather than deleted, at the path that is returned.
-    """
-    table = StoragePath(rows.sparkSession, path)
-    with _replacing(table) as (new, old):
-        rows.write.parquet(new.uri)
-        _swap(new, table, old)
-    return old.uri
-
-
-def overwrite_partitions(rows: DataFrame, path: str, by: Sequence[str]) -> str:
-    """Replace the partitions that occur in ``rows``, whole, and leave the files of all others alone.
-
-    Unlike Spark's dynamic overwrite this deletes nothing, so a bad backfill can be undone: the old partitions
-    are set aside, under the path that is returned.
-    """
-    if not by:
-        raise ValueError("overwriting partitions needs partition columns")
-    table = StoragePath(rows.sparkSession, path)
-    with _replacing(table) as (new, old):
-        write_partitioned(rows, new.uri, by)
-        for partition in _partitions(new, by):
-            _swap(new / partition, table / partition, old / partition)
-    return old.uri
-
-
-@contextmanager
-def _replacing(table: StoragePath) -> Iterator[tuple[StoragePath, StoragePath]]:
-    """Yield a place for new files and one for those they replace; afterwards, refresh the session's view."""
-    staging = OwnedPath(table.parent, "staging")
-    try:
-        yield staging / "new", table.parent / f"{table.name}.before-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-    finally:
-        staging.remove()
-    table.spark.catalog.refreshByPath(table.uri)
-
-
-def _swap(new: StoragePath, current: StoragePath, old: StoragePath) -> None:
-    if current.exists():
-        current.move_to(old)
-    try:
-        new.move_to(current)
-    except Exception:
-        if old.exists():
-            old.move_to(current)
-        raise
-
-
-def _partitions(table: StoragePath, by: Sequence[str]) -> list[str]:
-    """The paths of the innermost partition folders, relative to ``table``."""
-    names = [name for name in table.names() if name.startswith(f"{by[0]}=")]
-    if len(by) == 1:
-        return names
-    return [f"{name}/{inner}" for name in names for inner in _partitions(table / name, by[1:])]

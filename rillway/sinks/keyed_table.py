@@ -19,7 +19,7 @@ from rillway.operators.merge import require_unique_keys, upsert
 from rillway.operators.rows import stack
 from rillway.schemas import CHANGE_COLUMNS, DELETE, POSTIMAGE
 from rillway.sinks.append_table import BATCH_NO, AppendTable, Batch
-from rillway.storage import OwnedPath
+from rillway.storage import OwnedPath, StoragePath
 
 # What identifies a commit: a micro-batch, a version of the caller's choice, or None for the next version.
 # Committing again under the same micro-batch or version changes nothing.
@@ -31,6 +31,11 @@ def change_log(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, f"{path}/changes")
 
 
+def old_images_missing(spark: SparkSession, path: str) -> StoragePath:
+    """The file whose presence says that the feed of the keyed table at ``path`` lacks old images."""
+    return StoragePath(spark, path) / "_no_old_images"
+
+
 class KeyedTable:
     """The table at ``path``. Null is a key like any other. Methods that commit return the version."""
 
@@ -39,6 +44,7 @@ class KeyedTable:
         self._log = change_log(spark, path)
         self._snapshots = AppendTable(spark, f"{path}/snapshots")
         self._snapshot_every = snapshot_every
+        self._warning = old_images_missing(spark, path)
         self._own_snapshots: deque[OwnedPath] = deque()
 
     def exists(self) -> bool:
@@ -66,9 +72,9 @@ class KeyedTable:
             rows = upsert(rows, latest_changes(self._log.read(later), self.keys), self.keys)
         return rows.where(~is_delete())
 
-    def changes(self) -> DataFrame:
-        """The whole change feed."""
-        return self._log.read()
+    def changes(self, version: int | None = None) -> DataFrame:
+        """The whole change feed, or the changes of one ``version``."""
+        return self._log.read(None if version is None else [version])
 
     def create(self, rows: DataFrame, version: int = 0) -> bool:
         """Start the table with ``rows``, one per key, unless it exists. Returns whether it was created."""
@@ -121,8 +127,10 @@ class KeyedTable:
         """Store ``rows``, one per key, without reading the table; the cheapest way to keep a large one.
 
         A row whose column ``delete_flag`` is true removes its key; that column is not stored. The feed gets
-        no old images and does not tell inserts from updates.
+        no old images and does not tell inserts from updates, so consumers that need them refuse the table.
         """
+        if not self._warning.exists():
+            self._warning.write_text("")
         kind = F.lit(POSTIMAGE)
         if delete_flag:
             kind = F.when(F.col(delete_flag), DELETE).otherwise(kind)

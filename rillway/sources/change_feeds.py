@@ -3,34 +3,54 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rillway.sinks.keyed_table import change_log
-from rillway.sources.files import read_table, stream_table
+from rillway.sinks.keyed_table import change_log, old_images_missing
+from rillway.sources.files import ANY_AGE, read_table, stream_table
+
+# The commits of a keyed table are written one after the other, so a follower can forget the names of old files.
+_COMMIT_FILE_AGE = timedelta(days=1)
 
 
 @dataclass(frozen=True)
 class ChangeFeed:
-    """Change rows at ``path``. The files of a commit must appear together, and commits in version order."""
+    """Change rows at ``path``. The files of a commit must appear together, and commits in version order.
+
+    ``table`` is the path of the keyed table that they belong to, if any.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    table: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> ChangeFeed:
         """The feed of the keyed table at ``path`` or, if there is none, the change rows stored there."""
         log = change_log(spark, path)
         if log.numbers():
-            return cls(spark, log.glob, log.schema())
+            return cls(spark, log.glob, log.schema(), path)
         return cls(spark, path, read_table(spark, path).schema)
 
+    def current_version(self) -> int:
+        """The version of the newest commit, or -1 before the first."""
+        if self.table:
+            return change_log(self.spark, self.table).numbers()[-1]
+        return self.read().agg(F.coalesce(F.max("commit_version"), F.lit(-1))).first()[0]
+
+    def require_old_images(self) -> None:
+        if self.table and old_images_missing(self.spark, self.table).exists():
+            raise ValueError(f"the feed of {self.table} has no old images; write the table with merge, not put")
+
     def read(self) -> DataFrame:
         """The changes so far."""
         return read_table(self.spark, self.path, self.schema)
 
     def stream(self) -> DataFrame:
         """The changes as they come. A batch takes every new file, and so never part of a commit."""
-        return stream_table(self.spark, self.path, self.schema)
+        age = _COMMIT_FILE_AGE if self.table else ANY_AGE
+        return stream_table(self.spark, self.path, self.schema, max_file_age=age)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from datetime import timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from pyspark.sql.types import StructType
 from rillway.schemas import FILE_ORIGIN
 from rillway.storage import StoragePath
 
-_ANY_AGE = timedelta(days=36_500)
+ANY_AGE = timedelta(days=36_500)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -27,7 +30,7 @@ def stream_table(
     schema: StructType,
     files_per_batch: int | None = None,
     newest_first: bool = False,
-    max_file_age: timedelta = _ANY_AGE,
+    max_file_age: timedelta = ANY_AGE,
     bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream a Parquet file, folder or glob, reading each file once, in order of modification.
@@ -59,6 +62,12 @@ def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return _with_origin(read_table(spark, path, _and_origin(schema)), schema)
 
 
+def read_files(spark: SparkSession, uris: Iterable[str], schema: StructType) -> DataFrame:
+    """Like :func:`read_folder`, for some of the URIs that ``inputFiles`` lists."""
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
+    return _with_origin(spark.read.schema(_and_origin(schema)).parquet(*literal), schema)
+
+
 def stream_folder(
     spark: SparkSession,
     path: str,

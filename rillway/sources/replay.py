@@ -21,6 +21,9 @@ from rillway.storage import StoragePath, new_work_folder
 _FILES_PER_CORE = 12
 _MIN_FILE_ROWS = 10_000
 
+# Starts a job, or returns None to be asked again after the next step.
+StartJob = Callable[[], StreamingQuery | None]
+
 
 class Replay:
     """A copy of ``rows`` that becomes readable at ``path`` in ascending order of the number ``step``."""
@@ -47,12 +50,22 @@ class Replay:
             self._no_rows.write.parquet((self._released / f"step={step}").uri)
 
 
+def equal_steps(rows: DataFrame, place: Column, n_steps: int) -> Column:
+    """Cut ``rows`` into steps of about equal size along the number ``place``. A step is its least place."""
+    shares = [number / n_steps for number in range(1, n_steps)]
+    least, cuts = rows.agg(F.min(place), F.percentile_approx(place, shares)).first()
+    starts = F.array(*[F.lit(start).cast("bigint") for start in (least, *(cuts or []))])
+    return F.array_max(F.filter(starts, lambda start: start <= place))
+
+
 def steps_of(replays: Sequence[Replay]) -> list[int]:
     """The steps of all replays, in order. There is always one, so that jobs run even on empty input."""
     return sorted({step for replay in replays for step in replay.steps}) or [0]
 
 
-def play(replays: Sequence[Replay], *jobs: Callable[[], StreamingQuery], restart: bool = False) -> None:
+def play(
+    replays: Sequence[Replay], *jobs: StartJob, restart: bool = False, after_step: Callable[[], object] | None = None
+) -> None:
     """Release the replays step by step, let the jobs finish each step in the order given, then stop them.
 
     With ``restart`` the jobs are stopped after every step, and resume from their checkpoints.
@@ -60,20 +73,30 @@ def play(replays: Sequence[Replay], *jobs: Callable[[], StreamingQuery], restart
     steps = steps_of(replays)
     stretches = [[step] for step in steps] if restart else [steps]
     for stretch in stretches:
-        running: dict[int, StreamingQuery] = {}
+        running: list[StreamingQuery | None] = [None] * len(jobs)
         try:
             for step in stretch:
                 for replay in replays:
                     replay.release(step)
                 for number, start in enumerate(jobs):
-                    if number not in running:
-                        running[number] = start()
-                    running[number].processAllAvailable()
+                    running[number] = running[number] or start()
+                    if running[number]:
+                        running[number].processAllAvailable()
+                if after_step:
+                    after_step()
         finally:
-            for query in running.values():
+            for query in filter(None, running):
                 query.stop()
 
 
+def as_hourly_writers(messages: DataFrame) -> DataFrame:
+    """One task per topic partition and hour of the day, which by date write the files of an hourly stream."""
+    partitions = sorted(messages.agg(F.collect_set("msg_partition")).first()[0]) or [0]
+    place = F.array_position(F.lit(partitions), F.col("msg_partition")) - 1
+    hour = F.pmod(F.floor(F.unix_seconds("msg_ts") / 3600), 24)
+    return messages.repartitionById(24 * len(partitions), (24 * place + hour).cast("int"))
+
+
 def file_listing(rows: DataFrame) -> DataFrame:
     """Per ``file_id`` of a compacted folder: when it was last ``modified``, and its ``n_rows``."""
     return rows.groupBy("file_id").agg(F.max("file_mtime").alias("modified"), F.count("*").alias("n_rows"))
@@ -82,8 +105,8 @@ def file_listing(rows: DataFrame) -> DataFrame:
 def restore_files(rows: DataFrame) -> str:
     """Turn a compacted folder back into one file per ``file_id``, and return a glob that matches them.
 
-    A file has a single writer, so this is for small files. Spark orders files by their date alone; equal
-    dates are therefore moved a second apart, in order of ``file_id``.
+    Each file has a single writer, as it had at first. Spark orders files by their date alone; equal dates
+    are therefore moved a second apart, in order of ``file_id``.
     """
     folder = StoragePath(rows.sparkSession, new_work_folder(rows.sparkSession, "files"))
     by_file = rows.withColumn("file", F.col("file_id")).repartition("file")

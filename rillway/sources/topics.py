@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillway.functions.text import to_utf8
 from rillway.functions.times import epoch_micros, instant
 from rillway.schemas import MESSAGE
 from rillway.sources.files import read_table, stream_table
@@ -16,6 +17,8 @@ from rillway.storage import StoragePath, staged
 
 BROKER_SCHEME = "kafka://"
 
+_OUT_OF_ORDER = "rillway.batchesOutOfOrder"
+
 # The columns of Spark's Kafka source, by the names that they have here.
 _KAFKA_COLUMNS = {
     "msg_offset": "offset",
@@ -36,14 +39,17 @@ class Subscription:
     at or after that time. Either holds for the first start only; a restart resumes from its checkpoint.
 
     A batch takes all that is waiting, unless ``batch_size`` limits it to so many messages of a broker or
-    bytes of an archive. Limited batches need not follow the order of arrival across partitions or files,
-    which matters to the jobs in which a key's first or last message wins.
+    bytes of an archive. Limited batches do not follow the order of arrival across partitions or files, so
+    the jobs in which a key's first message wins for good refuse them.
+
+    With ``charsets``, each value is read in the first of them in which it is valid, and passed on as UTF-8.
     """
 
     topics: Sequence[str] = ()
     pattern: str | None = None
     since: datetime | None = None
     batch_size: int | None = None
+    charsets: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if self.topics and self.pattern:
@@ -75,8 +81,25 @@ def stream_topics(
     if source.startswith(BROKER_SCHEME):
         options = broker_options(source.removeprefix(BROKER_SCHEME), subscription)
         records = spark.readStream.format("kafka").options(**options).load()
-        return records.select(*[F.col(theirs).alias(ours) for ours, theirs in _KAFKA_COLUMNS.items()])
+        messages = records.select(*[F.col(theirs).alias(ours) for ours, theirs in _KAFKA_COLUMNS.items()])
+    else:
+        messages = _stream_archive(spark, source, subscription, checkpoint)
+    if subscription.charsets:
+        messages = messages.withColumn("msg_value", to_utf8(F.col("msg_value"), subscription.charsets))
+    if subscription.batch_size is not None:
+        messages = messages.withMetadata("msg_ts", {_OUT_OF_ORDER: True})
+    return messages
 
+
+def require_arrival_order(messages: DataFrame) -> None:
+    """Refuse a stream whose later batches may hold earlier messages."""
+    if messages.schema["msg_ts"].metadata.get(_OUT_OF_ORDER):
+        raise ValueError("this job needs its messages in order of arrival, which a batch size does not keep")
+
+
+def _stream_archive(
+    spark: SparkSession, source: str, subscription: Subscription, checkpoint: str | None
+) -> DataFrame:
     archived = stream_table(spark, source, MESSAGE, bytes_per_batch=subscription.batch_size)
     messages = archived.where(subscription.includes(F.col("topic")))
     if subscription.since is not None:

@@ -32,28 +32,21 @@ def first_arrivals(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return touched.where("_is_new").select(*keys, "_first.*").select(*rows.columns)
 
 
+def new_keys(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key without nulls once, in the batch that first brings it. Only keys are kept. Use update mode."""
+    stamped = stream.select(*keys, F.current_timestamp().alias("_batch_time")).dropna()
+    touched = stamped.groupBy(*keys).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return touched.where("_is_new").drop("_is_new")
+
+
 def drop_copies(
-    stream: DataFrame,
-    keys: Sequence[str],
-    time: str | None = None,
-    within: timedelta | None = None,
-    spread: int = 1,
+    stream: DataFrame, keys: Sequence[str], time: str | None = None, within: timedelta | None = None
 ) -> DataFrame:
-    """Keep any one row per key, in any output mode. For exact copies, where the choice does not matter.
+    """Keep any one row per key, in any output mode. For rare exact copies, which all go to one task.
 
     With ``time`` and ``within``, a key is forgotten some time after the stream has moved that far past it,
     so the state stays bounded and a much later copy passes again.
-
-    Spark shuffles all copies of a key to one task. With a ``spread`` they first go to that many, and only
-    the survivors meet, at the price of keeping each key in the state twice.
     """
-    rows = stream if within is None else stream.withWatermark(time, interval(within))
-
-    def unique(candidates: DataFrame, by: list[str]) -> DataFrame:
-        if within is None:
-            return candidates.dropDuplicates(by)
-        return candidates.dropDuplicatesWithinWatermark(by)
-
-    if spread > 1:
-        rows = unique(rows.withColumn("_lane", F.spark_partition_id() % spread), [*keys, "_lane"])
-    return unique(rows.drop("_lane"), list(keys))
+    if within is None:
+        return stream.dropDuplicates(list(keys))
+    return stream.withWatermark(time, interval(within)).dropDuplicatesWithinWatermark(list(keys))

@@ -7,6 +7,7 @@ import threading
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, nullcontext
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,13 +112,35 @@ def for_each_update(
     )
 
 
+def for_each_batch_of(
+    streams: Mapping[str, DataFrame],
+    handle: Callable[..., object],
+    name: str,
+    checkpoint: str,
+    trigger: str = BACK_TO_BACK,
+    settings: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """Run several streams as one query, and call ``handle(batch, **parts)`` with their shares of each batch.
+
+    An aggregate yields the groups that the batch touched. Beside the plain rows of the same source it thus
+    serves as a lookup in Spark's state, at a cost that follows the batch and not the history.
+    """
+    parts = [stream.select(F.struct(*stream.columns).alias(label)) for label, stream in streams.items()]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+    def on_batch(rows: DataFrame, batch: Batch) -> None:
+        handle(batch, **{label: rows.where(F.isnotnull(label)).select(f"{label}.*") for label in streams})
+
+    return for_each_batch(together, on_batch, name, checkpoint, trigger, mode="update", settings=settings)
+
+
 def deliver(
     stream: DataFrame,
     output: str | None,
     name: str,
     checkpoint: str,
     trigger: str = BACK_TO_BACK,
-    show_rows: int = 0,
+    show_rows: int | None = 0,
 ) -> StreamingQuery:
     """Append each batch of a stream without state to the table ``output``, if any, and show it."""
     table = AppendTable(stream.sparkSession, output) if output else None
@@ -138,6 +161,15 @@ def drain(query: StreamingQuery) -> None:
         query.stop()
 
 
+def stop_after(query: StreamingQuery, n_batches: int) -> None:
+    """Let a query that never runs out of input finish ``n_batches``, then stop it."""
+    try:
+        while len(query.recentProgress) < n_batches and not query.awaitTermination(0.1):
+            pass
+    finally:
+        query.stop()
+
+
 def query_id(spark: SparkSession, checkpoint: str) -> str:
     """The id that Spark gave the query of ``checkpoint``, and keeps over restarts."""
     return json.loads((StoragePath(spark, checkpoint) / "metadata").read_text())["id"]

@@ -2,89 +2,137 @@
 
 It serves where Spark's own state cannot: totals after a stateful step, rows that wait for a partner, and
 rows that expire. A batch always starts from the state before it, so delivering it again changes nothing.
+What this run wrote is removed once no replay can need it.
 """
 
 from __future__ import annotations
 
+import json
+from collections import deque
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillway.functions.times import EPOCH
+from rillway.functions.times import EPOCH, epoch_micros, instant
 from rillway.operators.rows import stack
 from rillway.sinks.append_table import AppendTable, Batch
-from rillway.storage import OwnedPath
+from rillway.storage import OwnedPath, StoragePath, staged
 
 
-def latest_time(rows: DataFrame | None, time: str) -> datetime | None:
+def earliest_time(rows: DataFrame, time: str) -> datetime | None:
+    """The least ``time`` in ``rows``, if there is one."""
+    return _from_micros(rows.agg(F.unix_micros(F.min(time))).first()[0])
+
+
+def latest_time(rows: DataFrame, time: str) -> datetime | None:
     """The greatest ``time`` in ``rows``, if there is one."""
-    value = None if rows is None else rows.agg(F.unix_micros(F.max(time))).first()[0]
+    return _from_micros(rows.agg(F.unix_micros(F.max(time))).first()[0])
+
+
+def _from_micros(value: int | None) -> datetime | None:
     return None if value is None else EPOCH + timedelta(microseconds=value)
 
 
-class _SavedBatches:
-    """One folder of rows per batch id. Those that this run wrote are removed once no replay can need them."""
+class CarriedValue:
+    """A small JSON value that every batch hands on to the next. It takes no Spark job to read or write."""
 
-    def __init__(self, spark: SparkSession, checkpoint: str, name: str):
-        self._table = AppendTable(spark, f"{checkpoint}/tables/{name}")
-        self._own_folders: dict[int, OwnedPath] = {}
+    def __init__(self, spark: SparkSession, checkpoint: str, name: str, initial: Any = None):
+        self._folder, self._initial = StoragePath(spark, f"{checkpoint}/values/{name}"), initial
+        self._own_files: deque[OwnedPath] = deque()
+
+    def received(self, batch: Batch) -> Any:
+        if batch.batch_id == 0:
+            return self._initial
+        return json.loads((self._folder / str(batch.batch_id - 1)).read_text())
+
+    def hand_on(self, value: Any, batch: Batch) -> None:
+        target = self._folder / str(batch.batch_id)
+        if not target.exists():
+            with staged(target) as file:
+                file.write_text(json.dumps(value))
+            self._own_files.append(file)
+        if len(self._own_files) > 2:
+            self._own_files.popleft().remove()
 
-    def _save(self, rows: DataFrame, batch: Batch, oldest_needed: int) -> DataFrame:
-        if not self._table.has(batch.batch_id):
-            self._own_folders[batch.batch_id] = self._table.write(rows, batch.batch_id, batch)
-        for batch_id in [batch_id for batch_id in self._own_folders if batch_id < oldest_needed]:
-            self._own_folders.pop(batch_id).remove()
-        return self._table.read([batch.batch_id])
 
+class CarriedClock:
+    """The greatest time that the batches so far have shown."""
 
-class CarriedRows(_SavedBatches):
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self._micros = CarriedValue(spark, checkpoint, "clock")
+
+    def advance(self, rows: DataFrame, time: str, batch: Batch) -> tuple[datetime | None, datetime | None]:
+        """Take in the ``time`` of a batch's ``rows``, and return the clock before and after it."""
+        before, seen = self._micros.received(batch), rows.agg(F.unix_micros(F.max(time))).first()[0]
+        after = max((value for value in (before, seen) if value is not None), default=None)
+        self._micros.hand_on(after, batch)
+        return _from_micros(before), _from_micros(after)
+
+
+class CarriedRows:
     """Rows that a batch hands on to the next, in place of those it was handed. A batch may leave them be."""
 
+    def __init__(self, spark: SparkSession, checkpoint: str, name: str):
+        self._table = AppendTable(spark, f"{checkpoint}/tables/{name}")
+        self._own_folders: deque[OwnedPath] = deque()
+
     def received(self, batch: Batch) -> DataFrame | None:
         """What the last batch before this one handed on, or ``None`` at the start."""
-        previous = self._previous(batch)
-        return None if previous is None else self._table.read([previous])
+        earlier = [number for number in self._table.numbers() if number < batch.batch_id]
+        return self._table.read(earlier[-1:]) if earlier else None
 
     def hand_on(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """Save ``rows`` for the next batch, and return them as saved."""
-        return self._save(rows, batch, oldest_needed=self._previous(batch) or 0)
+        if not self._table.has(batch.batch_id):
+            self._own_folders.append(self._table.write(rows, batch.batch_id, batch))
+        if len(self._own_folders) > 2:
+            self._own_folders.popleft().remove()
+        return self._table.read([batch.batch_id])
 
     def latest(self) -> DataFrame:
         """What the most recent batch handed on."""
         return self._table.read(self._table.numbers()[-1:] or None)
 
-    def _previous(self, batch: Batch) -> int | None:
-        return max((number for number in self._table.numbers() if number < batch.batch_id), default=None)
 
+class ExpiringRows:
+    """Rows that are needed until a rising cutoff passes their ``time``.
 
-class GrowingRows(_SavedBatches):
-    """Rows that every batch adds to, and that are never taken back.
-
-    A batch writes only its own rows, except that every so often one takes all earlier rows along. However
-    long the query runs, a read then opens no more than ``merge_every`` folders.
+    A batch writes its own rows as one folder, and a folder is given up whole when its last row has expired.
+    So that a short trigger does not pile up folders, a batch that finds ``max_folders`` takes along the rows
+    of the smaller half of them.
     """
 
-    def __init__(self, spark: SparkSession, checkpoint: str, name: str, merge_every: int = 30):
-        super().__init__(spark, checkpoint, name)
-        self._merge_every = merge_every
+    def __init__(self, spark: SparkSession, checkpoint: str, name: str, time: str, max_folders: int = 30):
+        self._table, self._time = AppendTable(spark, f"{checkpoint}/tables/{name}"), time
+        # For each folder in use: its number of rows, their greatest time, and its own number.
+        self._listing = CarriedValue(spark, checkpoint, name, initial=[])
+        self._max_folders = max_folders
+        self._own_folders: dict[int, OwnedPath] = {}
 
     def received(self, batch: Batch) -> DataFrame | None:
-        """What all batches before this one added, or ``None`` at the start."""
-        earlier = self._earlier(batch)
-        return self._table.read(earlier).drop("_is_new") if earlier else None
-
-    def add(self, rows: DataFrame, batch: Batch) -> DataFrame:
-        """Save this batch's ``rows``, and return them as saved."""
-        rows, earlier = rows.withColumn("_is_new", F.lit(True)), self._earlier(batch)
-        if len(earlier) == self._merge_every:
-            rows = stack(rows, self._table.read(earlier).withColumn("_is_new", F.lit(False)))
-        return self._save(rows, batch, oldest_needed=earlier.start).where("_is_new").drop("_is_new")
-
-    def _earlier(self, batch: Batch) -> range:
-        last_merge = max(batch.batch_id - 1, 0) // self._merge_every * self._merge_every
-        return range(last_merge, batch.batch_id)
+        """The rows that were live after the batch before this one, among others that were not; or ``None``."""
+        numbers = [number for _, _, number in self._listing.received(batch)]
+        return self._table.read(numbers) if numbers else None
+
+    def add(self, rows: DataFrame, cutoff: datetime, batch: Batch) -> None:
+        """Save those of ``rows`` that are at or after ``cutoff``. Every batch must call this."""
+        received, is_live = self._listing.received(batch), F.col(self._time) >= instant(cutoff)
+        folders = sorted(folder for folder in received if folder[1] >= epoch_micros(cutoff))
+        n_rows, latest = rows.where(is_live).agg(F.count("*"), F.unix_micros(F.max(self._time))).first()
+        if n_rows:
+            if len(folders) >= self._max_folders:
+                sizes, ends, numbers = zip(*folders[: len(folders) // 2 + 1])
+                rows, folders = stack(rows, self._table.read(numbers)), folders[len(numbers) :]
+                n_rows, latest = n_rows + sum(sizes), max(latest, *ends)
+            if not self._table.has(batch.batch_id):
+                self._own_folders[batch.batch_id] = self._table.write(rows.where(is_live), batch.batch_id, batch)
+            folders.append([n_rows, latest, batch.batch_id])
+        self._listing.hand_on(folders, batch)
+        for number in self._own_folders.keys() - {number for _, _, number in [*received, *folders]}:
+            self._own_folders.pop(number).remove()
 
 
 class RunningTotals:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillway.functions.times import EPOCH, SECOND, instant, micros, period_start, shift
+from rillway.storage import StoragePath
 
 # Settings for a query in which a row is late by the watermark of all earlier batches. By default Spark goes
 # by the watermark of one batch before that, so the result depends on whether an idle batch ran in between.
@@ -22,6 +24,12 @@ def interval(duration: timedelta) -> str:
     return f"{micros(duration)} microseconds"
 
 
+def watermark_of(spark: SparkSession, checkpoint: str, batch_id: int) -> Column:
+    """The time at or before which Spark drops the rows of a batch under :data:`PROMPT_WATERMARK`."""
+    logged = (StoragePath(spark, checkpoint) / "offsets" / str(batch_id)).read_text()
+    return F.timestamp_millis(F.lit(json.loads(logged.splitlines()[1])["batchWatermarkMs"]))
+
+
 def drop_late(stream: DataFrame, time: str, delay: timedelta, identity: Sequence[str]) -> DataFrame:
     """Drop rows whose ``time`` is ``delay`` or more behind the greatest of earlier batches.
 

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rillway.operators import ordered
-from rillway.plans import users
 from rillway.session import build_session, session_settings
 from tests.odd_recording import write_odd_recording
 
@@ -41,6 +40,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the recordings sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -51,9 +52,8 @@ def odd_recording(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make a few rows take the paths meant for many: no broadcasts, tiny chunks and no short cuts."""
+    """Make a few rows take the paths meant for many: no broadcasts, and tiny chunks."""
     monkeypatch.setattr(ordered, "MIN_CHUNK_ROWS", 3)
-    monkeypatch.setattr(users, "MAX_RESTORED_FILE_ROWS", 2)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 

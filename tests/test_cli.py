@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from rillway import cli
 from rillway.plans import registrations_sql, sales_sql
 from rillway.sinks.append_table import AppendTable
-from tests.support import assert_matches_sql
+from tests.support import Topic, assert_matches_sql, at
 
 
 def run(command: str) -> None:
@@ -62,3 +62,12 @@ def test_exploring_shows_the_profile_and_refuses_an_existing_export(spark, odd_r
 def test_a_plan_can_be_stored(spark, odd_recording, places):
     run(f"plan sales.top_buyers --data {odd_recording} --output {places.output}")
     assert_matches_sql(spark.read.parquet(places.output), odd_recording, sales_sql.TOP_BUYERS)
+
+
+def test_payloads_can_be_read_in_several_charsets(spark, tmp_path, places, capsys):
+    topic = Topic(spark, tmp_path / "topic")
+    text = '{"id":%d,"registration_dttm":"2024-01-24 00:00:00","country":"Perú"}'
+    topic.send(at("24 00:00"), (text % 1).encode(), (text % 2).encode("latin-1"))
+    options = f"--checkpoint {places.checkpoint} --clock 2024-01-24 --trigger available-now"
+    run(f"count-recent --source {topic.path} --charset utf-8 iso-8859-1 {options}")
+    assert "|Perú|2|" in capsys.readouterr().out

@@ -10,17 +10,21 @@ import pytest
 
 from rillway.jobs import change_feeds, enrichment, ingest, registration_streams, sales_totals, trailing_counts
 from rillway.jobs import registration_counts as counts
-from rillway.jobs.sales_and_signups import parked_sales, retry_unknown_users
+from rillway.jobs.compaction import compact_archive
+from rillway.jobs.sales_and_signups import match_early_sales, parked_sales, retry_unknown_users, waiting_sales
 from rillway.jobs.user_folder import load_user_files
-from rillway.jobs.user_table import merge_corrections
-from rillway.plans.recording import table
-from rillway.schemas import USER
-from rillway.sinks.append_table import AppendTable
+from rillway.jobs.user_table import merge_corrections, upsert_registrations, user_table
+from rillway.plans.recording import table, table_path
+from rillway.plans.recording_sql import SALES, with_tables
+from rillway.plans.topics import compacted_archive
+from rillway.schemas import COUNT, DAILY_COUNTS, MESSAGE, USER, WINDOW_COUNTS
+from rillway.sinks.append_table import AppendTable, Batch
 from rillway.sinks.keyed_table import KeyedTable
 from rillway.sources.change_feeds import ChangeFeed
-from rillway.streaming.runner import AVAILABLE_NOW, BACK_TO_BACK, drain
-from rillway.streaming.state import CarriedRows
-from tests.support import Topic, at, bag, forget_last_commit, frame, registration, sale, write_parquet
+from rillway.sources.topics import Subscription, stream_topics
+from rillway.streaming.runner import BACK_TO_BACK, drain
+from rillway.streaming.state import CarriedRows, ExpiringRows
+from tests.support import Topic, at, bag, forget_last_commit, frame, registration, run_sql, sale, write_parquet
 
 
 @pytest.fixture
@@ -58,10 +62,30 @@ def test_a_stored_daily_total_never_falls_even_under_a_new_checkpoint(spark, tmp
         topic = Topic(spark, tmp_path / name)
         topic.send(at("24 00:00"), *[registration(user_id, at("24 00:00")) for user_id in ids])
         drain(counts.count_daily(topic.stream(), places.table, f"{places.checkpoint}/{name}"))
-    days = counts.window_table(spark, places.table).read()
+    days = counts.daily_table(spark, places.table).read(WINDOW_COUNTS)
     assert days.collect() == [(at("24 00:00"), at("25 00:00"), "A", 2)]
 
 
+def test_daily_counts_take_over_plain_parquet_and_leave_untouched_days_alone(spark, topic, tmp_path, places):
+    inherited = [{"window_start": at(f"{day} 00:00"), "country": "A", COUNT: 50 + day} for day in (23, 24)]
+    write_parquet(tmp_path / "table" / "old.parquet", DAILY_COUNTS, inherited)
+    query = counts.count_daily(topic.stream(), places.table, places.checkpoint)
+    untouched = sorted(tmp_path.glob("table/window_start=2024-01-23*/*"))
+    for number in 1, 2:
+        topic.send(at("24 01:00"), registration(number, at("24 01:00")), registration(-number, at("24 01:00"), "B"))
+        query.processAllAvailable()
+        assert bag(spark.read.parquet(places.table)["country", COUNT]) == bag([("A", 73), ("A", 74), ("B", number)])
+    query.stop()
+    assert untouched and sorted(tmp_path.glob("table/window_start=2024-01-23*/*")) == untouched
+
+
+def test_jobs_in_which_the_first_message_wins_refuse_batches_out_of_order(spark, topic, places):
+    messages = stream_topics(spark, topic.path, Subscription(batch_size=1))
+    for job in counts.maintain_country_table, counts.count_daily, registration_streams.publish_first_registrations:
+        with pytest.raises(ValueError, match="order of arrival"):
+            job(messages, places.table, places.checkpoint)
+
+
 def test_an_expired_registration_is_forgotten_and_a_later_one_takes_over(spark, topic, places):
     topic.send(at("24 11:00"), registration(1, at("23 13:00"), "A"), registration(1, at("24 11:00"), "B"))
     for arrival in "24 13:00", "26 00:00", None:
@@ -71,7 +95,8 @@ def test_an_expired_registration_is_forgotten_and_a_later_one_takes_over(spark,
     assert bag(counts.country_table(spark, places.table).changes().drop("commit_ts")) == bag(
         [(0, "insert", "A", 1), (1, "delete", "A", 1), (1, "insert", "B", 1), (2, "delete", "B", 1)]
     )
-    assert CarriedRows(spark, places.checkpoint, "live_registrations").latest().isEmpty()
+    live = ExpiringRows(spark, places.checkpoint, "live_registrations", "registration_ts")
+    assert live.received(Batch("next", 3)) is None
 
 
 def test_the_trailing_clock_never_runs_back(spark, topic, places, stored):
@@ -81,18 +106,32 @@ def test_the_trailing_clock_never_runs_back(spark, topic, places, stored):
     assert stored(places.output, "as_of", "count_by_country") == bag((at("25 00:00"), n) for n in (1, 2))
 
 
-def test_wall_clock_counts_fall_while_the_topic_is_idle(spark, topic, places):
-    sent, period = datetime.now(UTC).replace(tzinfo=None, microsecond=0), timedelta(seconds=1)
-    topic.send(sent, registration(1, sent - period), registration(2, sent + timedelta(hours=1)))
-    job = topic.stream(), places.output, places.checkpoint, period
-    trailing_counts.count_by_wall_clock(*job, trigger=AVAILABLE_NOW, clock=sent).awaitTermination()
-
-    query = trailing_counts.count_by_wall_clock(*job, trigger="1 second")
-    while query.isActive and len(query.recentProgress) < 2:
-        time.sleep(0.1)
-    query.stop()
-    published = AppendTable(spark, places.output).read().orderBy("as_of").collect()
-    assert [row.count_by_country for row in published[:3]] == [2, 1, 1]
+def test_one_running_query_lets_the_counts_fall_to_nothing_while_the_topic_is_idle(
+    spark, topic, places, monkeypatch
+):
+    written, write = [], AppendTable.write
+    monkeypatch.setattr(AppendTable, "write", lambda table, *rest: written.append(table.glob) or write(table, *rest))
+    countries, period = counts.country_table(spark, places.table), timedelta(seconds=1)
+    query = trailing_counts.count_by_wall_clock(topic.stream(), places.table, places.checkpoint, period, "1 second")
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 300
+        while not condition():
+            assert not query.awaitTermination(0.5) and time.monotonic() < deadline
+
+    try:
+        wait_until(lambda: len(query.recentProgress) >= 2)
+        # The registrations expire several batches apart, however slow the machine is.
+        pause = timedelta(seconds=4, milliseconds=4 * query.lastProgress.durationMs["triggerExecution"])
+        now = datetime.now(UTC).replace(tzinfo=None)
+        topic.send(now, registration(1, now + pause), registration(2, now + 2 * pause))
+        wait_until(lambda: not countries.changes().where("change_type = 'delete'").isEmpty())
+    finally:
+        query.stop()
+    assert bag(countries.changes().select("change_type", "count_by_country")) == bag(
+        [("insert", 2), ("update_preimage", 2), ("update_postimage", 1), ("delete", 1)]
+    )
+    assert countries.read().isEmpty() and sum("live_registrations" in path for path in written) == 1
 
 
 def test_ids_are_forgotten_once_their_period_has_passed(spark, topic, places):
@@ -207,7 +246,7 @@ def test_a_follower_gets_the_starting_rows_once(spark, places, stored):
     for rows in [(1, "b")], [(1, "b"), (3, "a")]:
         source.replace(frame(spark, "id int, v string", rows))
         feed = ChangeFeed.open(spark, places.table)
-        drain(change_feeds.join_feed(feed, ["id"], 1, places.output, places.checkpoint))
+        drain(change_feeds.join_feed(feed, ["id"], places.checkpoint, places.output))
         forget_last_commit(places.checkpoint)
     received = stored(places.output, "commit_version", "change_type", "id", "v")
     assert received == bag([(1, "insert", 1, "b"), (2, "insert", 3, "a")])
@@ -218,3 +257,81 @@ def test_merging_corrections_again_changes_no_field_and_null_ids_are_set_aside(s
     first = bag(merge_corrections(*inputs, places.table, places.set_aside).drop("merge_action"))
     assert bag(AppendTable(spark, places.set_aside).read()) == bag(inputs[1].where("id IS NULL"))
     assert bag(merge_corrections(*inputs, places.table, places.set_aside).drop("merge_action")) == first
+
+
+def test_a_sale_stops_waiting_when_its_buyer_registers(spark, topic, tmp_path, places, stored):
+    users = Topic(spark, tmp_path / "users")
+    query = match_early_sales(topic.stream(), users.stream(), places.output, places.checkpoint)
+    topic.send(at("24 00:00"), sale(1, at("24 00:00")), sale(1, at("29 00:00")), sale(2, at("24 00:00")))
+    query.processAllAvailable()
+    users.send(at("24 01:00"), registration(1, at("24 00:00")))
+    drain(query)
+    assert stored(places.output, "user_id", "sale_ts") == bag([(1, at("24 00:00"))])
+    assert [row.user_id for row in waiting_sales(spark, places.checkpoint).read().collect()] == [2]
+
+
+@pytest.mark.parametrize("job", ["first registrations", "revenue"])
+def test_a_small_batch_costs_as_much_after_a_long_history_as_after_a_short_one(spark, odd_recording, tmp_path, job):
+    def bytes_moved():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        newest = [stages.apply(place) for place in range(min(stages.size(), 60))]
+        return {stage.stageId(): stage.inputBytes() + stage.shuffleWriteBytes() for stage in newest}
+
+    def cost_after(history):
+        topic, folder = Topic(spark, tmp_path / f"topic{history}"), tmp_path / str(history)
+        paths = str(folder / "output"), str(folder / "checkpoint")
+        if job == "revenue":
+            users = table(spark, odd_recording, "user_files")
+            event, query = sale, sales_totals.keep_revenue_by_country(topic.stream(), users, *paths)
+        else:
+            event, query = registration, registration_streams.publish_first_registrations(topic.stream(), *paths)
+        topic.send(at("24 00:00"), *[event(n, at("24 00:00")) for n in range(history)])
+        query.processAllAvailable()
+        last_stage = max(bytes_moved())
+        topic.send(at("24 00:01"), *[event(-n, at("24 00:00")) for n in range(10)])
+        drain(query)
+        return sum(moved for stage, moved in bytes_moved().items() if stage > last_stage)
+
+    assert 0 < cost_after(50_000) <= 1.5 * cost_after(50)
+
+
+def test_counts_from_the_feed_of_the_user_table_equal_the_table(spark, odd_recording, places):
+    messages = stream_topics(spark, table_path(odd_recording, "user_topic"))
+    drain(upsert_registrations(messages, table(spark, odd_recording, "user_files"), places.users, places.writer))
+    drain(change_feeds.count_users_from_changes(ChangeFeed.open(spark, places.users), places.table, places.reader))
+    expected = user_table(spark, places.users).read().groupBy("country").count()
+    assert bag(counts.country_table(spark, places.table).read()["country", COUNT]) == bag(expected)
+    with pytest.raises(ValueError, match="no old images"):
+        change_feeds.count_users_from_changes(ChangeFeed.open(spark, places.table), places.other, places.third)
+
+
+def test_a_follower_shows_every_change(spark, places, capsys):
+    KeyedTable(spark, places.table, ["id"]).create(spark.range(1500))
+    drain(change_feeds.follow_changes(ChangeFeed.open(spark, places.table), places.checkpoint))
+    assert capsys.readouterr().out.count("|insert|") == 1500
+
+
+def test_compaction_keeps_every_message_spares_the_open_date_and_runs_once(spark, tmp_path, places):
+    for offset in range(18):
+        path = tmp_path / "archive" / f"msg_date=2024-01-2{offset % 3}" / f"{offset}.parquet"
+        write_parquet(path, MESSAGE, [{"msg_offset": offset, "msg_partition": 0, "msg_value": b"\xff"}])
+    messages, open_files = bag(spark.read.parquet(places.archive)), sorted(path.parent.iterdir())
+    file_bytes = 4 * path.stat().st_size
+    assert [day.day for day in compact_archive(spark, places.archive, file_bytes)] == [20, 21]
+    assert len(spark.read.parquet(places.archive).inputFiles()) == 2 + 2 + 6
+    assert bag(spark.read.parquet(places.archive)) == messages and sorted(path.parent.iterdir()) == open_files
+    assert compact_archive(spark, places.archive, file_bytes) == []
+
+
+def test_the_recorded_sales_are_compacted_into_one_file_per_closed_date(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    *closed, last = sorted(compacted_archive(spark, data_dir).collect())
+    assert all(row.files_before > row.files_after == 1 for row in closed) and last.files_after == last.files_before
+    expected = f"""{with_tables(SALES)}
+        SELECT msg_ts::DATE, count(*), sum(octet_length(msg_key)), sum(octet_length(msg_value)),
+            count(DISTINCT (hour(msg_ts), msg_partition))
+        FROM sales GROUP BY ALL"""
+    assert bag(row[:-1] for row in [*closed, last]) == bag(run_sql(data_dir, expected).fetchall())

@@ -27,7 +27,8 @@ def test_spreading_hot_keys_changes_no_row(spark, repeated_keys):
         for value in [value for value, other in rows if key is not None and other == key] or [None]
     ]
     sides = frame(spark, "n int, k bigint", facts), frame(spark, "v int, k bigint", rows)
-    assert bag(enrich(*sides, ["k"], "found", repeated_keys)) == bag(expected)
+    hot_dimension = HotKeys.of(sides[1].dropna(subset="k"), ["k"]) if repeated_keys else None
+    assert bag(enrich(*sides, ["k"], "found", hot_dimension)) == bag(expected)
 
 
 def test_a_key_with_a_third_of_the_rows_is_cut_into_small_pieces(spark):

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import inspect
 import shutil
+from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from rillway.functions.times import DAY
@@ -46,7 +48,6 @@ def test_on_odd_rows_with_a_crash_after_every_batch(spark, odd_recording, name):
 @pytest.mark.parametrize(
     "name",
     [
-        "users.replayed_files",
         "registrations.once_a_day_registrations",
         "registrations.recent_counts",
         "sales.parked_sale_outcomes",
@@ -58,10 +59,35 @@ def test_on_odd_rows_where_the_defaults_take_another_path(spark, odd_recording,
     assert_matches_sql(PLANS[name](spark, odd_recording), odd_recording, statement_of(name))
 
 
-@pytest.mark.parametrize("name", ["sales.visits", "sales.country_revenue", "sales.ingested_sales"])
-def test_bounded_batches_may_come_in_any_order(spark, odd_recording, tmp_path, name):
-    shutil.copy(f"{odd_recording}/user_files.parquet", tmp_path)
-    messages = spark.read.parquet(f"{odd_recording}/sale_topic.parquet")
-    messages.repartition(3).write.parquet(str(tmp_path / "sale_topic.parquet"))
-    result = PLANS[name](spark, str(tmp_path), pace=Pace(bytes_per_partition=1))
+@pytest.fixture(scope="module")
+def scattered_recording(odd_recording, tmp_path_factory):
+    """The odd recording, with each topic dealt over three files that all span the whole time."""
+    folder = tmp_path_factory.mktemp("scattered")
+    shutil.copy(f"{odd_recording}/user_files.parquet", folder)
+    for name in "user_topic", "sale_topic", "text_topics":
+        messages = pq.read_table(f"{odd_recording}/{name}.parquet").sort_by([("msg_offset", "descending")])
+        (folder / f"{name}.parquet").mkdir()
+        for number in range(3):
+            pq.write_table(messages[number::3], folder / f"{name}.parquet" / f"{number}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "sales.visits",
+        "sales.country_revenue",
+        "sales.ingested_sales",
+        "sales.parked_sale_outcomes",
+        "topics.latest_values",
+        "users.upserted_users",
+        "registrations.first_registrations",
+        "registrations.country_table",
+        "registrations.recent_counts",
+        "registrations.sliding_counts",
+    ],
+)
+def test_bounded_batches_change_no_result(spark, odd_recording, scattered_recording, name):
+    default = inspect.signature(PLANS[name]).parameters["pace"].default
+    result = PLANS[name](spark, scattered_recording, pace=replace(default, bytes_per_partition=1))
     assert_matches_sql(result, odd_recording, statement_of(name))

@@ -16,18 +16,21 @@ from rillway.jobs.query_health import health_table, watch_progress
 from rillway.jobs.topics import archive_topics, tail_topic
 from rillway.jobs.user_folder import replay_user_files
 from rillway.plans import progress
+from rillway.plans import topics as topic_plans
 from rillway.plans.recording_sql import REGISTRATIONS, with_tables
 from rillway.reports.progress import summary
+from rillway.schemas import PROGRESS_EVENT
 from rillway.session import session_settings
 from rillway.sinks.append_table import AppendTable, Batch
+from rillway.sources.files import stream_table
 from rillway.sources.topics import Subscription, broker_options, read_archive, stream_topics
 from rillway.storage import new_work_folder
 from rillway.streaming import monitoring
 from rillway.streaming.dedup import drop_copies, first_arrivals
 from rillway.streaming.drills import CrashDrill
 from rillway.streaming.runner import AVAILABLE_NOW, drain, for_each_batch
-from rillway.streaming.state import CarriedRows, GrowingRows
-from tests.support import Topic, at, bag, forget_last_commit, run_sql, write_parquet
+from rillway.streaming.state import CarriedRows, ExpiringRows
+from tests.support import Topic, at, bag, forget_last_commit, frame, run_sql, write_parquet
 
 
 @pytest.fixture
@@ -169,13 +172,53 @@ def test_carried_rows_keep_two_generations(spark, places):
     assert carried.received(Batch("query", 3)).count() == 2
 
 
-def test_growing_rows_keep_everything_in_few_folders(spark, places):
-    growing = GrowingRows(spark, places.checkpoint, "rows", merge_every=2)
-    for number in 0, 1, 2, 2, 3, 4, 4, 5:
-        batch = Batch("query", number)
-        assert growing.add(spark.range(number, number + 1, 1, 1), batch).collect() == [(number,)]
-        assert bag(growing.received(batch) if number else []) == bag(zip(range(number)))
-    assert AppendTable(spark, f"{places.checkpoint}/tables/rows").numbers() == [4, 5]
+def test_expiring_rows_stay_in_few_folders_until_their_time(spark, places):
+    expiring = ExpiringRows(spark, places.checkpoint, "rows", "time", max_folders=2)
+    for number in 0, 1, 2, 2, 3, 4, 5, 6:
+        times = [(at(f"24 0{number + 2}:00"),)] if number < 3 else []
+        expiring.add(frame(spark, "time timestamp", times), at(f"24 0{number}:00"), Batch("query", number))
+        if number == 2:
+            assert bag(expiring.received(Batch("query", 3))) == bag((at(f"24 0{n}:00"),) for n in (2, 3, 4))
+    assert AppendTable(spark, f"{places.checkpoint}/tables/rows").numbers() == []
+
+
+def test_every_tailed_message_is_shown_uncut(topic, places, capsys):
+    values = [f"value {number}" for number in range(2100)] + ["long " * 1000]
+    topic.send(at("24 00:00"), *map(str.encode, values))
+    drain(tail_topic(topic.stream(), places.checkpoint))
+    assert [line.split("|")[-2] for line in capsys.readouterr().out.splitlines()[2:]] == values
+
+
+def test_the_live_consumer_subscribes_by_name_and_resumes(spark, topic, monkeypatch):
+    subscribed, track_positions = [], topic_plans.jobs.track_positions
+
+    def start_after_a_message(*arguments):
+        topic.send(at("24 00:00"), b"a")
+        return track_positions(*arguments)
+
+    monkeypatch.setattr(topic_plans, "stream_topics", lambda _, *given: subscribed.extend(given) or topic.stream())
+    monkeypatch.setattr(topic_plans.jobs, "track_positions", start_after_a_message)
+    with session_settings(spark, {topic_plans.BROKERS_SETTING: "broker:9092"}):
+        position = topic_plans.consumer_positions(spark, "unused").first()
+    assert (position.n_messages, position.next_offset) == (2, 3)
+    assert subscribed[0] == "kafka://broker:9092" and "sales_topic" in subscribed[1].topics
+
+
+def test_progress_events_behind_the_watermark_go_to_a_side_table(spark, tmp_path, places):
+    for number, times in enumerate([["28 00:00"], ["24 00:00", "27 00:00", "27 00:00:01"]]):
+        events = [{"query_id": time, "run_id": "run", "batch_id": 0, "trigger_ts": at(time)} for time in times]
+        write_parquet(tmp_path / "log" / str(number), PROGRESS_EVENT, events)
+        log = stream_table(spark, places.log, PROGRESS_EVENT)
+        drain(watch_progress(log, places.health, places.late, places.checkpoint))
+    assert bag(health_table(spark, places.health).read()[["query_id"]]) == bag(zip(["28 00:00", "27 00:00:01"]))
+    assert bag(AppendTable(spark, places.late).read()[["query_id"]]) == bag(zip(["24 00:00", "27 00:00"]))
+
+
+def test_waiting_in_vain_for_progress_events_is_an_error(spark, places):
+    exporter = monitoring.ProgressExporter(spark, places.log)
+    exporter.onQueryStarted(SimpleNamespace(runId="never ends"))
+    with pytest.raises(TimeoutError):
+        exporter.flush(timeout_seconds=0.01)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -206,7 +249,8 @@ def test_the_exported_log_is_tagged_and_feeds_the_reports_and_the_watcher(spark,
     log = monitoring.read_progress_log(spark, places.log)
     assert log.select("log_type").distinct().collect() == [("nightly",)]
     assert summary(log).first().input_rows == 2
-    drain(watch_progress(monitoring.stream_progress_log(spark, places.log), places.health, places.watcher))
+    events = monitoring.stream_progress_log(spark, places.log)
+    drain(watch_progress(events, places.health, places.late, places.watcher))
     assert health_table(spark, places.health).read().first().input_rows == 2
 
 

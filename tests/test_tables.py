@@ -14,15 +14,9 @@ from pyspark.sql import functions as F
 from rillway.operators.changes import table_at
 from rillway.operators.merge import RepeatedKeyError
 from rillway.sinks.append_table import AppendTable, Batch
-from rillway.sinks.files import (
-    export_json,
-    overwrite_partitions,
-    read_json_export,
-    read_partitioned,
-    replace_table,
-    write_partitioned,
-)
+from rillway.sinks.files import export_json, read_json_export, read_partitioned, write_partitioned
 from rillway.sinks.keyed_table import KeyedTable
+from rillway.sinks.plain_table import PlainTable
 from rillway.storage import StoragePath, cached
 from tests.support import bag, frame
 
@@ -36,6 +30,14 @@ def failing(rows):
     return rows.where(F.raise_error("disk full").isNull())
 
 
+def replace_table(rows, path):
+    return PlainTable(rows.sparkSession, path).replace(rows)
+
+
+def overwrite_partitions(rows, path, by):
+    return PlainTable(rows.sparkSession, path, by).overwrite_partitions(rows)
+
+
 def changes_of(table, version):
     return bag(table.changes().where(F.col("commit_version") == version).select("change_type", "k", "v"))
 
@@ -158,7 +160,7 @@ def test_a_json_export_reads_back_exactly(spark, tmp_path):
 
 def test_a_replaced_table_may_feed_its_replacement_and_is_not_served_from_cache(spark, pairs, tmp_path):
     path = str(tmp_path / "table")
-    assert not Path(replace_table(pairs(("a", 1.0)), path).removeprefix("file:")).exists()
+    assert replace_table(pairs(("a", 1.0)), path) is None
     with cached(spark.read.parquet(path)) as old:
         set_aside = replace_table(old.withColumn("v", F.col("v") + 1), path)
         assert spark.read.parquet(path).collect() == [("a", 2.0)]
@@ -194,6 +196,52 @@ def test_nested_partitions_are_overwritten_at_the_innermost_level(spark, tmp_pat
     assert bag(stored) == bag([(1, 1, "new"), (1, 2, "old"), (2, 1, "new")])
 
 
+@pytest.mark.parametrize("process_dies", [False, True])
+@pytest.mark.parametrize("by", [[], ["k"]])
+def test_an_interruption_between_the_renames_loses_no_row(spark, pairs, tmp_path, monkeypatch, by, process_dies):
+    path, old, move_to = str(tmp_path / "table"), pairs(("a", 1.0), ("b", 1.0)), StoragePath.move_to
+    write_partitioned(old, path, by)
+    interrupted = []
+
+    def move_until_interrupted(source, target):
+        if "_staging" in source.uri and target.uri.startswith(path) or interrupted and process_dies:
+            interrupted.append(target.exists())
+            raise KeyboardInterrupt
+        move_to(source, target)
+
+    table = PlainTable(spark, path, by)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(StoragePath, "move_to", move_until_interrupted)
+        (table.overwrite_partitions if by else table.replace)(pairs(("a", 2.0)))
+    assert interrupted[0] is False
+    if process_dies:
+        PlainTable(spark, path, by)
+    assert bag(read_partitioned(spark, path, old.schema)) == bag(old)
+    assert not (tmp_path / "table.unfinished").exists()
+
+
+def test_a_writer_sets_aside_only_what_it_did_not_write(spark, pairs, tmp_path):
+    write_partitioned(pairs(("a", 0.0)), str(tmp_path / "table"), ["k"])
+    table = PlainTable(spark, str(tmp_path / "table"), ["k"])
+    assert [bool(table.overwrite_partitions(pairs(("a", value)))) for value in (1.0, 2.0)] == [True, False]
+    assert len(list(tmp_path.iterdir())) == 2
+
+
+def test_a_job_lists_a_long_log_only_at_its_start(spark, pairs, tmp_path, monkeypatch):
+    KeyedTable(spark, str(tmp_path), ["k"]).create(pairs(("a", 0.0)))
+    KeyedTable(spark, str(tmp_path), ["k"], snapshot_every=1).merge(pairs(("a", 0.5)), 10_000)
+    # Empty folders stand for the commits in between; reading any of them would fail.
+    for version in range(1, 10_000):
+        (tmp_path / "changes" / f"batch_no={version}").mkdir()
+
+    listed, numbered = [], StoragePath.numbered
+    monkeypatch.setattr(StoragePath, "numbered", lambda path, name: listed.append(path.name) or numbered(path, name))
+    table = KeyedTable(spark, str(tmp_path), ["k"])
+    versions = [table.merge(pairs(("a", 1.0 + n)), Batch("new", n), check_keys=False) for n in (0, 0, 1)]
+    assert versions == [10_001, 10_001, 10_002] and table.read().collect() == [("a", 2.0)]
+    assert listed.count("changes") == 1
+
+
 def test_a_move_never_replaces_its_target(spark, tmp_path):
     source, target = StoragePath(spark, tmp_path) / "source", StoragePath(spark, tmp_path) / "target"
     source.make_folder()
