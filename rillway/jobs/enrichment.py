@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillway import events
 from rillway.operators.dedup import last_by
-from rillway.operators.joins import enrich, hot_dimension_keys, matching
+from rillway.operators.joins import enrich, matching
 from rillway.operators.rows import stack
 from rillway.operators.sketches import bloom_filter, surely_absent
 from rillway.schemas import FILE_ORDER, POSITION, USER, USER_FIELDS
@@ -19,6 +19,7 @@ from rillway.sinks.console import PREVIEW_ROWS, show
 from rillway.sinks.keyed_table import KeyedTable
 from rillway.sources.files import read_files, read_folder, read_table
 from rillway.storage import OwnedPath, StoragePath, cached
+from rillway.streaming.dimension import FixedDimension
 from rillway.streaming.runner import BACK_TO_BACK, for_each_batch
 
 
@@ -43,20 +44,17 @@ def enrich_sales(
         F.col("id").alias("user_id"), "file_id", "file_row", *USER_FIELDS
     )
     enriched_table, unknown_table = AppendTable(spark, output), AppendTable(spark, unknown)
-    hot_users = hot_dimension_keys(users, ["user_id"])
+    buyers = FixedDimension(users, "user_id", f"{checkpoint}/users")
 
     def handle(sales: DataFrame, batch: Batch) -> None:
-        joined = enrich(sales, users, ["user_id"], found="user_found", hot_dimension=hot_users)
-        enriched = enriched_table.append(joined, batch)
+        enriched = enriched_table.append(buyers.enrich(sales, found="user_found"), batch)
         orphans = enriched.where(~F.col("user_found")).select(*POSITION, *sale_fields)
         orphans = unknown_table.append(orphans.hint("rebalance"), batch)
         show(enriched, f"enriched sales, batch {batch.batch_id}", show_rows)
         show(orphans, f"sales of unknown users, batch {batch.batch_id}", show_unknown)
 
     stream = events.sales(messages, sale_fields, keep=POSITION).drop("readable")
-    # Only a join that is too large to broadcast first looks for hot buyers.
-    read_once = hot_users is None
-    return for_each_batch(stream, handle, "enrich_sales", checkpoint, trigger, read_once=read_once)
+    return for_each_batch(stream, handle, "enrich_sales", checkpoint, trigger, read_once=buyers.is_small)
 
 
 def enrich_from_growing_folder(

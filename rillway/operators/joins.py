@@ -91,11 +91,6 @@ def enrich(
     return joined.where(F.col("_found") | (hot_dimension.piece_count(keys) == 1)).select(*columns)
 
 
-def hot_dimension_keys(dimension: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """What :func:`enrich` needs to know of a dimension with repeated keys. Find it once for all batches."""
-    return None if fits_broadcast(dimension) else HotKeys.of(dimension.dropna(subset=list(keys)), keys)
-
-
 def enrich_as_of(
     facts: DataFrame,
     versions: DataFrame,

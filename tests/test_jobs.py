@@ -314,6 +314,22 @@ def test_a_follower_shows_every_change(spark, places, capsys):
     assert capsys.readouterr().out.count("|insert|") == 1500
 
 
+def test_a_follower_that_polls_during_a_slow_write_gets_the_commit_whole(spark, places):
+    def slow_in_one_task(batches):
+        for batch in batches:
+            time.sleep(3 * (batch["id"][0].as_py() == 1))
+            yield batch
+
+    source = KeyedTable(spark, places.table, ["id"])
+    source.create(spark.range(1))
+    follower = change_feeds.follow_changes(ChangeFeed.open(spark, places.table), places.checkpoint, places.output)
+    follower.processAllAvailable()
+    source.put(spark.range(1, 41, numPartitions=4).mapInArrow(slow_in_one_task, "id bigint"))
+    drain(follower)
+    received = AppendTable(spark, places.output).read(numbered=True).groupBy("batch_no", "commit_version").count()
+    assert bag(received) == bag([(0, 0, 1), (1, 1, 40)])
+
+
 def test_compaction_keeps_every_message_spares_the_open_date_and_runs_once(spark, tmp_path, places):
     for offset in range(18):
         path = tmp_path / "archive" / f"msg_date=2024-01-2{offset % 3}" / f"{offset}.parquet"

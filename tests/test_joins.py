@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rillway.operators.joins import enrich, enrich_as_of, fits_broadcast, join_null_safe, narrowed, unmatched
 from rillway.operators.skew import HotKeys
 from rillway.sinks.append_table import AppendTable
+from rillway.streaming.dimension import FixedDimension
 from rillway.streaming.runner import deliver, drain
 from tests.support import Topic, at, bag, frame
 
@@ -85,3 +86,13 @@ def test_as_of_takes_the_greatest_version_even_if_times_run_backwards(spark):
     sides = frame(spark, "n int, k int, t int", facts), frame(spark, "k int, since int, v int", versions)
     matched = enrich_as_of(*sides, "k", "t", "since", ["v"]).select("n", "version.v")
     assert bag(matched) == bag((number, in_force(key, time)) for number, key, time in facts)
+
+
+def test_a_large_fixed_dimension_is_never_shuffled_again(spark, as_if_large, tmp_path):
+    facts = spark.range(3000).selectExpr("CASE WHEN id % 3 = 0 THEN 7 WHEN id % 50 > 0 THEN id END AS k", "id AS f")
+    rows = spark.range(2000).selectExpr("if(id % 3 = 0, 8, nullif(id DIV 2, 70)) AS k", "id AS d")
+    expected = facts.join(rows, "k", "left").withColumn("found", F.col("d").isNotNull())
+    enriched = FixedDimension(rows, "k", str(tmp_path)).enrich(facts, "found")
+    last_join = enriched._jdf.queryExecution().executedPlan().toString().rpartition("SortMergeJoin")[2]
+    assert "Bucketed: true" in last_join and last_join.count("Exchange") == 1
+    assert bag(enriched) == bag(expected)
