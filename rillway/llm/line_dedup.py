@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from functools import reduce
 from typing import NamedTuple
 
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from rillway.llm.columns import WHITESPACE, ascii_lower, let, row_key, text_of, unused_name
 from rillway.operators.joins import enrich
 from rillway.session import session_settings, shuffle_width
+from rillway.sinks.bucketed import read_bucketed, write_bucketed
 from rillway.storage import OwnedPath, StoragePath, cached, materialize, scratch_folder, staged
 
 # 128 bits keep even a trillion different lines apart.
@@ -165,7 +165,7 @@ class LineIndex:
             .agg(F.collect_set("line_no").alias("line_nos"))
         )
 
-    def one_task_per_bucket(self):
+    def one_task_per_bucket(self) -> AbstractContextManager[None]:
         """Settings under which shuffles match the buckets, and Spark relies on the order of the runs."""
         return session_settings(
             self._spark,
@@ -193,27 +193,10 @@ class LineIndex:
         return reduce(DataFrame.union, tables).groupBy(*_HASH).agg(*totals)
 
     def _write(self, rows: DataFrame, run: Run) -> Run:
-        with staged(self._folder / run.name) as staging, self._catalog_entry() as table:
-            sorted_buckets = rows.write.bucketBy(run.n_buckets, *_HASH).sortBy(*_HASH)
-            sorted_buckets.saveAsTable(table, "parquet", path=staging.qualified)
+        with staged(self._folder / run.name) as staging:
+            write_bucketed(rows, staging, _HASH, run.n_buckets)
         self._written[run] = staging
         return run
 
     def _read(self, run: Run) -> DataFrame:
-        keys = ", ".join(_HASH)
-        location = re.sub(r"(['\\])", r"\\\1", (self._folder / run.name).qualified)
-        with self._catalog_entry() as table:
-            self._spark.sql(
-                f"CREATE TABLE {table} ({_RUN_SCHEMA}) USING parquet CLUSTERED BY ({keys}) "
-                f"SORTED BY ({keys}) INTO {run.n_buckets} BUCKETS LOCATION '{location}'"
-            )
-            return self._spark.table(table)
-
-    @contextmanager
-    def _catalog_entry(self) -> Iterator[str]:
-        """Spark learns of buckets only through the catalog. Dropping an external table leaves its files."""
-        table = f"line_run_{uuid.uuid4().hex}"
-        try:
-            yield table
-        finally:
-            self._spark.sql(f"DROP TABLE IF EXISTS {table}")
+        return read_bucketed(self._folder / run.name, _RUN_SCHEMA, _HASH, run.n_buckets)

@@ -16,6 +16,8 @@ import numpy as np
 # The [length, count] pairs of a group of pieces, longest first.
 Group = deque[list[int]]
 
+_STEPS_PER_SIZE = 200
+
 
 class Pattern(NamedTuple):
     """``count`` sequences that each hold the same ``contents``: pairs of a length and a number of pieces."""
@@ -80,7 +82,8 @@ def _optimal_configurations(
 ) -> Iterator[tuple[np.ndarray, int]]:
     """Solve the configuration program by column generation (Gilmore and Gomory, 1961), and round down.
 
-    The search ends when the dual bound shows that less than one sequence in 100,000 can still be saved.
+    The search ends when the dual bound shows that less than one sequence in 100,000 can still be saved. That
+    takes a few steps per size; the bound on them only guards against cycling, and every step leaves a valid plan.
     """
     if not len(sizes):
         return
@@ -88,7 +91,7 @@ def _optimal_configurations(
     inverse = np.diag(1 / basis.diagonal())
     # Equal demands would make the simplex steps stall on ties, so each is raised by a different trifle.
     uses = inverse @ (demands * (1 + 1e-6 * np.random.default_rng(0).random(len(sizes))))
-    while True:
+    for _ in range(_STEPS_PER_SIZE * len(sizes)):
         prices = inverse.sum(axis=0)
         entering = _dearest_configuration(sizes, prices, capacity)
         if prices @ entering <= 1 + 1e-5:

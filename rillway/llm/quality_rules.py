@@ -108,8 +108,6 @@ def _verdict(text: Column, lines: Column, measures: Column, rules: QualityRules)
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
         "n_dup_lines": F.size(worded) - F.size(F.array_distinct(worded)),
         "n_repeat_words": measures["n_repeat_words"],
-        **{f"n_{fault}_lines": _occurrences(lines["fault"], fault) for fault in FAULTS},
-        "lost_chars": lost,
     }
     counts = {name: count.cast("bigint") for name, count in counts.items()}
     base_failed = (counts["n_words"] < rules.min_words) | _exceeds(
@@ -120,6 +118,8 @@ def _verdict(text: Column, lines: Column, measures: Column, rules: QualityRules)
         *[count.alias(name) for name, count in counts.items()],
         base_failed.alias("base_failed"),
         (~base_failed & ~_exceeds(lost, rules.max_lost_percent, F.length(text))).alias("kept"),
+        *[_occurrences(lines["fault"], fault).alias(f"n_{fault}_lines") for fault in FAULTS],
+        lost.alias("lost_chars"),
     )
 
 
@@ -185,7 +185,7 @@ def _count_repeat_words(words: Column) -> Column:
 
 
 def _occurrences(values: Column, wanted: str) -> Column:
-    return F.size(F.filter(values, lambda value: value == wanted))
+    return F.size(F.filter(values, lambda value: value == wanted)).cast("bigint")
 
 
 def _total(numbers: Column) -> Column:

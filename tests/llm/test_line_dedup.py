@@ -72,4 +72,4 @@ def test_the_index_grows_in_levels_and_is_never_shuffled_again(spark, places):
     for min_documents, kept in (2, "line 4"), (4, "line 3\nline 4"), (5, "shared\nline 3\nline 4"):
         cleaned = drop_lines(both, reopened.surplus(hash_lines(both, min_chars=1), min_documents))
         assert bag(cleaned.select("doc_id", "text")) == bag([(0, "shared\nline 0\nline 1"), (3, kept)])
-    assert not [table for table in spark.catalog.listTables() if table.name.startswith("line_run")]
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("bucketed")]

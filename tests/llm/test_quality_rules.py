@@ -70,4 +70,6 @@ def test_other_columns_pass_and_nothing_is_shuffled_or_sent_to_python(spark, dat
     assert cleaned.columns[: len(empty.columns)] == empty.columns and cleaned.collect() == []
 
     plan = plan_of(clean_documents(spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")).where("kept"))
-    assert not re.search("Exchange|Python|Arrow", plan) and sum("regexp" in step for step in plan.splitlines()) == 1
+    above_the_rules, _ = plan.split("Generate")
+    assert not re.search("Exchange|Python|Arrow", plan) and plan.count(" Filter ") == 1
+    assert "Filter" in above_the_rules and "regexp" not in above_the_rules

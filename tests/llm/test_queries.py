@@ -39,7 +39,7 @@ def run_sql(data_dir, statement):
 def test_queries_match_their_sql(spark, data_dir, query, statement):
     expected = run_sql(data_dir, statement)
     result = query(spark, data_dir).select(*expected.columns)
-    assert [kind for _, kind in result.dtypes] == [str(kind).lower() for kind in expected.types]
+    assert [kind.replace("string", "varchar") for _, kind in result.dtypes] == [str(t).lower() for t in expected.types]
     assert bag(result) == bag(expected.fetchall())
 
 
@@ -65,10 +65,14 @@ def test_the_other_queries_cover_their_whole_tables(spark, data_dir):
     assert queries.embedding_duplicates(spark, data_dir).count() == queries.table(spark, data_dir, "embeddings").count()
 
 
-def test_no_personal_value_of_the_corpus_is_left(spark, data_dir):
+def test_no_personal_value_of_the_corpus_is_left_and_other_texts_are_unchanged(spark, data_dir):
+    def passes_luhn(number):
+        return sum(map(int, "".join(str(2 * int(digit)) for digit in number[::2]) + number[1::2])) % 10 == 0
+
     hidden = dict(queries.pseudonymized_documents(spark, data_dir).select("doc_id", "text").collect())
     for doc_id, text in run_sql(data_dir, "SELECT doc_id, text FROM documents").fetchall():
-        values = re.findall(r"\d{16}\b|\S+@\S+|\d+\.\d+\.\d+\.\d+|\(\d+\) \d+-\d+", text)
+        values = re.findall(r"\S+@\S+|\d+\.\d+\.\d+\.\d+|\(\d+\) \d+-\d+", text)
+        values += filter(passes_luhn, re.findall(r"\b\d{16}\b", text))
         assert not any(value in hidden[doc_id] for value in values) and (values or hidden[doc_id] == text)
 
 
