@@ -30,7 +30,7 @@ def pseudonymize(documents: DataFrame, secret: str, text_column: str = "text") -
     Only what is valid as one of these kinds is replaced, by another valid value in the same layout:
 
     - ``email``: the letters and digits before the ``@`` change;
-    - ``card``: 13 to 19 digits with a Luhn check digit; the first digit stays;
+    - ``card``: 16 digits, or 13 to 19 that start with 2 to 6, with a Luhn check digit; the first digit stays;
     - ``iban``: with right check digits; the country stays;
     - ``phone``: North American numbers, and others that start with ``+``, of which two digits stay;
     - ``ssn``: United States social security numbers that can be issued;
@@ -195,7 +195,7 @@ _KINDS: list[tuple[str, re.Pattern, Callable[[str, Feistel], str | None]]] = [
     (kind, re.compile(pattern, re.ASCII), replace)
     for kind, pattern, replace in (
         ("email", r"(?<![\w%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-        ("card", _number(r"[2-6]\d{12,18}|[2-6]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"), _card),
+        ("card", _number(r"\d{16}|[2-6]\d{12,18}|\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"), _card),
         ("iban", _number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"), _iban),
         (
             "phone",
