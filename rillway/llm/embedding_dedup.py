@@ -1,6 +1,6 @@
 """Near duplicates among embeddings, found through a pivot-permutation index.
 
-Close vectors see a set of reference points, the pivots, in nearly the same order (Chávez, Figueroa and
+Close vectors see a set of fixed points, the pivots, in nearly the same order (Chávez, Figueroa and
 Navarro, 2008), so they share most of their nearest ones.
 """
 

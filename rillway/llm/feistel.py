@@ -6,11 +6,11 @@ import hashlib
 import math
 from collections.abc import Sequence
 
-_ROUNDS = 10
+_TURNS = 10
 
 
 class Feistel:
-    """An alternating Feistel network with cycle walking (Black and Rogaway, 2002) and keyed BLAKE2b rounds.
+    """An alternating Feistel network with cycle walking (Black and Rogaway, 2002) and masks from keyed BLAKE2b.
 
     A number is enciphered, moved on by ``step`` and deciphered again. With a step of 1 all numbers form one
     secret cycle, so that none is its own pseudonym; a step of -1 leads back.
@@ -23,8 +23,8 @@ class Feistel:
 
     def permute(self, number: int, bound: int, tweak: str) -> int:
         """The image of ``number`` among those below ``bound``. Each ``tweak`` selects another permutation."""
-        hidden = self._walk(number, bound, tweak, range(_ROUNDS), 1)
-        return self._walk((hidden + self._step) % bound, bound, tweak, range(_ROUNDS)[::-1], -1)
+        hidden = self._walk(number, bound, tweak, range(_TURNS), 1)
+        return self._walk((hidden + self._step) % bound, bound, tweak, range(_TURNS)[::-1], -1)
 
     def permute_symbols(self, symbols: Sequence, alphabets: Sequence[Sequence], tweak: str) -> list:
         """Permute all ``symbols`` as one number, whose i-th digit is taken from ``alphabets[i]``."""
@@ -38,11 +38,11 @@ class Feistel:
             image.append(alphabet[digit])
         return image[::-1]
 
-    def _walk(self, number: int, bound: int, tweak: str, rounds: range, sign: int) -> int:
+    def _walk(self, number: int, bound: int, tweak: str, turns: range, sign: int) -> int:
         side = math.isqrt(bound - 1) + 1
         while True:
             halves = list(divmod(number, side))
-            for turn in rounds:
+            for turn in turns:
                 message = f"{tweak}|{bound}|{turn}|{halves[1 - turn % 2]}".encode()
                 mask = int.from_bytes(hashlib.blake2b(message, key=self._key).digest())
                 halves[turn % 2] = (halves[turn % 2] + sign * mask) % side

@@ -80,7 +80,7 @@ def _take(group: Group, count: int) -> Group:
 def _optimal_configurations(
     sizes: np.ndarray, demands: np.ndarray, capacity: int
 ) -> Iterator[tuple[np.ndarray, int]]:
-    """Solve the configuration program by column generation (Gilmore and Gomory, 1961), and round down.
+    """Solve the configuration program by column generation (Gilmore and Gomory, 1961); keep whole uses.
 
     The search ends when the dual bound shows that less than one sequence in 100,000 can still be saved. That
     takes a few steps per size; the bound on them only guards against cycling, and every step leaves a valid plan.

@@ -1,4 +1,9 @@
-"""The corpus operators with the settings used in production, as steps from documents to documents."""
+"""The corpus operators with the settings used in production, as steps from documents to documents.
+
+Every step reads whole texts of any length, and turns an empty table into an empty one. All but the packing return
+the columns that they were given, whatever their names and with their nulls, and keep ``n_chars`` true to a text
+that they rewrite.
+"""
 
 from __future__ import annotations
 
@@ -24,27 +29,42 @@ _TRIAL_SECRET = "not secret: for trial runs only"
 
 
 def keep_clean_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that pass the quality rules, without their faulty lines."""
+    """The documents that pass the quality rules, without their faulty lines.
+
+    Null and empty texts go. Each row is judged alone, also if it is repeated or has no id.
+    """
     return _with_columns_of(documents, clean_documents(_wrapped(documents)).where("kept"))
 
 
 def drop_shared_lines(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with a long line that five or more of them hold left only in the last."""
+    """All documents, with a long line that five or more of them hold left only in the last.
+
+    A null text becomes empty. Rows that share an id count as one document, and rows without an id as none.
+    """
     return _with_columns_of(documents, dedup_lines(_wrapped(documents)))
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group whose fingerprints are linked within two bits."""
+    """The first document of each group whose fingerprints are linked within two bits.
+
+    Null and empty texts form one group. Of repeated rows one stays, and a row without an id yields to any other.
+    """
     return drop_near_duplicates(documents, shingle_words=3, radius=2)
 
 
 def hide_personal_data(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with pseudonyms for their personal numbers, dates and addresses."""
+    """All documents, with pseudonyms for their personal numbers, dates and addresses.
+
+    Null and empty texts stay as they are, and repeated rows get the same pseudonyms.
+    """
     return _with_columns_of(documents, pseudonymize(_wrapped(documents), pseudonym_secret(spark)))
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of all documents, with their token ids and their places in the training sequences."""
+    """The pieces of all documents, with their token ids and their places in the training sequences.
+
+    A null or empty text is its end token alone. Repeated rows and rows without an id each get their own places.
+    """
     return pack(checksummed_pieces(spark, documents), SEQUENCE_TOKENS)
 
 
