@@ -18,13 +18,13 @@ _PARTS = "parts.json"
 
 
 class PlainTable:
-    """The table at ``path``, in folders by the columns ``partition_by``, for one writer at a time.
+    """The table at ``path``, in folders by the columns ``partition_by``, as its one writer sees it.
 
     New rows are written beside the table first, so they may be computed from it. Old and new folders then
     change places by two renames, during which the old ones lie in ``<name>.unfinished``. However that is
     interrupted, a folder that has not got its successor is put back: at once or, if the process died, when
     the table is next opened. Old rows end up in ``<name>.before-<time>/rows``, so that a bad replacement can be
-    undone, unless this very object wrote them.
+    undone, unless this very object wrote them. Readers beside a running writer use the path, not this class.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):

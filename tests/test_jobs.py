@@ -45,7 +45,7 @@ def test_the_last_24_hours_end_on_an_inclusive_bound(spark, topic, places, capsy
     topic.send(at("24 10:00"), *users, *users, b"not json")
     drain(counts.count_recent(topic.stream(), places.checkpoint, at(clock)))
     assert bag(counts.current_counts(spark, places.checkpoint)) == bag((country, 1) for country in countries)
-    assert capsys.readouterr().out.count(" 1|") == len(countries)
+    assert capsys.readouterr().out.count("|1|") == len(countries)
 
 
 def test_totals_replace_matching_rows_of_an_existing_table_and_delete_none(spark, topic, places):
