@@ -3,25 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillway.llm.columns import let, row_key, schema_with, text_of
-from rillway.llm.piece_model import PieceModel, Splitter
+from rillway.llm.piece_model import FINISHED, PER_PLACE, PieceModel, Splitter
 from rillway.llm.words import Lexicon, chunks, common_words
 from rillway.storage import materialize, scratch_folder
 from rillway.tasks import map_batches, ship_library
 
 # The edges of so many characters can be grouped in the memory of one task.
 _CHARS_PER_TASK = 300_000
-# Ends every list of merges, so that a path with a further merge comes before one without.
-_NO_MERGE = np.iinfo(np.int64).max
 
 
 def encode(
@@ -65,7 +62,7 @@ def encode(
         rare = materialize(rare.groupBy("row").agg(in_order.alias("rare_ids")))
 
     encoded = map_batches(
-        texts.join(rare, "row", "left"),
+        texts.join(rare.hint("shuffle_hash"), "row", "left"),
         _assemble,
         schema_with(texts, ["row"], "ids array<int>"),
         splitter=splitter,
@@ -115,39 +112,53 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(earliest, end - 1)))
         .join(F.broadcast(pieces), word.substr(start + 1, end - start) == F.col("piece"), "left")
         .where(F.col("id").isNotNull() | (end == start + 1))
+        .withColumn("shift", start.cast("bigint") * PER_PLACE)
         .groupBy(*words.columns)
-        .agg(F.sort_array(F.collect_list(F.struct(end, start, "id", "cost"))).alias("edges"))
+        .agg(F.collect_list(F.struct(start, end, "shift", "id", "cost")).alias("edges"))
     )
     is_unknown = F.col("edges")[0]["id"].isNull()
-    ids = F.when(is_unknown, _byte_ids(word, model)).otherwise(_viterbi(F.col("edges"), model))
+    best_ids = _merged_ids if model.is_bpe else _likeliest_ids
+    ids = F.when(is_unknown, _byte_ids(word, model)).otherwise(best_ids(word, F.col("edges")))
     return lattices.select(*words.columns, ids.alias("ids"))
 
 
-def _viterbi(edges: Column, model: PieceModel) -> Column:
-    """Fold edges, sorted by their end, into the cheapest path to each place; return the ids of the last.
+def _viterbi(word: Column, edges: Column, empty: Column, extend: Callable[[Column, Column], Column]) -> Column:
+    """The least path through a word. The fold adds the least path to each place in turn."""
 
-    Under a unigram model the costs of a path add up. BPE always makes the best-ranked merge that is left, the
-    leftmost first; so of all segmentations it finds the one whose sorted list of merges is least. That order
-    does not change when two paths are extended alike, which is all that the Viterbi recurrence needs. Paths of
-    equal cost are ranked by their ids.
+    def add_place(best: Column, end: Column) -> Column:
+        arriving = F.filter(edges, lambda edge: edge["end"] == end)
+        paths = F.transform(arriving, lambda edge: extend(best[edge["start"]], edge))
+        return F.concat(best, F.array(F.array_min(paths)))
+
+    places = F.sequence(F.lit(1), F.length(word))
+    # The null is cut off again. It gives the array the type that the fold returns.
+    start = F.slice(F.array(empty, F.lit(None)), 1, 1)
+    return F.aggregate(places, start, add_place, lambda best: F.element_at(best, -1))
+
+
+def _likeliest_ids(word: Column, edges: Column) -> Column:
+    """Under a unigram model the costs of a path add up. Paths of equal cost are ranked by their ids."""
+
+    def extend(path: Column, edge: Column) -> Column:
+        ids = F.concat(path["ids"], F.array(edge["id"]))
+        return F.struct((path["cost"] + edge["cost"]).alias("cost"), ids.alias("ids"))
+
+    empty = F.struct(F.lit(0.0), F.array()).cast("struct<cost: double, ids: array<int>>")
+    return _viterbi(word, edges, empty, extend)["ids"]
+
+
+def _merged_ids(word: Column, edges: Column) -> Column:
+    """Under a BPE model a path is the sorted list of its merges, followed by its pieces.
+
+    BPE always makes the best-ranked merge that is left, the leftmost first, so of all paths it finds the least
+    such list. Two paths keep their order when they are extended alike, which is all that Viterbi needs.
     """
 
-    def extend(cost: Column, edge: Column) -> Column:
-        if not model.is_bpe:
-            return cost + edge["cost"]
-        return F.sort_array(F.concat(cost, F.transform(edge["cost"], lambda merge: merge + edge["start"])))
-
-    def relax(best: Column, edge: Column) -> Column:
-        before = best[edge["start"]]
-        ids = F.concat(before["ids"], F.array(edge["id"]))
-        path = F.struct(extend(before["cost"], edge).alias("cost"), ids.alias("ids"))
-        return F.concat(F.slice(best, 1, edge["end"]), F.array(F.least(F.get(best, edge["end"]), path)))
-
-    no_cost = F.array(F.lit(_NO_MERGE)).cast("array<bigint>") if model.is_bpe else F.lit(0.0)
-    empty_path = F.struct(no_cost.alias("cost"), F.array().cast("array<int>").alias("ids"))
-    path_type = f"struct<cost: {'array<bigint>' if model.is_bpe else 'double'}, ids: array<int>>"
-    start = F.array(empty_path).cast(f"array<{path_type}>")
-    return F.aggregate(edges, start, relax, lambda best: F.element_at(best, -1)["ids"])
+    def extend(path: Column, edge: Column) -> Column:
+        return F.sort_array(F.concat(path, F.transform(edge["cost"], lambda step: step + edge["shift"])))
+
+    path = _viterbi(word, edges, F.array().cast("array<bigint>"), extend)
+    return F.transform(F.filter(path, lambda step: step >= FINISHED), lambda step: (step % PER_PLACE).cast("int"))
 
 
 def _byte_ids(word: Column, model: PieceModel) -> Column:

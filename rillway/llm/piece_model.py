@@ -12,8 +12,9 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from rillway.llm.words import Words, bytes_of, chunk_slices, offsets_of
 
-# A merge is its rank times this number, plus the place in the word at which it starts.
-MERGE_PLACES = 1 << 20
+# A merge is written as one number that sorts by its rank, and then by the place at which it starts. A finished
+# piece is written as FINISHED plus its place and its id, which sorts after all merges.
+PER_PLACE, PER_RANK, FINISHED = 1 << 21, 1 << 41, 1 << 62
 
 _SPACE_MARK = "▁"
 _Kind = ModelProto.SentencePiece
@@ -23,7 +24,7 @@ class PieceModel:
     """A unigram or BPE model that can spell any text: one with byte fallback and without normalisation.
 
     ``costs`` maps each usable piece, written with real spaces, to its id and its cost. For a unigram model that
-    is its negative log probability. For a BPE model it is the list of the merges that build the piece.
+    is its negative log probability. For a BPE model it lists the merges that build the piece, then the piece.
     """
 
     def __init__(self, model_file: str):
@@ -46,7 +47,7 @@ class PieceModel:
         if self.is_bpe:
             rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
             ranks = {piece: rank_of[score] for piece, score in scores.items()}
-            costs = {piece: _merges_that_build(piece, ranks) for piece in ranks}
+            costs = {piece: _steps_that_build(piece, ids[piece], ranks) for piece in ranks}
         else:
             costs = {piece: -score for piece, score in scores.items()}
         self.costs = {piece: (ids[piece], cost) for piece, cost in costs.items() if cost is not None}
@@ -68,7 +69,7 @@ def _require_supported(proto: ModelProto) -> None:
             raise ValueError(f"the SentencePiece model {fault}")
 
 
-def _merges_that_build(piece: str, ranks: dict[str, int]) -> list[int] | None:
+def _steps_that_build(piece: str, piece_id: int, ranks: dict[str, int]) -> list[int] | None:
     """The merges that BPE applies to the characters of ``piece``, or None if they do not end in that piece."""
     bounds, merges = list(range(len(piece) + 1)), []
     while len(bounds) > 2:
@@ -78,8 +79,8 @@ def _merges_that_build(piece: str, ranks: dict[str, int]) -> list[int] | None:
             return None
         rank, start, middle = min(options)
         bounds.remove(middle)
-        merges.append(rank * MERGE_PLACES + start)
-    return merges
+        merges.append(rank * PER_RANK + start * PER_PLACE)
+    return [*merges, FINISHED + piece_id]
 
 
 class Splitter:

@@ -118,9 +118,10 @@ def common_words(counts: DataFrame, limit: int) -> pa.Table:
     """Collect at most ``limit`` rows of ``counts`` (``word``, ``count``, ...): the most frequent short words.
 
     Tasks look these up themselves. That leaves few words, and no hot ones, to be joined with the full table.
+    A word that occurs once is never worth sending to every task.
     """
     level = F.floor(F.log2("count") * 16)
-    short = counts.where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES)
+    short = counts.where((F.octet_length("word") <= _MAX_COMMON_WORD_BYTES) & (F.col("count") > 1))
     room = limit
     for value, n_words in sorted(short.groupBy(level).agg(F.count("*")).collect(), reverse=True):
         room -= n_words
