@@ -9,7 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillway.storage import StoragePath
+from rillway.session import shuffle_width
+from rillway.storage import StoragePath, new_work_folder
 
 
 def write_bucketed(rows: DataFrame, folder: StoragePath, keys: Sequence[str], n_buckets: int) -> None:
@@ -30,6 +31,14 @@ def read_bucketed(folder: StoragePath, columns: str, keys: Sequence[str], n_buck
         return folder.spark.table(table)
 
 
+def materialize_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Like :func:`rillway.storage.materialize`, for rows of which each task holds only a few values of ``key``."""
+    folder = StoragePath(rows.sparkSession, new_work_folder(rows.sparkSession, "buckets"))
+    n_buckets = shuffle_width(rows.sparkSession)
+    write_bucketed(rows, folder, [key], n_buckets)
+    return read_bucketed(folder, rows.schema.toNullable().toDDL(), [key], n_buckets)
+
+
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     """Spark learns of buckets only through the catalog. Dropping an external table leaves its files."""
