@@ -1,142 +1,85 @@
-"""SentencePiece encoding as a relational lattice with a Viterbi fold, and decoding."""
+"""Segmenting words into SentencePiece pieces: a relational lattice, and Viterbi as a higher-order aggregate."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillway.llm.columns import let, row_key, schema_with, text_of
-from rillway.llm.piece_model import FINISHED, PER_PLACE, PieceModel, Splitter
-from rillway.llm.words import Lexicon, chunks, common_words
+from rillway.llm.columns import let
+from rillway.llm.piece_model import FINISHED, PER_PLACE, PieceModel
+from rillway.session import session_settings
 from rillway.storage import materialize, scratch_folder
-from rillway.tasks import map_batches, ship_library
 
-# The edges of so many characters can be grouped in the memory of one task.
-_CHARS_PER_TASK = 300_000
+# The edges of so many characters can be grouped in the memory of one task, without sorting them.
+_CHARS_PER_TASK = 200_000
+_GROUP_BY_HASH = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_CHARS_PER_TASK)}
 
+Extend = Callable[[Column, Column], Column]
 
-def encode(
-    documents: DataFrame,
-    model: PieceModel,
-    max_word_chars: int = 256,
-    n_common_words: int = 1 << 20,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
-    """For each row its id, the piece ``ids`` of its text, and the text's ``xxhash64`` as ``text_hash``.
 
-    Each different word of the corpus is segmented once, by :func:`segment_words`. The ids of at most
-    ``n_common_words`` frequent words are broadcast, and those of all others reach their documents by a join.
-
-    :func:`decode` gives every text back exactly. The ids are those of the SentencePiece library, with two
-    exceptions. U+2581, which the library turns into a space, is spelt in bytes. And where pieces could overlap
-    without a break for more than ``max_word_chars`` characters, a piece ends after each such stretch.
+def segment_words(words: DataFrame, model: PieceModel, folder: str | None = None) -> DataFrame:
+    """Add the ``ids`` of the best path through the lattice of each different ``word`` that a splitter made.
 
-    Null and empty texts have no ids; long ones are encoded whole. Every row is returned, also repeated ones and
-    those without an id, and an empty table gives an empty one. Other columns are ignored.
+    The result is stored under ``folder``.
     """
-    context = documents.sparkSession.sparkContext
-    text = text_of(text_column)
-    prefixed = F.when(text == "", "").otherwise(F.concat(F.lit(" " * model.adds_prefix), text))
-    texts = documents.select(row_key(id_column, text_column).alias("row"), prefixed.alias("text"))
-    splitter = context.broadcast(Splitter(list(model.costs), max_word_chars))
-
-    with scratch_folder(documents.sparkSession) as folder:
-        counted = map_batches(texts.select("text"), _count_words, "word string, count bigint", splitter=splitter)
-        words = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), folder)
-        dictionary = materialize(segment_words(words, model), folder)
-        common = common_words(dictionary, n_common_words)
-        lexicon = context.broadcast(Lexicon(common["word"].combine_chunks()))
-        common_ids = context.broadcast(common["ids"].combine_chunks().cast(pa.list_(pa.int32())))
-
-        schema = schema_with(texts, ["row"], "rare array<string>")
-        rare = map_batches(texts, _find_rare_words, schema, splitter=splitter, lexicon=lexicon)
-        rare = rare.select("row", F.posexplode("rare").alias("place", "word")).join(dictionary, "word")
-        in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
-        rare = materialize(rare.groupBy("row").agg(in_order.alias("rare_ids")))
-
-    encoded = map_batches(
-        texts.join(rare.hint("shuffle_hash"), "row", "left"),
-        _assemble,
-        schema_with(texts, ["row"], "ids array<int>"),
-        splitter=splitter,
-        lexicon=lexicon,
-        common_ids=common_ids,
-    )
-    return encoded.select(F.col("row.id").alias(id_column), "ids", "row.text_hash")
+    spark, word = words.sparkSession, F.col("word")
+    with scratch_folder(spark) as scratch, session_settings(spark, _GROUP_BY_HASH):
+        words = materialize(words, scratch)
+        n_chars = words.agg(F.sum(F.length(word))).first()[0] or 0
+        # Words are partitioned before they are exploded, so their edges are grouped without a shuffle.
+        lattices = _lattices(words.repartition(max(math.ceil(n_chars / _CHARS_PER_TASK), 1), word), model)
+        best_ids = _merged_ids() if model.is_bpe else _likeliest_ids()
+        ids = F.when(F.size("letters") == 0, _byte_ids(word, model)).otherwise(best_ids)
+        return materialize(lattices.select(*words.columns, ids.alias("ids")), folder)
 
 
-def decode(rows: DataFrame, model: PieceModel, ids_column: str = "ids", text_column: str = "text") -> DataFrame:
-    """Set ``text_column`` to the text that each row's ids spell. All rows and all other columns pass through.
+def _lattices(words: DataFrame, model: PieceModel) -> DataFrame:
+    """Join each word's substrings, up to the longest piece, with the piece table, whose size the model fixes.
 
-    Null ids give a null text. Control ids, ids outside the model and nulls among the ids spell nothing, and
-    bytes that are no UTF-8 become U+FFFD.
-    """
-    speller = model.speller
-
-    @F.arrow_udf("binary")
-    def spell(ids: pa.Array) -> pa.Array:
-        return speller.spell(ids)
-
-    ship_library(rows.sparkSession)
-    spelt = spell(F.col(ids_column).cast("array<int>"))
-    return rows.withColumn(text_column, F.make_valid_utf8(spelt.cast("string")))
-
-
-def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the ``ids`` of the best path through the lattice of each different ``word`` that a splitter made.
-
-    The substrings of a word, up to the length of the longest piece, are joined with the piece table, whose size
-    the model fixes. Those found are the edges of the word's lattice.
+    Those found are its ``edges``. The ones of a single character are kept apart and in order, as ``letters``.
     """
     piece_ids, costs = zip(*model.costs.values())
-    cost_type = pa.list_(pa.int64()) if model.is_bpe else pa.float64()
-    table = {"piece": list(model.costs), "id": pa.array(piece_ids, pa.int32()), "cost": pa.array(costs, cost_type)}
-    pieces = words.sparkSession.createDataFrame(pa.table(table))
+    table = pa.table({"piece": list(model.costs), "id": pa.array(piece_ids, pa.int32()), "cost": pa.array(costs)})
+    pieces = words.sparkSession.createDataFrame(table)
 
     word, start, end = F.col("word"), F.col("start"), F.col("end")
-    n_chars = words.agg(F.sum(F.length(word))).first()[0] or 0
-    n_tasks = max(math.ceil(n_chars / _CHARS_PER_TASK), words.sparkSession.sparkContext.defaultParallelism)
+    letter = edge = F.struct(start, end, "cost", "id")
+    if model.is_bpe:
+        shift = start.cast("bigint") * PER_PLACE
+        letter, edge = F.col("cost")[0] + shift, F.struct(start, end, "cost", shift.alias("shift"))
     earliest = F.greatest(end - max(map(len, model.costs)), F.lit(0))
-    # Words are partitioned before they are exploded, so their edges are grouped without a shuffle.
-    lattices = (
-        words.repartition(n_tasks, word)
-        .sortWithinPartitions(word)
-        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length(word))))
+    return (
+        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length(word))))
         .withColumn("start", F.explode(F.sequence(earliest, end - 1)))
         .join(F.broadcast(pieces), word.substr(start + 1, end - start) == F.col("piece"), "left")
-        .where(F.col("id").isNotNull() | (end == start + 1))
-        .withColumn("shift", start.cast("bigint") * PER_PLACE)
+        .where(F.col("id").isNotNull() | (end == 1))
         .groupBy(*words.columns)
-        .agg(F.collect_list(F.struct(start, end, "shift", "id", "cost")).alias("edges"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(F.col("id").isNotNull() & (end == start + 1), letter))).alias("letters"),
+            F.collect_list(F.when(end > start + 1, edge)).alias("edges"),
+        )
     )
-    is_unknown = F.col("edges")[0]["id"].isNull()
-    best_ids = _merged_ids if model.is_bpe else _likeliest_ids
-    ids = F.when(is_unknown, _byte_ids(word, model)).otherwise(best_ids(word, F.col("edges")))
-    return lattices.select(*words.columns, ids.alias("ids"))
 
 
-def _viterbi(word: Column, edges: Column, empty: Column, extend: Callable[[Column, Column], Column]) -> Column:
-    """The least path through a word. The fold adds the least path to each place in turn."""
+def _viterbi(empty: Column, by_letter: Extend, by_edge: Extend) -> Column:
+    """The least path through a lattice. The fold adds the least path to the end of each letter in turn."""
 
     def add_place(best: Column, end: Column) -> Column:
-        arriving = F.filter(edges, lambda edge: edge["end"] == end)
-        paths = F.transform(arriving, lambda edge: extend(best[edge["start"]], edge))
-        return F.concat(best, F.array(F.array_min(paths)))
+        arriving = F.filter("edges", lambda edge: edge["end"] == end)
+        paths = F.transform(arriving, lambda edge: by_edge(best[edge["start"]], edge))
+        spelt = by_letter(F.element_at(best, end), F.element_at("letters", end))
+        return F.concat(best, F.array(F.least(spelt, F.array_min(paths))))
 
-    places = F.sequence(F.lit(1), F.length(word))
     # The null is cut off again. It gives the array the type that the fold returns.
     start = F.slice(F.array(empty, F.lit(None)), 1, 1)
-    return F.aggregate(places, start, add_place, lambda best: F.element_at(best, -1))
+    return F.aggregate(F.sequence(F.lit(1), F.size("letters")), start, add_place, lambda best: F.element_at(best, -1))
 
 
-def _likeliest_ids(word: Column, edges: Column) -> Column:
+def _likeliest_ids() -> Column:
     """Under a unigram model the costs of a path add up. Paths of equal cost are ranked by their ids."""
 
     def extend(path: Column, edge: Column) -> Column:
@@ -144,20 +87,20 @@ def _likeliest_ids(word: Column, edges: Column) -> Column:
         return F.struct((path["cost"] + edge["cost"]).alias("cost"), ids.alias("ids"))
 
     empty = F.struct(F.lit(0.0), F.array()).cast("struct<cost: double, ids: array<int>>")
-    return _viterbi(word, edges, empty, extend)["ids"]
+    return _viterbi(empty, extend, extend)["ids"]
 
 
-def _merged_ids(word: Column, edges: Column) -> Column:
+def _merged_ids() -> Column:
     """Under a BPE model a path is the sorted list of its merges, followed by its pieces.
 
     BPE always makes the best-ranked merge that is left, the leftmost first, so of all paths it finds the least
     such list. Two paths keep their order when they are extended alike, which is all that Viterbi needs.
     """
 
-    def extend(path: Column, edge: Column) -> Column:
+    def by_edge(path: Column, edge: Column) -> Column:
         return F.sort_array(F.concat(path, F.transform(edge["cost"], lambda step: step + edge["shift"])))
 
-    path = _viterbi(word, edges, F.array().cast("array<bigint>"), extend)
+    path = _viterbi(F.array().cast("array<bigint>"), lambda path, letter: F.concat(path, F.array(letter)), by_edge)
     return F.transform(F.filter(path, lambda step: step >= FINISHED), lambda step: (step % PER_PLACE).cast("int"))
 
 
@@ -165,34 +108,3 @@ def _byte_ids(word: Column, model: PieceModel) -> Column:
     table = F.expr(f"array({', '.join(map(str, model.byte_ids))})")
     digits = F.regexp_extract_all(F.hex(word), F.lit(".."), 0)
     return let(table, lambda ids: F.transform(digits, lambda byte: ids[F.conv(byte, 16, 10).cast("int")]))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch], splitter: Broadcast) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        words = splitter.value.split(chunk["text"])
-        yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.codes)})
-
-
-def _find_rare_words(
-    batches: Iterator[pa.RecordBatch], splitter: Broadcast, lexicon: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        words = splitter.value.split(chunk["text"])
-        rare = words.select_by_text(lexicon.value.find(words.vocabulary) < 0)
-        yield pa.record_batch({"row": chunk["row"], "rare": rare})
-
-
-def _assemble(
-    batches: Iterator[pa.RecordBatch], splitter: Broadcast, lexicon: Broadcast, common_ids: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    """``rare_ids`` has one list for each occurrence of a word that is not in the lexicon, in their order."""
-    for chunk in chunks(batches):
-        words = splitter.value.split(chunk["text"])
-        places = lexicon.value.find(words.vocabulary)
-        is_common = places >= 0
-        known = common_ids.value.take(places[is_common])
-        joined = chunk["rare_ids"].flatten().cast(known.type)
-        sources = np.cumsum(is_common) - 1
-        sources[words.codes[~is_common[words.codes]]] = len(known) + np.arange(len(joined))
-        by_word = pa.concat_arrays([known, joined]).take(sources)
-        yield pa.record_batch({"row": chunk["row"], "ids": words.concatenate_by_text(by_word)})

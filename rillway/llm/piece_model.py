@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from rillway.llm.words import Words, bytes_of, chunk_slices, offsets_of
+from rillway.llm.words import bytes_of, chunk_slices, offsets_of
 
 # A merge is written as one number that sorts by its rank, and then by the place at which it starts. A finished
 # piece is written as FINISHED plus its place and its id, which sorts after all merges.
@@ -99,7 +99,8 @@ class Splitter:
         self._apart[numbers[:, 0] + 1, numbers[:, 1] + 1] = False
         self._max_chars = max_chars
 
-    def split(self, texts: pa.Array) -> Words:
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All words of ``texts`` in a row, and their number per text."""
         content, offsets = bytes_of(texts)
         char_offsets = np.flatnonzero(np.append(content, np.uint8(0)) & 0xC0 != 0x80)
         text_bounds = np.searchsorted(char_offsets, offsets)
@@ -116,7 +117,7 @@ class Splitter:
 
         buffers = pa.py_buffer(char_offsets[bounds].astype(np.int32)), pa.py_buffer(content)
         words = pa.StringArray.from_buffers(len(bounds) - 1, *buffers)
-        return Words.of(words, np.diff(np.searchsorted(bounds, text_bounds)))
+        return words, np.diff(np.searchsorted(bounds, text_bounds))
 
 
 class Speller:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillway.llm import piece_lattice, stages
+from rillway.llm import piece_encoding, stages
 from rillway.llm.embedding_dedup import embedding_components
 from rillway.llm.language_model import score_texts
 from rillway.llm.line_dedup import dedup_lines
@@ -61,7 +61,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether decoding them gives its text back."""
     model = PieceModel(stages.tokenizer_file(spark, "piece_bpe_32k.model"))
-    decoded = piece_lattice.decode(piece_lattice.encode(_texts(spark, data_dir), model), model)
+    decoded = piece_encoding.decode(piece_encoding.encode(_texts(spark, data_dir), model), model)
     return decoded.select(
         "doc_id",
         "ids",

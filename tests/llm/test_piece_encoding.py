@@ -5,7 +5,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from rillway.llm.piece_lattice import decode, encode
+from rillway.llm.piece_encoding import decode, encode
 from rillway.llm.piece_model import PieceModel
 from tests.llm.corpus import documents, odd_rows, tokenizer_file
 from tests.support import bag, frame
