@@ -30,6 +30,10 @@ def epoch_micros(moment: datetime) -> int:
     return micros((moment if moment.tzinfo else moment.replace(tzinfo=UTC)) - EPOCH)
 
 
+def from_epoch_micros(value: int | None) -> datetime | None:
+    return None if value is None else EPOCH + timedelta(microseconds=value)
+
+
 def instant(moment: datetime | None) -> Column:
     """A constant timestamp, or a null one."""
     return F.timestamp_micros(F.lit(None if moment is None else epoch_micros(moment)).cast("bigint"))

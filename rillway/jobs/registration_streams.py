@@ -93,7 +93,7 @@ def divert_late(
     clock, time = CarriedClock(spark, checkpoint), "registration_ts"
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        newest, _ = clock.advance(rows, time, batch)
+        newest, _ = clock.advance(latest_time(rows, time), batch)
         watermark = shift(instant(newest), -lateness)
         behind, ahead = split(rows, F.col(time) <= watermark)
         on_time_table.append(ahead, batch)

@@ -22,7 +22,7 @@ from rillway.sinks.keyed_table import KeyedTable
 from rillway.sources.topics import require_arrival_order
 from rillway.storage import cached, materialize
 from rillway.streaming.runner import BACK_TO_BACK, for_each_batch_of
-from rillway.streaming.state import CarriedClock, CarriedRows
+from rillway.streaming.state import CarriedClock, CarriedRows, latest_time
 
 RESOLVED, EXPIRED, WAITING = "resolved", "expired", "waiting"
 
@@ -89,7 +89,7 @@ def retry_unknown_users(
     known_at, deadline = F.col("known_at"), F.col("deadline")
 
     def handle(batch: Batch, sales: DataFrame, announced: DataFrame) -> None:
-        clock = instant(progress.advance(announced, "last_seen", batch)[1])
+        clock = instant(progress.advance(latest_time(announced, "last_seen"), batch)[1])
         arrived = sales.withColumns({"deadline": shift("msg_ts", patience), "known_at": instant(None)})
         earlier = parked.received(batch)
         undecided = stack(arrived, None if earlier is None else _still_open(earlier))

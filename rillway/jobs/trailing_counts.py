@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillway import events
-from rillway.functions.times import DAY, EPOCH, HALF_DAY, instant, is_recent, period_end, shift
+from rillway.functions.times import DAY, EPOCH, HALF_DAY, from_epoch_micros, instant, is_recent, period_end, shift
 from rillway.jobs.registration_counts import country_table
 from rillway.operators.joins import fits_broadcast, narrowed
 from rillway.operators.rows import stack
@@ -104,10 +104,12 @@ def _count_trailing(
         return is_recent("registration_ts", period, instant(as_of))
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        before, now = clock.advance(rows, "clock", batch)
+        latest = [F.unix_micros(F.max(time)) for time in ("clock", "registration_ts")]
+        n_rows, seen, until = rows.agg(F.count("id"), *latest).first()
+        before, now = clock.advance(from_epoch_micros(seen), batch)
         # Redeliveries are kept too: when an id's first message expires, one with a later time takes over.
         arrived = rows.where(F.col("id").isNotNull() & is_live(now)).drop("clock")
-        live.add(arrived, (now or EPOCH) - period, batch)
+        live.add(arrived, n_rows, from_epoch_micros(until), (now or EPOCH) - period, batch)
         earlier = live.received(batch)
         earlier = arrived.limit(0) if earlier is None else earlier.where(is_live(before))
 

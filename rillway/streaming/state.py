@@ -10,13 +10,13 @@ from __future__ import annotations
 import json
 from collections import deque
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillway.functions.times import EPOCH, epoch_micros, instant
+from rillway.functions.times import epoch_micros, from_epoch_micros, instant
 from rillway.operators.rows import stack
 from rillway.sinks.append_table import AppendTable, Batch
 from rillway.storage import OwnedPath, StoragePath, staged
@@ -24,16 +24,12 @@ from rillway.storage import OwnedPath, StoragePath, staged
 
 def earliest_time(rows: DataFrame, time: str) -> datetime | None:
     """The least ``time`` in ``rows``, if there is one."""
-    return _from_micros(rows.agg(F.unix_micros(F.min(time))).first()[0])
+    return from_epoch_micros(rows.agg(F.unix_micros(F.min(time))).first()[0])
 
 
 def latest_time(rows: DataFrame, time: str) -> datetime | None:
     """The greatest ``time`` in ``rows``, if there is one."""
-    return _from_micros(rows.agg(F.unix_micros(F.max(time))).first()[0])
-
-
-def _from_micros(value: int | None) -> datetime | None:
-    return None if value is None else EPOCH + timedelta(microseconds=value)
+    return from_epoch_micros(rows.agg(F.unix_micros(F.max(time))).first()[0])
 
 
 class CarriedValue:
@@ -64,12 +60,12 @@ class CarriedClock:
     def __init__(self, spark: SparkSession, checkpoint: str):
         self._micros = CarriedValue(spark, checkpoint, "clock")
 
-    def advance(self, rows: DataFrame, time: str, batch: Batch) -> tuple[datetime | None, datetime | None]:
-        """Take in the ``time`` of a batch's ``rows``, and return the clock before and after it."""
-        before, seen = self._micros.received(batch), rows.agg(F.unix_micros(F.max(time))).first()[0]
-        after = max((value for value in (before, seen) if value is not None), default=None)
-        self._micros.hand_on(after, batch)
-        return _from_micros(before), _from_micros(after)
+    def advance(self, seen: datetime | None, batch: Batch) -> tuple[datetime | None, datetime | None]:
+        """Take in the greatest time ``seen`` in a batch, and return the clock before and after it."""
+        before = from_epoch_micros(self._micros.received(batch))
+        after = max(filter(None, (before, seen)), default=None)
+        self._micros.hand_on(after and epoch_micros(after), batch)
+        return before, after
 
 
 class CarriedRows:
@@ -117,12 +113,15 @@ class ExpiringRows:
         numbers = [number for _, _, number in self._listing.received(batch)]
         return self._table.read(numbers) if numbers else None
 
-    def add(self, rows: DataFrame, cutoff: datetime, batch: Batch) -> None:
-        """Save those of ``rows`` that are at or after ``cutoff``. Every batch must call this."""
+    def add(self, rows: DataFrame, n_rows: int, until: datetime | None, cutoff: datetime, batch: Batch) -> None:
+        """Save those of ``rows`` that are at or after ``cutoff``. Every batch must call this.
+
+        There are at most ``n_rows``, and none is later than ``until``.
+        """
         received, is_live = self._listing.received(batch), F.col(self._time) >= instant(cutoff)
         folders = sorted(folder for folder in received if folder[1] >= epoch_micros(cutoff))
-        n_rows, latest = rows.where(is_live).agg(F.count("*"), F.unix_micros(F.max(self._time))).first()
-        if n_rows:
+        if until is not None and until >= cutoff:
+            latest = epoch_micros(until)
             if len(folders) >= self._max_folders:
                 sizes, ends, numbers = zip(*folders[: len(folders) // 2 + 1])
                 rows, folders = stack(rows, self._table.read(numbers)), folders[len(numbers) :]

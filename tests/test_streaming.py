@@ -175,8 +175,9 @@ def test_carried_rows_keep_two_generations(spark, places):
 def test_expiring_rows_stay_in_few_folders_until_their_time(spark, places):
     expiring = ExpiringRows(spark, places.checkpoint, "rows", "time", max_folders=2)
     for number in 0, 1, 2, 2, 3, 4, 5, 6:
-        times = [(at(f"24 0{number + 2}:00"),)] if number < 3 else []
-        expiring.add(frame(spark, "time timestamp", times), at(f"24 0{number}:00"), Batch("query", number))
+        time = at(f"24 0{number + 2}:00") if number < 3 else None
+        rows = frame(spark, "time timestamp", [(time,)])
+        expiring.add(rows, 1, time, at(f"24 0{number}:00"), Batch("query", number))
         if number == 2:
             assert bag(expiring.received(Batch("query", 3))) == bag((at(f"24 0{n}:00"),) for n in (2, 3, 4))
     assert AppendTable(spark, f"{places.checkpoint}/tables/rows").numbers() == []
