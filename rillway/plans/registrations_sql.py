@@ -90,13 +90,6 @@ steps AS (
     WHERE commit_version IN (SELECT commit_version FROM clocks) GROUP BY ALL)
 {_CHANGE_ROWS}"""
 
-WALL_CLOCK_COUNTS = f"""{with_tables(REGISTRATIONS)}
-SELECT as_of, country, count(*) AS count_by_country FROM (
-    SELECT as_of, country FROM (SELECT TIMESTAMP '2024-01-31' + to_hours(unnest([0, 8, 16])) AS as_of)
-    JOIN registrations ON id IS NOT NULL AND registration_ts >= as_of - INTERVAL 24 HOURS
-    QUALIFY row_number() OVER (PARTITION BY as_of, id ORDER BY {BY_ARRIVAL}) = 1)
-GROUP BY ALL"""
-
 FIRST_REGISTRATIONS = f"""{with_tables(REGISTRATIONS)}
 SELECT {BY_ARRIVAL}, {USER_COLUMNS} FROM registrations WHERE id IS NOT NULL QUALIFY {FIRST_OF_ID}"""
 

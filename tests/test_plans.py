@@ -9,11 +9,13 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 
-from rillway.functions.times import DAY
+from rillway.functions.times import DAY, HOUR
 from rillway.plans.catalog import all_plans
-from rillway.plans.recording import Pace
+from rillway.plans.recording import RECORDING_END, Pace
+from rillway.plans.recording_sql import FIRST_OF_ID, REGISTRATIONS, with_tables
 from rillway.streaming import runner
-from tests.support import assert_matches_sql, forget_last_commit, statement_of
+from rillway.streaming.state import CarriedClock
+from tests.support import assert_matches_sql, bag, forget_last_commit, run_sql, statement_of
 
 PLANS = all_plans()
 STATED = [name for name in PLANS if statement_of(name)]
@@ -91,3 +93,21 @@ def test_bounded_batches_change_no_result(spark, odd_recording, scattered_record
     default = inspect.signature(PLANS[name]).parameters["pace"].default
     result = PLANS[name](spark, scattered_recording, pace=replace(default, bytes_per_partition=1))
     assert_matches_sql(result, odd_recording, statement_of(name))
+
+
+def test_wall_clock_counts_are_exact_for_the_clock_of_their_last_trigger(spark, odd_recording, monkeypatch):
+    clocks, advance = [], CarriedClock.advance
+    monkeypatch.setattr(CarriedClock, "advance", lambda *given: clocks.append(given[1]) or advance(*given))
+    result = PLANS["registrations.wall_clock_counts"](spark, odd_recording)
+    assert RECORDING_END < clocks[0] < clocks[1] < RECORDING_END + HOUR
+
+    def counts_at(clock):
+        statement = f"""{with_tables(REGISTRATIONS)}
+            SELECT country, count(*) FROM (
+                SELECT country FROM registrations
+                WHERE id IS NOT NULL AND registration_ts >= TIMESTAMP '{clock - DAY:%F %T.%f}' QUALIFY {FIRST_OF_ID})
+            GROUP BY country"""
+        return bag(run_sql(odd_recording, statement).fetchall())
+
+    # The query may have been stopped in the middle of one more trigger.
+    assert bag(result) and bag(result) in map(counts_at, clocks[1:])
