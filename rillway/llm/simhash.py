@@ -67,9 +67,10 @@ def drop_near_duplicates(
     """
     row = unused_name(documents, "row")
     labelled = _label_rows(documents, shingle_words, radius, shard_rows, id_column, text_column)
-    first = labelled.where(F.col("row.id").eqNullSafe(F.col("component_id"))).select(F.col("row").alias(row))
-    keyed = documents.withColumn(row, row_key(id_column, text_column))
-    return keyed.join(first, row, "left_semi").dropDuplicates([row]).drop(row)
+    first = materialize(labelled.where(F.col("row.id").eqNullSafe(F.col("component_id"))).select("row")).toDF(row)
+    # With keys of the very same type, the merge join leaves the texts arranged for the removal of repeated rows.
+    keyed = documents.withColumn(row, row_key(id_column, text_column).cast(first.schema[row].dataType))
+    return keyed.join(first.hint("merge"), row, "left_semi").dropDuplicates([row]).drop(row)
 
 
 def _label_rows(

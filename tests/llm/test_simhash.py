@@ -5,7 +5,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from rillway.llm.simhash import drop_near_duplicates, simhash_components
-from tests.llm.corpus import components_of, documents, least_id, lowered, odd_rows, prose, words_of
+from tests.llm.corpus import components_of, documents, least_id, lowered, odd_rows, plan_of, prose, words_of
 from tests.support import bag
 
 
@@ -48,7 +48,7 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     a, b = prose(Random(0), 50), prose(Random(1), 50)
     source = documents(spark, [(3, a), (2, a), (2, a), (None, a), (None, b), (None, b), (8, ""), (7, None)])
     kept = drop_near_duplicates(source)
-    assert kept.columns == source.columns
+    assert kept.columns == source.columns and plan_of(kept).count("Exchange hashpartitioning") == 2
     assert bag(kept.select("doc_id", "text")) == bag([(2, a), (None, b), (7, None)])
 
 
