@@ -87,7 +87,9 @@ def drop_lines(
         "n_dropped": F.zeroifnull(F.array_size(line_nos)).cast("bigint"),
     }
     keyed = documents.withColumn(row, row_key(id_column, text_column))
-    return keyed.join(surplus.toDF(row, line_nos), row, "left").withColumns(results).drop(row, line_nos)
+    # The surplus grows with the corpus, so it is never broadcast; a hash join saves sorting the texts.
+    joined = keyed.join(surplus.toDF(row, line_nos).hint("shuffle_hash"), row, "left")
+    return joined.withColumns(results).drop(row, line_nos)
 
 
 def _by_falling_id(lines: DataFrame, n_batches: int) -> Iterator[DataFrame]:
