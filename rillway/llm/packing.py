@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from rillway.llm.columns import unused_name
 from rillway.llm.linear_grouping import Pattern, plan_sequences
-from rillway.operators.skew import HotKeys
+from rillway.sinks.bucketed import materialize_in_buckets
 from rillway.storage import materialize
 
+# Pieces are ranked within shares of what one task wrote. Shares fall into buckets by chance, so several even out.
+_SHARES_PER_TASK = 4
+
 
 def pack(
     pieces: DataFrame,
@@ -24,45 +27,37 @@ def pack(
 ) -> DataFrame:
     """Give each row, by its ``length``, a ``sequence_id`` and an ``offset`` there. Sequences have no gaps.
 
-    Only the number of pieces of each length is collected, and :func:`plan_sequences` plans from that. Each
-    piece then finds its place from its rank, by ``order``, among those of its length. Frequent lengths are
-    ranked in several tasks. The size of what is collected and broadcast follows from the capacity and the
-    number of shuffle partitions alone.
+    Only the number of pieces of each length is collected, and :func:`plan_sequences` plans from that, so the
+    capacity bounds what is collected and broadcast. Each piece then finds its place from its rank among those of
+    its length. Pieces are stored once and never shuffled, however frequent a length or large their other columns.
 
     Repeated rows and rows that tie in ``order`` each get a place of their own. A row whose length is null or
     not positive needs none and gets nulls; a length beyond the capacity is an error. An empty table gives an
     empty one. Other columns, null or not, pass through, unless a result column replaces them.
     """
     spark = pieces.sparkSession
-    pieces = materialize(pieces)
-    if not pieces.where(F.col("length") > capacity).isEmpty():
+    share, rank, slot = (unused_name(pieces, name) for name in ("share", "rank", "slot"))
+    length, place = F.col("length"), F.col(slot)
+    share_no = F.spark_partition_id() * _SHARES_PER_TASK + F.pmod(F.hash(*order), _SHARES_PER_TASK)
+    stored = materialize_in_buckets(pieces.withColumn(share, share_no), share)
+    counts = materialize(stored.where(length > 0).groupBy(F.col(share).alias("share"), length).count())
+    histogram = dict(counts.groupBy(F.least(length, F.lit(capacity + 1))).sum("count").collect())
+    if capacity + 1 in histogram:
         raise ValueError(f"a piece is longer than a sequence of {capacity} tokens")
-    share, rank, stretch, slot = (unused_name(pieces, name) for name in ("share", "rank", "stretch", "slot"))
-    shared = HotKeys.of(pieces, ["length"]).scatter(pieces, ["length"], share, by=order)
+    slots = _slots(spark, plan_sequences(histogram, capacity, large_share, n_groups))
 
-    histogram, stretches = Counter(), []
-    counts = shared.where("length > 0").groupBy("length", share).agg(F.count("*"))
-    for length, share_no, count in sorted(counts.collect()):
-        stretches.append((length, share_no, histogram[length]))
-        histogram[length] += count
-    slots = _slots(plan_sequences(histogram, capacity, large_share, n_groups))
-
-    length, place = F.col("length"), F.col(slot)
-    in_stretch = (length == F.col(stretch)["length"]) & (F.col(share) == F.col(stretch)["share"])
-    rank_in_share = F.row_number().over(Window.partitionBy(length, share).orderBy(*order)) - 1
-    ranked = shared.withColumn(rank, rank_in_share)
-    ranked = ranked.join(_lookup(spark, stretch, ["length", "share", "rank"], stretches), in_stretch, "left")
-    ranked = ranked.withColumn(rank, F.col(rank) + F.col(stretch)["rank"])
+    rank_in_share = F.row_number().over(Window.partitionBy(share, length).orderBy(*order)) - 1
+    ranked = stored.join(materialize(_first_ranks(counts)).toDF(share, rank).hint("shuffle_hash"), share, "left")
+    ranked = ranked.withColumn(rank, F.col(rank)[length]).withColumn(rank, F.col(rank) + rank_in_share)
 
     nth = F.col(rank) - place["rank"]
     in_slot = (length == place["length"]) & nth.between(0, place["n_pieces"] - 1)
-    fields = ["length", "rank", "n_pieces", "repeats", "sequence_id", "offset"]
     results = {
         "sequence_id": place["sequence_id"] + F.call_function("div", nth, place["repeats"]),
         "offset": place["offset"] + nth % place["repeats"] * length,
     }
-    placed = ranked.join(_lookup(spark, slot, fields, slots), in_slot, "left")
-    return placed.withColumns(results).drop(share, rank, stretch, slot)
+    placed = ranked.join(F.broadcast(slots.select(F.struct("*").alias(slot))), in_slot, "left")
+    return placed.withColumns(results).drop(share, rank, slot)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -73,7 +68,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return placed.groupBy("sequence_id").agg(joined.alias("token_ids"), in_order["length"].alias("lengths"))
 
 
-def _slots(patterns: list[Pattern]) -> list[tuple[int, ...]]:
+def _first_ranks(counts: DataFrame) -> DataFrame:
+    """Per share, a map from each length to the number of such pieces in earlier shares."""
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("share")) - F.col("count")
+    entries = counts.select("share", F.struct("length", earlier).alias("entry"))
+    return entries.groupBy("share").agg(F.map_from_entries(F.collect_list("entry")).alias("first_ranks"))
+
+
+def _slots(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
     """For each length in each pattern: the ranks that it takes, and its first sequence and offset."""
     slots, next_rank, sequence_id = [], Counter(), 0
     for count, contents in patterns:
@@ -83,11 +85,5 @@ def _slots(patterns: list[Pattern]) -> list[tuple[int, ...]]:
             next_rank[length] += count * repeats
             offset += length * repeats
         sequence_id += count
-    return slots
-
-
-def _lookup(spark: SparkSession, name: str, fields: list[str], rows: list[tuple[int, ...]]) -> DataFrame:
-    """``rows`` as a table to broadcast, whose single column ``name`` is a struct."""
-    columns = np.array(rows, np.int64).reshape(-1, len(fields)).T
-    table = spark.createDataFrame(pa.table(list(columns), fields))
-    return F.broadcast(table.select(F.struct(*fields).alias(name)))
+    names = ["length", "rank", "n_pieces", "repeats", "sequence_id", "offset"]
+    return spark.createDataFrame(pa.table(list(np.array(slots, np.int64).reshape(-1, len(names)).T), names))

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from rillway.llm.linear_grouping import best_fit, plan_sequences
 from rillway.llm.packing import assemble_sequences, pack
 from rillway.llm.tokenizing import tokenize_into_pieces
-from tests.llm.corpus import documents, odd_rows, prose, tokenizer_file, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, plan_of, prose, tokenizer_file, with_clashing_columns
 from tests.support import bag, frame
 
 
@@ -73,6 +73,7 @@ def test_sequences_are_gapless_and_hold_their_pieces_in_order(spark):
     rows = [(n, prose(random, random.randint(1, 60))) for n in range(600)] + [(-1, "same")] * 300 + odd_rows()
     pieces = tokenize_into_pieces(documents(spark, rows), tokenizer_file("word_bpe_49k.json"), 1, 128, True)
     packed = pack(pieces, 128)
+    assert plan_of(packed).count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan_of(packed)
     assert bag(packed.drop("sequence_id", "offset")) == bag(pieces)
 
     sequences = defaultdict(list)
