@@ -13,8 +13,9 @@ from pyspark.sql.types import ArrayType, StructType
 
 from rillway.llm.columns import row_key, schema_with, text_of
 from rillway.llm.piece_lattice import segment_words
-from rillway.llm.piece_model import PieceModel, Splitter
+from rillway.llm.piece_model import PieceModel, Speller, Splitter
 from rillway.llm.words import Lexicon, Words, chunk_slices, chunks, common_words, offsets_of
+from rillway.session import session_settings
 from rillway.sinks.bucketed import materialize_in_buckets
 from rillway.storage import materialize, scratch_folder
 from rillway.tasks import map_batches, ship_library
@@ -25,12 +26,15 @@ _CODEC = "zstd"
 def encode(
     documents: DataFrame,
     model: PieceModel,
+    verify: bool = False,
     max_word_chars: int = 256,
     n_common_words: int = 1 << 20,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """For each row its id, the piece ``ids`` of its text, and the text's ``xxhash64`` as ``text_hash``.
+    """For each row its id and the piece ``ids`` of its text.
+
+    With ``verify`` the ids are decoded again at once, and ``round_trip`` says whether that has the text's hash.
 
     The texts are read once and stored in blocks, each as its different words and their sequence. Each different
     word of the corpus is segmented once, by :func:`segment_words`. The ids of at most ``n_common_words`` frequent
@@ -49,9 +53,9 @@ def encode(
     schema = StructType.fromDDL("vocabulary array<string>, codes binary, counts array<bigint>")
     schema.add("rows", ArrayType(texts.schema["row"].dataType))
     blocks = map_batches(texts, _split_blocks, schema, splitter=Splitter(list(model.costs), max_word_chars))
-    blocks = materialize_in_buckets(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
 
-    with scratch_folder(spark) as folder:
+    with scratch_folder(spark) as folder, session_settings(spark, {"spark.sql.parquet.compression.codec": _CODEC}):
+        blocks = materialize_in_buckets(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
         words = blocks.select(F.explode("vocabulary").alias("word")).groupBy("word").count()
         dictionary = segment_words(words, model, folder)
         common = common_words(dictionary, n_common_words)
@@ -64,9 +68,11 @@ def encode(
         rare = materialize(rare.toDF("block", "rare"))
 
     completed = blocks.join(rare.hint("shuffle_hash"), "block", "left")
-    schema = schema_with(texts, ["row"], "ids array<int>")
-    encoded = map_batches(completed, _assemble, schema, lexicon=lexicon, common_ids=common_ids)
-    return encoded.select(F.col("row.id").alias(id_column), "ids", "row.text_hash")
+    schema = schema_with(texts, ["row"], "ids array<int>, decoded binary")
+    speller = model.speller if verify else None
+    encoded = map_batches(completed, _assemble, schema, lexicon=lexicon, common_ids=common_ids, speller=speller)
+    checks = [(F.xxhash64("decoded") == F.col("row.text_hash")).alias("round_trip")] if verify else []
+    return encoded.select(F.col("row.id").alias(id_column), "ids", *checks)
 
 
 def decode(rows: DataFrame, model: PieceModel, ids_column: str = "ids", text_column: str = "text") -> DataFrame:
@@ -119,7 +125,9 @@ def _find_rare_words(batches: Iterator[pa.RecordBatch], lexicon: Broadcast) -> I
             yield pa.record_batch({"block": np.full(len(places), block), "place": places, "word": words})
 
 
-def _assemble(batches: Iterator[pa.RecordBatch], lexicon: Broadcast, common_ids: Broadcast) -> Iterator[pa.RecordBatch]:
+def _assemble(
+    batches: Iterator[pa.RecordBatch], lexicon: Broadcast, common_ids: Broadcast, speller: Speller | None
+) -> Iterator[pa.RecordBatch]:
     for block in (block for batch in batches for block in batch.to_struct_array()):
         vocabulary, counts = block["vocabulary"].values, block["counts"].values.to_numpy()
         known, places = common_ids.value, lexicon.value.find(vocabulary)
@@ -130,4 +138,6 @@ def _assemble(batches: Iterator[pa.RecordBatch], lexicon: Broadcast, common_ids:
         codes = _unpack_codes(block["codes"].as_buffer(), bounds[-1])
         for rows in chunk_slices(4 * counts):
             words = Words(vocabulary, codes[bounds[rows.start] : bounds[rows.stop]], counts[rows])
-            yield pa.record_batch({"row": block["rows"].values[rows], "ids": words.concatenate_by_text(by_word)})
+            ids = words.concatenate_by_text(by_word)
+            decoded = speller.spell(ids) if speller else pa.nulls(len(ids), pa.binary())
+            yield pa.record_batch({"row": block["rows"].values[rows], "ids": ids, "decoded": decoded})

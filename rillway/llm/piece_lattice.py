@@ -15,7 +15,7 @@ from rillway.session import session_settings
 from rillway.storage import materialize, scratch_folder
 
 # The edges of so many characters can be grouped in the memory of one task, without sorting them.
-_CHARS_PER_TASK = 200_000
+_CHARS_PER_TASK = 100_000
 _GROUP_BY_HASH = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_CHARS_PER_TASK)}
 
 Extend = Callable[[Column, Column], Column]

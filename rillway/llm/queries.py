@@ -61,13 +61,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether decoding them gives its text back."""
     model = PieceModel(stages.tokenizer_file(spark, "piece_bpe_32k.model"))
-    decoded = piece_encoding.decode(piece_encoding.encode(_texts(spark, data_dir), model), model)
-    return decoded.select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        (F.xxhash64("text") == F.col("text_hash")).alias("round_trip"),
-    )
+    encoded = piece_encoding.encode(_texts(spark, data_dir), model, verify=True)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

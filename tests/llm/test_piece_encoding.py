@@ -52,7 +52,7 @@ def test_unigram_paths_are_as_likely_as_those_of_the_library(spark, model_file,
     library = SentencePieceProcessor(model_file=str(tmp_path / "unigram.model"))
 
     rows = hard_rows(library)
-    found = dict(encode(documents(spark, rows), PieceModel(tmp_path / "unigram.model")).drop("text_hash").collect())
+    found = dict(encode(documents(spark, rows), PieceModel(tmp_path / "unigram.model")).collect())
     for doc_id, text in rows:
         assert library.decode(found[doc_id]) == text
         assert sum(library.get_score(found[doc_id])) == pytest.approx(sum(library.get_score(library.encode(text))))
@@ -61,6 +61,7 @@ def test_unigram_paths_are_as_likely_as_those_of_the_library(spark, model_file,
 def test_the_round_trip_survives_endless_words_and_the_space_mark(spark, model):
     rows = [(1, "la" * 100_000), (2, "▁a ▁ b▁"), (3, " " * 5000)]
     assert bag(decode(encode(documents(spark, rows), model), model).select("doc_id", "text")) == bag(rows)
+    assert [row.round_trip for row in encode(documents(spark, [*rows, (4, None)]), model, True).collect()] == [True] * 4
 
 
 def test_decoding_odd_ids(spark, model):
