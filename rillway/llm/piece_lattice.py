@@ -72,7 +72,7 @@ def _viterbi(empty: Column, by_letter: Extend, by_edge: Extend) -> Column:
         arriving = F.filter("edges", lambda edge: edge["end"] == end)
         paths = F.transform(arriving, lambda edge: by_edge(best[edge["start"]], edge))
         spelt = by_letter(F.element_at(best, end), F.element_at("letters", end))
-        return F.concat(best, F.array(F.least(spelt, F.array_min(paths))))
+        return F.array_append(best, F.least(spelt, F.array_min(paths)))
 
     # The null is cut off again. It gives the array the type that the fold returns.
     start = F.slice(F.array(empty, F.lit(None)), 1, 1)
@@ -83,7 +83,7 @@ def _likeliest_ids() -> Column:
     """Under a unigram model the costs of a path add up. Paths of equal cost are ranked by their ids."""
 
     def extend(path: Column, edge: Column) -> Column:
-        ids = F.concat(path["ids"], F.array(edge["id"]))
+        ids = F.array_append(path["ids"], edge["id"])
         return F.struct((path["cost"] + edge["cost"]).alias("cost"), ids.alias("ids"))
 
     empty = F.struct(F.lit(0.0), F.array()).cast("struct<cost: double, ids: array<int>>")
@@ -98,9 +98,10 @@ def _merged_ids() -> Column:
     """
 
     def by_edge(path: Column, edge: Column) -> Column:
-        return F.sort_array(F.concat(path, F.transform(edge["cost"], lambda step: step + edge["shift"])))
+        # Inside a fold Spark interprets expressions, and there flatten is far quicker than concat.
+        return F.sort_array(F.flatten(F.array(path, F.transform(edge["cost"], lambda step: step + edge["shift"]))))
 
-    path = _viterbi(F.array().cast("array<bigint>"), lambda path, letter: F.concat(path, F.array(letter)), by_edge)
+    path = _viterbi(F.array().cast("array<bigint>"), F.array_append, by_edge)
     return F.transform(F.filter(path, lambda step: step >= FINISHED), lambda step: (step % PER_PLACE).cast("int"))
 
 
