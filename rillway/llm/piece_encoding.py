@@ -52,7 +52,7 @@ def encode(
     texts = documents.select(row_key(id_column, text_column).alias("row"), prefixed.alias("text"))
     schema = StructType.fromDDL("vocabulary array<string>, codes binary, counts array<bigint>")
     schema.add("rows", ArrayType(texts.schema["row"].dataType))
-    blocks = map_batches(texts, _split_blocks, schema, splitter=Splitter(list(model.costs), max_word_chars))
+    blocks = map_batches(texts, _split_blocks, schema, splitter=Splitter(list(model.ids), max_word_chars))
 
     with scratch_folder(spark) as folder, session_settings(spark, {"spark.sql.parquet.compression.codec": _CODEC}):
         blocks = materialize_in_buckets(blocks.withColumn("block", F.monotonically_increasing_id()), "block")

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillway.llm.columns import let
-from rillway.llm.piece_model import FINISHED, PER_PLACE, PieceModel
+from rillway.llm.piece_model import PER_NUMBER, PER_PLACE, PieceModel
 from rillway.session import session_settings
 from rillway.storage import materialize, scratch_folder
 
@@ -18,8 +16,6 @@ from rillway.storage import materialize, scratch_folder
 _CHARS_PER_TASK = 100_000
 _GROUP_BY_HASH = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_CHARS_PER_TASK)}
 
-Extend = Callable[[Column, Column], Column]
-
 
 def segment_words(words: DataFrame, model: PieceModel, folder: str | None = None) -> DataFrame:
     """Add the ``ids`` of the best path through the lattice of each different ``word`` that a splitter made.
@@ -33,52 +29,30 @@ def segment_words(words: DataFrame, model: PieceModel, folder: str | None = None
         # Words are partitioned before they are exploded, so their edges are grouped without a shuffle.
         lattices = _lattices(words.repartition(max(math.ceil(n_chars / _CHARS_PER_TASK), 1), word), model)
         best_ids = _merged_ids() if model.is_bpe else _likeliest_ids()
-        ids = F.when(F.size("letters") == 0, _byte_ids(word, model)).otherwise(best_ids)
+        ids = F.when(F.size("edges") == 0, _byte_ids(word, model)).otherwise(best_ids)
         return materialize(lattices.select(*words.columns, ids.alias("ids")), folder)
 
 
 def _lattices(words: DataFrame, model: PieceModel) -> DataFrame:
     """Join each word's substrings, up to the longest piece, with the piece table, whose size the model fixes.
 
-    Those found are its ``edges``. The ones of a single character are kept apart and in order, as ``letters``.
+    Those found are its ``edges``, in the order of their ``end`` and then of their ``start``.
     """
-    piece_ids, costs = zip(*model.costs.values())
-    table = pa.table({"piece": list(model.costs), "id": pa.array(piece_ids, pa.int32()), "cost": pa.array(costs)})
-    pieces = words.sparkSession.createDataFrame(table)
-
+    pieces = words.sparkSession.createDataFrame(model.table)
     word, start, end = F.col("word"), F.col("start"), F.col("end")
-    letter = edge = F.struct(start, end, "cost", "id")
-    if model.is_bpe:
-        shift = start.cast("bigint") * PER_PLACE
-        letter, edge = F.col("cost")[0] + shift, F.struct(start, end, "cost", shift.alias("shift"))
-    earliest = F.greatest(end - max(map(len, model.costs)), F.lit(0))
+    earliest = F.greatest(end - max(map(len, model.ids)), F.lit(0))
+    is_piece = F.col("piece").isNotNull()
     return (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length(word))))
         .withColumn("start", F.explode(F.sequence(earliest, end - 1)))
         .join(F.broadcast(pieces), word.substr(start + 1, end - start) == F.col("piece"), "left")
-        .where(F.col("id").isNotNull() | (end == 1))
+        .where(is_piece | (end == 1))
+        .withColumn("edge", F.when(is_piece, F.struct(end, start, *pieces.columns[1:])))
         .groupBy(*words.columns)
-        .agg(
-            F.sort_array(F.collect_list(F.when(F.col("id").isNotNull() & (end == start + 1), letter))).alias("letters"),
-            F.collect_list(F.when(end > start + 1, edge)).alias("edges"),
-        )
+        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     )
 
 
-def _viterbi(empty: Column, by_letter: Extend, by_edge: Extend) -> Column:
-    """The least path through a lattice. The fold adds the least path to the end of each letter in turn."""
-
-    def add_place(best: Column, end: Column) -> Column:
-        arriving = F.filter("edges", lambda edge: edge["end"] == end)
-        paths = F.transform(arriving, lambda edge: by_edge(best[edge["start"]], edge))
-        spelt = by_letter(F.element_at(best, end), F.element_at("letters", end))
-        return F.array_append(best, F.least(spelt, F.array_min(paths)))
-
-    # The null is cut off again. It gives the array the type that the fold returns.
-    start = F.slice(F.array(empty, F.lit(None)), 1, 1)
-    return F.aggregate(F.sequence(F.lit(1), F.size("letters")), start, add_place, lambda best: F.element_at(best, -1))
-
-
 def _likeliest_ids() -> Column:
     """Under a unigram model the costs of a path add up. Paths of equal cost are ranked by their ids."""
 
@@ -86,23 +60,42 @@ def _likeliest_ids() -> Column:
         ids = F.array_append(path["ids"], edge["id"])
         return F.struct((path["cost"] + edge["cost"]).alias("cost"), ids.alias("ids"))
 
+    def add_place(best: Column, end: Column) -> Column:
+        arriving = F.filter("edges", lambda edge: edge["end"] == end)
+        return F.array_append(best, F.array_min(F.transform(arriving, lambda edge: extend(best[edge["start"]], edge))))
+
     empty = F.struct(F.lit(0.0), F.array()).cast("struct<cost: double, ids: array<int>>")
-    return _viterbi(empty, extend, extend)["ids"]
+    places = F.sequence(F.lit(1), F.length("word"))
+    return F.aggregate(places, _list_of(empty), add_place, lambda best: F.element_at(best, -1)["ids"])
 
 
 def _merged_ids() -> Column:
-    """Under a BPE model a path is the sorted list of its merges, followed by its pieces.
+    """Under a BPE model the best path to a place ends in the longest piece that BPE builds there.
 
-    BPE always makes the best-ranked merge that is left, the leftmost first, so of all paths it finds the least
-    such list. Two paths keep their order when they are extended alike, which is all that Viterbi needs.
+    Whether it builds a piece shows in the last piece of the best path to where the piece's halves meet. Spark
+    copies the accumulator at every step, so the fold keeps one state per place, and the path is traced back.
     """
 
-    def by_edge(path: Column, edge: Column) -> Column:
-        # Inside a fold Spark interprets expressions, and there flatten is far quicker than concat.
-        return F.sort_array(F.flatten(F.array(path, F.transform(edge["cost"], lambda step: step + edge["shift"]))))
+    def try_edge(best: Column, edge: Column) -> Column:
+        before = best[F.size(best) - edge["right_chars"]]
+        wins = (F.size(best) == edge["end"]) & (before >= edge["low"]) & (before < edge["high"])
+        state = edge["state"] + edge["start"].cast("bigint") * PER_PLACE
+        return F.when(wins, F.array_append(best, state)).otherwise(best)
+
+    def trace_back(best: Column) -> Column:
+        def step_back(path: Column, place: Column) -> Column:
+            starts_here = F.call_function("div", path[0] % PER_NUMBER, F.lit(PER_PLACE)) == place
+            return F.when(starts_here & (place > 0), F.array_prepend(path, best[place])).otherwise(path)
+
+        return F.aggregate(F.sequence(F.size(best) - 2, F.lit(0)), _list_of(F.element_at(best, -1)), step_back)
+
+    path = F.aggregate("edges", _list_of(F.lit(0).cast("bigint")), try_edge, trace_back)
+    return F.transform(path, lambda state: (state % PER_PLACE).cast("int"))
+
 
-    path = _viterbi(F.array().cast("array<bigint>"), F.array_append, by_edge)
-    return F.transform(F.filter(path, lambda step: step >= FINISHED), lambda step: (step % PER_PLACE).cast("int"))
+def _list_of(value: Column) -> Column:
+    """The null, which is cut off again, gives the list the type that it has once a fold has added to it."""
+    return F.slice(F.array(value, F.lit(None)), 1, 1)
 
 
 def _byte_ids(word: Column, model: PieceModel) -> Column:

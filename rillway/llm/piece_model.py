@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import defaultdict
 from itertools import pairwise
 from pathlib import Path
 
@@ -12,9 +14,8 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from rillway.llm.words import bytes_of, chunk_slices, offsets_of
 
-# A merge is written as one number that sorts by its rank, and then by the place at which it starts. A finished
-# piece is written as FINISHED plus its place and its id, which sorts after all merges.
-PER_PLACE, PER_RANK, FINISHED = 1 << 21, 1 << 41, 1 << 62
+# The state of a BPE piece holds its number, then the place at which it starts in a word, and then its id.
+PER_NUMBER, PER_PLACE = 1 << 42, 1 << 21
 
 _SPACE_MARK = "▁"
 _Kind = ModelProto.SentencePiece
@@ -23,8 +24,9 @@ _Kind = ModelProto.SentencePiece
 class PieceModel:
     """A unigram or BPE model that can spell any text: one with byte fallback and without normalisation.
 
-    ``costs`` maps each usable piece, written with real spaces, to its id and its cost. For a unigram model that
-    is its negative log probability. For a BPE model it lists the merges that build the piece, then the piece.
+    ``ids`` maps each piece, written with real spaces, to its id. ``table`` has a row for each ``piece`` that can
+    be used: for a unigram model with its ``id`` and its ``cost``, the negative log probability, and for a BPE
+    model with the columns of :func:`_merge_table`.
     """
 
     def __init__(self, model_file: str):
@@ -44,13 +46,8 @@ class PieceModel:
                 surfaces[piece_id], ids[piece], scores[piece] = piece.encode(), piece_id, entry.score
         self.speller = Speller(pa.array(surfaces, pa.binary()), self.adds_prefix)
 
-        if self.is_bpe:
-            rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
-            ranks = {piece: rank_of[score] for piece, score in scores.items()}
-            costs = {piece: _steps_that_build(piece, ids[piece], ranks) for piece in ranks}
-        else:
-            costs = {piece: -score for piece, score in scores.items()}
-        self.costs = {piece: (ids[piece], cost) for piece, cost in costs.items() if cost is not None}
+        self.ids = ids
+        self.table = (_merge_table if self.is_bpe else _cost_table)(ids, scores)
 
 
 def _require_supported(proto: ModelProto) -> None:
@@ -69,18 +66,64 @@ def _require_supported(proto: ModelProto) -> None:
             raise ValueError(f"the SentencePiece model {fault}")
 
 
-def _steps_that_build(piece: str, piece_id: int, ranks: dict[str, int]) -> list[int] | None:
-    """The merges that BPE applies to the characters of ``piece``, or None if they do not end in that piece."""
-    bounds, merges = list(range(len(piece) + 1)), []
-    while len(bounds) > 2:
-        spans = zip(bounds, bounds[1:], bounds[2:])
-        options = [(ranks[piece[a:c]], a, b) for a, b, c in spans if piece[a:c] in ranks]
+def _cost_table(ids: dict[str, int], scores: dict[str, float]) -> pa.Table:
+    costs = [-scores[piece] for piece in ids]
+    return pa.table({"piece": list(ids), "id": pa.array(ids.values(), pa.int32()), "cost": costs})
+
+
+def _merge_table(ids: dict[str, int], scores: dict[str, float]) -> pa.Table:
+    """Each piece that BPE can build, its ``state``, and the condition under which BPE does build it.
+
+    A piece is built if its left half is still free when its turn comes. That is so if the text before its right
+    half, of ``right_chars`` characters, ends in the left half or in a piece that takes up that half only later.
+    Pieces are numbered so that the states of those lie side by side: from ``low`` up to, but without, ``high``.
+    """
+    halves = {piece: found for piece in scores if (found := _halves(piece, scores))}
+    if any(len(half) > 1 and scores[half] < scores[piece] for piece in halves for half in halves[piece]):
+        raise ValueError("the SentencePiece model ranks a piece before one of its halves")
+    # For each piece those of which it is the right half, the last to be merged first.
+    takers = defaultdict(list)
+    for piece in sorted(halves, key=scores.get):
+        takers[halves[piece][1]].append(piece)
+    numbers, ends = {}, {}
+
+    def number(piece: str) -> None:
+        numbers[piece] = len(numbers)
+        for taker in takers[piece]:
+            number(taker)
+        ends[piece] = len(numbers)
+
+    def condition(piece: str) -> tuple[int, int, int]:
+        if piece not in halves:
+            return 1, 0, len(numbers)
+        left, right = halves[piece]
+        n_later = bisect_left(takers[left], scores[piece], key=scores.get)
+        return len(right), numbers[left], ends[takers[left][n_later - 1]] if n_later else numbers[left] + 1
+
+    for letter in (piece for piece in scores if len(piece) == 1):
+        number(letter)
+    right_chars, low, high = np.array([condition(piece) for piece in numbers], np.int64).T
+    return pa.table(
+        {
+            "piece": list(numbers),
+            "right_chars": right_chars.astype(np.int32),
+            "low": low * PER_NUMBER,
+            "high": high * PER_NUMBER,
+            "state": [numbers[piece] * PER_NUMBER + ids[piece] for piece in numbers],
+        }
+    )
+
+
+def _halves(piece: str, scores: dict[str, float]) -> tuple[str, str] | None:
+    """The two parts from which BPE builds ``piece``, or None if merging its characters does not lead there."""
+    parts = list(piece)
+    while len(parts) > 2:
+        options = [(-scores[a + b], place) for place, (a, b) in enumerate(pairwise(parts)) if a + b in scores]
         if not options:
             return None
-        rank, start, middle = min(options)
-        bounds.remove(middle)
-        merges.append(rank * PER_RANK + start * PER_PLACE)
-    return [*merges, FINISHED + piece_id]
+        _, place = min(options)
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return tuple(parts) if len(parts) == 2 else None
 
 
 class Splitter:

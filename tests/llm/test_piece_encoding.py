@@ -65,7 +65,7 @@ def test_the_round_trip_survives_endless_words_and_the_space_mark(spark, model):
 
 
 def test_decoding_odd_ids(spark, model):
-    letter, stray_byte = model.costs["a"][0], model.byte_ids[0xFF]
+    letter, stray_byte = model.ids["a"], model.byte_ids[0xFF]
     cases = [(None, None), ([], ""), ([1, letter, None, -5, 10**6, letter, 2], "aa"), ([stray_byte], "\ufffd")]
     decoded = decode(frame(spark, "ids array<int>, expected string", cases), model).collect()
     assert [row.text for row in decoded] == [row.expected for row in decoded]
@@ -81,3 +81,11 @@ def test_a_model_that_loses_text_is_refused(model_file, tmp_path):
     (tmp_path / "lossy.model").write_bytes(proto.SerializeToString())
     with pytest.raises(ValueError, match="normalises"):
         PieceModel(tmp_path / "lossy.model")
+
+
+def test_a_model_that_ranks_a_piece_before_its_halves_is_refused(model_file, tmp_path):
+    proto = ModelProto.FromString(Path(model_file).read_bytes())
+    next(entry for entry in proto.pieces if entry.piece == "▁the").score = 1
+    (tmp_path / "unordered.model").write_bytes(proto.SerializeToString())
+    with pytest.raises(ValueError, match="halves"):
+        PieceModel(tmp_path / "unordered.model")
