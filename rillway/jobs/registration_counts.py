@@ -6,6 +6,7 @@ proportion to its own size; the ids that are new are counted; and those counts a
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
@@ -32,6 +33,8 @@ from rillway.streaming.watermarks import NO_IDLE_BATCHES, PROMPT_WATERMARK, drop
 
 _COUNTRY = ["country"]
 _WINDOW_AND_COUNTRY = ["window_start", "window_end", "country"]
+# How Spark names the folder of a time, and that of a null.
+_TIME_FOLDER = re.compile(r"window_start=(\S+ \d\d%3A\d\d%3A\d\d(\.\d*[1-9])?|__HIVE_DEFAULT_PARTITION__)")
 
 
 def country_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -117,8 +120,8 @@ def count_daily(
     """Keep plain Parquet of the registrations per UTC day and country, without redeliveries and late events.
 
     New totals are folded into the stored ones by keeping the greater, so a stored total never falls. The table
-    has a folder per ``window_start``, and a batch replaces only those of the days that it touched. A table
-    from elsewhere is taken over with the columns it has, and first laid out by day if it is not.
+    has a folder per ``window_start``, and a batch reads and replaces only those of the days that it touched.
+    A table from elsewhere is taken over with the columns it has, and first laid out in that way if it is not.
     """
     spark = messages.sparkSession
     totals, days = RunningTotals(spark, checkpoint), daily_table(spark, table)
@@ -129,9 +132,7 @@ def count_daily(
         counts = window_counts(new, "registration_ts", _COUNTRY, COUNT, DAY)
         changed = totals.add(counts, _WINDOW_AND_COUNTRY, batch)
         show(changed, f"new daily totals, batch {batch.batch_id}", show_rows)
-        day = F.unix_seconds("window_start")
-        touched = day.isin(changed.agg(F.collect_set(day)).first()[0])
-        stored = days.read(schema).where(touched) if days.exists() else None
+        stored = days.read_partitions(changed.agg(F.collect_set(_day_folder())).first()[0], schema)
         days.overwrite_partitions(merge_max(stored, changed.select(*schema.names), keys, COUNT))
 
     on_time = drop_late(events.timed_registrations(messages), "registration_ts", lateness, ARRIVAL)
@@ -203,11 +204,17 @@ def _take_over(spark: SparkSession, days: PlainTable, path: str) -> StructType:
     if {*columns, "window_end"} != set(WINDOW_COUNTS.names):
         raise ValueError(f"{path} has the columns {columns}, and not those of daily counts")
     schema = pick(WINDOW_COUNTS, [name for name in WINDOW_COUNTS.names if name in columns])
-    if not days.partitions():
+    folders = days.partitions()
+    if not folders or not all(map(_TIME_FOLDER.fullmatch, folders)):
         days.replace(merge_max(None, days.read(schema), schema.names[:-1], COUNT))
     return schema
 
 
+def _day_folder() -> Column:
+    day = F.date_from_unix_date((F.unix_seconds("window_start") / DAY.total_seconds()).cast("int"))
+    return F.concat(F.lit("window_start="), day.cast("string"), F.lit(" 00%3A00%3A00"))
+
+
 def _recent(messages: DataFrame, period: timedelta, clock: Column | None) -> DataFrame:
     recent = events.timed_registrations(messages).where(is_recent("registration_ts", period, clock))
     return recent.drop("registration_ts")

@@ -36,9 +36,12 @@ def write_partitioned(rows: DataFrame, path: str, by: Sequence[str], balance: bo
     shaped.write.options(**_UTC_FOLDERS).parquet(path, partitionBy=list(by) or None)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a partitioned table with the types and column order of ``schema``."""
-    return spark.read.schema(schema).options(**_UTC_FOLDERS).parquet(path).select(*schema.names)
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, folders: Sequence[str] = ()) -> DataFrame:
+    """Read a partitioned table, or only some ``folders`` in it, with the types and column order of ``schema``."""
+    reader = spark.read.schema(schema).options(**_UTC_FOLDERS)
+    if not folders:
+        return reader.parquet(path).select(*schema.names)
+    return reader.option("basePath", path).parquet(*[f"{path}/{folder}" for folder in folders]).select(*schema.names)
 
 
 def write_routes(rows: DataFrame, path: str, route: Column, name: str) -> DataFrame:

@@ -41,6 +41,11 @@ class PlainTable:
     def read(self, schema: StructType) -> DataFrame:
         return read_partitioned(self._spark, self._root.uri, schema)
 
+    def read_partitions(self, partitions: Sequence[str], schema: StructType) -> DataFrame | None:
+        """The rows of those ``partitions`` that exist, if any does. No other folder is listed."""
+        found = [partition for partition in partitions if (self._root / partition).exists()]
+        return read_partitioned(self._spark, self._root.uri, schema, found) if found else None
+
     def partitions(self) -> list[str]:
         """The innermost partition folders, relative to the table."""
         return _partitions(self._root, self._partition_by)

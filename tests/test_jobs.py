@@ -79,6 +79,15 @@ def test_daily_counts_take_over_plain_parquet_and_leave_untouched_days_alone(spa
     assert untouched and sorted(tmp_path.glob("table/window_start=2024-01-23*/*")) == untouched
 
 
+def test_daily_counts_keep_one_row_per_key_in_a_table_whose_folders_were_named_by_date(spark, topic, places):
+    inherited = frame(spark, f"country string, {COUNT} bigint", [("A", 50)])
+    inherited.write.parquet(f"{places.table}/window_start=2024-01-24")
+    topic.send(at("24 01:00"), registration(1, at("24 01:00")), registration(2, at("24 01:00"), "B"))
+    drain(counts.count_daily(topic.stream(), places.table, places.checkpoint))
+    days = counts.daily_table(spark, places.table).read(DAILY_COUNTS)
+    assert bag(days) == bag([(at("24 00:00"), "A", 50), (at("24 00:00"), "B", 1)])
+
+
 def test_jobs_in_which_the_first_message_wins_refuse_batches_out_of_order(spark, topic, places):
     messages = stream_topics(spark, topic.path, Subscription(batch_size=1))
     for job in counts.maintain_country_table, counts.count_daily, registration_streams.publish_first_registrations:
