@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import bz2
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 PREVIEW_ROWS = 20
 
-_ONE_LINE = str.maketrans({"\n": "\\n", "\r": "\\r"})
+_ESCAPES = {"\n": "\\n", "\r": "\\r"}
 
 
 def show(rows: DataFrame, title: str, limit: int | None = None) -> None:
-    """Print all rows uncut under ``title``, fetching one partition at a time.
+    """Print all rows uncut under ``title``. They reach the driver compressed, one partition at a time.
 
     With a ``limit`` this is a preview of so many shortened rows; a limit of 0 prints and computes nothing.
     """
@@ -22,10 +26,42 @@ def show(rows: DataFrame, title: str, limit: int | None = None) -> None:
     if limit is not None:
         rows.show(limit)
         return
-    _print_line(rows.columns)
-    for cells in rows.select(*[rows[place].cast("string") for place in range(len(rows.columns))]).toLocalIterator():
-        _print_line("NULL" if cell is None else cell for cell in cells)
+    print(_line(rows.columns).translate(str.maketrans(_ESCAPES)))
+    # Unlike a cached DataFrame, a cached RDD lets Spark merge small partitions, each of which takes a job to fetch.
+    pages = _pages(rows).rdd.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Fetching alone would compress one partition after the other.
+        if pages.getNumPartitions() > 1:
+            pages.count()
+        for page in pages.toLocalIterator():
+            columns = [bz2.decompress(column).decode().split("\n") for column in page.columns]
+            print("\n".join(map(_line, zip(*columns))))
+    finally:
+        pages.unpersist()
 
 
-def _print_line(cells: Iterable[str]) -> None:
-    print(f"|{'|'.join(cells)}|".translate(_ONE_LINE))
+def _pages(rows: DataFrame) -> DataFrame:
+    """Runs of consecutive rows, as compressed ``columns`` of text with one line per cell.
+
+    The cells of a column resemble each other, so they compress better together than whole rows do.
+    """
+
+    def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            texts = ("\n".join(column.to_numpy(zero_copy_only=False)) for column in batch.columns)
+            yield pa.record_batch({"columns": [[bz2.compress(text.encode()) for text in texts]]})
+
+    names = [f"cell_{place}" for place in range(len(rows.columns))]
+    cells = rows.toDF(*names).withColumns({name: _cell(name) for name in names})
+    return cells.mapInArrow(compress, "columns array<binary>")
+
+
+def _cell(name: str) -> Column:
+    text = F.make_valid_utf8(F.col(name).cast("string"))
+    for character, escaped in _ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(escaped))
+    return F.coalesce(text, F.lit("NULL"))
+
+
+def _line(cells: Iterable[str]) -> str:
+    return f"|{'|'.join(cells)}|"

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import os
+import pickle
 import time
 from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
 from rillway.operators import ordered
@@ -58,6 +60,24 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
         yield
 
 
+@pytest.fixture
+def fetched_bytes(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """The size of each row that the test goes on to fetch from the executors with ``toLocalIterator``."""
+    sizes = []
+
+    def weighing(fetch):
+        def weighed(*arguments, **options):
+            for row in fetch(*arguments, **options):
+                sizes.append(len(pickle.dumps(tuple(row))))
+                yield row
+
+        return weighed
+
+    for kind in RDD, type(spark.range(0)):
+        monkeypatch.setattr(kind, "toLocalIterator", weighing(kind.toLocalIterator))
+    return sizes
+
+
 class Places:
     """Any attribute is the path of that name in the test's own folder."""
 
