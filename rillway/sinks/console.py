@@ -6,7 +6,7 @@ import bz2
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,20 +28,20 @@ def show(rows: DataFrame, title: str, limit: int | None = None) -> None:
         return
     print(_line(rows.columns).translate(str.maketrans(_ESCAPES)))
     # Unlike a cached DataFrame, a cached RDD lets Spark merge small partitions, each of which takes a job to fetch.
-    pages = _pages(rows).rdd.persist(StorageLevel.DISK_ONLY)
+    pages = _pages(rows).persist(StorageLevel.DISK_ONLY)
     try:
         # Fetching alone would compress one partition after the other.
         if pages.getNumPartitions() > 1:
             pages.count()
         for page in pages.toLocalIterator():
-            columns = [bz2.decompress(column).decode().split("\n") for column in page.columns]
+            columns = [bz2.decompress(column).decode().split("\n") for column in page]
             print("\n".join(map(_line, zip(*columns))))
     finally:
         pages.unpersist()
 
 
-def _pages(rows: DataFrame) -> DataFrame:
-    """Runs of consecutive rows, as compressed ``columns`` of text with one line per cell.
+def _pages(rows: DataFrame) -> RDD[list[bytes]]:
+    """Runs of consecutive rows, as compressed columns of text with one line per cell.
 
     The cells of a column resemble each other, so they compress better together than whole rows do.
     """
@@ -53,7 +53,8 @@ def _pages(rows: DataFrame) -> DataFrame:
 
     names = [f"cell_{place}" for place in range(len(rows.columns))]
     cells = rows.toDF(*names).withColumns({name: _cell(name) for name in names})
-    return cells.mapInArrow(compress, "columns array<binary>")
+    # The JVM pickles bytes as text, which makes them half as long again. After this map Python pickles them as is.
+    return cells.mapInArrow(compress, "columns array<binary>").rdd.map(lambda page: list(map(bytes, page.columns)))
 
 
 def _cell(name: str) -> Column:

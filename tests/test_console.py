@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from rillway.jobs.change_feeds import join_feed
+from rillway.jobs.enrichment import enrich_sales
+from rillway.schemas import USER
 from rillway.session import session_settings
 from rillway.sinks.console import show
 from rillway.sinks.keyed_table import KeyedTable
 from rillway.sources.change_feeds import ChangeFeed
 from rillway.streaming.runner import drain
-from tests.support import frame
+from tests.support import Topic, at, frame, sale, write_parquet
 
 
 def test_any_row_is_shown_on_one_line(spark, capsys):
@@ -56,3 +58,14 @@ def test_a_joining_follower_shows_all_changes_from_few_bytes(spark, places, caps
     updates = [[kind, str(user_id), country] for user_id in range(3000) for kind, country in images]
     assert [cells[3:-1] for cells in lines] == inserts + updates
     assert 0 < sum(fetched_bytes) < sum(len("|".join(cells)) for cells in lines) / 4
+
+
+def test_all_sales_of_unknown_users_are_shown_from_few_bytes(spark, tmp_path, places, capsys, fetched_bytes):
+    write_parquet(tmp_path / "users" / "a.parquet", USER, [{"id": 0}])
+    topic = Topic(spark, tmp_path / "topic")
+    topic.send(at("24 00:00"), *[sale(user_id, None, 7) for user_id in range(5000)])
+    drain(enrich_sales(topic.stream(), places.users, places.output, places.unknown, places.checkpoint))
+
+    lines = capsys.readouterr().out.partition("sales of unknown users")[2].splitlines()[2:]
+    assert sorted(lines) == sorted(f"|0|{number}|NULL|7|{number}|NULL|" for number in range(1, 5000))
+    assert 0 < sum(fetched_bytes) < sum(map(len, lines)) / 4
