@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rillway.jobs.change_feeds import join_feed
 from rillway.jobs.enrichment import enrich_sales
+from rillway.jobs.topics import tail_topic
 from rillway.schemas import USER
 from rillway.session import session_settings
 from rillway.sinks.console import show
@@ -69,3 +70,13 @@ def test_all_sales_of_unknown_users_are_shown_from_few_bytes(spark, tmp_path, pl
     lines = capsys.readouterr().out.partition("sales of unknown users")[2].splitlines()[2:]
     assert sorted(lines) == sorted(f"|0|{number}|NULL|7|{number}|NULL|" for number in range(1, 5000))
     assert 0 < sum(fetched_bytes) < sum(map(len, lines)) / 4
+
+
+def test_all_tailed_messages_are_shown_from_few_bytes(spark, tmp_path, places, capsys, fetched_bytes):
+    topic, values = Topic(spark, tmp_path / "topic"), [f"value {number}" for number in range(12_000)]
+    topic.send(at("24 00:00"), *map(str.encode, values))
+    drain(tail_topic(topic.stream(), places.checkpoint, places.output))
+
+    lines = capsys.readouterr().out.splitlines()[2:]
+    assert [line.split("|")[-2] for line in lines] == values
+    assert 0 < sum(fetched_bytes) < sum(map(len, lines)) / 4
