@@ -29,14 +29,16 @@ SELECT msg_partition, msg_offset, user_id, price, id IS NOT NULL AS user_found,
 FROM sales LEFT JOIN files ON id = user_id AND file_mtime < msg_ts::DATE + INTERVAL 24 HOURS
 QUALIFY row_number() OVER (PARTITION BY msg_partition, msg_offset ORDER BY {NEWEST_FILE_ROW_FIRST}) = 1"""
 
+# Earlier days are joined: with a RANGE window over them, DuckDB now and then lets a late sale through.
 CLOSED_HOURS = f"""{with_tables(SALES)},
+days AS (SELECT msg_ts::DATE AS arrival_date, max(sale_ts) AS newest FROM sales GROUP BY ALL),
+closings AS (
+    SELECT days.arrival_date, max(earlier.newest) - INTERVAL 24 HOURS AS closed_on_arrival
+    FROM days LEFT JOIN days AS earlier ON earlier.arrival_date < days.arrival_date GROUP BY ALL),
 timed AS (
     SELECT price, date_trunc('hour', sale_ts) AS window_start, window_start + INTERVAL 1 HOUR AS window_end,
-        max(sale_ts) OVER earlier_days - INTERVAL 24 HOURS AS closed_on_arrival,
-        max(sale_ts) OVER () - INTERVAL 24 HOURS AS closed_at_last
-    FROM sales WHERE sale_ts IS NOT NULL
-    WINDOW earlier_days AS (
-        ORDER BY msg_ts::DATE RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING))
+        closed_on_arrival, (SELECT max(newest) FROM days) - INTERVAL 24 HOURS AS closed_at_last
+    FROM sales JOIN closings ON msg_ts::DATE = arrival_date WHERE sale_ts IS NOT NULL)
 SELECT window_start, window_end, count(*) AS n_sales, {_REVENUE} FROM timed
 WHERE window_end <= closed_at_last AND (closed_on_arrival IS NULL OR window_end > closed_on_arrival)
 GROUP BY ALL"""
